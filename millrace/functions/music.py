@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.arithmetic import rounded_quotient
-from millrace.functions.text import SPACE, WORD_CHARACTERS, normalise_text, strip
+from millrace.functions.text import SPACE, WORD_CHARACTERS, first_match, normalise_text, strip
 
 # Words that introduce a guest in a credit. Java looks behind by whole code points only if the pattern itself holds
 # a character beyond U+FFFF, which is what the one literal letter is for.
-_GUEST_MARKER = f"(?<![{WORD_CHARACTERS}\U00010000])" + rf"(?i:(?:feat|featuring|ft)\.?|with)(?={SPACE})"
+_MARKER = f"(?<![{WORD_CHARACTERS}\U00010000])" + rf"(?i:(?:feat|featuring|ft)\.?|with){SPACE}++(?=.)"
+_BEFORE_MARKER = rf"(?:[^fFwW]++|(?!{_MARKER}).)++"
 
 _QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _GAP = f"{SPACE}*+"
@@ -28,17 +29,15 @@ def split_featuring(credit: Column) -> tuple[Column, Column]:
     A marker inside a word ('Kroft Ana') or at the very start ('With Confidence') is part of the name, and
     the guests are then null.
     """
-    whole = strip(credit)
-    parts = F.split(whole, _GUEST_MARKER, 2)
-    before = F.get(parts, 0)
-    has_lead = before != ""
-    return F.when(has_lead, strip(before)).otherwise(whole), F.when(has_lead, strip(F.get(parts, 1)))
+    main = F.regexp_extract(credit, rf"(?s)\A{SPACE}*+({_BEFORE_MARKER}|.*+)", 1)
+    guests = first_match(credit, rf"(?s)\A{SPACE}*+{_BEFORE_MARKER}{_MARKER}(.++)")
+    return strip(main), strip(guests)
 
 
 def first_artist(artists: Column) -> Column:
     """The normalised first name of a list such as `['Ana', "Bo"]`. Any other text is normalised as a whole."""
-    first = F.regexp_replace(F.regexp_extract(artists, _NAME_LIST, 1), r"(?s)\\(.)", "$1")
-    return normalise_text(F.coalesce(F.nullif(first, F.lit("")), artists))
+    first = F.regexp_replace(first_match(artists, _NAME_LIST), r"(?s)\\(.)", "$1")
+    return normalise_text(F.coalesce(first, artists))
 
 
 def match_key(title_key: Column, artist_key: Column) -> Column:

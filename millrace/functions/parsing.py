@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -29,8 +30,9 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction, exponent and padding, as a double."""
-    number = F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # Passing through an array names the text only once, where a condition would have Spark compute it again.
+    numbers = F.regexp_extract_all(text, F.lit(_NUMBER)).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
 
 
 def parse_whole(text: Column) -> Column:

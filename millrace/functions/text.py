@@ -17,6 +17,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def first_match(text: Column, pattern: str) -> Column:
+    """What the pattern's group captures first. Unlike `regexp_extract` this gives null where nothing matches."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def blank_to_null(text: Column) -> Column:
     """The stripped text, or null if nothing is left of it."""
     return F.nullif(strip(text), F.lit(""))

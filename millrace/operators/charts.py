@@ -132,7 +132,8 @@ def chart_coverage(raw: DataFrame, start: date, end: date, weekday: int = SATURD
 
 def _complete_rows(raw: DataFrame) -> DataFrame:
     require_columns(raw, _CHART_ESSENTIALS, "The chart")
-    return require_columns_not_null(coerce_numeric(coerce_date(raw, ["chart_date"]), _CHART_NUMBERS), _CHART_ESSENTIALS)
+    typed = coerce_numeric(coerce_date(raw, ["chart_date"]), _CHART_NUMBERS)
+    return require_columns_not_null(typed, _CHART_ESSENTIALS, parsed=["chart_date"])
 
 
 def _with_track(rows: DataFrame) -> DataFrame:

@@ -121,9 +121,22 @@ def trim_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return convert_columns(df, names, lambda value, _: strip(value))
 
 
-def require_columns_not_null(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The rows that have a value in all of the columns."""
-    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
+def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same table, but a later filter on the named columns uses their values as they are.
+
+    Spark otherwise moves a filter towards the scan and gives it its own copy of each expression, which makes
+    every row pay for parsing twice or more. It does not move a filter through a generator.
+    """
+    if not names:
+        return df
+    listed = ", ".join(quoted_all(names))
+    others = quoted_all(name for name in df.columns if name not in names)
+    return df.selectExpr(*others, f"stack(1, {listed}) AS ({listed})").selectExpr(*quoted_all(df.columns))
+
+
+def require_columns_not_null(df: DataFrame, names: Iterable[str], parsed: Sequence[str] = ()) -> DataFrame:
+    """The rows that have a value in all of the columns. `parsed` lists those of them that are costly to compute."""
+    return computed_once(df, parsed).where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def require_any_not_null(df: DataFrame, names: Iterable[str]) -> DataFrame:

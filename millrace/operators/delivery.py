@@ -50,7 +50,8 @@ class Delivery:
 
     def rows(self) -> DataFrame:
         """The accepted rows under the declared types, one per key, without the serial column."""
-        complete = require_columns_not_null(self._with_required_fitted(), self._required)
+        converted = [name for name in self._required if self.source.schema[name].dataType != self.spec.columns[name]]
+        complete = require_columns_not_null(self._with_required_fitted(), self._required, parsed=converted)
         return self._project(self._with_optional_fitted(dedupe_by_key(complete, self.spec.key)))
 
     def rejected(self) -> DataFrame:

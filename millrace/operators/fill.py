@@ -66,7 +66,7 @@ def fill_constant(df: DataFrame, columns: Sequence[str], value: object = UNKNOWN
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read the columns as numbers and keep the rows that have all of them."""
-    return require_columns_not_null(coerce_numeric(df, columns), columns)
+    return require_columns_not_null(coerce_numeric(df, columns), columns, parsed=columns)
 
 
 def fill_missing(

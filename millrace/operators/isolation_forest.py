@@ -1,5 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou 2008): rows that few random splits set apart from the rest are unusual.
 
+Each split is a random slanted line in two columns (Hariri, Carrasco Kind and Brunner 2019). Splits on single columns
+overlook rows whose values are each common but do not occur together.
+
 By the method's design each tree grows on its own small sample, so the forest has a fixed size. Spark draws the
 samples from the whole table, grows the trees in parallel and scores every row without a shuffle.
 """
@@ -17,16 +20,24 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import ROW_ID, quoted
 from millrace.operators.columns import coerce_numeric
+from millrace.operators.quantiles import exact_quantiles
 from millrace.session import ship_with_tasks
+from millrace.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_TREE_SCHEMA = (
+    "tree long, columns array<array<long>>, weights array<array<double>>, cuts array<double>, "
+    "path_lengths array<double>, medians array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees as complete binary heaps: per tree, each inner node's column and cut, and each leaf's path length."""
+    """Trees as complete binary heaps: per tree, each inner node's line and each leaf's relative path length."""
 
     columns: np.ndarray
+    weights: np.ndarray
     cuts: np.ndarray
     path_lengths: np.ndarray
     medians: np.ndarray
@@ -37,10 +48,11 @@ class Forest:
         starts, cells = np.arange(len(rows)) * rows.shape[1], rows.ravel()
         leaves = self.path_lengths.shape[1]
         total = np.zeros(len(rows))
-        for columns, cuts, path_lengths in zip(self.columns, self.cuts, self.path_lengths):
+        for columns, weights, cuts, path_lengths in zip(self.columns, self.weights, self.cuts, self.path_lengths):
             node = np.ones(len(rows), np.int64)
             for _ in range(leaves.bit_length() - 1):
-                node = 2 * node + (cells[starts + columns[node]] > cuts[node])
+                first, second = (cells[starts + column[node]] * weight[node] for column, weight in zip(columns, weights))
+                node = 2 * node + (first + second > cuts[node])
             total += path_lengths[node - leaves]
         return 2 ** (-total / len(self.cuts))
 
@@ -69,24 +81,33 @@ def grow_forest(
         rows = _matrix(sample.sort_by("lot")["measures"].combine_chunks())[:sample_size]
         return pa.Table.from_pylist([{"tree": tree, **_grow_tree(rows, depth, np.random.default_rng([seed, tree]))}])
 
-    parts = "columns array<long>, cuts array<double>, path_lengths array<double>, medians array<double>"
-    grown = sorted(samples.groupBy("tree").applyInArrow(grow, f"tree long, {parts}").collect(), key=lambda row: row.tree)
-    split_columns, cuts, path_lengths, medians = (np.array(part) for part in list(zip(*grown))[1:])
-    return Forest(split_columns, cuts, path_lengths, np.nan_to_num(_medians(medians)))
+    grown = sorted(samples.groupBy("tree").applyInArrow(grow, _TREE_SCHEMA).collect(), key=lambda row: row.tree)
+    _, *parts, medians = map(np.array, zip(*grown))
+    return Forest(*parts, np.nan_to_num(_medians(medians)))
 
 
 def flag_isolated_rows(
-    df: DataFrame, columns: Sequence[str], threshold: float = 0.6, trees: int = 100, sample_size: int = 256, seed: int = 0
+    df: DataFrame,
+    columns: Sequence[str],
+    contamination: float = 0.01,
+    trees: int = 100,
+    sample_size: int = 256,
+    seed: int = 0,
 ) -> DataFrame:
-    """Add `anomaly_score` and `is_outlier`, which is true for scores above the threshold."""
+    """Add `anomaly_score` and `is_outlier`.
+
+    Outliers are the `contamination` share of the rows that scores highest, as far as they score above 0.5, which is
+    what a table without any structure gives.
+    """
     df = coerce_numeric(df, columns)
     forest = grow_forest(df, columns, trees, sample_size, seed)
 
     def score(measures: pa.Array) -> pa.Array:
         return pa.array(forest.scores(_matrix(measures)))
 
-    scored = df.withColumn("anomaly_score", F.arrow_udf(score, "double")(_measures(columns)))
-    return scored.withColumn("is_outlier", F.col("anomaly_score") > threshold)
+    scored = materialize(df.withColumn("anomaly_score", F.arrow_udf(score, "double")(_measures(columns))), "scores")
+    cutoff = exact_quantiles(scored, ["anomaly_score"], [1 - contamination]).get("anomaly_score", [])
+    return scored.withColumn("is_outlier", F.col("anomaly_score") > max([0.5, *cutoff]))
 
 
 def _measures(columns: Sequence[str]) -> Column:
@@ -110,19 +131,22 @@ def _expected_depth(rows: int) -> float:
 def _grow_tree(rows: np.ndarray, depth: int, random: np.random.Generator) -> dict[str, list]:
     """A node that cannot split keeps an infinite cut, which sends every row to its leftmost leaf."""
     medians, leaves = _medians(rows), 1 << depth
-    columns, cuts, path_lengths = np.zeros(leaves, np.int64), np.full(leaves, np.inf), np.zeros(leaves)
+    columns, weights = np.zeros((2, leaves), np.int64), np.zeros((2, leaves))
+    cuts, path_lengths = np.full(leaves, np.inf), np.zeros(leaves)
     pending = [(1, 0, np.where(np.isnan(rows), np.nan_to_num(medians), rows))]
     while pending:
         node, level, members = pending.pop()
-        varying = np.flatnonzero(np.ptp(members, axis=0)) if level < depth and len(members) > 1 else ()
+        spread = np.ptp(members, axis=0) if level < depth and len(members) > 1 else ()
+        varying = np.flatnonzero(spread)
         if len(varying) == 0:
             path_lengths[(node << (depth - level)) - leaves] = level + _expected_depth(len(members))
             continue
-        columns[node] = varying[random.integers(len(varying))]
-        values = members[:, columns[node]]
+        pair = varying[random.integers(len(varying), size=2)]
+        columns[:, node], weights[:, node] = pair, random.normal(size=2) / spread[pair]
+        values = (members[:, pair] * weights[:, node]).sum(axis=1)
         cuts[node] = random.uniform(values.min(), values.max())
         above = values > cuts[node]
         pending += [(2 * node, level + 1, members[~above]), (2 * node + 1, level + 1, members[above])]
     relative = path_lengths / _expected_depth(len(rows)) if len(rows) > 1 else np.ones(leaves)
-    parts = {"columns": columns, "cuts": cuts, "path_lengths": relative, "medians": medians}
+    parts = {"columns": columns, "weights": weights, "cuts": cuts, "path_lengths": relative, "medians": medians}
     return {name: part.tolist() for name, part in parts.items()}

@@ -12,7 +12,7 @@ from millrace.operators.columns import null_non_finite, rename_by_map, require_c
 from millrace.operators.components import connected_components
 from millrace.operators.joins import look_up
 from millrace.operators.series import Series
-from millrace.operators.similarity_join import Signer, aligned_chunks, similar_pairs
+from millrace.operators.similarity_join import aligned_chunks, similar_pairs, word_edges
 from millrace.settings import Settings
 from millrace.storage.scratch import materialize
 
@@ -54,13 +54,15 @@ def with_track_keys(tracks: DataFrame) -> DataFrame:
 
 
 def match_tracks(
-    tracks: DataFrame, index: DataFrame, threshold: float = Settings.match_threshold, signer: Signer = aligned_chunks
+    tracks: DataFrame, index: DataFrame, threshold: float = Settings.match_threshold, approximate: bool = False
 ) -> DataFrame:
     """Add the match type, score and `catalog_line_no` to distinct tracks. `index` is a stored `prepare_catalog`.
 
     The first rule that applies decides: the same title and artist ('exact'), the same title and the most similar
     artist ('fuzzy_artist'), the most similar title and artist together ('fuzzy'), or else 'no_match'. Ties go to
     the earliest catalog line. Both fuzzy rules share one similarity join, which only the inexact tracks enter.
+
+    With `approximate`, the last rule considers only entries that share the start or end of a word with the track.
     """
     exact = with_track_keys(tracks).join(index.selectExpr(*KEYS, "catalog_line_no AS exact_line_no"), KEYS, "left")
     exact = materialize(exact, "tracks")
@@ -72,7 +74,7 @@ def match_tracks(
         _artist_texts(same_title, "catalog_line_no").union(_key_texts(index, "catalog_line_no")),
         threshold,
         blocks=["rule", "scope"],
-        signer=signer,
+        signer=_approximate_for_keys if approximate else aligned_chunks,
     )
     best = pairs.groupBy("left.title_key", "left.artist_key").agg(
         F.expr("min(struct(`left`.rule, -score AS shortfall, `right`.catalog_line_no)) AS best")
@@ -166,3 +168,9 @@ def _key_texts(keyed: DataFrame, *kept: str) -> DataFrame:
     """Rule 2 compares whole keys across the catalog."""
     text = sort_words(match_key(*map(named, KEYS)))
     return keyed.select(F.expr("2 AS rule"), F.expr("'' AS scope"), text.alias("text"), *kept)
+
+
+def _approximate_for_keys(texts: DataFrame, threshold: float, is_left: bool) -> DataFrame:
+    artists, keys = texts.where("rule = 1"), texts.where("rule = 2")
+    signed = aligned_chunks(artists, threshold, is_left)
+    return signed.unionByName(word_edges(keys, threshold, is_left), allowMissingColumns=True)

@@ -194,8 +194,11 @@ class Series:
 
 
 def _nearest(sql: str, way: str, window: WindowSpec) -> Column:
-    """The nearest non-null value behind ('lag') or ahead ('lead'). Unlike `first` over a frame, this is linear."""
-    return F.expr(f"{way}({sql}) IGNORE NULLS").over(window)
+    """The nearest non-null value behind ('lag') or ahead ('lead')."""
+    if way == "lag":
+        return F.expr(f"last({sql}, true)").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    # Spark evaluates a frame that reaches to the end anew for every row, so `first` would be quadratic.
+    return F.expr(f"lead({sql}) IGNORE NULLS").over(window)
 
 
 def _series_sizes(df: DataFrame, series_id: str, top: int) -> tuple[int, dict[int, int]]:

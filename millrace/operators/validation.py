@@ -102,11 +102,15 @@ def cap_part_to_whole(df: DataFrame, parts: Sequence[str], whole: str, flag_as:
     return df.withColumns(changes)
 
 
+def correct_cases(df: DataFrame, columns: CaseColumns | None = None, flag_as: str | None = None) -> DataFrame:
+    """All rows, with the date parsed and neither deaths nor recoveries above the confirmed cases."""
+    columns = columns or CaseColumns.detect(df)
+    outcomes = [name for name in (columns.deaths, columns.recovered) if name and columns.confirmed]
+    return cap_part_to_whole(coerce_date(null_non_finite(df), [columns.date]), outcomes, columns.confirmed, flag_as)
+
+
 def validate(
     df: DataFrame, columns: CaseColumns | None = None, flag_as: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """All rows, with the date parsed and no outcome above the confirmed cases, and the report from before that."""
-    columns = columns or CaseColumns.detect(df)
-    outcomes = [name for name in (columns.deaths, columns.recovered) if name and columns.confirmed]
-    corrected = cap_part_to_whole(coerce_date(null_non_finite(df), [columns.date]), outcomes, columns.confirmed, flag_as)
-    return corrected, validation_report(df, columns)
+    """`correct_cases`, and the `validation_report` from before the correction."""
+    return correct_cases(df, columns, flag_as), validation_report(df, columns)

@@ -34,7 +34,7 @@ def national_series(reports: DataFrame, countries: DataFrame) -> DataFrame:
     Both reductions combine before they shuffle. The window then sees at most one row per calendar day.
     """
     dated = coerce_date(reports.withColumnRenamed("iso_code", "country_code"), ["report_date"])
-    areas = dedupe_by_key(require_columns_not_null(dated, FACT_KEY), [*FACT_KEY, "province"])
+    areas = dedupe_by_key(require_columns_not_null(dated, FACT_KEY, parsed=["report_date"]), [*FACT_KEY, "province"])
     sums = [F.try_sum(count).alias(count) for count in ("confirmed", "deaths", "recovered")]
     totals = areas.groupBy(*FACT_KEY).agg(F.count("*").alias("areas"), *sums)
     days, confirmed = Window.partitionBy("country_code").orderBy("report_date"), named("confirmed")

@@ -20,7 +20,7 @@ FACT_KEY = ("country_code", "report_date")
 
 def _daily_facts(name: str, **measures: DataType) -> TableSpec:
     columns = {"id": BIGINT, "country_code": COUNTRY_CODE, "report_date": DATE, **measures}
-    return TableSpec(name, columns, key=FACT_KEY, serial="id", references={"country_code": "countries"})
+    return TableSpec(name, columns, key=FACT_KEY, serial="id", foreign_keys={"country_code": "countries"})
 
 
 COUNTRIES = TableSpec(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import named
 from millrace.functions.parsing import parse_date, parse_flag, parse_number, parse_whole
+from millrace.operators.columns import computed_once, require_columns_not_null
 from millrace.operators.reshape import metric_named_in
 from millrace.plans.results import JobResult
+from millrace.session import side_by_side
 from millrace.sources.landed import check_landed_files, feed_summary, field_value, read_records
 from millrace.storage.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TableSpec
 from millrace.storage.workspace import Workspace
@@ -41,6 +43,7 @@ LANDED_CHARTS = TableSpec(
     },
     not_null=("file_id", "chart_date", "chart_rank", "title", "artist"),
 )
+TABLES = (LANDED_CASES, LANDED_SERIES, LANDED_CHARTS)
 
 QUARANTINE_SCHEMA = "file_id bigint, file_name string, record_no bigint, problem string, record string"
 _ORIGIN = ("file_id", "file_name", "record_no", "problem", "record")
@@ -71,7 +74,8 @@ def series_records(files: DataFrame) -> DataFrame:
 def series_days(records: DataFrame) -> DataFrame:
     """One row per series record and day. Each file's own header says which of its columns are days."""
     cells = records.selectExpr("*", "posexplode(names) AS (field_no, name)")
-    days = cells.withColumn("report_date", parse_date(named("name"))).where("report_date IS NOT NULL")
+    dated = cells.withColumn("report_date", parse_date(named("name")))
+    days = require_columns_not_null(dated, ["report_date"], parsed=["report_date"])
     return days.withColumn("amount", parse_number(F.get("fields", "field_no")))
 
 
@@ -86,7 +90,8 @@ def chart_records(files: DataFrame) -> DataFrame:
         {name: parsers[kind](named(name)) for name, kind in LANDED_CHARTS.columns.items() if kind in parsers}
     )
     incomplete = " OR ".join(f"{name} IS NULL" for name in LANDED_CHARTS.not_null)
-    return typed.withColumn("problem", F.expr(f"coalesce(problem, IF({incomplete}, 'incomplete', NULL))"))
+    judged = typed.withColumn("problem", F.expr(f"coalesce(problem, IF({incomplete}, 'incomplete', NULL))"))
+    return computed_once(judged, ["problem"])
 
 
 def usable(records: DataFrame) -> DataFrame:
@@ -128,7 +133,10 @@ def ingest_charts(files: DataFrame, workspace: Workspace) -> JobResult:
 def _ingest(rows: DataFrame, records: DataFrame, spec: TableSpec, workspace: Workspace) -> JobResult:
     warehouse = workspace.warehouse
     warehouse.create_table(spec)
-    stored = warehouse.write_table(rows, spec, "replace")
-    set_aside = workspace.quarantine(spec.name).write(quarantined(records))
+    stored, set_aside = side_by_side(
+        workspace.spark,
+        lambda: warehouse.write_table(rows, spec, "replace"),
+        lambda: workspace.quarantine(spec.name).write(quarantined(records)),
+    )
     figures = {"status": stored.status, "rows_loaded": stored.rows, "quarantined": set_aside.rows}
     return JobResult(warehouse.read(spec.name), workspace.report(spec.name, figures))

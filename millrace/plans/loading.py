@@ -83,8 +83,8 @@ def check_tables(specs: Sequence[TableSpec], warehouse: Warehouse) -> dict[str,
     """`count_violations` of each table that exists along with the tables it refers to, all in one job."""
     checks = []
     for spec in specs:
-        if not warehouse.missing_tables([spec.name, *spec.references.values()]):
-            parents = {parent: warehouse.read(parent) for parent in spec.references.values()}
+        if not warehouse.missing_tables([spec.name, *spec.foreign_keys.values()]):
+            parents = {parent: warehouse.read(parent) for parent in spec.foreign_keys.values()}
             violations = count_violations(warehouse.read(spec.name), spec, parents)
             checks.append(violations.select(F.lit(spec.name), F.struct("*")))
     return {table: found.asDict() for table, found in reduce(DataFrame.union, checks).collect()} if checks else {}

@@ -13,7 +13,7 @@ from millrace.operators.features import engineer_features
 from millrace.operators.inference import infer_types
 from millrace.operators.profiling import compare_profiles
 from millrace.operators.roles import CaseColumns
-from millrace.operators.validation import validate
+from millrace.operators.validation import correct_cases, validation_report
 from millrace.plans.results import JobResult, describe, overall_status
 from millrace.settings import Settings
 from millrace.sources.files import read_any, stem, suffix
@@ -26,11 +26,12 @@ log = logging.getLogger("millrace")
 
 @dataclass(frozen=True)
 class StepOutput:
-    """The rows that a step passes on, their number, and anything it has to report."""
+    """The rows that a step passes on, their number, anything it has to report, and the features that it derived."""
 
     rows: DataFrame
     row_count: int
     details: Mapping[str, object] = field(default_factory=dict)
+    derived: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -99,11 +100,13 @@ class Steps:
 
     def _engineer(self, given: StepOutput) -> StepOutput:
         rows = engineer_features(given.rows, self.settings.features)
-        return StepOutput(rows, given.row_count, {"added": [name for name in rows.columns if name not in given.rows.columns]})
+        derived = [name for name in rows.columns if name not in given.rows.columns]
+        return StepOutput(rows, given.row_count, {"features": derived}, derived)
 
     def _validate(self, given: StepOutput) -> StepOutput:
-        corrected, issues = validate(given.rows)
-        return StepOutput(corrected, given.row_count, {"issues": dict(issues.collect())})
+        # A feature only echoes the faults of its inputs, and leaving features out spares the report their windows.
+        issues = validation_report(given.rows.drop(*given.derived))
+        return StepOutput(correct_cases(given.rows), given.row_count, {"issues": dict(issues.collect())})
 
 
 def transform_table(

@@ -11,9 +11,8 @@ from millrace.operators import fill, inference, outliers, profiling
 from millrace.operators.columns import coerce_date
 from millrace.operators.isolation_forest import flag_isolated_rows
 from millrace.operators.matching import MEASURES
-from millrace.session import report_frame
 from millrace.settings import Settings
-from millrace.sources.feeds import read_feed
+from millrace.sources.feeds import read_feed, report_on_feeds
 from millrace.storage.workspace import Workspace
 
 CASE_NUMBERS = ("confirmed", "deaths", "recovered", "active", "population", "icu_patients", "excess_mortality")
@@ -21,6 +20,7 @@ INTERPOLATED = ("confirmed", "deaths", "recovered", "icu_patients", "excess_mort
 AUDIO_NUMBERS = (*MEASURES, "duration_ms")
 VACCINATION_COUNTS = ("total_vaccinations", "people_vaccinated", "people_fully_vaccinated", "daily_vaccinations")
 TESTING_CATEGORIES = ("country_code", "province", "test_units")
+UNTYPED_FEEDS = ("testing_reports", "vaccination_reports", "country_facts")
 
 
 def interpolate_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,29 +66,28 @@ def drop_sparse_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Write the case and testing reports without their mostly empty columns, and return the verdict on each column."""
-    workspace, threshold, lines = Workspace(spark, out_dir), settings.sparse_threshold, []
-    for feed in ("case_reports", "testing_reports"):
-        table = read_feed(spark, data_dir, feed)
+    workspace, threshold = Workspace(spark, out_dir), settings.sparse_threshold
+
+    def thin(feed: str, table: DataFrame) -> list[dict]:
         nulls = profiling.count_nulls(table)
         workspace.processed(f"dense_{feed}").write(profiling.drop_sparse_columns(table, threshold, nulls))
-        lines += [{"table_name": feed, **asdict(column), "dropped": column.is_sparse(threshold)} for column in nulls]
-    return report_frame(spark, lines, "table_name string, column_name string, null_rows bigint, null_share double, dropped boolean")
+        return [{**asdict(column), "dropped": column.is_sparse(threshold)} for column in nulls]
+
+    schema = "column_name string, null_rows bigint, null_share double, dropped boolean"
+    return report_on_feeds(spark, data_dir, ["case_reports", "testing_reports"], thin, schema)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the untyped feeds with the types that all their values allow, and return the evidence per text column."""
-    workspace, lines = Workspace(spark, out_dir), []
-    for feed in ("testing_reports", "vaccination_reports", "country_facts"):
-        table = read_feed(spark, data_dir, feed)
+    workspace = Workspace(spark, out_dir)
+
+    def convert(feed: str, table: DataFrame) -> list[dict]:
         examined = inference.examine_text_columns(table)
         workspace.processed(f"typed_{feed}").write(inference.infer_types(table, examined))
-        lines += [{"table_name": feed, **asdict(column), "inferred_type": column.inferred_type} for column in examined]
-    return report_frame(
-        spark,
-        lines,
-        "table_name string, column_name string, non_null bigint, date_values bigint, number_values bigint, "
-        "inferred_type string",
-    )
+        return [{**asdict(column), "inferred_type": column.inferred_type} for column in examined]
+
+    schema = "column_name string, non_null bigint, date_values bigint, number_values bigint, inferred_type string"
+    return report_on_feeds(spark, data_dir, UNTYPED_FEEDS, convert, schema)
 
 
 def clip_outliers_tukey(spark: SparkSession, data_dir: str) -> DataFrame:

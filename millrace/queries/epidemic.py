@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from millrace.plans.epidemic.countries import unmapped_names
 from millrace.plans.epidemic.job import load_epidemic, read_country_codes, run_epidemic, transform_cases
 from millrace.plans.epidemic.series import load_case_series
 from millrace.plans.loading import load_table
-from millrace.session import report_frame
+from millrace.session import report_frame, side_by_side
 from millrace.settings import Settings
 from millrace.sources.feeds import feed_path, read_feed
 from millrace.storage.workspace import Workspace
@@ -76,7 +77,8 @@ def epi_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     workspace = Workspace(spark, out_dir)
     corrected, issues = validate(read_feed(spark, data_dir, "case_reports"), flag_as="corrected")
     dataset = workspace.processed("validated_case_reports")
-    workspace.report(dataset.name, {"issues": dict(issues.collect()), "written": dataset.write(corrected)})
+    counted, written = side_by_side(spark, issues.collect, lambda: dataset.write(corrected))
+    workspace.report(dataset.name, {"issues": dict(counted), "written": written})
     return dataset.read().select("line_no", "country", "province", "report_date", "confirmed", "deaths", "recovered", "corrected")
 
 
@@ -156,9 +158,9 @@ def sql_continent_report(
 ) -> DataFrame:
     """Load countries and cases, then answer a SQL text over them: by default monthly counts per continent."""
     workspace = Workspace(spark, out_dir)
-    load_countries(spark, data_dir, workspace.root)
-    load_cases(spark, data_dir, workspace.root)
-    return workspace.warehouse.run_sql(text, parameters)
+    warehouse = workspace.warehouse
+    side_by_side(spark, *[partial(load, spark, data_dir, workspace.root) for load in (load_countries, load_cases)])
+    return warehouse.run_sql(text, parameters)
 
 
 def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

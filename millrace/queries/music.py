@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from millrace.plans.loading import load_table
 from millrace.plans.music import analysis, fetching, stages, tables
 from millrace.plans.music.backfill import assign_track_ids
 from millrace.plans.music.job import outputs_per_artist, run_music
-from millrace.session import report_frame
+from millrace.session import report_frame, side_by_side
 from millrace.settings import Settings
 from millrace.sources.feeds import read_feed
 from millrace.storage.scratch import materialize, scratch_scope
@@ -91,11 +92,11 @@ def load_track_tags(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def table_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the tables that need no audio catalog, then describe all four music tables as the catalog has them."""
     workspace, names = Workspace(spark, out_dir), [spec.name for spec in tables.TABLES]
-    for load in (load_artists, load_chart_entries, load_track_tags):
-        load(spark, data_dir, workspace.root)
-    missing = workspace.warehouse.missing_tables(names)
+    warehouse, loads = workspace.warehouse, (load_artists, load_chart_entries, load_track_tags)
+    side_by_side(spark, *[partial(load, spark, data_dir, workspace.root) for load in loads])
+    missing = warehouse.missing_tables(names)
     workspace.report("music_tables", {"ready": not missing, "missing_tables": missing})
-    return workspace.warehouse.table_info(names).drop("column_default")
+    return warehouse.table_info(names).drop("column_default")
 
 
 def assign_serial_keys(

@@ -25,9 +25,8 @@ from millrace.plans.epidemic.tables import (
 )
 from millrace.plans.music.stages import transformed_charts, transformed_tracks
 from millrace.queries.epidemic import table_rows
-from millrace.session import report_frame
 from millrace.settings import Settings
-from millrace.sources.feeds import read_feed
+from millrace.sources.feeds import read_feed, report_on_feeds
 
 FACT_FEEDS = {"case_reports": CASES, "vaccination_reports": VACCINATIONS, "testing_reports": TESTING}
 PROFILED_FEEDS = (*FACT_FEEDS, "case_wide", "chart_rows", "track_lookups", "audio_catalog")
@@ -64,15 +63,12 @@ def compare_profiles(spark: SparkSession, data_dir: str, settings: Settings = Se
 
 def detect_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of the dated feeds: whether it holds dates, and how many of them are bad."""
-    lines = [
-        {"table_name": feed, **asdict(verdict)}
-        for feed in ("case_reports", "testing_reports", "chart_rows")
-        for verdict in inference.detect_date_columns(read_feed(spark, data_dir, feed))
-    ]
-    return report_frame(
+    return report_on_feeds(
         spark,
-        lines,
-        "table_name string, column_name string, by_name boolean, by_sample boolean, is_date boolean, bad_dates bigint",
+        data_dir,
+        ["case_reports", "testing_reports", "chart_rows"],
+        lambda _, table: [asdict(verdict) for verdict in inference.detect_date_columns(table)],
+        "column_name string, by_name boolean, by_sample boolean, is_date boolean, bad_dates bigint",
     )
 
 

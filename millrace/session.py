@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,6 +43,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def report_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """The handful of lines of a job report as a DataFrame. Entries that the schema does not name are left out."""
     struct = StructType.fromDDL(schema)

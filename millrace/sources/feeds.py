@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import report_frame, side_by_side
 from millrace.sources.files import SUFFIXES, read_any
 from millrace.storage import paths
 from millrace.storage.datasets import MissingInput
@@ -47,6 +50,18 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return read_any(spark, feed_path(spark, folder, feed), numbered=feed not in UNORDERED_FEEDS)
 
 
+def report_on_feeds(
+    spark: SparkSession, folder: str, feeds: Sequence[str], examine: Callable[[str, DataFrame], list[dict]], schema: str
+) -> DataFrame:
+    """Examine several feeds side by side. Returns their report lines, with the feed in front as `table_name`."""
+
+    def lines_of(feed: str) -> list[dict]:
+        return [{"table_name": feed, **line} for line in examine(feed, read_feed(spark, folder, feed))]
+
+    reports = side_by_side(spark, *[partial(lines_of, feed) for feed in feeds])
+    return report_frame(spark, [line for lines in reports for line in lines], f"table_name string, {schema}")
+
+
 def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet feed as a stream: the files that it has now and, if it is a folder, those that land later."""
     path = feed_path(spark, folder, feed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.names import named
 from millrace.functions.records import csv_fault, csv_fields, csv_records, json_fields, json_records, xml_records
 from millrace.functions.text import blank_to_null, strip
+from millrace.operators.columns import computed_once
 from millrace.session import task_count
 
 # Feeds served by web APIs, which answer failures with an error page or a short status table.
@@ -101,7 +102,7 @@ def read_records(files: DataFrame, formats: Sequence[str] = tuple(_DOCUMENT_READ
         return F.transform(names, lambda name: F.lower(strip(name)))
 
     members, fields, header = named("members"), named("fields"), named("header")
-    return (
+    split = (
         slices.withColumn("header", field_names(csv_fields(header)))
         .selectExpr("* EXCEPT (records)", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
         .withColumn("members", json_fields(F.when(~is_csv, record)))
@@ -116,6 +117,7 @@ def read_records(files: DataFrame, formats: Sequence[str] = tuple(_DOCUMENT_READ
             F.coalesce("problem", F.when(is_csv, csv_fault(record, fields, header))).alias("problem"),
         )
     )
+    return computed_once(split, ["problem"])
 
 
 def field_value(*names: str) -> Column:

@@ -21,7 +21,7 @@ class TableSpec:
     key: columns that identify a row. They are required.
     serial: a column that the load fills with a unique number. It is required.
     not_null: further required columns.
-    references: for a column, the table whose column of the same name should hold each of its values.
+    foreign_keys: for a column, the table whose column of the same name should hold each of its values.
     defaults: for a column, the SQL constant that it gets when a write leaves it out.
     partition_by: columns that split the table into folders. They must come last.
     """
@@ -31,12 +31,12 @@ class TableSpec:
     key: tuple[str, ...] = ()
     serial: str | None = None
     not_null: tuple[str, ...] = ()
-    references: Mapping[str, str] = field(default_factory=dict)
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        unknown = {*self.required, *self.references, *self.defaults, *self.partition_by} - set(self.columns)
+        unknown = {*self.required, *self.foreign_keys, *self.defaults, *self.partition_by} - set(self.columns)
         if unknown:
             raise ValueError(f"Table {self.name} has constraints on undeclared columns {sorted(unknown)}")
 

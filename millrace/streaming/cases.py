@@ -25,6 +25,7 @@ class LatestCases(StreamJob):
     """Each area's report of its latest day, in the newest revision. The state is one row per area."""
 
     name = "latest_cases"
+    feed = "case_reports"
     defaults = ON_DISK_STATE
 
     def __init__(self, workspace: Workspace) -> None:
@@ -36,7 +37,7 @@ class LatestCases(StreamJob):
         self.table = KeyedTable(self.spark, self.folder, schema, AREA)
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        usable = require_columns_not_null(coerce_date(rows, ["report_date"]), ["country", "confirmed", "report_date"])
+        usable = _placed(rows).where("confirmed IS NOT NULL")
         report = F.struct("report_date", "last_update", ROW_ID, "confirmed", "deaths", "recovered", "population")
         latest = usable.groupBy(*AREA).agg(F.max(report).alias("latest")).select(*AREA, "latest.*")
         return latest.withColumns(
@@ -55,6 +56,7 @@ class CaseTrends(StreamJob):
     """
 
     name = "case_trends"
+    feed = "case_reports"
     _KEY = [*AREA, "report_date"]
     _TRENDS = "struct(new_cases, doubling_time, confirmed_7d_ma)"
 
@@ -67,8 +69,7 @@ class CaseTrends(StreamJob):
         self.table = KeyedTable(self.spark, self.folder, schema, self._KEY)
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        dated = coerce_date(rows.select(*self._KEY, ROW_ID, "confirmed"), ["report_date"])
-        return require_columns_not_null(dated, ["country", "report_date"])
+        return _placed(rows).select(*self._KEY, ROW_ID, "confirmed")
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = materialize(dedupe_by_key(batch, self._KEY), "arrived")
@@ -86,6 +87,7 @@ class ValidationCounts(StreamJob):
     """Per day of issue, the reports and how many of them break each rule. The state is one row per day."""
 
     name = "validation_counts"
+    feed = "case_reports"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -102,3 +104,9 @@ class ValidationCounts(StreamJob):
         counts = [F.count_if(per_row[name] > 0).alias(name) for name in self.table.schema.names if name in per_row]
         days = rows.groupBy(named("last_update").cast("date").alias("update_day"))
         return days.agg(F.count("*").alias("reports"), *counts)
+
+
+def _placed(reports: DataFrame) -> DataFrame:
+    """The reports that have a country and a valid date."""
+    dated = coerce_date(reports, ["report_date"])
+    return require_columns_not_null(dated, ["country", "report_date"], parsed=["report_date"])

@@ -32,6 +32,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    feed: str
     table: BatchTable
     defaults: Mapping[str, str] = {}
 

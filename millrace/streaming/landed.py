@@ -21,6 +21,7 @@ class LandedCases(StreamJob):
     """
 
     name = "landed_case_files"
+    feed = "landed_files"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
