@@ -33,7 +33,9 @@ from millrace.streaming.charts import CleanCharts, MatchedTracks
 from millrace.streaming.landed import LandedCases
 
 TABLES = {spec.name: spec for spec in (*epidemic_tables.TABLES, *music_tables.TABLES, *ingest.TABLES)}
-STREAMS = {job.name: job for job in (CleanCharts, MatchedTracks, LatestCases, CaseTrends, ValidationCounts, LandedCases)}
+STREAMS = {
+    job.name: job for job in (CleanCharts, MatchedTracks, LatestCases, CaseTrends, ValidationCounts, LandedCases)
+}
 LANDED_JOBS = {
     "check": ingest.check_files,
     "cases": ingest.ingest_cases,

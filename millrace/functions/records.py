@@ -42,7 +42,8 @@ def csv_fields(record: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"?+(.*+)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+        value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), value).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from millrace.functions.names import ROW_ID, named, quoted, quoted_all
+from millrace.functions.names import ROW_ID, named, quoted_all
 from millrace.operators.columns import coerce_date, columns_of_type, data_columns, null_non_finite
 from millrace.operators.dedupe import drop_exact_duplicates
 from millrace.operators.fill import fill_missing
+from millrace.operators.joins import look_up
 from millrace.operators.outliers import QUARTILES, clip, handle_outliers, tukey_fences
 from millrace.operators.profiling import NullCount, drop_sparse_columns
 from millrace.operators.quantiles import grouped_quantiles
@@ -77,20 +78,20 @@ def clean_groups(
     filled = _dedupe_and_fill(df, [group, *series_keys], date_column, "interpolate", columns)
     stored = materialize(filled.drop(_COPIES), "filled")
 
-    sparse = [F.when(F.expr(f"avg(int({quoted(name)} IS NULL))") > sparse_threshold, name) for name in columns]
+    sparse = [F.when(F.avg(named(name).isNull().cast("int")) > sparse_threshold, name) for name in columns]
     statistics = stored.groupBy(named(group)).agg(F.array_compact(F.array(*sparse)).alias("dropped_columns"))
     if numbers:
         statistics = statistics.join(grouped_quantiles(stored, [group], numbers, QUARTILES), group, "left")
 
-    def treated(name: str):
+    def treated(name: str) -> Column:
         value = named(name)
         if name in numbers:
             quartiles = named(f"{name}_quantiles")
             value = clip(value, *tukey_fences(quartiles[0], quartiles[1]))
         return F.when(~F.array_contains("dropped_columns", name), value)
 
-    joined = stored.join(materialize(statistics, "statistics"), group)
-    return joined.withColumns({name: treated(name) for name in columns}).selectExpr(*quoted_all(df.columns), "dropped_columns")
+    cleaned = look_up(stored, statistics, [group]).withColumns({name: treated(name) for name in columns})
+    return cleaned.selectExpr(*quoted_all(df.columns), "dropped_columns")
 
 
 def _dedupe_and_fill(

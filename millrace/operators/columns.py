@@ -111,7 +111,9 @@ def coerce_bool(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Make columns true or false, never null."""
 
     def as_flag(value: Column, source: T.DataType) -> Column:
-        return parse_flag(value) if isinstance(source, T.StringType) else F.coalesce(value.cast("boolean"), F.lit(False))
+        if isinstance(source, T.StringType):
+            return parse_flag(value)
+        return F.coalesce(value.cast("boolean"), F.lit(False))
 
     return convert_columns(df, names, as_flag)
 

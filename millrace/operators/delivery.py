@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from millrace.functions.names import ROW_ID, named, quoted, quoted_all
+from millrace.functions.names import ROW_ID, named, quoted
 from millrace.functions.parsing import fit
 from millrace.operators.columns import coerce_numeric, require_columns, require_columns_not_null
 from millrace.operators.dedupe import dedupe_by_key
 from millrace.storage.schema import TableSpec
 from millrace.storage.summary import Tally
 
+_REJECTED, _COPIES, _FITTED = "_rejected", "_copies", "_fitted_"
+
 
 @dataclass(frozen=True)
 class DeliveryCounts:
@@ -65,26 +67,20 @@ class Delivery:
         Rejected rows travel through the same aggregation, collapsed into one group per reason, so all counts
         are exact and cost no further pass over the source.
         """
-        reason = " ".join(f"WHEN {quoted(name)} IS NULL THEN {at}" for at, name in enumerate(self._required))
-        marked = self._with_required_fitted().withColumn("_rejected", F.expr(f"CASE {reason} END"))
-        keyed = marked.withColumns({key: F.expr(f"IF(_rejected IS NULL, {quoted(key)}, NULL)") for key in self.spec.key})
-        winners = self._with_optional_fitted(dedupe_by_key(keyed, [*self.spec.key, "_rejected"], copies="_copies"))
+        marked = self._with_required_fitted().withColumn(_REJECTED, _first_null(self._required))
+        blanked = {key: F.when(named(_REJECTED).isNull(), named(key)) for key in self.spec.key}
+        groups = dedupe_by_key(marked.withColumns(blanked), [*self.spec.key, _REJECTED], copies=_COPIES)
+        winners = self._with_optional_fitted(groups)
 
         optional = self._optional(winners)
-        figures = {f"rejected_{at}": f"sum(IF(_rejected = {at}, _copies, 0))" for at in range(len(self._required))}
-        for at, name in enumerate(optional):
-            lost = f"{quoted(name)} IS NOT NULL AND {quoted('_fitted_' + name)} IS NULL"
-            figures[f"misfit_{at}"] = f"count_if(_rejected IS NULL AND {lost})"
-        tally = Tally(winners, read=F.sum("_copies"), **{name: F.expr(sql) for name, sql in figures.items()})
-
-        def counts() -> DeliveryCounts:
-            found = tally.read()
-            rejected = {name: rows for at, name in enumerate(self._required) if (rows := found[f"rejected_{at}"])}
-            misfits = {name: rows for at, name in enumerate(optional) if (rows := found[f"misfit_{at}"])}
-            accepted, refused = found["rows"] - len(rejected), sum(rejected.values())
-            return DeliveryCounts(found["read"], refused, found["read"] - refused - accepted, accepted, rejected, misfits)
-
-        return self._project(tally.frame.where("_rejected IS NULL")), counts
+        figures = {"read": f"sum({_COPIES})"}
+        for at, name in enumerate(self._required):
+            figures[f"rejected_{name}"] = f"sum(IF({_REJECTED} = {at}, {_COPIES}, 0))"
+        for name in optional:
+            lost = f"{quoted(name)} IS NOT NULL AND {quoted(_FITTED + name)} IS NULL"
+            figures[f"misfit_{name}"] = f"count_if({_REJECTED} IS NULL AND {lost})"
+        tally = Tally(winners, **{name: F.expr(sql) for name, sql in figures.items()})
+        return self._project(tally.frame.where(f"{_REJECTED} IS NULL")), lambda: self._counts(tally.read(), optional)
 
     @property
     def _required(self) -> list[str]:
@@ -93,7 +89,7 @@ class Delivery:
     def _optional(self, df: DataFrame) -> list[str]:
         return [name for name in self.spec.loaded_columns if name in df.columns and name not in self._required]
 
-    def _fitted(self, df: DataFrame, name: str):
+    def _fitted(self, df: DataFrame, name: str) -> Column:
         return fit(named(name), df.schema[name].dataType, self.spec.columns[name])
 
     def _with_required_fitted(self) -> DataFrame:
@@ -103,15 +99,31 @@ class Delivery:
         """Only winners are parsed. Each keeps its readable value beside the fitted one, which shows the misfits."""
         winners = self.derive(winners) if self.derive else winners
         optional = self._optional(winners)
-        readable = coerce_numeric(winners, [name for name in optional if isinstance(self.spec.columns[name], NumericType)])
-        return readable.withColumns({f"_fitted_{name}": self._fitted(readable, name) for name in optional})
+        numbers = [name for name in optional if isinstance(self.spec.columns[name], NumericType)]
+        readable = coerce_numeric(winners, numbers)
+        return readable.withColumns({_FITTED + name: self._fitted(readable, name) for name in optional})
 
     def _project(self, fitted: DataFrame) -> DataFrame:
-        values = {name: quoted(name) for name in self._required}
-        values |= {name: quoted(f"_fitted_{name}") for name in self._optional(fitted)}
-        return fitted.selectExpr(
-            *[
-                f"{values.get(name, f'CAST(NULL AS {data_type.simpleString()})')} AS {quoted(name)}"
-                for name, data_type in self.spec.loaded_columns.items()
-            ]
+        values = {name: f"CAST(NULL AS {kind.simpleString()})" for name, kind in self.spec.loaded_columns.items()}
+        values |= {name: quoted(name) for name in self._required}
+        values |= {name: quoted(_FITTED + name) for name in self._optional(fitted)}
+        return fitted.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
+
+    def _counts(self, figures: Mapping[str, int], optional: Sequence[str]) -> DeliveryCounts:
+        rejected = {name: rows for name in self._required if (rows := figures[f"rejected_{name}"])}
+        rows_rejected = sum(rejected.values())
+        # Each reason for rejection has made one group, and every other group is an accepted row.
+        rows_accepted = figures["rows"] - len(rejected)
+        return DeliveryCounts(
+            rows_read=figures["read"],
+            rows_rejected=rows_rejected,
+            rows_duplicate=figures["read"] - rows_rejected - rows_accepted,
+            rows_accepted=rows_accepted,
+            rejected_by_column=rejected,
+            misfits_by_column={name: rows for name in optional if (rows := figures[f"misfit_{name}"])},
         )
+
+
+def _first_null(names: Sequence[str]) -> Column:
+    """The place, from 0, of the first of the columns that is null; null if none is."""
+    return F.coalesce(*[F.when(named(name).isNull(), at) for at, name in enumerate(names)])

@@ -64,7 +64,8 @@ def examine_text_columns(df: DataFrame, columns: Sequence[str] | None = None) ->
 def infer_types(df: DataFrame, examined: Sequence[TextColumn] | None = None) -> DataFrame:
     """Convert each text column to the type that all of its values allow."""
     examined = examine_text_columns(df) if examined is None else examined
-    dates, numbers = ([text.column_name for text in examined if text.inferred_type == kind] for kind in ("date", "double"))
+    dates = [text.column_name for text in examined if text.inferred_type == "date"]
+    numbers = [text.column_name for text in examined if text.inferred_type == "double"]
     return coerce_numeric(coerce_date(df, dates), numbers)
 
 

@@ -51,7 +51,8 @@ class Forest:
         for columns, weights, cuts, path_lengths in zip(self.columns, self.weights, self.cuts, self.path_lengths):
             node = np.ones(len(rows), np.int64)
             for _ in range(leaves.bit_length() - 1):
-                first, second = (cells[starts + column[node]] * weight[node] for column, weight in zip(columns, weights))
+                first = cells[starts + columns[0][node]] * weights[0][node]
+                second = cells[starts + columns[1][node]] * weights[1][node]
                 node = 2 * node + (first + second > cuts[node])
             total += path_lengths[node - leaves]
         return 2 ** (-total / len(self.cuts))

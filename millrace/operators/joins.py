@@ -12,7 +12,7 @@ from millrace.storage.scratch import materialize
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null equals null. The key columns come from the left."""
+    """An inner, left, semi or anti equi-join in which null equals null. The key columns come from the left."""
     renamed = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arithmetic import ratio
 from millrace.functions.music import first_artist, match_key
 from millrace.functions.names import ROW_ID, named, quoted_all
 from millrace.functions.text import normalise_text, sort_words
@@ -12,7 +15,7 @@ from millrace.operators.columns import null_non_finite, rename_by_map, require_c
 from millrace.operators.components import connected_components
 from millrace.operators.joins import look_up
 from millrace.operators.series import Series
-from millrace.operators.similarity_join import aligned_chunks, similar_pairs, word_edges
+from millrace.operators.similarity_join import similar_pairs
 from millrace.settings import Settings
 from millrace.storage.scratch import materialize
 
@@ -22,6 +25,7 @@ MEASURES = (*UNIT_MEASURES, "loudness", "tempo")
 AUDIO_COLUMNS = (*MEASURES, "pitch_key", "scale_mode", "time_signature", "duration_ms", "explicit")
 MATCH_COLUMNS = ("audio_match_type", "audio_match_score")
 MATCH_TYPES = ("exact", "fuzzy_artist", "fuzzy", "no_match")
+_UNMATCHED = {"audio_match_type": "no_match", "audio_match_score": 0}
 
 # The headers under which catalogs publish these columns.
 CATALOG_ALIASES = {
@@ -34,6 +38,10 @@ CATALOG_ALIASES = {
 TRACK = ["title", "artist_main"]
 KEYS = ["title_key", "artist_key"]
 
+# Rules as SQL for what must be equal and what must be similar: to match a track, and to link two catalog entries.
+_FUZZY_RULES = (("title_key", "artist_key"), ("''", "match_key"))
+_LINK_RULES = (("artist_key", "title_key"), ("title_key", "artist_key"))
+
 
 def prepare_catalog(catalog: DataFrame) -> DataFrame:
     """The matching index: per normalised title and first artist, its first catalog line and its number of copies."""
@@ -67,14 +75,13 @@ def match_tracks(
     exact = with_track_keys(tracks).join(index.selectExpr(*KEYS, "catalog_line_no AS exact_line_no"), KEYS, "left")
     exact = materialize(exact, "tracks")
     inexact = require_columns_not_null(exact.where("exact_line_no IS NULL"), KEYS).select(*KEYS).distinct()
-    same_title = index.join(inexact, "title_key", "left_semi")
 
     pairs = similar_pairs(
-        _artist_texts(inexact, *KEYS).union(_key_texts(inexact, *KEYS)),
-        _artist_texts(same_title, "catalog_line_no").union(_key_texts(index, "catalog_line_no")),
+        _compared_texts(_with_match_key(inexact), _FUZZY_RULES, KEYS),
+        _compared_texts(index, _FUZZY_RULES, ["catalog_line_no"]),
         threshold,
         blocks=["rule", "scope"],
-        signer=_approximate_for_keys if approximate else aligned_chunks,
+        approximate=F.expr("rule = 2") if approximate else None,
     )
     best = pairs.groupBy("left.title_key", "left.artist_key").agg(
         F.expr("min(struct(`left`.rule, -score AS shortfall, `right`.catalog_line_no)) AS best")
@@ -92,8 +99,9 @@ def match_audio(tracks: DataFrame, catalog: DataFrame, threshold: float = Settin
     """Those of the distinct tracks that have a match, with its type, score and the audio columns of its catalog row."""
     matches = match_tracks(tracks, materialize(prepare_catalog(catalog), "index"), threshold)
     catalog = rename_by_map(catalog, CATALOG_ALIASES)
-    audio = catalog.selectExpr(f"{ROW_ID} AS catalog_line_no", *[name for name in AUDIO_COLUMNS if name in catalog.columns])
-    return matches.join(null_non_finite(audio), "catalog_line_no").drop("catalog_line_no")
+    available = [name for name in AUDIO_COLUMNS if name in catalog.columns]
+    audio = null_non_finite(catalog.selectExpr(f"{ROW_ID} AS catalog_line_no", *available))
+    return matches.join(audio, "catalog_line_no").drop("catalog_line_no")
 
 
 def enrich_audio(charts: DataFrame, catalog: DataFrame, threshold: float = Settings.match_threshold) -> DataFrame:
@@ -104,32 +112,43 @@ def enrich_audio(charts: DataFrame, catalog: DataFrame, threshold: float = Setti
     require_columns(charts, TRACK, "The chart")
     matches = match_audio(charts.select(*TRACK).distinct(), catalog, threshold)
     added = [name for name in matches.columns if name not in TRACK]
-    enriched = look_up(charts.drop(*added), matches, TRACK).fillna({"audio_match_type": "no_match", "audio_match_score": 0})
+    enriched = look_up(charts.drop(*added), matches, TRACK).fillna(_UNMATCHED)
     return enriched.selectExpr(*quoted_all(dict.fromkeys([*columns, *added])))
 
 
-def match_summary(enriched: DataFrame, *by: str) -> DataFrame:
-    """How many rows were matched and by which rule, overall or per value of the `by` columns."""
-    counts = [f"count_if(audio_match_type = '{kind}') AS {kind}_rows" for kind in MATCH_TYPES]
-    figures = [
-        "count(*) AS entries",
-        *counts,
-        "try_divide(100D * count_if(audio_match_type != 'no_match'), count(*)) AS matched_pct",
-        "avg(IF(audio_match_type IN ('fuzzy_artist', 'fuzzy'), audio_match_score, NULL)) AS mean_fuzzy_score",
-    ]
-    return enriched.groupBy(*by).agg(*map(F.expr, figures))
+def match_summary(enriched: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """How many rows were matched and by which rule, overall or per value of the `by` columns.
+
+    `weight` names a column that says how many rows each row stands for.
+    """
+    kind, rows = named("audio_match_type"), named(weight) if weight else F.lit(1)
+    is_fuzzy = kind.isin("fuzzy_artist", "fuzzy")
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, rows)))
+
+    fuzzy_scores = F.sum(F.when(is_fuzzy, rows * named("audio_match_score")))
+    return enriched.groupBy(*by).agg(
+        F.zeroifnull(F.sum(rows)).alias("entries"),
+        *[rows_where(kind == name).alias(f"{name}_rows") for name in MATCH_TYPES],
+        ratio(rows_where(kind != "no_match"), F.sum(rows), per=100).alias("matched_pct"),
+        ratio(fuzzy_scores, rows_where(is_fuzzy)).alias("mean_fuzzy_score"),
+    )
 
 
 def fuzzy_candidates(tracks: DataFrame, index: DataFrame, threshold: float = Settings.match_threshold) -> DataFrame:
     """Every index entry similar to a track key that has no exact match, numbered per key from the best down."""
     inexact = with_track_keys(tracks).select(*KEYS).distinct().join(index, KEYS, "left_anti")
-    keyed = inexact.select(match_key(*map(named, KEYS)).alias("match_key"))
     text = sort_words(named("match_key")).alias("text")
-    pairs = similar_pairs(keyed.select("match_key", text), index.select("catalog_line_no", "match_key", text), threshold)
-    found = pairs.selectExpr("`left`.match_key", "`right`.catalog_line_no", "`right`.match_key AS catalog_key", "score")
+    pairs = similar_pairs(
+        _with_match_key(inexact).select("match_key", text),
+        index.select("catalog_line_no", named("match_key").alias("catalog_key"), text),
+        threshold,
+    )
+    found = pairs.select("left.match_key", "right.catalog_line_no", "right.catalog_key", "score")
     found = materialize(found, "candidates").withColumn("shortfall", -named("score"))
-    series = Series.measure(found, ["match_key"], ["shortfall", "catalog_line_no"])
-    numbered = series.running_total(found, F.lit(1), "candidate_no")
+    best_first = Series.measure(found, ["match_key"], ["shortfall", "catalog_line_no"])
+    numbered = best_first.running_total(found, F.lit(1), "candidate_no")
     return numbered.withColumn("candidate_no", named("candidate_no").cast("int")).drop("shortfall")
 
 
@@ -140,15 +159,11 @@ def duplicate_clusters(index: DataFrame, threshold: float = Settings.match_thres
     artists. Entries whose words are merely reordered are linked to the first of them, and only that one enters the
     similarity join.
     """
-    texts = (
-        index.where("title_key != '' AND artist_key != ''")
-        .selectExpr("catalog_line_no", "stack(2, 1, artist_key, title_key, 2, title_key, artist_key) AS (rule, scope, text)")
-        .withColumn("text", sort_words(named("text")))
-    )
-    shared = texts.groupBy("rule", "scope").count().where("count > 1").drop("count")
-    texts = materialize(texts.join(materialize(shared, "scopes"), ["rule", "scope"], "left_semi"), "spellings")
-    firsts = texts.groupBy("rule", "scope", "text").agg(F.min("catalog_line_no").alias("first_line_no"), F.count("*").alias("copies"))
-    reordered = texts.join(firsts.where("copies > 1"), ["rule", "scope", "text"]).select("catalog_line_no", "first_line_no")
+    spelling = ["rule", "scope", "text"]
+    texts = _compared_texts(index.where("title_key != '' AND artist_key != ''"), _LINK_RULES, ["catalog_line_no"])
+    firsts = texts.groupBy(*spelling).agg(F.expr("min(catalog_line_no) AS first_line_no"), F.expr("count(*) AS copies"))
+    firsts = materialize(firsts, "spellings")
+    reordered = texts.join(firsts.where("copies > 1"), spelling).select("catalog_line_no", "first_line_no")
     similar = similar_pairs(firsts.drop("copies"), None, threshold, blocks=["rule", "scope"])
     clusters = connected_components(reordered.union(similar.select("left.first_line_no", "right.first_line_no")))
     return index.join(clusters.withColumnRenamed("node", "catalog_line_no"), "catalog_line_no", "left").selectExpr(
@@ -159,18 +174,12 @@ def duplicate_clusters(index: DataFrame, threshold: float = Settings.match_thres
     )
 
 
-def _artist_texts(keyed: DataFrame, *kept: str) -> DataFrame:
-    """Rule 1 compares artists within a title."""
-    return keyed.select(F.expr("1 AS rule"), F.expr("title_key AS scope"), sort_words(named("artist_key")).alias("text"), *kept)
-
-
-def _key_texts(keyed: DataFrame, *kept: str) -> DataFrame:
-    """Rule 2 compares whole keys across the catalog."""
-    text = sort_words(match_key(*map(named, KEYS)))
-    return keyed.select(F.expr("2 AS rule"), F.expr("'' AS scope"), text.alias("text"), *kept)
+def _with_match_key(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("match_key", match_key(*map(named, KEYS)))
 
 
-def _approximate_for_keys(texts: DataFrame, threshold: float, is_left: bool) -> DataFrame:
-    artists, keys = texts.where("rule = 1"), texts.where("rule = 2")
-    signed = aligned_chunks(artists, threshold, is_left)
-    return signed.unionByName(word_edges(keys, threshold, is_left), allowMissingColumns=True)
+def _compared_texts(keyed: DataFrame, rules: Sequence[tuple[str, str]], kept: Sequence[str]) -> DataFrame:
+    """For each row and `rule`, numbered from 1: the `scope` that must be equal and the `text` that must be similar."""
+    cases = ", ".join(f"{rule}, {scope}, {text}" for rule, (scope, text) in enumerate(rules, start=1))
+    stacked = keyed.selectExpr(*kept, f"stack({len(rules)}, {cases}) AS (rule, scope, text)")
+    return stacked.withColumn("text", sort_words(named("text")))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from millrace.functions.names import named, quoted
-from millrace.operators.columns import coerce_numeric, columns_of_type
+from millrace.functions.names import how_many, named, quoted_all
+from millrace.functions.parsing import as_number
+from millrace.operators.columns import columns_of_type, convert_columns
 from millrace.operators.isolation_forest import flag_isolated_rows
 from millrace.operators.quantiles import exact_quantiles
 from millrace.session import report_frame
@@ -20,7 +21,7 @@ QUARTILES = (0.25, 0.75)
 _ROUNDING_ALLOWANCE = 1 + 1e-12
 
 
-def tukey_fences(q1, q3, k: float = 1.5) -> tuple:
+def tukey_fences(q1: Column | float, q3: Column | float, k: float = 1.5) -> tuple:
     """The limits `k` interquartile ranges beyond the quartiles, for numbers or columns alike."""
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
@@ -33,12 +34,8 @@ def clip(value: Column, lower: Column | float, upper: Column | float) -> Column:
 def clip_outliers_tukey(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Move values beyond the fences of their column's exact quartiles onto the fence."""
     quartiles = exact_quantiles(df, columns, QUARTILES)
-    return coerce_numeric(df, columns).withColumns(
-        {
-            name: clip(named(name), *tukey_fences(*quartiles[name], k)) if name in quartiles else named(name) * 1.0
-            for name in columns
-        }
-    )
+    clipped = {name: clip(named(name), *tukey_fences(q1, q3, k)) for name, (q1, q3) in quartiles.items()}
+    return _as_doubles(df, columns).withColumns(clipped)
 
 
 def null_outliers_zscore(
@@ -48,23 +45,23 @@ def null_outliers_zscore(
 
     `count_as` names a column to add with the number of values blanked in each row.
     """
-    df = coerce_numeric(df, columns)
-    values = {name: f"CAST({quoted(name)} AS DOUBLE)" for name in columns}
-    moments = df.selectExpr(*[f"struct(avg({v}), stddev_pop({v}), min({v}) < max({v}))" for v in values.values()])
+    df = _as_doubles(df, columns)
+    moments = [f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in quoted_all(columns)]
     is_outlier = {
-        name: f"abs({values[name]} - {mean!r}D) > {threshold * deviation * _ROUNDING_ALLOWANCE!r}D" if varies else "false"
-        for name, (mean, deviation, varies) in zip(columns, moments.first() if columns else ())
+        name: F.abs(named(name) - mean) > threshold * deviation * _ROUNDING_ALLOWANCE
+        for name, (mean, deviation, varies) in zip(columns, df.selectExpr(*moments).first() or ())
+        if varies
     }
-    blanked = {name: f"IF({condition}, NULL, {values[name]})" for name, condition in is_outlier.items()}
+    blanked = {name: F.when(~condition, named(name)) for name, condition in is_outlier.items()}
     if count_as:
-        blanked[count_as] = " + ".join(["0", *(f"IF({condition}, 1, 0)" for condition in is_outlier.values())])
-    return df.withColumns({name: F.expr(sql) for name, sql in blanked.items()})
+        blanked[count_as] = how_many(is_outlier.values())
+    return df.withColumns(blanked)
 
 
 def null_isolated_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Blank the columns in rows whose combination of values an isolation forest finds unusual."""
-    flagged = flag_isolated_rows(coerce_numeric(df, columns), columns)
-    blanked = flagged.withColumns({name: F.when(~F.col("is_outlier"), named(name).cast("double")) for name in columns})
+    flagged = flag_isolated_rows(_as_doubles(df, columns), columns)
+    blanked = flagged.withColumns({name: F.when(~named("is_outlier"), named(name)) for name in columns})
     return blanked.drop("anomaly_score", "is_outlier")
 
 
@@ -82,21 +79,25 @@ def estimate_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0
 
     An estimated quantile is off by at most `rank_error` of the column's values.
     """
-    df = coerce_numeric(df, columns)
-    values = {name: f"CAST({quoted(name)} AS DOUBLE)" for name in columns}
-    sketches = [f"percentile_approx({value}, array(0.25, 0.5, 0.75), {round(1 / rank_error)})" for value in values.values()]
+    df = _as_doubles(df, columns)
+    sketches = [F.percentile_approx(named(name), [0.25, 0.5, 0.75], round(1 / rank_error)) for name in columns]
     lines, counts = [], []
-    for name, quartiles in zip(columns, df.selectExpr(*sketches).first()):
-        line, outside = {"column_name": name}, "false"
+    for name, quartiles in zip(columns, df.agg(*sketches).first()):
+        line, outside = {"column_name": name}, F.lit(False)
         if quartiles:
-            lower, upper = tukey_fences(quartiles[0], quartiles[2], k)
-            line |= dict(zip(("q1", "median", "q3"), quartiles), lower_fence=lower, upper_fence=upper)
-            outside = f"{values[name]} NOT BETWEEN double('{lower!r}') AND double('{upper!r}')"
+            q1, median, q3 = quartiles
+            lower, upper = tukey_fences(q1, q3, k)
+            line |= {"q1": q1, "median": median, "q3": q3, "lower_fence": lower, "upper_fence": upper}
+            outside = ~named(name).between(lower, upper)
         lines.append(line)
-        counts.append(f"struct(count({values[name]}) AS non_null, count_if({outside}) AS outliers)")
+        counts.append(F.struct(F.count(named(name)).alias("non_null"), F.count_if(outside).alias("outliers")))
     return report_frame(
         df.sparkSession,
-        [line | counted.asDict() for line, counted in zip(lines, df.selectExpr(*counts).first())],
+        [line | counted.asDict() for line, counted in zip(lines, df.agg(*counts).first())],
         "column_name string, non_null bigint, q1 double, median double, q3 double, "
         "lower_fence double, upper_fence double, outliers bigint",
     )
+
+
+def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return convert_columns(df, columns, lambda value, source: as_number(value, source).cast("double"))

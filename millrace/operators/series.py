@@ -14,23 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from millrace.functions.names import named, quoted, quoted_all
 from millrace.operators.joins import null_safe_join
+from millrace.operators.segments import SEGMENT, Segments
 from millrace.session import task_count
-from millrace.storage.summary import Tally
 
-MIN_SEGMENT_ROWS_SETTING = "spark.millrace.series.minSegmentRows"
-_MIN_SEGMENT_ROWS = 5000
-
-# The number of segments depends on the cluster and not on the data. It bounds everything collected or broadcast here.
-_SEGMENTS_PER_TASK = 4
-_MAX_SEGMENTS = 1 << 16
-_SAMPLES_PER_SEGMENT = 8
-
-_SEGMENT = "_segment"
-_UNCUT = -1
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,57 +33,28 @@ class Series:
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column | None = None
+    segments: Segments | None = None
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """The series of a table, with those cut up that are too long for one task."""
-        spark = df.sparkSession
-        segments = min(_SEGMENTS_PER_TASK * task_count(spark), _MAX_SEGMENTS)
-        series_id = f"xxhash64({', '.join(quoted_all(keys))})" if keys else "0L"
-        total, longest = _series_sizes(df, series_id, segments) if keys else (df.count(), {})
-        segment_rows = max(int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, None) or _MIN_SEGMENT_ROWS), total // segments)
-        long_series = [series for series, rows in longest.items() if rows > segment_rows] if keys else [0]
-        if not long_series:
-            return cls(keys, order)
-
-        is_long = F.expr(f"{series_id} IN ({', '.join(f'{series}L' for series in long_series)})")
-        ordering = [f"{quoted(name)} IS NULL AS null_{at}, {quoted(name)} AS value_{at}" for at, name in enumerate(order)]
-        place = F.expr(f"struct({series_id} AS series, {', '.join(ordering)})")
-        cuts, cut_count = _sample_cuts(df.where(is_long), place, segment_rows)
-        return cls(keys, order, F.when(is_long, _cuts_up_to(place, cuts, cut_count)).otherwise(_UNCUT))
+        return cls(keys, order, Segments.measure(df, keys, order))
 
     @property
     def is_cut(self) -> bool:
         """Whether any series is spread over several tasks."""
-        return self.segment is not None
+        return self.segments is not None
 
     def look_back(
         self, df: DataFrame, inputs: Sequence[str], rows: int, build: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
         """Add the window columns that `build` returns. They may read `inputs` up to `rows` rows back."""
+        added = dict(build(self._window()))
         if not self.is_cut:
-            return df.withColumns(dict(build(self._window())))
-        segmented = self._segmented(df)
-        carried = quoted_all(dict.fromkeys(name for name in [*self.order, *inputs] if name not in self.keys))
-        backwards = Window.partitionBy(*self._group()).orderBy(*[named(name).desc_nulls_first() for name in self.order])
-        tails = (
-            self._long_only(segmented)
-            .select(*self._group(), *carried, F.row_number().over(backwards).alias("_from_end"))
-            .where(f"_from_end <= {rows}")
-        )
-        along = self._across_segments(F.desc("_from_end"))
-        lead_in = (
-            tails.select(
-                *self._group(),
-                F.collect_list(F.struct(*carried)).over(along.rowsBetween(-rows, -1)).alias("_earlier"),
-                (F.lag(_SEGMENT).over(along) != F.col(_SEGMENT)).alias("_opens_segment"),
-            )
-            .where("_opens_segment")
-            .select(*self._group(), F.inline("_earlier"), F.lit(True).alias("_lead_in"))
-        )
-        padded = segmented.unionByName(lead_in, allowMissingColumns=True)
-        return padded.withColumns(dict(build(self._window()))).where("_lead_in IS NULL").drop("_lead_in", _SEGMENT)
+            return df.withColumns(added)
+        segmented = self.segments.assign(df)
+        padded = segmented.unionByName(self._lead_ins(segmented, inputs, rows), allowMissingColumns=True)
+        return _by_segment(padded).withColumns(added).where("_lead_in IS NULL").drop("_lead_in", SEGMENT)
 
     def fill_gaps(self, df: DataFrame, interpolate: Sequence[str] = (), forward: Sequence[str] = ()) -> DataFrame:
         """Fill nulls from the nearest values of the series, however far away they are.
@@ -102,68 +64,81 @@ class Series:
         """
         if not interpolate and not forward:
             return df
-        window = self._window()
         values = {f"_value_{at}": f"CAST({quoted(name)} AS DOUBLE)" for at, name in enumerate(interpolate)}
         places = {f"_place_{at}": f"IF({quoted(name)} IS NULL, NULL, _position)" for at, name in enumerate(interpolate)}
-        earlier = {f"_earlier_{at}": quoted(name) for at, name in enumerate(forward)}
-        searches = [(name, "lag") for name in [*values, *places, *earlier]]
-        searches += [(name, "lead") for name in [*values, *places]]
-
-        def positioned(rows: DataFrame) -> DataFrame:
-            known = [f"{sql} AS {name}" for name, sql in (values | places | earlier).items()]
-            return rows.withColumn("_position", F.row_number().over(window)).selectExpr("*", *known)
+        held = {f"_held_{at}": quoted(name) for at, name in enumerate(forward)}
+        searches = [(name, "before") for name in [*values, *places, *held]]
+        searches += [(name, "after") for name in [*values, *places]]
 
-        segmented = self._segmented(df)
-        near = positioned(segmented).withColumns({f"{name}_{way}": _nearest(name, way, window) for name, way in searches})
+        window = self._window()
+        rows = _by_segment(self.segments.assign(df)) if self.is_cut else df
+        positioned = rows.withColumn("_position", F.row_number().over(window))
+        positioned = positioned.selectExpr("*", *[f"{sql} AS {name}" for name, sql in (values | places | held).items()])
+        near = positioned.withColumns({f"{name}_{way}": _nearest(name, way, window) for name, way in searches})
         if self.is_cut:
-            beyond = self._nearest_in_other_segments(positioned(self._long_only(segmented)), searches, list(places))
+            beyond = self._nearest_in_other_segments(positioned, searches, list(places))
             near = self._with_segment_summary(near, beyond).withColumns(
                 {f"{name}_{way}": F.expr(f"coalesce({name}_{way}, {name}_{way}_beyond)") for name, way in searches}
             )
 
-        filled = {name: f"coalesce(_earlier_{at}, _earlier_{at}_lag)" for at, name in enumerate(forward)}
-        for at, name in enumerate(interpolate):
-            start, end, start_at, end_at = (f"_{part}_{at}_{way}" for part in ("value", "place") for way in ("lag", "lead"))
-            between = f"{start} + ({end} - {start}) * (_position - {start_at}) / ({end_at} - {start_at})"
-            filled[name] = f"coalesce(_value_{at}, {between}, {start}, {end})"
+        filled = {name: f"coalesce({value}, {value}_before)" for name, value in zip(forward, held)}
+        filled |= {name: _on_the_line(value, place) for name, value, place in zip(interpolate, values, places)}
         return near.selectExpr(*[f"{filled.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns])
 
     def running_total(self, df: DataFrame, weight: Column, so_far: str, overall: str | None = None) -> DataFrame:
         """Add the sum of a non-null weight up to and including each row, and if named, that of its whole series."""
-        window = self._window()
-        totals = {so_far: F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))}
+        totals = {so_far: F.sum(weight).over(self._window().rowsBetween(*_SO_FAR))}
         if overall:
-            totals[overall] = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            totals[overall] = F.sum(weight).over(self._window().rowsBetween(*_ALL_ROWS))
         if not self.is_cut:
             return df.withColumns(totals)
-        segmented, across = self._segmented(df), self._across_segments()
-        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        segmented, across, own = self.segments.assign(df), self._across_segments(), F.sum(weight)
         offsets = (
-            self._long_only(segmented)
+            segmented.where(self.segments.is_long)
             .groupBy(*self._group())
-            .agg(F.sum(weight).alias("_own"))
-            .select(
-                *self._group(),
-                (F.sum("_own").over(across) - F.col("_own")).alias("_before"),
-                (F.sum("_own").over(whole) - F.col("_own")).alias("_elsewhere"),
+            .agg(
+                (F.sum(own).over(across) - own).alias("_before"),
+                (F.sum(own).over(across.rowsBetween(*_ALL_ROWS)) - own).alias("_elsewhere"),
             )
         )
-        summed = self._with_segment_summary(segmented.withColumns(totals), offsets)
+        summed = self._with_segment_summary(_by_segment(segmented).withColumns(totals), offsets)
         outside = zip(totals, ["_before", "_elsewhere"])
         completed = summed.withColumns({name: named(name) + F.zeroifnull(rest) for name, rest in outside})
-        return completed.drop("_before", "_elsewhere", _SEGMENT)
+        return completed.drop("_before", "_elsewhere", SEGMENT)
+
+    def _lead_ins(self, segmented: DataFrame, inputs: Sequence[str], rows: int) -> DataFrame:
+        """For each segment, copies of the `rows` rows that come before it, marked as `_lead_in`."""
+        carried = quoted_all(dict.fromkeys(name for name in [*self.order, *inputs] if name not in self.keys))
+        backwards = Window.partitionBy(*self._group()).orderBy(*[named(name).desc_nulls_first() for name in self.order])
+        tails = (
+            segmented.where(self.segments.is_long)
+            .select(*self._group(), *carried, F.row_number().over(backwards).alias("_from_end"))
+            .where(f"_from_end <= {rows}")
+        )
+        along = self._across_segments(F.desc("_from_end"))
+        return (
+            tails.select(
+                *self._group(),
+                F.collect_list(F.struct(*carried)).over(along.rowsBetween(-rows, -1)).alias("_earlier"),
+                (F.lag(SEGMENT).over(along) != named(SEGMENT)).alias("_opens_segment"),
+            )
+            .where("_opens_segment")
+            .select(*self._group(), F.inline("_earlier"), F.lit(True).alias("_lead_in"))
+        )
 
     def _nearest_in_other_segments(
         self, positioned: DataFrame, searches: Sequence[tuple[str, str]], places: Sequence[str]
     ) -> DataFrame:
         """Per segment, what each search finds once it runs past the segment's end. Places are relative to it."""
-        edge = {"lag": "max_by", "lead": "min_by"}
-        edges = [
-            F.expr(f"{edge[way]}({name}, IF({name} IS NULL, NULL, _position)) AS {name}_{way}") for name, way in searches
-        ]
+        pick = {"before": "max_by", "after": "min_by"}
+        edges = [f"{pick[way]}({name}, IF({name} IS NULL, NULL, _position)) AS {name}_{way}" for name, way in searches]
         across = self._across_segments()
-        summary = positioned.groupBy(*self._group()).agg(F.count("*").alias("_rows"), *edges)
-        summary = summary.withColumn("_offset", F.sum("_rows").over(across) - F.col("_rows"))
+        summary = (
+            positioned.where(self.segments.is_long)
+            .groupBy(*self._group())
+            .agg(F.count("*").alias("_rows"), *map(F.expr, edges))
+            .withColumn("_offset", F.sum("_rows").over(across) - named("_rows"))
+        )
         found = []
         for name, way in searches:
             if name in places:
@@ -174,52 +149,35 @@ class Series:
         return summary.select(*self._group(), *found)
 
     def _with_segment_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        return null_safe_join(rows, F.broadcast(summary), [*self.keys, _SEGMENT], "left")
-
-    def _segmented(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(_SEGMENT, self.segment) if self.is_cut else df
-
-    def _long_only(self, segmented: DataFrame) -> DataFrame:
-        return segmented.where(f"{_SEGMENT} != {_UNCUT}") if self.keys else segmented
+        """The summary has one row per segment, and `Segments` bounds their number."""
+        return null_safe_join(rows, F.broadcast(summary), [*self.keys, SEGMENT], "left")
 
     def _group(self) -> list[Column]:
-        return [named(name) for name in [*self.keys, *([_SEGMENT] if self.is_cut else [])]]
+        return [named(name) for name in [*self.keys, *([SEGMENT] if self.is_cut else [])]]
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._group()).orderBy(*[named(name).asc_nulls_last() for name in self.order])
 
     def _across_segments(self, *then: Column) -> WindowSpec:
         """Over the per-segment summary of one long series."""
-        return Window.partitionBy(*map(named, self.keys), named(_SEGMENT) == _UNCUT).orderBy(_SEGMENT, *then)
+        return Window.partitionBy(*map(named, self.keys), named(SEGMENT) >= 0).orderBy(SEGMENT, *then)
+
+
+def _by_segment(segmented: DataFrame) -> DataFrame:
+    """Deal the segments out in turn. They are of equal size and too few for hashing to balance them."""
+    return segmented.repartitionById(task_count(segmented.sparkSession), SEGMENT)
 
 
 def _nearest(sql: str, way: str, window: WindowSpec) -> Column:
-    """The nearest non-null value behind ('lag') or ahead ('lead')."""
-    if way == "lag":
+    """The nearest non-null value 'before' or 'after' a row."""
+    if way == "before":
         return F.expr(f"last({sql}, true)").over(window.rowsBetween(Window.unboundedPreceding, -1))
     # Spark evaluates a frame that reaches to the end anew for every row, so `first` would be quadratic.
     return F.expr(f"lead({sql}) IGNORE NULLS").over(window)
 
 
-def _series_sizes(df: DataFrame, series_id: str, top: int) -> tuple[int, dict[int, int]]:
-    """The number of rows overall and in each of the longest series."""
-    sizes = Tally(df.groupBy(F.expr(series_id)).count(), total=F.sum("count"))
-    longest = dict(sizes.frame.orderBy(F.desc("count")).limit(top).collect())
-    return sizes.read()["total"], longest
-
-
-def _sample_cuts(rows: DataFrame, place: Column, segment_rows: int) -> tuple[Column, int]:
-    """Sorted places about `segment_rows` rows apart, as a constant so that retried tasks see the same cuts."""
-    step = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    sample = rows.sample(step / segment_rows, seed=0).select(place.alias("place"))
-    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, at: at % step == step - 1)
-    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType)), count
-
-
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before a place, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(max(cut_count.bit_length(), 1)))])
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= place, at + stride).otherwise(at)
-    )
+def _on_the_line(value: str, place: str) -> str:
+    """SQL for the value, or else the point between its two neighbours, or else the one neighbour that it has."""
+    start, end = f"{value}_before", f"{value}_after"
+    between = f"{start} + ({end} - {start}) * (_position - {place}_before) / ({place}_after - {place}_before)"
+    return f"coalesce({value}, {between}, {start}, {end})"

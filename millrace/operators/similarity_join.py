@@ -1,89 +1,47 @@
-"""Finding all pairs of similar texts with an equi-join, not by comparing every text with every other.
+"""Finding all pairs of similar texts without comparing every text with every other.
 
-Two texts with similarity s differ by (100 - s)% of their summed lengths in inserted and deleted characters. The
-join narrows the pairs down in three stages, none of which can lose a pair that reaches the threshold:
+Pairs are narrowed down in three steps, none of which can lose one that reaches the threshold: texts must share a
+signature, their lengths and character tallies must be close, and the few pairs that are left are scored.
 
-1. Each text emits short signatures, chosen so that similar texts must share one. Spark joins on the signature.
-2. The join condition discards pairs whose lengths or character tallies are too far apart.
-3. The few pairs that are left are scored.
-
-Signatures that very many texts share, such as a piece of a prolific artist's name, are spread over a grid of join
-keys, so their work is shared between tasks and nothing has to be left out.
+Spark brings the texts together by a key that similar ones have in common. Normally that is their block, and each
+task signs the texts that it receives. Once blocks are so large that spreading them would take more copies of a
+text than it has signatures, texts are signed before the shuffle and the signature becomes the key. Either way, a key
+that is too crowded for one task, such as a prolific artist, is spread over a grid of tasks and nothing is left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import named, quoted, quoted_all
-from millrace.functions.similarity import character_tally, similarity
-from millrace.session import report_frame, task_count
+from millrace.functions.candidates import candidate_pairs
+from millrace.functions.names import quoted_all
+from millrace.functions.signatures import aligned_chunks, all_alike, word_edges
+from millrace.functions.similarity import Texts, similarity_scores
+from millrace.session import number_setting, report_frame, ship_with_tasks, task_count
 from millrace.storage.scratch import materialize
 from millrace.storage.summary import Tally
 
-Signer = Callable[[DataFrame, float, bool], DataFrame]
-"""Takes texts (`text`, `_length`, `_block`), the threshold and whether they are the left side; adds `_signature`."""
-
-MIN_CELL_TEXTS_SETTING = "spark.millrace.similarity.minCellTexts"
-_MIN_CELL_TEXTS = 2000
-_SAMPLES_PER_CELL = 30
-
-# Beyond this many edits, chunks no longer tell texts apart and their number grows with the square of the length.
-_MAX_CHUNKED_EDITS = 40
-# Keeps floating-point error in a bound from excluding a pair that lies exactly on the threshold.
-_SLACK = 1e-6
-
-
-def aligned_chunks(texts: DataFrame, threshold: float, is_left: bool) -> DataFrame:
-    """Signatures that miss no pair.
+ship_with_tasks(__name__)
 
-    Write two texts one above the other along their longest common subsequence, with a column of its own for each
-    edit, and cut the columns into chunks at fixed places. Take the first chunk, number i from 0, by whose end
-    fewer than i + 1 edits have occurred. It is free of edits, and exactly i lie before it. If x of those are
-    characters of this text and y of the other, the chunk starts y places before its column in this text and x
-    places before it in the other. So a text emits that one chunk for every (x, y) that its length allows.
-
-    Pairs in which both texts are too long for chunks to help meet by their band of length instead.
-    """
-    spare, longest_ratio = 200 - 2 * threshold, (200 - threshold) / threshold
-    # Chunks are as wide as the allowed edits leave room for, and the first ones narrower so that short texts fit.
-    width = min(6.0, (200 - threshold) / max(spare, 1))
-    narrow = max(1, math.ceil(width) - 1)
-    long_from = min(_MAX_CHUNKED_EDITS * 100 / max(spare, _SLACK), 2.0**31)
-
-    def start(chunk: str) -> str:
-        return f"greatest({narrow} * ({chunk}), int({width!r}D * ({chunk}) - 5))"
-
-    most_own = f"int(({spare!r}D * _length + {_SLACK}D) / {200 - threshold!r}D)"
-    most_other = f"int(({spare!r}D * _length - {200 - threshold!r}D * _own + {_SLACK}D) / {threshold!r}D)"
-    band = f"int(ln(_length) / {math.log(longest_ratio) + 0.01!r}D)"
-    own = f"sequence(IF(_length > {long_from!r}D, -1, 0), IF(_length > {long_from * longest_ratio + 1!r}D, -1, {most_own}))"
-    other = f"sequence(IF(_own < 0, {band}, 0), IF(_own < 0, {band} + 1, {most_other}))"
-    chunk = f"substring(text, _start - _other + 1, {start('_own + _other + 1')} - _start)"
-    state = "_own * 65536L + _other" if is_left else "_other * 65536L + _own"
-    return (
-        texts.selectExpr("*", f"explode({own}) AS _own")
-        .selectExpr("*", f"explode({other}) AS _other")
-        .selectExpr("*", f"{start('_own + _other')} AS _start")
-        .selectExpr("*", f"IF(_own < 0, xxhash64(_block, _other), xxhash64(_block, {state}, {chunk})) AS _signature")
-    )
+TASK_CHARACTERS_SETTING = "spark.millrace.similarity.maxTaskCharacters"
+MAX_COPIES_SETTING = "spark.millrace.similarity.maxCopies"
+_TASK_CHARACTERS = 16_000_000
+_MAX_COPIES = 100
+# Keys with fewer characters than this are not worth spreading.
+_MIN_CROWD = 100_000
+# What a row weighs apart from its text, in characters.
+_ROW_WEIGHT = 10
 
-
-def word_edges(texts: DataFrame, threshold: float, is_left: bool) -> DataFrame:
-    """Far fewer signatures that miss a pair only if no word of the two texts starts or ends alike.
-
-    A typo spoils at most one end of a long word, so texts that are similar for a reason nearly always meet.
-    """
-    words = r"regexp_extract_all(text, '[\\p{L}\\p{N}_]+', 0)"
-    return (
-        texts.selectExpr("*", f"explode_outer({words}) AS _word")
-        .selectExpr("*", "explode(array_distinct(array(left(_word, 5), right(_word, 5)))) AS _edge")
-        .selectExpr("*", "xxhash64(_block, _edge) AS _signature")
-    )
+_SIGNERS = (aligned_chunks, word_edges, all_alike)
 
 
 def similar_pairs(
@@ -91,109 +49,135 @@ def similar_pairs(
     right: DataFrame | None,
     threshold: float,
     blocks: Sequence[str] = (),
-    signer: Signer = aligned_chunks,
+    approximate: Column | None = None,
 ) -> DataFrame:
-    """The pairs of rows that agree in the `blocks` columns and whose `text` has at least the given similarity.
+    """The distinct pairs of rows that agree in the `blocks` columns and whose `text` is at least so similar.
 
     Returns the two rows as the structs `left` and `right`, and their `score`. Without a `right` table, `left` is
-    joined with itself and each pair of different texts comes once. Rows with a null text have no partners. Equal
-    texts repeat each other's work, so reduce the inputs to distinct rows first.
+    joined with itself and each pair of different texts comes once. Rows with a null text have no partners.
+
+    In the blocks for which `approximate` holds, only texts that share the start or end of a word are compared.
     """
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be above 0 and at most 100")
-    threshold, alone = float(threshold), right is None
-    sides, sizes = _store_sides([left] if alone else [left, right], blocks)
-    lefts, rights = sides[0], sides[-1]
-
-    def signed(texts: DataFrame, is_left: bool) -> DataFrame:
-        return signer(texts, threshold, is_left).select("_signature", "_id", "_length", "low", "high")
-
-    grid = _crowded_signatures((lefts, rights), (sizes[0], sizes[-1]), signed)
-    probes = _spread(signed(lefts, True), grid, True).toDF("key", "left_id", "left_length", "left_low", "left_high")
-    others = _spread(signed(rights, False), grid, False).toDF("key", "right_id", "right_length", "right_low", "right_high")
-    allowed = f"{(100 - threshold) / 100!r}D * (left_length + right_length) + {_SLACK}D"
-    candidates = (
-        # The planner cannot see how much the signatures multiply the rows, and would broadcast them.
-        probes.join(others.hint("merge"), "key")
-        .where(f"bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high) <= {allowed}")
-        .where(f"abs(left_length - right_length) <= {allowed}")
-        .where("left_id <= right_id" if alone else "true")
-        .select("left_id", "right_id")
-        .distinct()
-    )
-
-    def whole(texts: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
-        return texts.selectExpr(f"_id AS {side}_id", f"struct({', '.join(quoted_all(columns))}) AS `{side}`")
-
-    # Ids are hashes. Comparing the rows themselves turns a collision into a discarded candidate.
+    alone = right is None
+    sides = _keyed(left, "left", blocks, approximate), _keyed(left if alone else right, "right", blocks, approximate)
+    grid = _Grid.measure(sides[0].unionByName(sides[1], allowMissingColumns=True))
+    if grid.copies > number_setting(left.sparkSession, MAX_COPIES_SETTING, _MAX_COPIES):
+        grid = _Grid.measure(grid.texts.mapInArrow(partial(_key_by_signature, threshold), grid.texts.schema))
+
+    schema = grid.texts.selectExpr("`left`", "`right`", "CAST(NULL AS DOUBLE) AS score").schema
+    pairs = grid.spread().mapInArrow(partial(_find_pairs, threshold, alone), schema)
+    # Keys are hashes. Comparing the blocks themselves turns a collision into a discarded pair.
     same_block = [f"`left`.{name} <=> `right`.{name}" for name in quoted_all(blocks)]
-    once = ["(left_id < right_id OR `left`.text < `right`.text)"] if alone else []
-    return (
-        candidates.join(whole(lefts, left.columns, "left"), "left_id")
-        .join(whole(rights, (left if alone else right).columns, "right"), "right_id")
-        .where(" AND ".join(["true", *same_block, *once]))
-        .select("left", "right", similarity(F.col("left.text"), F.col("right.text")).alias("score"))
-        .where(F.col("score") >= threshold)
+    return pairs.where(" AND ".join(same_block) or "true").distinct()
+
+
+def _keyed(table: DataFrame, side: str, blocks: Sequence[str], approximate: Column | None) -> DataFrame:
+    """Each row as a struct named after its side, with the `key` of its block, its `weight` and its `signer`."""
+    exact, rough = _SIGNERS.index(aligned_chunks), _SIGNERS.index(word_edges)
+    signer = F.lit(exact) if approximate is None else F.when(approximate, rough).otherwise(exact)
+    return table.withColumn("_signer", signer).selectExpr(
+        f"xxhash64({', '.join(['0', *quoted_all(blocks)])}) AS key",
+        "_signer AS signer",
+        f"length(text) + {_ROW_WEIGHT} AS weight",
+        f"struct(* EXCEPT (_signer)) AS `{side}`",
     )
 
 
-def _store_sides(tables: Sequence[DataFrame], blocks: Sequence[str]) -> tuple[list[DataFrame], list[int]]:
-    """Each table with an id, length and tally per text, evenly spread and stored in one job, and its size."""
-    texts = tables[0].withColumn("_side", F.lit(0))
-    for table in tables[1:]:
-        texts = texts.unionByName(table.withColumn("_side", F.lit(1)), allowMissingColumns=True)
-    block = f"xxhash64({', '.join(['0', *map(quoted, blocks)])})"
-    described = (
-        texts.where("text IS NOT NULL")
-        .selectExpr("*", f"{block} AS _block", "xxhash64(_block, text) AS _id", "length(text) AS _length")
-        .repartition(task_count(texts.sparkSession), "_id")
-        .withColumn("_tally", character_tally(named("text")))
-        .select("*", "_tally.*")
-        .drop("_tally")
-    )
-    tally = Tally(described, right_rows=F.sum("_side"))
-    stored = materialize(tally.frame, "texts")
-    counts = tally.read()
-    sizes = [counts["rows"] - counts["right_rows"], counts["right_rows"]]
-    return [stored.where(f"_side = {side}") for side in range(len(tables))], sizes[: len(tables)]
+@dataclass(frozen=True)
+class _Grid:
+    """Stored texts and how to deal them out to tasks.
 
-
-def _crowded_signatures(
-    sides: Sequence[DataFrame], sizes: Sequence[int], signed: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame | None:
-    """Into how many parts to split each side of the signatures that too many texts share; None if there are none.
-
-    The counts are estimated from a sample whose size depends on the number of tasks alone, which bounds the result.
-    A poor estimate costs balance, never a pair.
+    crowded: for each key that is too much for one task, into how many parts its left and right texts are split.
+    copies: how many tasks the average text goes to.
     """
-    spark = sides[0].sparkSession
-    least = int(spark.conf.get(MIN_CELL_TEXTS_SETTING, None) or _MIN_CELL_TEXTS)
-    if max(sizes) <= least:
-        return None
-    samples = []
-    for is_left, texts, size in zip((True, False), sides, sizes):
-        cell = max(least, size / (8 * math.sqrt(task_count(spark))))
-        share = min(1.0, _SAMPLES_PER_CELL / cell)
-        cells = f"{1 / (share * cell)!r}D"
-        weights = (cells, "0D") if is_left else ("0D", cells)
-        samples.append(signed(texts.sample(share, seed=0), is_left).selectExpr("_signature", *weights))
-    ways = (
-        samples[0].union(samples[1]).toDF("_signature", "lefts", "rights")
-        .groupBy("_signature")
-        .agg(F.expr("int(sum(lefts)) + 1 AS left_ways"), F.expr("int(sum(rights)) + 1 AS right_ways"))
-    )
-    crowded = [row.asDict() for row in ways.where("left_ways > 1 OR right_ways > 1").collect()]
-    return report_frame(spark, crowded, "_signature bigint, left_ways int, right_ways int") if crowded else None
-
-
-def _spread(signed: DataFrame, grid: DataFrame | None, is_left: bool) -> DataFrame:
-    """Send a left text to one row of its signature's grid and a right text to one column, so each pair meets once."""
-    if grid is None:
-        return signed
-    own, other = ("left", "right") if is_left else ("right", "left")
-    cells = signed.join(F.broadcast(grid), "_signature", "left").selectExpr(
-        "*",
-        f"int(pmod(_id, coalesce({own}_ways, 1))) AS {own}_part",
-        f"explode(sequence(0, coalesce({other}_ways, 1) - 1)) AS {other}_part",
-    )
-    return cells.withColumn("_signature", F.xxhash64("_signature", "left_part", "right_part")).select(*signed.columns)
+
+    texts: DataFrame
+    crowded: list[dict[str, int]]
+    tasks: int
+    copies: float
+
+    @classmethod
+    def measure(cls, keyed: DataFrame) -> _Grid:
+        """Each crowded key fills a fixed part of a task, so their number is bounded by the number of tasks."""
+        spark, tally = keyed.sparkSession, Tally(keyed, weight=F.sum("weight"))
+        texts = materialize(tally.frame, "texts").where("weight IS NOT NULL")
+        total, tasks = tally.read()["weight"], task_count(spark)
+        room = number_setting(spark, TASK_CHARACTERS_SETTING, _TASK_CHARACTERS)
+        crowd = min(max(total // (4 * tasks), _MIN_CROWD), room // 4)
+
+        sides = [F.expr(f"sum(IF(`{side}`.text IS NULL, 0, weight)) AS {side}s") for side in ("left", "right")]
+        weights = texts.groupBy("key").agg(*sides).where(f"lefts + rights > {crowd}").collect() if total > crowd else []
+        all_pairs = sum(lefts * rights for _, lefts, rights in weights)
+        crowded, copied = [], total
+        for key, lefts, rights in weights:
+            left_ways, right_ways = _ways(lefts, rights, math.ceil(tasks * lefts * rights / max(all_pairs, 1)), room)
+            crowded.append({"key": key, "left_ways": left_ways, "right_ways": right_ways})
+            copied += lefts * (right_ways - 1) + rights * (left_ways - 1)
+        needed = max(min(tasks, copied // _MIN_CROWD + 1), math.ceil(copied / room))
+        return cls(texts, crowded, needed, copied / max(total, 1))
+
+    def spread(self) -> DataFrame:
+        """Send a left text to one row of its key's grid and a right text to one column, so each pair meets once."""
+        cells = self.texts.selectExpr("*", "0 AS cell")
+        if self.crowded:
+            ways = report_frame(self.texts.sparkSession, self.crowded, "key bigint, left_ways int, right_ways int")
+            row = "pmod(hash(`left`), left_ways) * right_ways + turn"
+            column = "turn * right_ways + pmod(hash(`right`), right_ways)"
+            turns = "sequence(0, coalesce(IF(`right` IS NULL, right_ways, left_ways), 1) - 1)"
+            cells = (
+                self.texts.join(F.broadcast(ways), "key", "left")
+                .selectExpr("*", f"explode({turns}) AS turn")
+                .selectExpr("*", f"coalesce(IF(`right` IS NULL, {row}, {column}), 0) AS cell")
+            )
+        task = F.expr(f"int(pmod(pmod(key, {self.tasks}) + cell, {self.tasks}))")
+        return cells.repartitionById(self.tasks, task).selectExpr(*quoted_all(self.texts.columns))
+
+
+def _ways(lefts: int, rights: int, cells: int, room: int) -> tuple[int, int]:
+    """Rows and columns of a grid of about so many square cells, or of more if the cells would not fit a task."""
+    rows = min(max(round(math.sqrt(cells * lefts / max(rights, 1))), 1), max(cells, 1))
+    return max(rows, math.ceil(2 * lefts / room)), max(cells // rows, math.ceil(2 * rights / room), 1)
+
+
+def _by_signer(rows: pa.Table) -> Iterator[tuple]:
+    """For each signer in use: the signer, its left and right rows in order of length, and their texts."""
+    for signer in pc.unique(rows["signer"]).to_pylist():
+        own = rows.filter(pc.equal(rows["signer"], signer)).sort_by("weight")
+        sides = {side: own.filter(own[side].is_valid()) for side in ("left", "right")}
+        texts = [Texts.of(pc.struct_field(table[side], "text")) for side, table in sides.items()]
+        yield _SIGNERS[signer], list(sides.values()), texts
+
+
+def _keys(rows: pa.Table) -> np.ndarray:
+    return rows["key"].to_numpy().view(np.uint64)
+
+
+def _key_by_signature(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One copy of each text per signature, keyed by its block and that signature."""
+    for batch in batches:
+        for signer, sides, texts in _by_signer(pa.table(batch)):
+            for signed_sides in signer(*texts, threshold):
+                for side, signed in zip(sides, signed_sides):
+                    copies = side.take(signed.rows)
+                    key = pa.array((_keys(copies) ^ signed.signatures).view(np.int64))
+                    then = pa.array(np.full(len(copies), _SIGNERS.index(all_alike), np.int32))
+                    yield from pa.table([key, then, *copies.columns[2:]], schema=batch.schema).to_batches()
+
+
+def _find_pairs(threshold: float, alone: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The similar pairs among the texts of one task."""
+    received = list(batches)
+    if not received:
+        return
+    for signer, (lefts, rights), (left, right) in _by_signer(pa.Table.from_batches(received)):
+        for a, b in candidate_pairs(left, right, (_keys(lefts), _keys(rights)), threshold, signer):
+            if alone:
+                texts = pc.struct_field(lefts["left"], "text").take(a), pc.struct_field(rights["right"], "text").take(b)
+                in_order = pc.less(*texts).to_numpy()
+                a, b = a[in_order], b[in_order]
+            scores = similarity_scores(left.take(a), right.take(b))
+            similar = scores >= threshold
+            pairs = [lefts["left"].take(a[similar]), rights["right"].take(b[similar]), scores[similar]]
+            yield from pa.table(pairs, ["left", "right", "score"]).to_batches(10_000)

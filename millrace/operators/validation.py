@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,26 @@ NON_NEGATIVE_HINTS = ("confirmed", "deaths", "cases", "population")
 BALANCE_TOLERANCE = 1
 
 
+def is_bad_date(text: Column) -> Column:
+    """Whether there is a text and it is no date."""
+    return text.isNotNull() & parse_date(text).isNull()
+
+
+def is_unrealistic_population(people: Column) -> Column:
+    """Whether no reporting area can have so many or so few people."""
+    return ~people.between(*POPULATION_RANGE)
+
+
+def exceeds(part: Column, whole: Column) -> Column:
+    """Whether a part is greater than its whole."""
+    return part > whole
+
+
+def is_out_of_balance(whole: Column, *parts: Column) -> Column:
+    """Whether the parts fail to add up to the whole."""
+    return F.abs(difference(whole, *parts)) > BALANCE_TOLERANCE
+
+
 @dataclass(frozen=True, eq=False)
 class Faults:
     """Per row, how many faults of each kind it has. A comparison with null, or an absent column, is no fault."""
@@ -46,7 +66,7 @@ class Faults:
         numbers = columns_of_type(df, NumericType)
         counts = [name for name in numbers if any(hint in name.lower() for hint in NON_NEGATIVE_HINTS)]
 
-        def rule(condition, *roles: str) -> Column:
+        def rule(condition: Callable[..., Column], *roles: str) -> Column:
             names = columns.names(*roles)
             return how_many([condition(*map(named, names))] if names else [])
 
@@ -54,16 +74,14 @@ class Faults:
             return how_many([F.expr(f" {operator} ".join(f"{quoted(name)} IS NULL" for name in names) or "false")])
 
         return cls(
-            bad_dates=how_many(named(name).isNotNull() & parse_date(named(name)).isNull() for name in date_columns),
+            bad_dates=how_many(is_bad_date(named(name)) for name in date_columns),
             negative_cells=how_many(F.expr(f"{name} < 0") for name in quoted_all(counts)),
             empty_row=nulls(data_columns(df), "AND"),
             missing_critical=nulls([name for name in (columns.country, columns.date) if name], "OR"),
-            unrealistic_population=rule(lambda people: ~people.between(*POPULATION_RANGE), "population"),
-            deaths_exceed_cases=rule(lambda part, whole: part > whole, "deaths", "confirmed"),
-            recovered_exceed_cases=rule(lambda part, whole: part > whole, "recovered", "confirmed"),
-            active_cases_mismatch=rule(
-                lambda *counts: F.abs(difference(*counts)) > BALANCE_TOLERANCE, "confirmed", "deaths", "recovered", "active"
-            ),
+            unrealistic_population=rule(is_unrealistic_population, "population"),
+            deaths_exceed_cases=rule(exceeds, "deaths", "confirmed"),
+            recovered_exceed_cases=rule(exceeds, "recovered", "confirmed"),
+            active_cases_mismatch=rule(is_out_of_balance, "confirmed", "deaths", "recovered", "active"),
         )
 
 
@@ -73,7 +91,8 @@ def validation_report(
     """The number of `issues` per `rule`, and their 'total'. A row may count under several rules."""
     columns = columns or CaseColumns.detect(df)
     df = null_non_finite(df)
-    sums = [F.zeroifnull(F.sum(fault)).alias(name) for name, fault in vars(Faults.of(df, columns, date_columns)).items()]
+    faults = vars(Faults.of(df, columns, date_columns))
+    sums = [F.zeroifnull(F.sum(fault)).alias(name) for name, fault in faults.items()]
     repeats = F.lit(0).cast("long")
     if columns.names("country", "date"):
         day = as_date(named(columns.date), df.schema[columns.date].dataType)

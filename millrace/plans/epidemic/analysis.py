@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.arithmetic import difference
 from millrace.functions.epidemic import per_million
 from millrace.functions.names import named
 from millrace.operators.columns import coerce_date, require_columns_not_null
@@ -46,6 +47,26 @@ def national_series(reports: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def series_breaks(reports: DataFrame) -> DataFrame:
+    """The days on which an area's confirmed cases resume after `missing_days`, or fall by `cases_withdrawn`.
+
+    Trends step from row to row and count a fall as no new cases, so they hide both. Only the first count of each
+    day is used, which lets the calendar bound the window.
+    """
+    area, day, confirmed = ["country", "province"], named("report_date"), named("confirmed")
+    dated = coerce_date(reports, ["report_date"])
+    counted = require_columns_not_null(dated, ["country", "report_date", "confirmed"], parsed=["report_date"])
+    days = Window.partitionBy(*area).orderBy(day)
+    steps = dedupe_by_key(counted, [*area, "report_date"]).select(
+        *area,
+        day,
+        F.lag(day).over(days).alias("previous_date"),
+        (F.datediff(day, F.lag(day).over(days)) - 1).alias("missing_days"),
+        F.greatest(difference(F.lag(confirmed).over(days), confirmed), F.lit(0.0)).alias("cases_withdrawn"),
+    )
+    return steps.where("missing_days > 0 OR cases_withdrawn > 0")
+
+
 def daily_panel(cases: DataFrame, vaccinations: DataFrame, testing: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per country and day that any fact table has, with the headline measures of each side by side."""
     key = list(FACT_KEY)

@@ -51,10 +51,13 @@ def map_country_code(df: DataFrame, codes: DataFrame | None = None, override: bo
         return df
     codes = iso_country_codes(df.sparkSession) if codes is None else codes
     mapped = df.join(codes.selectExpr("country_name", "country_code AS _mapped"), "country_name", "left")
-    return mapped.withColumn("country_code", F.coalesce("_mapped", *(["country_code"] if has_codes else []))).drop("_mapped")
+    code = F.coalesce("_mapped", "country_code") if has_codes else named("_mapped")
+    return mapped.withColumn("country_code", code).drop("_mapped")
 
 
-def unmapped_names(reports: Sequence[DataFrame], codes: DataFrame, threshold: float = Settings.match_threshold) -> DataFrame:
+def unmapped_names(
+    reports: Sequence[DataFrame], codes: DataFrame, threshold: float = Settings.match_threshold
+) -> DataFrame:
     """Each reported `country` that the map lacks, with its rows and the most similar known name, if any is similar."""
     names = reduce(DataFrame.union, [report.select("country") for report in reports]).where("country IS NOT NULL")
     counted = names.groupBy("country").agg(F.count("*").alias("source_rows"))

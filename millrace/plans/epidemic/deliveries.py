@@ -17,7 +17,7 @@ from millrace.plans.loading import load_table
 from millrace.plans.results import JobResult
 from millrace.storage.batches import KeyedTable
 from millrace.storage.schema import INT
-from millrace.storage.scratch import materialize, scratch_scope
+from millrace.storage.scratch import materialize_with_period, scratch_scope
 from millrace.storage.summary import Tally
 from millrace.storage.workspace import Workspace
 
@@ -69,15 +69,10 @@ def merge_revisions(reports: DataFrame, workspace: Workspace) -> JobResult:
         dedupe_by_key(keyed, REVISION_KEY, REVISION_ORDER, keep="last", copies="copies"),
         rejected=F.expr("sum(IF(country IS NULL, copies, 0))"),
     )
-    version = f"struct({', '.join(REVISION_ORDER)})"
+    merge_no = table.next_batch_no()
     with scratch_scope(workspace.spark):
-        newest = materialize(delivered.frame.where(is_usable).drop("copies"), "delivery")
-        stored = table.read(matching=newest.select(*REVISION_KEY)).selectExpr(*REVISION_KEY, f"{version} AS stored")
-        changes = Tally(
-            null_safe_join(newest, stored, REVISION_KEY, "left").where(f"stored IS NULL OR stored < {version}"),
-            replaced=F.count("stored"),
-        )
-        merge_no = table.next_batch_no()
+        newer = _newer_than_stored(delivered.frame.where(is_usable).drop("copies"), table)
+        changes = Tally(newer, replaced=F.count("stored"))
         table.write(changes.frame, merge_no)
     changed = changes.read()
     figures = {
@@ -86,3 +81,14 @@ def merge_revisions(reports: DataFrame, workspace: Workspace) -> JobResult:
         "rows_rejected": delivered.read()["rejected"],
     }
     return JobResult(table.read(), workspace.report(f"case_revisions_{merge_no}", figures))
+
+
+def _newer_than_stored(delivery: DataFrame, table: KeyedTable) -> DataFrame:
+    """The rows that change the table, each with the `stored` version that it replaces, if any."""
+    if table.is_new():
+        return delivery.withColumn("stored", F.lit(None))
+    version = f"struct({', '.join(REVISION_ORDER)})"
+    arrived, its_days = materialize_with_period(delivery, "arrived", "report_date")
+    stored = table.read(matching=arrived.select(*REVISION_KEY), where=its_days)
+    compared = null_safe_join(arrived, stored.selectExpr(*REVISION_KEY, f"{version} AS stored"), REVISION_KEY, "left")
+    return compared.where(f"stored IS NULL OR stored < {version}")

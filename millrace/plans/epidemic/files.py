@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import ROW_ID
+from millrace.functions.names import ROW_ID, how_many, named
 from millrace.operators.cleaning import clean_groups
 from millrace.operators.features import engineer_features
 from millrace.operators.validation import cap_part_to_whole
-from millrace.plans.ingest import CASE_COUNTS, LANDED_CASES, case_records, usable
+from millrace.plans.ingest import CASE_COUNTS, LANDED_CASES, case_records, parsed_once, usable
 from millrace.plans.results import JobResult
-from millrace.session import task_count
+from millrace.session import side_by_side, task_count
 from millrace.settings import Settings
-from millrace.storage.scratch import materialize, scratch_scope
+from millrace.storage.scratch import scratch_scope
 from millrace.storage.summary import Tally
 from millrace.storage.workspace import Workspace
 
 _RECORDS_PER_PART = 100_000
+_TOTALLED = ("rows_in", "rows_out", "missing_before", "missing_after", "columns_dropped")
 
 
 def transform_landed_cases(files: DataFrame, workspace: Workspace, settings: Settings = Settings()) -> JobResult:
@@ -26,17 +27,18 @@ def transform_landed_cases(files: DataFrame, workspace: Workspace, settings: Set
     The rows are written as CSV with a folder per `file_id`. Series, null shares and quartiles never cross files.
     """
     spark = workspace.spark
-    summary = workspace.processed("landed_case_figures")
+    output, summary = workspace.processed("transformed_landed_cases"), workspace.processed("landed_case_figures")
     with scratch_scope(spark):
-        records = usable(case_records(files)).selectExpr(f"record_no AS {ROW_ID}", *LANDED_CASES.columns)
-        records = materialize(records, "records")
+        records = usable(parsed_once(case_records(files))).selectExpr(f"record_no AS {ROW_ID}", *LANDED_CASES.columns)
         cleaned = clean_groups(records, "file_id", ["country", "province"], "report_date", settings.sparse_threshold)
-        parts = _finish(cleaned, settings).repartition(task_count(spark), "file_id", F.expr(f"{ROW_ID} div {_RECORDS_PER_PART}"))
-        workspace.processed("transformed_landed_cases").write(parts, "csv", partition_by=["file_id"])
+        part_no = F.expr(f"{ROW_ID} div {_RECORDS_PER_PART}")
 
-        totalled = ("rows_in", "rows_out", "missing_before", "missing_after", "columns_dropped")
-        per_file = Tally(_figures(records, cleaned), **{figure: F.sum(figure) for figure in totalled})
-        summary.write(per_file.frame)
+        def write_rows() -> None:
+            parts = _finish(cleaned, settings).repartition(task_count(spark), "file_id", part_no)
+            output.write(parts, "csv", partition_by=["file_id"])
+
+        per_file = Tally(_figures(records, cleaned), **{figure: F.sum(figure) for figure in _TOTALLED})
+        side_by_side(spark, write_rows, lambda: summary.write(per_file.frame))
     totals = per_file.read()
     return JobResult(summary.read(), workspace.report(summary.name, {"files": totals.pop("rows"), **totals}))
 
@@ -44,26 +46,27 @@ def transform_landed_cases(files: DataFrame, workspace: Workspace, settings: Set
 def _finish(cleaned: DataFrame, settings: Settings) -> DataFrame:
     """Features and corrections. A file has no trends without its dates, and no new cases without its counts."""
     rows = engineer_features(cleaned, settings.features, within=["file_id"])
-    needs = {name: "'report_date'" for name in rows.columns if name.endswith("_7d_ma") or name == "doubling_time"}
-    needs["new_cases"] = "'report_date', 'confirmed'"
-    rows = rows.withColumns(
-        {name: F.expr(f"IF(arrays_overlap(dropped_columns, array({inputs})), NULL, {name})") for name, inputs in needs.items()}
-    )
-    return cap_part_to_whole(rows, ["deaths", "recovered"], "confirmed").drop("dropped_columns")
+    undated = _is_dropped("report_date")
+    trends = [name for name in rows.columns if name.endswith("_7d_ma") or name == "doubling_time"]
+    withheld = {name: F.when(~undated, named(name)) for name in trends}
+    withheld["new_cases"] = F.when(~undated & ~_is_dropped("confirmed"), named("new_cases"))
+    return cap_part_to_whole(rows.withColumns(withheld), ["deaths", "recovered"], "confirmed").drop("dropped_columns")
 
 
 def _figures(records: DataFrame, cleaned: DataFrame) -> DataFrame:
-    def summed(condition: str) -> str:
-        return " + ".join(f"int({condition.format(count=count)})" for count in CASE_COUNTS)
-
-    is_null, is_dropped = "{count} IS NULL", "array_contains(dropped_columns, '{count}')"
-    before = records.groupBy("file_id").agg(F.expr("count(*) AS rows_in"), F.expr(f"sum({summed(is_null)}) AS missing_before"))
-    after = cleaned.groupBy("file_id").agg(
-        F.expr("count(*) AS rows_out"),
-        F.expr(f"sum({summed(f'{is_null} AND NOT {is_dropped}')}) AS missing_after"),
-        F.expr(f"max({summed(is_dropped)}) AS columns_dropped"),
-        F.expr("sum(confirmed) AS confirmed_sum"),
+    """Per file, its rows and the missing cells of its counts before and after cleaning."""
+    before = records.groupBy("file_id").agg(
+        F.count("*").alias("rows_in"),
+        F.sum(how_many(named(count).isNull() for count in CASE_COUNTS)).alias("missing_before"),
     )
-    return before.join(after, "file_id").select(
-        "file_id", "rows_in", "rows_out", "missing_before", "missing_after", "columns_dropped", "confirmed_sum"
+    after = cleaned.groupBy("file_id").agg(
+        F.count("*").alias("rows_out"),
+        F.sum(how_many(named(count).isNull() & ~_is_dropped(count) for count in CASE_COUNTS)).alias("missing_after"),
+        F.max(how_many(map(_is_dropped, CASE_COUNTS))).alias("columns_dropped"),
+        F.sum("confirmed").alias("confirmed_sum"),
     )
+    return before.join(after, "file_id").select("file_id", *_TOTALLED, "confirmed_sum")
+
+
+def _is_dropped(name: str) -> Column:
+    return F.array_contains("dropped_columns", name)

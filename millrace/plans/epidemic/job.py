@@ -17,6 +17,7 @@ from millrace.settings import Settings
 from millrace.sources.feeds import feed_path, find_feed
 from millrace.sources.files import discover_inputs, read_any, stem
 from millrace.storage.datasets import MissingInput
+from millrace.storage.schema import TableSpec
 from millrace.storage.workspace import Workspace
 
 CASE_FEED = "case_reports"
@@ -61,8 +62,8 @@ def load_epidemic(
 ) -> dict:
     """The load stage, from a path per table name or from a folder whose files are routed by name.
 
-    Countries are replaced. The fact tables gain only the keys that they lack, so a rerun adds nothing. Facts with an
-    unknown country code are stored and reported as orphans.
+    Countries are replaced first. The fact tables then gain only the keys that they lack, so a rerun adds nothing.
+    Facts with an unknown country code are stored and reported as orphans.
     """
     spark = workspace.spark
     inputs = route_files(discover_inputs(spark, inputs)) if isinstance(inputs, str) else inputs
@@ -81,15 +82,11 @@ def load_epidemic(
         }
         return build[table](read_any(spark, inputs[table]), codes)
 
-    loads = [
-        TableLoad(
-            spec,
-            partial(prepare, spec.name) if spec.name in inputs else None,
-            mode="replace" if spec is tables.COUNTRIES else "append_new",
-        )
-        for spec in tables.TABLES
-    ]
-    return load_tables(loads, workspace, "epidemic_load", create_tables, check)
+    def table_load(spec: TableSpec, mode: str) -> TableLoad:
+        return TableLoad(spec, partial(prepare, spec.name) if spec.name in inputs else None, mode)
+
+    turns = [[table_load(tables.COUNTRIES, "replace")], [table_load(spec, "append_new") for spec in tables.FACT_TABLES]]
+    return load_tables(turns, workspace, "epidemic_load", create_tables, check)
 
 
 def read_country_codes(spark: SparkSession, input_dir: str) -> DataFrame | None:

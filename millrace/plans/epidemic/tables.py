@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, VarcharType
 
@@ -68,7 +68,8 @@ TESTING = _daily_facts(
     tests_per_case=DecimalType(8, 2),
     positive_rate=DecimalType(5, 4),
 )
-TABLES = (COUNTRIES, CASES, VACCINATIONS, TESTING)
+FACT_TABLES = (CASES, VACCINATIONS, TESTING)
+TABLES = (COUNTRIES, *FACT_TABLES)
 
 # The headers under which sources publish these columns. Every column also goes by its own name in any case.
 ALIASES = {
@@ -92,7 +93,8 @@ def with_standard_names(source: DataFrame, spec: TableSpec) -> DataFrame:
 
 def declared_types(source: DataFrame, spec: TableSpec) -> dict[str, DataType]:
     """For each source column that feeds the table, under its own name, the type that it has to fit."""
-    by_header = {header: kind for name, kind in spec.loaded_columns.items() for header in (name, *ALIASES.get(name, ()))}
+    columns = spec.loaded_columns
+    by_header = {header: columns[name] for name in columns for header in (name, *ALIASES.get(name, ()))}
     return {name: by_header[header] for name in source.columns if (header := name.strip().lower()) in by_header}
 
 
@@ -142,8 +144,8 @@ def daily_rows_of_series(coded: DataFrame, metric: str = "confirmed", sum_provin
     if not (sum_provinces and "province" in coded.columns):
         return with_standard_names(wide_to_long(coded, ["country_code"], metrics), CASES)
     provinces = coerce_numeric(wide_to_long(coded, ["country_code", "province"], metrics), metrics)
-    sums = provinces.groupBy(*FACT_KEY).agg(F.min(ROW_ID).alias(ROW_ID), *[F.try_sum(name).alias(name) for name in metrics])
-    return with_standard_names(sums, CASES)
+    sums = [F.try_sum(name).alias(name) for name in metrics]
+    return with_standard_names(provinces.groupBy(*FACT_KEY).agg(F.min(ROW_ID).alias(ROW_ID), *sums), CASES)
 
 
 def fraction_rates(cases: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def fraction_rates(cases: DataFrame) -> DataFrame:
         return cases
     cases, confirmed = coerce_numeric(cases, ["confirmed_cases", *rates.values()]), named("confirmed_cases")
 
-    def fraction(rate: str, part: str):
+    def fraction(rate: str, part: str) -> Column:
         if all(isinstance(cases.schema[name].dataType, IntegralType) for name in (part, "confirmed_cases")):
             return rounded_quotient(named(part), confirmed, CASES.columns[rate].scale, half_even=False)
         return ratio(named(part), confirmed)

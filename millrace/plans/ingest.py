@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import named
 from millrace.functions.parsing import parse_date, parse_flag, parse_number, parse_whole
-from millrace.operators.columns import computed_once, require_columns_not_null
+from millrace.operators.columns import coerce_date, coerce_numeric, require_columns_not_null
 from millrace.operators.reshape import metric_named_in
 from millrace.plans.results import JobResult
 from millrace.session import side_by_side
-from millrace.sources.landed import check_landed_files, feed_summary, field_value, read_records
+from millrace.sources.landed import check_landed_files, feed_summary, field_value, raw_field, read_records
 from millrace.storage.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TableSpec
+from millrace.storage.scratch import materialize, scratch_scope
 from millrace.storage.workspace import Workspace
 
 CASE_FEEDS = ("cases", "cases_api")
@@ -51,13 +54,14 @@ _ORIGIN = ("file_id", "file_name", "record_no", "problem", "record")
 
 def case_records(files: DataFrame) -> DataFrame:
     """The records of the case files, in any format, with their origin and the columns of `LANDED_CASES`."""
-    return read_records(files.where(named("feed").isin(*CASE_FEEDS))).select(
+    texts = read_records(files.where(named("feed").isin(*CASE_FEEDS))).select(
         *_ORIGIN,
         field_value("country/region", "country").alias("country"),
         field_value("province/state", "province").alias("province"),
-        field_value("date").alias("report_date"),
-        *[parse_number(field_value(count)).alias(count) for count in CASE_COUNTS],
-    ).withColumn("report_date", parse_date(named("report_date")))
+        raw_field("date").alias("report_date"),
+        *[raw_field(count).alias(count) for count in CASE_COUNTS],
+    )
+    return coerce_numeric(coerce_date(texts, ["report_date"]), CASE_COUNTS)
 
 
 def series_records(files: DataFrame) -> DataFrame:
@@ -80,7 +84,10 @@ def series_days(records: DataFrame) -> DataFrame:
 
 
 def chart_records(files: DataFrame) -> DataFrame:
-    """The records of the chart files. One without date, rank, title or artist, as a repeated header, is 'incomplete'."""
+    """The records of the chart files, with their origin and the columns of `LANDED_CHARTS`.
+
+    A record without a date, rank, title or artist, such as a repeated header, has the problem 'incomplete'.
+    """
     fields = {name: name for name in LANDED_CHARTS.columns if name != "file_id"} | {"chart_rank": "rank"}
     texts = read_records(files.where("feed = 'charts'"), ["csv"]).select(
         *_ORIGIN, *[field_value(field).alias(name) for name, field in fields.items()]
@@ -90,8 +97,12 @@ def chart_records(files: DataFrame) -> DataFrame:
         {name: parsers[kind](named(name)) for name, kind in LANDED_CHARTS.columns.items() if kind in parsers}
     )
     incomplete = " OR ".join(f"{name} IS NULL" for name in LANDED_CHARTS.not_null)
-    judged = typed.withColumn("problem", F.expr(f"coalesce(problem, IF({incomplete}, 'incomplete', NULL))"))
-    return computed_once(judged, ["problem"])
+    return typed.withColumn("problem", F.coalesce("problem", F.when(F.expr(incomplete), "incomplete")))
+
+
+def parsed_once(records: DataFrame) -> DataFrame:
+    """A stored copy of the records for several readers. Only those with a problem keep their text."""
+    return materialize(records.withColumn("record", F.when(named("problem").isNotNull(), named("record"))), "records")
 
 
 def usable(records: DataFrame) -> DataFrame:
@@ -114,29 +125,34 @@ def check_files(files: DataFrame, workspace: Workspace) -> JobResult:
 
 def ingest_cases(files: DataFrame, workspace: Workspace) -> JobResult:
     """Store every usable record of the case files, repeats included."""
-    records = case_records(files)
-    return _ingest(usable(records), records, LANDED_CASES, workspace)
+    return _ingest(case_records(files), lambda records: records, LANDED_CASES, workspace)
 
 
 def ingest_series(files: DataFrame, workspace: Workspace) -> JobResult:
     """Store one row per usable record and day of the series files."""
-    records = series_records(files)
-    return _ingest(series_days(usable(records)), records, LANDED_SERIES, workspace)
+    return _ingest(series_records(files), series_days, LANDED_SERIES, workspace)
 
 
 def ingest_charts(files: DataFrame, workspace: Workspace) -> JobResult:
     """Store the usable records of the chart files. A record that a resumed fetch repeated in its file counts once."""
-    records = chart_records(files)
-    return _ingest(usable(records).select(*LANDED_CHARTS.columns).distinct(), records, LANDED_CHARTS, workspace)
 
+    def once_per_file(records: DataFrame) -> DataFrame:
+        return records.select(*LANDED_CHARTS.columns).distinct()
+
+    return _ingest(chart_records(files), once_per_file, LANDED_CHARTS, workspace)
 
-def _ingest(rows: DataFrame, records: DataFrame, spec: TableSpec, workspace: Workspace) -> JobResult:
+
+def _ingest(
+    records: DataFrame, to_rows: Callable[[DataFrame], DataFrame], spec: TableSpec, workspace: Workspace
+) -> JobResult:
     warehouse = workspace.warehouse
     warehouse.create_table(spec)
-    stored, set_aside = side_by_side(
-        workspace.spark,
-        lambda: warehouse.write_table(rows, spec, "replace"),
-        lambda: workspace.quarantine(spec.name).write(quarantined(records)),
-    )
+    with scratch_scope(workspace.spark):
+        parsed = parsed_once(records)
+        stored, set_aside = side_by_side(
+            workspace.spark,
+            lambda: warehouse.write_table(to_rows(usable(parsed)), spec, "replace"),
+            lambda: workspace.quarantine(spec.name).write(quarantined(parsed)),
+        )
     figures = {"status": stored.status, "rows_loaded": stored.rows, "quarantined": set_aside.rows}
     return JobResult(warehouse.read(spec.name), workspace.report(spec.name, figures))

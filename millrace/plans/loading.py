@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.operators.constraints import count_violations
 from millrace.operators.delivery import Delivery, DeliveryCounts
 from millrace.plans.results import JobResult, describe, overall_status
+from millrace.session import side_by_side
 from millrace.storage.schema import TableSpec
 from millrace.storage.scratch import scratch_scope
 from millrace.storage.warehouse import Warehouse
@@ -48,33 +49,27 @@ def load_table(delivery: Delivery, workspace: Workspace, mode: str = "replace",
 
 
 def load_tables(
-    loads: Sequence[TableLoad], workspace: Workspace, job: str, create_tables: bool = True, check: bool = True
+    turns: Sequence[Sequence[TableLoad]], workspace: Workspace, job: str, create_tables: bool = True, check: bool = True
 ) -> dict:
-    """Load tables in order, then check their constraints.
+    """Load tables turn by turn, those of one turn side by side, then check their constraints.
 
     Missing tables are created and existing ones kept. A table without input is skipped, and a table that fails does
-    not stop the later ones.
+    not stop the others.
     """
-    warehouse, tables = workspace.warehouse, []
-    warehouse.adopt(load.spec for load in loads)
-    for load_order, load in enumerate(loads, start=1):
-        figures = {"status": "skipped", **asdict(DeliveryCounts()), "rows_loaded": 0, "seconds": 0.0}
-        try:
-            if create_tables:
-                warehouse.create_table(load.spec)
-            if load.prepare:
-                with scratch_scope(workspace.spark):
-                    figures = _store(load, warehouse)
-        except Exception as error:
-            log.warning("Loading %s failed: %s", load.spec.name, describe(error))
-            figures |= {"status": "failed", "error": describe(error)}
-        tables.append({"table_name": load.spec.name, "load_order": load_order, **figures})
-
-    violations = check_tables([load.spec for load in loads], warehouse) if check else {}
-    status = overall_status(table["status"] for table in tables)
+    warehouse, specs = workspace.warehouse, [load.spec for turn in turns for load in turn]
+    warehouse.adopt(specs)
+    outcomes = []
+    for turn in turns:
+        outcomes += side_by_side(workspace.spark, *[partial(_attempt, load, warehouse, create_tables) for load in turn])
+
+    violations = check_tables(specs, warehouse) if check else {}
+    status = overall_status(outcome["status"] for outcome in outcomes)
     if status == "success" and any(found["incomplete_rows"] or found["repeated_keys"] for found in violations.values()):
         status = "completed_with_warnings"
-    tables = [table | violations.get(table["table_name"], {}) for table in tables]
+    tables = [
+        {"table_name": spec.name, "load_order": load_order, **outcome, **violations.get(spec.name, {})}
+        for load_order, (spec, outcome) in enumerate(zip(specs, outcomes), start=1)
+    ]
     rows_loaded = sum(table["rows_loaded"] for table in tables)
     return workspace.report(job, {"status": status, "rows_loaded": rows_loaded, "tables": tables})
 
@@ -90,6 +85,20 @@ def check_tables(specs: Sequence[TableSpec], warehouse: Warehouse) -> dict[str,
     return {table: found.asDict() for table, found in reduce(DataFrame.union, checks).collect()} if checks else {}
 
 
+def _attempt(load: TableLoad, warehouse: Warehouse, create_table: bool) -> dict:
+    nothing_loaded = {**asdict(DeliveryCounts()), "rows_loaded": 0, "seconds": 0.0}
+    try:
+        if create_table:
+            warehouse.create_table(load.spec)
+        if load.prepare is None:
+            return {"status": "skipped", **nothing_loaded}
+        with scratch_scope(warehouse.spark):
+            return _store(load, warehouse)
+    except Exception as error:
+        log.warning("Loading %s failed: %s", load.spec.name, describe(error))
+        return {"status": "failed", "error": describe(error), **nothing_loaded}
+
+
 def _store(load: TableLoad, warehouse: Warehouse) -> dict:
     started = time.perf_counter()
     rows, read_counts = load.prepare().counted()

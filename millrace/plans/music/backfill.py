@@ -79,18 +79,20 @@ class ChartHistory:
 
     def stored_weeks(self) -> DataFrame:
         """Per stored chart and week: its chunk, the run that stored it, its entries and their best rank."""
-        weeks = self.workspace.warehouse.read(CHART_HISTORY.name).groupBy("chart_name", "chart_date", "chunk_no", "run_no")
-        return weeks.agg(F.count("*").alias("entries"), F.min("chart_rank").cast("int").alias("best_rank"))
+        stored = self.workspace.warehouse.read(CHART_HISTORY.name)
+        return stored.groupBy("chart_name", "chart_date", "chunk_no", "run_no").agg(
+            F.count("*").alias("entries"), F.min("chart_rank").cast("int").alias("best_rank")
+        )
 
     def _store(self, entries: DataFrame, chunks: list[int], run_no: int) -> dict[str, int]:
         """The entries are computed once and staged by chunk, so storing a chunk reads only that chunk."""
-        spark, rows = self.workspace.spark, 0
+        spark, warehouse, rows = self.workspace.spark, self.workspace.warehouse, 0
         tally = Tally(self.with_chunk_no(entries), off_calendar=F.expr("count_if(chunk_no IS NULL)"))
         with scratch_scope(spark):
             wanted = tally.frame.where(named("chunk_no").isin(chunks)).withColumn("run_no", F.lit(run_no))
             staged = materialize(wanted, "entries", partition_by=["chunk_no"])
             for chunk in chunks:
-                written = self.workspace.warehouse.replace_partition(staged.where(f"chunk_no = {chunk}"), CHART_HISTORY, chunk)
+                written = warehouse.replace_partition(staged.where(named("chunk_no") == chunk), CHART_HISTORY, chunk)
                 paths.publish_text(spark, self._record(chunk), json.dumps({"run_no": run_no, "rows": written.rows}))
                 rows += written.rows
         return {"rows_loaded": rows, "entries_off_calendar": tally.read()["off_calendar"]}

@@ -159,4 +159,5 @@ def transform_files(
             log.warning("Input %s failed: %s", path, describe(error))
             files.append({"input": path, "status": "failed", "error": describe(error)})
     totals = {figure: sum(file.get(figure, 0) for file in files) for figure in ("rows_before", "rows_after")}
-    return workspace.report("transform", {"status": overall_status(file["status"] for file in files), **totals, "files": files})
+    status = overall_status(file["status"] for file in files)
+    return workspace.report("transform", {"status": status, **totals, "files": files})

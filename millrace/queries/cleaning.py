@@ -25,7 +25,8 @@ UNTYPED_FEEDS = ("testing_reports", "vaccination_reports", "country_facts")
 
 def interpolate_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case counts with their gaps interpolated down the whole table in order of arrival."""
-    return fill.interpolate_linear(read_feed(spark, data_dir, "case_reports").select(ROW_ID, *INTERPOLATED), INTERPOLATED)
+    counts = read_feed(spark, data_dir, "case_reports").select(ROW_ID, *INTERPOLATED)
+    return fill.interpolate_linear(counts, INTERPOLATED)
 
 
 def forward_fill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,9 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     """The vaccination reports whose four counts are all readable numbers. Reports how many were dropped."""
     workspace = Workspace(spark, out_dir)
     reports = read_feed(spark, data_dir, "vaccination_reports")
-    dated = coerce_date(reports.select(ROW_ID, "country", "province", "report_date", *VACCINATION_COUNTS), ["report_date"])
+    reports = reports.select(ROW_ID, "country", "province", "report_date", *VACCINATION_COUNTS)
     complete = workspace.processed("complete_vaccination_reports")
-    kept = complete.write(fill.drop_null_rows(dated, VACCINATION_COUNTS)).rows
+    kept = complete.write(fill.drop_null_rows(coerce_date(reports, ["report_date"]), VACCINATION_COUNTS)).rows
     workspace.report(complete.name, {"rows_kept": kept, "rows_dropped": reports.count() - kept})
     return complete.read()
 

@@ -51,7 +51,8 @@ MODE_FILLED_CATEGORIES = f"""
 
 COMPLETE_VACCINATION_REPORTS = f"""
     SELECT * FROM (
-        SELECT line_no, country, province, {day("report_date")} AS report_date, {each(number("@") + " AS @", _VACCINATED)}
+        SELECT line_no, country, province, {day("report_date")} AS report_date,
+               {each(number("@") + " AS @", _VACCINATED)}
         FROM vaccination_reports
     ) WHERE {each("@ IS NOT NULL", _VACCINATED, " AND ")}
 """

@@ -35,7 +35,8 @@ def finite(value: str) -> str:
 def number(text: str) -> str:
     """Number text as a double, or null."""
     bare = stripped(text)
-    return finite(rf"IF(regexp_full_match({bare}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), TRY_CAST({bare} AS DOUBLE), NULL)")
+    is_decimal = rf"regexp_full_match({bare}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    return finite(f"IF({is_decimal}, TRY_CAST({bare} AS DOUBLE), NULL)")
 
 
 def fitted(value: str, column_type: str) -> str:
@@ -80,7 +81,8 @@ def similar(lefts: str, rights: str, condition: str = "true") -> str:
              AND 100 * ({each("abs(l.count_@ - r.count_@)", letters, " + ")}) <= 15 * (l.size + r.size)
         ), nearer AS MATERIALIZED (
             SELECT * FROM near WHERE 100 * levenshtein(l.text, r.text) <= 60 * (l.size + r.size)
-               AND (strlen(l.text || r.text) > l.size + r.size OR 100 * levenshtein(l.text, r.text) <= 15 * (l.size + r.size))
+               AND (strlen(l.text || r.text) > l.size + r.size
+                    OR 100 * levenshtein(l.text, r.text) <= 15 * (l.size + r.size))
         ), recoded AS (
             SELECT l, r, array_to_string(list_distinct(string_split('#' || l.text || r.text, '')), '') AS alphabet,
                    array_to_string([chr(code::INT) FOR code IN range(1, length(alphabet) + 1)], '') AS single_bytes,
@@ -88,10 +90,11 @@ def similar(lefts: str, rights: str, condition: str = "true") -> str:
                    translate(r.text, alphabet, single_bytes) AS plain
             FROM nearer
         ), scored AS MATERIALIZED (
-            SELECT l, r, coalesce(200e0 * (length(padded) - levenshtein(padded, plain)) / nullif(l.size + r.size, 0), 100) AS score
+            SELECT l, r, length(padded) - levenshtein(padded, plain) AS common,
+                   coalesce(200e0 * common / nullif(l.size + r.size, 0), 100) AS score
             FROM recoded
         )
-        SELECT * FROM scored WHERE score >= 85
+        SELECT l, r, score FROM scored WHERE score >= 85
     """
 
 
@@ -110,7 +113,8 @@ def interpolated(name: str, series: str = "") -> str:
     before = f"OVER ({series} ORDER BY place ROWS UNBOUNDED PRECEDING)"
     after = f"OVER ({series} ORDER BY place DESC ROWS UNBOUNDED PRECEDING)"
     start, end = (f"last_value({name}::DOUBLE IGNORE NULLS) {frame}" for frame in (before, after))
-    start_at, end_at = (f"last_value(IF({name} IS NULL, NULL, place) IGNORE NULLS) {frame}" for frame in (before, after))
+    known_at = f"IF({name} IS NULL, NULL, place)"
+    start_at, end_at = (f"last_value({known_at} IGNORE NULLS) {frame}" for frame in (before, after))
     between = f"{start} + ({end} - {start}) * (place - {start_at}) / nullif({end_at} - {start_at}, 0)"
     return f"coalesce({name}::DOUBLE, {between}, {start}, {end})"
 

@@ -42,7 +42,8 @@ def table_write_modes(
         outcome, exists = operation(), warehouse.table_exists(spec.name)
         state = {"table_exists": exists, "table_rows": warehouse.read(spec.name).count() if exists else None}
         lines.append({"step_no": step_no, "status": outcome.status, "rows_written": outcome.rows, **state})
-    return report_frame(spark, lines, "step_no int, status string, rows_written bigint, table_exists boolean, table_rows bigint")
+    schema = "step_no int, status string, rows_written bigint, table_exists boolean, table_rows bigint"
+    return report_frame(spark, lines, schema)
 
 
 def run_named_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from millrace.queries.epidemic_sql import DATED_REPORTS
 
 WRITE_OUTCOMES = f"""
     SELECT outcome.* FROM (
-        SELECT count(*) FILTER ({day("chart_date")} < DATE '2020-01-01') AS old, count(*) - old AS recent FROM chart_rows
+        SELECT count(*) FILTER ({day("chart_date")} < DATE '2020-01-01') AS old, count(*) - old AS recent
+        FROM chart_rows
     ), LATERAL (VALUES
         (1, 'success', 0, true, 0), (2, 'success', old, true, old), (3, 'skipped', 0, true, old),
         (4, 'success', recent, true, old + recent), (5, 'failed', 0, true, old + recent),

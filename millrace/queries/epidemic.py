@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import reshape
 from millrace.operators.columns import project_to_schema
+from millrace.operators.delivery import Delivery
 from millrace.operators.features import engineer_features
 from millrace.operators.roles import CaseColumns
 from millrace.operators.validation import validate
@@ -23,7 +24,8 @@ from millrace.settings import Settings
 from millrace.sources.feeds import feed_path, read_feed
 from millrace.storage.workspace import Workspace
 
-CASE_FACTS = (*tables.FACT_KEY, "confirmed_cases", "deaths", "recoveries", "active_cases", "mortality_rate", "recovery_rate")
+CASE_COUNTS = ("confirmed_cases", "deaths", "recoveries", "active_cases")
+CASE_FACTS = (*tables.FACT_KEY, *CASE_COUNTS, "mortality_rate", "recovery_rate")
 DELIVERY_CUTOFF = datetime(2021, 7, 1)
 REPORTING_PERIOD = {"first_day": date(2020, 1, 1), "last_day": date(2023, 12, 31)}
 
@@ -39,7 +41,9 @@ _FEATURES = (
 )
 
 
-def epi_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def epi_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Run the epidemic job end to end and return the stored case facts."""
     workspace = Workspace(spark, out_dir)
     run_epidemic(data_dir, workspace, settings)
@@ -54,7 +58,9 @@ def epi_transform(
     return project_to_schema(result.rows, f"{_CLEAN_CORE}, {_FEATURES}")
 
 
-def epi_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def epi_clean(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Remove repeats from case reports, fill gaps and clip outliers. Columns dropped as sparse come back as null."""
     path, workspace = feed_path(spark, data_dir, "case_reports"), Workspace(spark, out_dir)
     result = transform_cases(path, workspace, settings, order=["cleaner"], file_format=settings.handoff_format)
@@ -68,8 +74,8 @@ def epi_features(spark: SparkSession, data_dir: str, settings: Settings = Settin
 
 def outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active cases, their moving average and the fatality rate among closed cases, for every case report."""
-    outcomes = "active_cases double, case_fatality_rate double, active_cases_7d_ma double"
-    return project_to_schema(_featured(spark, data_dir, ["active_cases", "case_fatality_rate"]), f"{_PLACE}, {outcomes}")
+    schema = f"{_PLACE}, active_cases double, case_fatality_rate double, active_cases_7d_ma double"
+    return project_to_schema(_featured(spark, data_dir, ["active_cases", "case_fatality_rate"]), schema)
 
 
 def epi_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +85,9 @@ def epi_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     dataset = workspace.processed("validated_case_reports")
     counted, written = side_by_side(spark, issues.collect, lambda: dataset.write(corrected))
     workspace.report(dataset.name, {"issues": dict(counted), "written": written})
-    return dataset.read().select("line_no", "country", "province", "report_date", "confirmed", "deaths", "recovered", "corrected")
+    return dataset.read().select(
+        "line_no", "country", "province", "report_date", "confirmed", "deaths", "recovered", "corrected"
+    )
 
 
 def epi_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,14 +115,19 @@ def load_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def load_cases_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store case facts from series that have a column per day and a row per metric."""
-    series, codes = read_feed(spark, data_dir, "case_wide"), read_country_codes(spark, data_dir)
-    return load_case_series(series, Workspace(spark, out_dir), codes).rows.select(*CASE_FACTS).drop("active_cases")
+    return _load_series(spark, data_dir, out_dir, sum_provinces=False)
+
+
+def load_cases_wide_summed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As `load_cases_wide`, but a country's counts are the sums over its provinces and not those of the first."""
+    return _load_series(spark, data_dir, out_dir, sum_provinces=True)
 
 
 def load_vaccinations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the first vaccination report of each country and day, finding the country's code by its name."""
     reports, codes = read_feed(spark, data_dir, "vaccination_reports"), read_country_codes(spark, data_dir)
-    return load_table(tables.build_vaccinations(reports, codes), Workspace(spark, out_dir), "append_new").rows.drop("id")
+    delivery = tables.build_vaccinations(reports, codes)
+    return load_table(delivery, Workspace(spark, out_dir), "append_new").rows.drop("id")
 
 
 def load_testing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -169,6 +182,11 @@ def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.national_series(read_feed(spark, data_dir, "case_reports"), countries.rows())
 
 
+def case_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where an area's confirmed cases skip days or fall, which distorts its new cases, doubling time and averages."""
+    return analysis.series_breaks(read_feed(spark, data_dir, "case_reports"))
+
+
 def country_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, vaccinations, testing and country facts side by side for each country and day."""
     rows = table_rows(spark, data_dir)
@@ -181,8 +199,8 @@ def unmapped_country_names(spark: SparkSession, data_dir: str, settings: Setting
     return unmapped_names(reports, read_feed(spark, data_dir, "country_codes"), settings.match_threshold)
 
 
-def table_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The rows that a load from the raw feeds puts in each of the four tables, without storing them."""
+def table_deliveries(spark: SparkSession, data_dir: str) -> dict[str, Delivery]:
+    """The raw feeds on their way into the four tables, by table name."""
     codes = read_country_codes(spark, data_dir)
     builders = {
         "country_facts": tables.build_countries,
@@ -191,11 +209,23 @@ def table_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "testing_reports": tables.build_testing,
     }
     built = [build(read_feed(spark, data_dir, feed), codes) for feed, build in builders.items()]
-    return {delivery.spec.name: delivery.rows() for delivery in built}
+    return {delivery.spec.name: delivery for delivery in built}
+
+
+def table_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The rows that a load from the raw feeds puts in each of the four tables, without storing them."""
+    return {table: delivery.rows() for table, delivery in table_deliveries(spark, data_dir).items()}
+
+
+def _load_series(spark: SparkSession, data_dir: str, out_dir: str | None, sum_provinces: bool) -> DataFrame:
+    series, codes = read_feed(spark, data_dir, "case_wide"), read_country_codes(spark, data_dir)
+    loaded = load_case_series(series, Workspace(spark, out_dir), codes, sum_provinces=sum_provinces)
+    return loaded.rows.select(*CASE_FACTS).drop("active_cases")
 
 
 def _featured(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     reports = read_feed(spark, data_dir, "case_reports")
     columns = CaseColumns.detect(reports)
     names = {columns.country: "country", columns.province: "province", columns.date: "report_date"}
-    return engineer_features(reports, features, columns).withColumnsRenamed({old: new for old, new in names.items() if old})
+    standard = {found: name for found, name in names.items() if found}
+    return engineer_features(reports, features, columns).withColumnsRenamed(standard)

@@ -156,7 +156,8 @@ TESTING_FACTS = f"""
 _USABLE_COUNTRIES = """
     SELECT * FROM (
         SELECT coalesce(c.country_code, iso_code) AS country_code,
-               f.* REPLACE (coalesce(country, f.country_name) AS country_name, coalesce(continent, world_region) AS continent)
+               f.* REPLACE (coalesce(country, f.country_name) AS country_name,
+                            coalesce(continent, world_region) AS continent)
         FROM country_facts f LEFT JOIN country_codes c ON c.country_name = coalesce(country, f.country_name)
     ) WHERE length(country_code) <= 3 AND length(country_name) <= 255
 """
@@ -210,6 +211,23 @@ SERIES_CASE_FACTS = f"""
     SELECT country_code, report_date, {_COUNTS}, {_RATES} FROM ({_long_series(_CODED_SERIES, "country_code")}) r
 """
 
+SUMMED_SERIES_CASE_FACTS = f"""
+    SELECT country_code, report_date, {_COUNTS}, {_RATES} FROM (
+        SELECT country_code, report_date, {each("sum(@) AS @", ["confirmed", "deaths", "recovered"])}
+        FROM ({_long_series(_CODED_SERIES, "country_code, province")}) GROUP BY ALL
+    ) r
+"""
+
+SERIES_BREAKS = f"""
+    SELECT country, province, report_date, lag(report_date) OVER series AS previous_date,
+           (report_date - lag(report_date) OVER series - 1)::INT AS missing_days,
+           greatest(lag(confirmed) OVER series - confirmed::HUGEINT, 0)::DOUBLE AS cases_withdrawn
+    FROM (
+        SELECT * FROM {DATED_REPORTS} WHERE country IS NOT NULL AND report_date IS NOT NULL AND confirmed IS NOT NULL
+        {first_per("country", "province", "report_date")}
+    ) {_SERIES} QUALIFY missing_days > 0 OR cases_withdrawn > 0
+"""
+
 _DELIVERY = f"(SELECT * FROM {CODED_SOURCES['covid_cases']} WHERE IF(last_update < {_CUTOFF}, 1, 2) = @)"
 
 DELIVERED_CASE_FACTS = f"""

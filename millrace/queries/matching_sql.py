@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from millrace.queries.common_sql import SPACE, each, finite, first_per, fitted, normalised, similar, sorted_words, stripped
+from millrace.queries.common_sql import (
+    SPACE,
+    each,
+    finite,
+    first_per,
+    fitted,
+    normalised,
+    similar,
+    sorted_words,
+    stripped,
+)
 from millrace.queries.music_sql import (
     CHART_ENTRIES,
     FIRST_LOOKUPS,
@@ -88,7 +98,8 @@ _ENRICHED = f"""
 """
 
 ENRICHED_CHARTS = f"""
-    SELECT line_no, chart_name, chart_date, chart_rank, title, artist_main, audio_match_type, audio_match_score, {_AUDIO}
+    SELECT line_no, chart_name, chart_date, chart_rank, title, artist_main, audio_match_type, audio_match_score,
+           {_AUDIO}
     FROM ({_ENRICHED})
 """
 
@@ -106,7 +117,8 @@ FINAL_DATASET = f"""
 
 TRACKS = f"""
     SELECT t.title, artist AS artist_name, TRY_CAST(t.duration_ms AS INT) AS duration_ms, play_count,
-           TRY_CAST(listeners AS INT) AS listeners, {fitted("plays_per_listener", "DECIMAL(8,2)")} AS plays_per_listener,
+           TRY_CAST(listeners AS INT) AS listeners,
+           {fitted("plays_per_listener", "DECIMAL(8,2)")} AS plays_per_listener,
            {fitted("popularity_score", "DECIMAL(6,2)")} AS popularity_score,
            {each(fitted("@", "DECIMAL(5,4)") + " AS @", UNIT_MEASURES)},
            {fitted("loudness", "DECIMAL(6,2)")} AS loudness, {fitted("tempo", "DECIMAL(7,3)")} AS tempo,
@@ -116,7 +128,8 @@ TRACKS = f"""
     LEFT JOIN {FINITE_CATALOG} a ON a.line_no = catalog_line_no
 """
 
-_RULE_COUNTS = each("count(*) FILTER (audio_match_type = '@') AS @_rows", ["exact", "fuzzy_artist", "fuzzy", "no_match"])
+_MATCH_TYPES = ["exact", "fuzzy_artist", "fuzzy", "no_match"]
+_RULE_COUNTS = each("count(*) FILTER (audio_match_type = '@') AS @_rows", _MATCH_TYPES)
 
 MATCHES_PER_CHART = f"""
     SELECT chart_name, count(*) AS entries, {_RULE_COUNTS},
@@ -148,7 +161,8 @@ OUTPUTS_PER_ARTIST = f"""
     ) LEFT JOIN (SELECT artist_name AS name, count(*) AS chart_entries FROM ({CHART_ENTRIES}) GROUP BY ALL) USING (name)
     LEFT JOIN (SELECT artist_name AS name, count(*) AS track_tags FROM ({TRACK_TAGS}) GROUP BY ALL) USING (name)
     LEFT JOIN (
-        SELECT artist_name AS name, count(*) AS tracks, count(*) FILTER (audio_match_type != 'no_match') AS matched_tracks
+        SELECT artist_name AS name, count(*) AS tracks,
+               count(*) FILTER (audio_match_type != 'no_match') AS matched_tracks
         FROM ({TRACKS}) GROUP BY ALL
     ) USING (name)
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.music import split_featuring
 from millrace.functions.names import named
-from millrace.operators.charts import charted_tracks, engineer_chart, tidy_chart
+from millrace.operators.charts import chart_coverage, charted_tracks, clean_tracks, engineer_chart, tidy_chart
 from millrace.operators.columns import coerce_date
 from millrace.operators.matching import AUDIO_COLUMNS, MATCH_COLUMNS, TRACK, enrich_audio
 from millrace.plans.loading import load_table
@@ -25,7 +25,9 @@ from millrace.storage.workspace import Workspace
 SECOND_LOAD_FROM = date(2020, 1, 1)
 
 
-def music_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def music_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Run the music job end to end and return, per artist, how many rows each of its outputs holds."""
     workspace = Workspace(spark, out_dir)
     run_music(data_dir, workspace, settings)
@@ -42,7 +44,9 @@ def music_transform_tracks(spark: SparkSession, data_dir: str, out_dir: str | No
     return stages.transform_tracks(read_feed(spark, data_dir, "track_lookups"), Workspace(spark, out_dir)).rows
 
 
-def music_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def music_enrich(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Every clean chart row with the audio features of its exact or fuzzy match in the catalog."""
     workspace, catalog = Workspace(spark, out_dir), read_feed(spark, data_dir, "audio_catalog")
     stages.transform_charts(read_feed(spark, data_dir, "chart_rows"), workspace, settings.handoff_format, compare=False)
@@ -50,14 +54,18 @@ def music_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return enriched.select("line_no", "chart_name", "chart_date", "chart_rank", *TRACK, *MATCH_COLUMNS, *AUDIO_COLUMNS)
 
 
-def music_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def music_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Publish the wide dataset of chart rows, listening figures and audio features, and return it as published."""
     workspace = Workspace(spark, out_dir)
     run_music(data_dir, workspace, settings, stop_after="export")
     return workspace.output(stages.FINAL).read()
 
 
-def music_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def music_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Transform and load the four music tables without audio features, and return one line of figures per table."""
     report = run_music(data_dir, Workspace(spark, out_dir), settings, skip_enrich=True)
     schema = "table_name string, load_order int, status string, rows_read bigint, rows_loaded bigint, seconds double"
@@ -69,13 +77,19 @@ def load_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return load_table(tables.build_artists(chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
 
 
-def load_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def load_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the track table with each track's first lookup and the audio features matched to it."""
-    lookups, catalog = read_feed(spark, data_dir, "track_lookups"), read_feed(spark, data_dir, "audio_catalog")
+    charted = charted_tracks(read_feed(spark, data_dir, "chart_rows")).select(*TRACK)
+    catalog = read_feed(spark, data_dir, "audio_catalog")
     with scratch_scope(spark):
-        charted = materialize(charted_tracks(read_feed(spark, data_dir, "chart_rows")).select(*TRACK), "charted")
-        delivery = tables.build_tracks(stages.transformed_tracks(lookups), enrich_audio(charted, catalog, settings.match_threshold))
-        return load_table(delivery, Workspace(spark, out_dir)).rows
+        tracks, enriched = side_by_side(
+            spark,
+            lambda: stages.transformed_tracks(read_feed(spark, data_dir, "track_lookups")),
+            lambda: enrich_audio(materialize(charted, "charted"), catalog, settings.match_threshold),
+        )
+        return load_table(tables.build_tracks(tracks, enriched), Workspace(spark, out_dir)).rows
 
 
 def load_chart_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +99,7 @@ def load_chart_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def load_track_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the tag table with one row per track and tag. Without any tag the load is skipped."""
-    tracks = stages.transformed_tracks(read_feed(spark, data_dir, "track_lookups"))
+    tracks = clean_tracks(stages.standard_lookups(read_feed(spark, data_dir, "track_lookups")))
     return load_table(tables.build_track_tags(tracks), Workspace(spark, out_dir), optional=True).rows
 
 
@@ -113,7 +127,14 @@ def missing_chart_weeks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """The Saturdays of each chart that still have to be fetched."""
-    return fetching.list_missing_weeks(read_feed(spark, data_dir, "chart_rows"), Workspace(spark, out_dir), settings).rows
+    charts = read_feed(spark, data_dir, "chart_rows")
+    return fetching.list_missing_weeks(charts, Workspace(spark, out_dir), settings).rows
+
+
+def chart_week_coverage(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Per chart, how many of its weeks were due, how many were fetched and how many failed."""
+    charts = read_feed(spark, data_dir, "chart_rows")
+    return chart_coverage(charts, settings.first_chart_day, settings.last_chart_day).drop("missing_weeks")
 
 
 def track_lookup_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,7 +172,7 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transformed chart rows with refetched copies left in, which saves a shuffle where one row per key is kept anyway."""
+    """Transformed chart rows with their repeats, which saves a shuffle where one row per key is kept anyway."""
     return engineer_chart(tidy_chart(stages.standard_chart_rows(read_feed(spark, data_dir, "chart_rows"))))
 
 

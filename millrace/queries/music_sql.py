@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from millrace.queries.common_sql import SPACE, day, each, first_copies, first_per, fitted, normalised, quotient, stripped
+from millrace.queries.common_sql import (
+    SPACE,
+    day,
+    each,
+    first_copies,
+    first_per,
+    fitted,
+    normalised,
+    quotient,
+    stripped,
+)
 
 _MARKER = rf"(?:feat\.?|featuring\.?|ft\.?|with){SPACE}"
 
@@ -99,11 +109,17 @@ MISSING_WEEKS = f"""
     EXCEPT SELECT chart_name, {day("chart_date")} FROM chart_rows
 """
 
+WEEKS_PER_CHART = f"""
+    SELECT chart_name, 522 AS weeks_attempted, (522 - count(chart_date))::INT AS weeks_fetched,
+           count(chart_date)::INT AS weeks_failed
+    FROM (SELECT DISTINCT chart_name FROM chart_rows) LEFT JOIN ({MISSING_WEEKS}) USING (chart_name) GROUP BY chart_name
+"""
+
 LOOKUP_LIST = """
     SELECT title, artist, first_line_no, coalesce(status, 'pending') AS status
     FROM (SELECT title, artist, min(line_no) AS first_line_no FROM chart_rows GROUP BY ALL)
-    LEFT JOIN (SELECT title, artist, IF(bool_or(was_found), 'found', 'not_found') AS status FROM track_lookups GROUP BY ALL)
-        USING (title, artist)
+    LEFT JOIN (SELECT title, artist, IF(bool_or(was_found), 'found', 'not_found') AS status
+               FROM track_lookups GROUP BY ALL) USING (title, artist)
     WHERE title IS NOT NULL AND artist IS NOT NULL
 """
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from millrace.plans.epidemic.tables import (
     declared_types,
 )
 from millrace.plans.music.stages import transformed_charts, transformed_tracks
-from millrace.queries.epidemic import table_rows
+from millrace.queries.epidemic import table_deliveries, table_rows
+from millrace.session import side_by_side
 from millrace.settings import Settings
 from millrace.sources.feeds import read_feed, report_on_feeds
 
@@ -39,14 +40,13 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: its size, missing cells, repeated rows and columns with nulls."""
-    return _labelled("table_name", {feed: profiling.profile(read_feed(spark, data_dir, feed)) for feed in PROFILED_FEEDS})
+    return _per_feed(spark, data_dir, PROFILED_FEEDS, lambda _, table: profiling.profile(table))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the large feeds: exact null counts and an estimate of its distinct values."""
     feeds = ("case_reports", "chart_rows", "audio_catalog")
-    profiles = {feed: profiling.estimate_column_profile(read_feed(spark, data_dir, feed)) for feed in feeds}
-    return _labelled("table_name", profiles)
+    return _per_feed(spark, data_dir, feeds, lambda _, table: profiling.estimate_column_profile(table))
 
 
 def compare_profiles(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -56,9 +56,11 @@ def compare_profiles(spark: SparkSession, data_dir: str, settings: Settings = Se
         "chart_rows": transformed_charts,
         "track_lookups": transformed_tracks,
     }
-    raw = {feed: read_feed(spark, data_dir, feed) for feed in transforms}
-    changes = {feed: profiling.compare_profiles(raw[feed], transform(raw[feed])) for feed, transform in transforms.items()}
-    return _labelled("table_name", changes)
+
+    def compare(feed: str, raw: DataFrame) -> DataFrame:
+        return profiling.compare_profiles(raw, transforms[feed](raw))
+
+    return _per_feed(spark, data_dir, list(transforms), compare)
 
 
 def detect_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,8 @@ def detect_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per required column of the target tables: the source rows that would leave it empty."""
-    checks = {table: constraints.check_not_null(rows, FACT_KEY) for table, rows in _keyed_facts(spark, data_dir).items()}
+    facts = _keyed_facts(spark, data_dir)
+    checks = {table: constraints.check_not_null(rows, FACT_KEY) for table, rows in facts.items()}
     charts, lookups = (
         coerce_date(read_feed(spark, data_dir, feed), ["chart_date"]).withColumnRenamed("artist", "artist_name")
         for feed in ("chart_rows", "track_lookups")
@@ -99,17 +102,35 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = table_rows(spark, data_dir)
     countries = facts.pop(COUNTRIES.name)
     days = [F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date")]
-    orphans = {name: constraints.check_foreign_key(rows, countries, ["country_code"], *days) for name, rows in facts.items()}
+    orphans = {
+        table: constraints.check_foreign_key(rows, countries, ["country_code"], *days) for table, rows in facts.items()
+    }
     return _labelled("target_table", orphans)
 
 
+def rejected_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source lines that the loads of the fact tables turn away, each with the column at fault."""
+    deliveries = table_deliveries(spark, data_dir)
+    rejects = {spec.name: deliveries[spec.name].rejected() for spec in FACT_FEEDS.values()}
+    return _labelled("target_table", {table: rows.select(ROW_ID, "rejected_for") for table, rows in rejects.items()})
+
+
 def check_column_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source value that is too large or too long for the column that it would be loaded into."""
-    misfits = {}
-    for feed, spec in FACT_FEEDS.items():
-        reports = read_feed(spark, data_dir, feed)
-        misfits[feed] = constraints.check_column_fit(reports, declared_types(reports, spec))
-    return _labelled("source_table", misfits)
+
+    def misfits(feed: str, reports: DataFrame) -> DataFrame:
+        return constraints.check_column_fit(reports, declared_types(reports, FACT_FEEDS[feed]))
+
+    return _per_feed(spark, data_dir, list(FACT_FEEDS), misfits).withColumnRenamed("table_name", "source_table")
+
+
+def _per_feed(
+    spark: SparkSession, data_dir: str, feeds: Sequence[str], examine: Callable[[str, DataFrame], DataFrame]
+) -> DataFrame:
+    def findings(feed: str) -> DataFrame:
+        return examine(feed, read_feed(spark, data_dir, feed))
+
+    return _labelled("table_name", dict(zip(feeds, side_by_side(spark, *[partial(findings, feed) for feed in feeds]))))
 
 
 def _keyed_facts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

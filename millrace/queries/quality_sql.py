@@ -28,7 +28,8 @@ FAULT_COUNTS = ", ".join(f"count(*) FILTER ({condition}) AS {fault}" for fault,
 
 ISSUES_PER_RULE = f"""
     WITH counts AS (
-        SELECT {FAULT_COUNTS}, {each("count(*) FILTER (@ < 0)", ["confirmed", "deaths", "population"], " + ")} AS negative,
+        SELECT {FAULT_COUNTS},
+               {each("count(*) FILTER (@ < 0)", ["confirmed", "deaths", "population"], " + ")} AS negative,
                count(*) - count(DISTINCT (country, province, {day("report_date")})) AS uniqueness,
                (SELECT count(*) FROM {FINITE_REPORTS} WHERE COLUMNS(* EXCLUDE (line_no)) IS NULL) AS blank
         FROM case_reports
@@ -47,7 +48,8 @@ ISSUES_PER_RULE = f"""
 def _profile(rows: str, counted: str = "true") -> str:
     """Figures of a table over those of its data columns whose number of `known` values passes a condition."""
     return f"""
-        WITH data AS MATERIALIZED (SELECT * EXCLUDE (line_no) FROM {rows}), size AS (SELECT count(*) AS total_rows FROM data)
+        WITH data AS MATERIALIZED (SELECT * EXCLUDE (line_no) FROM {rows}),
+             size AS (SELECT count(*) AS total_rows FROM data)
         SELECT total_rows, count(*)::INT AS total_columns, sum(total_rows - known)::BIGINT AS missing_cells,
                100 * missing_cells / nullif(total_rows * total_columns, 0) AS missing_pct,
                total_rows - any_value(different) AS duplicate_rows,
@@ -124,6 +126,15 @@ KEY_CLASHES = _ALL.join(
     for table, rows in CODED_SOURCES.items()
 )
 
+REJECTED_ROWS = _ALL.join(
+    f"""
+    SELECT '{table}' AS target_table, line_no,
+           IF(length(country_code) <= 3, 'report_date', 'country_code') AS rejected_for
+    FROM {rows} WHERE country_code IS NULL OR length(country_code) > 3 OR report_date IS NULL
+    """
+    for table, rows in CODED_SOURCES.items()
+)
+
 ORPHAN_CODES = _ALL.join(
     f"""
     SELECT '{table}' AS target_table, country_code, count(*) AS orphan_rows, min(report_date) AS first_date,
@@ -162,4 +173,6 @@ def _misfits(table: str, column: str, declared: str) -> str:
     """
 
 
-MISFIT_VALUES = _ALL.join(_misfits(table, *column) for table, columns in _DECLARED.items() for column in columns.items())
+MISFIT_VALUES = _ALL.join(
+    _misfits(table, *column) for table, columns in _DECLARED.items() for column in columns.items()
+)

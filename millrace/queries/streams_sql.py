@@ -19,7 +19,8 @@ MATCHED_TRACKS = f"""
 
 LATEST_CASES = f"""
     SELECT country, province, report_date, line_no, confirmed, deaths, recovered,
-           1e6 * confirmed / nullif(population, 0) AS cases_per_million, 1e2 * deaths / nullif(confirmed, 0) AS mortality_rate
+           1e6 * confirmed / nullif(population, 0) AS cases_per_million,
+           1e2 * deaths / nullif(confirmed, 0) AS mortality_rate
     {_PLACED} AND confirmed IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY country, province ORDER BY report_date DESC, last_update DESC NULLS LAST, line_no DESC
@@ -31,4 +32,6 @@ CASE_TRENDS = f"""
     FROM ({with_features(f"(SELECT * {_PLACED} {first_per('country', 'province', 'report_date')})")})
 """
 
-FAULTS_PER_DAY = f"SELECT last_update::DATE AS update_day, count(*) AS reports, {FAULT_COUNTS} FROM case_reports GROUP BY 1"
+FAULTS_PER_DAY = f"""
+    SELECT last_update::DATE AS update_day, count(*) AS reports, {FAULT_COUNTS} FROM case_reports GROUP BY 1
+"""

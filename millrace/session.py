@@ -43,8 +43,15 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
 
 
+def number_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A whole number from the session's settings."""
+    return int(spark.conf.get(name, None) or default)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,8 +22,8 @@ Schema = StructType | str | None
 _READ_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "multiLine": True, "escape": '"', "inferSchema": True},
-    "json": {"multiLine": True},
-    "xml": {"rowTag": "row"},
+    "json": {},
+    "xml": {},
 }
 SUFFIXES = tuple(_READ_OPTIONS)
 
@@ -34,13 +37,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema = None, **options) -
 
 
 def read_json(spark: SparkSession, path: str, schema: Schema = None, **options) -> DataFrame:
-    """JSON files that each hold an array of records. Pass `multiLine=False` for one record per line."""
+    """JSON files that each hold an array of records, or else one record per line."""
     return _read(spark, "json", path, schema, options)
 
 
-def read_xml(spark: SparkSession, path: str, schema: Schema = None, row_tag: str = "row", **options) -> DataFrame:
-    """XML in which each `row_tag` element is a record and its children are the fields."""
-    return _read(spark, "xml", path, schema, {"rowTag": row_tag, **options})
+def read_xml(spark: SparkSession, path: str, schema: Schema = None, **options) -> DataFrame:
+    """XML in which each child of the root is a record and its children are the fields. `rowTag` picks other records."""
+    return _read(spark, "xml", path, schema, options)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema = None, **options) -> DataFrame:
@@ -66,7 +69,8 @@ def read_any(spark: SparkSession, path: str, schema: Schema = None, numbered: bo
 def discover_inputs(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder that `read_any` can read, in order of name."""
     names = [name for name in paths.children(spark, folder) if not name.startswith((".", "_"))]
-    return [paths.join(folder, name) for name in names if suffix(name) in SUFFIXES or Dataset(spark, folder, name).exists()]
+    readable = [name for name in names if suffix(name) in SUFFIXES or Dataset(spark, folder, name).exists()]
+    return [paths.join(folder, name) for name in readable]
 
 
 def suffix(path: str) -> str:
@@ -84,12 +88,25 @@ def stem(path: str) -> str:
 def _read(
     spark: SparkSession, file_format: str, path: str, schema: Schema, options: dict, numbered: bool = True
 ) -> DataFrame:
-    reader = spark.read.format(file_format).options(**{**_READ_OPTIONS[file_format], **options})
+    options = _READ_OPTIONS[file_format] | _layout(spark, file_format, path) | options
+    reader = spark.read.format(file_format).options(**options)
     scan = (reader.schema(schema) if schema else reader).load(str(path))
     table = _with_row_ids(scan) if numbered and ROW_ID not in scan.columns else scan
     return table if file_format == "parquet" else null_non_finite(table)
 
 
+def _layout(spark: SparkSession, file_format: str, path: str) -> dict[str, object]:
+    """The options that depend on how the first file begins. With wrong ones Spark would silently skip records."""
+    if file_format not in ("json", "xml"):
+        return {}
+    files = spark.read.text(str(path)).inputFiles()
+    start = paths.read_start(spark, unquote(min(files))) if files else ""
+    if file_format == "json":
+        return {"multiLine": bool(re.match(r"\ufeff?\s*\[", start))}
+    tags = re.findall(r"<([^\s!?/>]+)", re.sub(r"(?s)<!--.*?-->", "", start))
+    return {"rowTag": tags[1] if len(tags) > 1 else "row"}
+
+
 def _with_row_ids(scan: DataFrame) -> DataFrame:
     """Number the rows by file name and then by place in the file, with gaps, however Spark has split the files."""
     split = ["_file", "_split_start"]
@@ -101,4 +118,5 @@ def _with_row_ids(scan: DataFrame) -> DataFrame:
     )
     placed = materialize(placed, "input")
     numbered = look_up(placed, add_surrogate_key(placed.select(*split).distinct(), "_split_no", split), split)
-    return numbered.selectExpr(f"shiftleft(_split_no - 1, {_ROW_BITS}) + _place + 1 AS {ROW_ID}", *quoted_all(scan.columns))
+    row_id = f"shiftleft(_split_no - 1, {_ROW_BITS}) + _place + 1"
+    return numbered.selectExpr(f"{row_id} AS {ROW_ID}", *quoted_all(scan.columns))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millrace.functions.names import named
 from millrace.functions.records import csv_fault, csv_fields, csv_records, json_fields, json_records, xml_records
 from millrace.functions.text import blank_to_null, strip
-from millrace.operators.columns import computed_once
 from millrace.session import task_count
 
 # Feeds served by web APIs, which answer failures with an error page or a short status table.
@@ -74,35 +73,50 @@ def read_records(files: DataFrame, formats: Sequence[str] = tuple(_DOCUMENT_READ
     Names are trimmed and in lower case. A file that cannot be used gives one row with only its problem. Files are
     cut into slices of records that are spread over the cluster, so a huge file is parsed by many tasks.
     """
-    file_format, records, record = named("format"), named("records"), named("record")
+    slices = _slices(check_landed_files(files), formats)
+    return _fields(slices.repartition(task_count(files.sparkSession), "file_id", "slice_no"))
+
+
+def raw_field(*names: str) -> Column:
+    """In `read_records`, the value of the first field with any of the names; null if there is none."""
+    places = ", ".join(f"nullif(array_position(names, '{name}'), 0)" for name in names)
+    return F.expr(f"get(fields, int(least({places}, NULL)) - 1)")
+
+
+def field_value(*names: str) -> Column:
+    """The trimmed `raw_field`; null if it is absent or empty."""
+    return blank_to_null(raw_field(*names))
+
+
+def _slices(checked: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Per file, numbered slices of its `records`, each with the file's CSV `header` and its `problem`, if any."""
+    file_format, records, body = named("format"), named("records"), F.when(named("valid"), named("body"))
     is_csv = file_format == "csv"
-    readers = [_DOCUMENT_READERS[name](F.expr(f"IF(valid AND format = '{name}', body, NULL)")) for name in formats]
-    file_problem = (
+    documents = [_DOCUMENT_READERS[name](F.when(file_format == name, body)) for name in formats]
+    problem = (
         F.when(~named("valid"), named("reason"))
         .when(~file_format.isin(*formats), "unknown_format")
         .when(records.isNull(), "ill_formed")
     )
-    slices = (
-        check_landed_files(files)
-        .withColumn("records", F.coalesce(*readers))
-        .withColumns({"problem": file_problem, "header": F.when(is_csv, F.get(records, 0)), "skip": is_csv.cast("int")})
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "format",
-            "problem",
-            "header",
-            f"posexplode_outer(transform(sequence(1, array_size(records) + 1, {_RECORDS_PER_SLICE}), "
-            f"at -> slice(records, at + skip, {_RECORDS_PER_SLICE}))) AS (slice_no, records)",
-        )
-        .repartition(task_count(files.sparkSession), "file_id", "slice_no")
+    starts = F.sequence(F.lit(1), F.array_size(records) + 1, F.lit(_RECORDS_PER_SLICE))
+    slices = F.transform(starts, lambda start: F.slice(records, start + is_csv.cast("int"), _RECORDS_PER_SLICE))
+    return (
+        checked.withColumn("records", F.coalesce(*documents))
+        .withColumns({"problem": problem, "header": F.when(is_csv, F.get(records, 0)), "slices": slices})
+        .select("file_id", "file_name", "format", "problem", "header", F.posexplode_outer("slices"))
+        .withColumnsRenamed({"pos": "slice_no", "col": "records"})
     )
 
+
+def _fields(slices: DataFrame) -> DataFrame:
+    """One row per record of the slices, taken apart into names and values."""
+
     def field_names(names: Column) -> Column:
         return F.transform(names, lambda name: F.lower(strip(name)))
 
-    members, fields, header = named("members"), named("fields"), named("header")
-    split = (
+    record, members, fields, header = map(named, ["record", "members", "fields", "header"])
+    is_csv = named("format") == "csv"
+    return (
         slices.withColumn("header", field_names(csv_fields(header)))
         .selectExpr("* EXCEPT (records)", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
         .withColumn("members", json_fields(F.when(~is_csv, record)))
@@ -117,10 +131,3 @@ def read_records(files: DataFrame, formats: Sequence[str] = tuple(_DOCUMENT_READ
             F.coalesce("problem", F.when(is_csv, csv_fault(record, fields, header))).alias("problem"),
         )
     )
-    return computed_once(split, ["problem"])
-
-
-def field_value(*names: str) -> Column:
-    """In `read_records`, the trimmed value of the first field with any of the names; null if absent or empty."""
-    places = ", ".join(f"nullif(array_position(names, '{name}'), 0)" for name in names)
-    return blank_to_null(F.expr(f"get(fields, int(least({places}, NULL)) - 1)"))

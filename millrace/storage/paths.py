@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -52,21 +53,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+
+
+def read_start(spark: SparkSession, path: str, size: int = 1 << 16) -> str:
+    """The first `size` bytes of a UTF-8 file of any length, from which to tell its layout."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(size)).decode("utf-8", errors="ignore")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = resolve(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

@@ -12,10 +12,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.names import named
 from millrace.session import is_local
 from millrace.storage import paths
+from millrace.storage.summary import Tally
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,3 +63,16 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     folder = paths.join(_scope.get() or new_folder(spark, "table"), f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def materialize_with_period(df: DataFrame, label: str, date_column: str) -> tuple[DataFrame, Column]:
+    """`materialize`, and a condition on the date column that holds from the first day of the rows to their last.
+
+    Rows arrive roughly in order of date. When new ones are compared with a far larger table, the condition lets
+    Spark skip most of that table's files.
+    """
+    day = named(date_column)
+    tally = Tally(df, first=F.min(F.unix_date(day)), last=F.max(F.unix_date(day)))
+    stored = materialize(tally.frame, label)
+    period = tally.read()
+    return stored, day.between(*(F.date_from_unix_date(F.lit(period[end])) for end in ("first", "last")))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from millrace.functions.names import quoted, quoted_all
 from millrace.session import report_frame
 from millrace.storage import paths
-from millrace.storage.schema import TableSpec
-from millrace.storage.scratch import materialize, scratch_scope
+from millrace.storage.schema import DATE, TableSpec
+from millrace.storage.scratch import materialize, materialize_with_period, scratch_scope
 from millrace.storage.summary import Tally, WriteSummary
 
 WRITE_MODES = ("append", "append_new", "replace", "fail")
@@ -101,18 +101,15 @@ class Warehouse:
         elif not self.table_exists(spec.name):
             return WriteSummary.refused(f"Table {spec.name} does not exist")
 
-        stored = self.read(spec.name)
-        if not stored.inputFiles():
+        if not self.read(spec.name).inputFiles():
             return WriteSummary.success(started, self._insert(df, spec))
-        if mode == "append":
-            return WriteSummary.success(started, self._insert(df, spec, self._last_serial(spec)))
         with scratch_scope(self.spark):
-            staged = materialize(df, spec.name)
-            if mode == "append_new":
-                fresh = staged.join(stored.select(*quoted_all(spec.key)), list(spec.key), "left_anti")
-                rows = self._insert(fresh, spec, self._last_serial(spec))
-            else:
+            if mode == "replace":
+                staged = materialize(df, spec.name)
                 rows = 0 if staged.isEmpty() else self._insert(staged, spec, overwrite=True)
+            else:
+                added = self._with_new_keys(df, spec) if mode == "append_new" else df
+                rows = self._insert(added, spec, self._last_serial(spec))
         return WriteSummary.success(started, rows)
 
     def replace_partition(self, df: DataFrame, spec: TableSpec, value: int) -> WriteSummary:
@@ -202,8 +199,18 @@ class Warehouse:
         if has_folder and spec.partition_by:
             self.spark.catalog.recoverPartitions(self.identifier(spec.name))
 
+    def _with_new_keys(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """The rows whose key is not stored. Where the key has a date, only the rows' own period is looked at."""
+        stored = self.read(spec.name).select(*quoted_all(spec.key))
+        date_column = next((name for name in spec.key if spec.columns[name] == DATE), None)
+        if date_column:
+            df, period = materialize_with_period(df, spec.name, date_column)
+            stored = stored.where(period)
+        return df.join(stored, list(spec.key), "left_anti")
+
     def _insert(self, df: DataFrame, spec: TableSpec, last_serial: int = 0, overwrite: bool = False) -> int:
-        values = {name: quoted(name) if name in df.columns else spec.defaults.get(name, "NULL") for name in spec.columns}
+        values = {name: spec.defaults.get(name, "NULL") for name in spec.columns}
+        values |= {name: quoted(name) for name in df.columns}
         if spec.serial and spec.serial not in df.columns:
             values[spec.serial] = f"monotonically_increasing_id() + {last_serial + 1}"
         typed = df.selectExpr(

@@ -72,16 +72,22 @@ class CaseTrends(StreamJob):
         return _placed(rows).select(*self._KEY, ROW_ID, "confirmed")
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived = materialize(dedupe_by_key(batch, self._KEY), "arrived")
+        days = dedupe_by_key(batch, self._KEY)
+        if self.table.is_new():
+            return self._with_trends(days)
+        arrived = materialize(days, "arrived")
         history = self.table.read(matching=arrived.select(*AREA).distinct())
         history = history.selectExpr(*arrived.columns, f"{self._TRENDS} AS stored")
-        days = dedupe_by_key(history.unionByName(arrived, allowMissingColumns=True), self._KEY)
-        trends = add_trends(days, Series(AREA, ["report_date"]), "confirmed", averaged=["confirmed"])
-        return trends.where(f"NOT stored <=> {self._TRENDS}")
+        # An area now has at most two rows per day, so one shuffle can serve both the choice and the windows.
+        both = history.unionByName(arrived, allowMissingColumns=True).repartition(*AREA)
+        return self._with_trends(dedupe_by_key(both, self._KEY)).where(f"NOT stored <=> {self._TRENDS}")
 
     def read(self) -> DataFrame:
         return self.table.read().drop(ROW_ID)
 
+    def _with_trends(self, days: DataFrame) -> DataFrame:
+        return add_trends(days, Series(AREA, ["report_date"]), "confirmed", averaged=["confirmed"])
+
 
 class ValidationCounts(StreamJob):
     """Per day of issue, the reports and how many of them break each rule. The state is one row per day."""

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import named
-from millrace.plans.ingest import CASE_FEEDS, LANDED_CASES, QUARANTINE_SCHEMA, case_records, quarantined, usable
+from millrace.plans.ingest import (
+    CASE_FEEDS,
+    LANDED_CASES,
+    QUARANTINE_SCHEMA,
+    case_records,
+    parsed_once,
+    quarantined,
+    usable,
+)
 from millrace.storage.batches import BatchTable, KeyedTable
 from millrace.storage.scratch import materialize
 from millrace.storage.workspace import Workspace
@@ -30,7 +38,8 @@ class LandedCases(StreamJob):
             "first_date date, last_date date, confirmed_sum double"
         )
         self.table = KeyedTable(self.spark, self.folder, schema, ["file_name"])
-        self.parsed = BatchTable(self.spark, workspace.path("current", "landed_case_records"), LANDED_CASES.column_ddl())
+        records_folder = workspace.path("current", "landed_case_records")
+        self.parsed = BatchTable(self.spark, records_folder, LANDED_CASES.column_ddl())
         self.quarantine = BatchTable(self.spark, workspace.path("quarantine", self.name), QUARANTINE_SCHEMA)
 
     def records(self) -> DataFrame:
@@ -42,7 +51,9 @@ class LandedCases(StreamJob):
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         downloads = materialize(batch, "downloads")
-        arrived = downloads.groupBy("file_name").agg(F.expr("max(struct(landed_at, file_id)) AS newest"), F.count("*").alias("more"))
+        arrived = downloads.groupBy("file_name").agg(
+            F.max(F.struct("landed_at", "file_id")).alias("newest"), F.count("*").alias("more")
+        )
         names = arrived.join(self.table.read(matching=downloads.select("file_name")), "file_name", "left").selectExpr(
             "* EXCEPT (downloads)",
             "coalesce(downloads, 0) + more AS downloads",
@@ -52,7 +63,7 @@ class LandedCases(StreamJob):
         current = names.where("replaced").select("file_name", "newest.*", "downloads")
 
         # Only versions that become current are parsed.
-        records = materialize(case_records(downloads.join(current, "file_id", "left_semi")), "records")
+        records = parsed_once(case_records(downloads.join(current, "file_id", "left_semi")))
         self.parsed.write(usable(records), batch_no)
         self.quarantine.write(quarantined(records), batch_no)
 

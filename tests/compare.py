@@ -32,9 +32,12 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
             return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
         return left == right
 
+    def same_row(left: tuple, right: tuple) -> bool:
+        return len(left) == len(right) and all(map(same, left, right))
+
     actual, expected = rows_of(df), in_order(expected)
-    different = [(got, want) for got, want in zip(actual, expected) if len(got) != len(want) or not all(map(same, got, want))]
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}; first differences: {different[:2]}"
+    different = [(got, want) for got, want in zip(actual, expected) if not same_row(got, want)]
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}; first: {different[:2]}"
     assert not different, f"{len(different)} rows differ; (actual, expected): {different[:2]}"
 
 

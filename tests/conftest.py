@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": 5000,
     }
-    session = build_session("local[3]", config)
+    # Three cores, and two attempts per task.
+    session = build_session("local[3, 2]", config)
     yield session
     session.stop()
 
@@ -79,10 +80,13 @@ def configured(spark):
 
     @contextmanager
     def apply(name: str, value):
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
             spark.conf.unset(name)
+            if before is not None:
+                spark.conf.set(name, before)
 
     return apply

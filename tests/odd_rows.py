@@ -14,15 +14,18 @@ NO_BREAK, WIDE_SPACE, ACUTE, BEYOND_BMP = chr(0xA0), chr(0x3000), chr(0x301), ch
 
 
 def _case(report_date, confirmed=None, deaths=None, **other):
-    return {"country": "Oddland", "iso_code": "ODD", "report_date": report_date, "confirmed": confirmed, "deaths": deaths, **other}
+    area = {"country": "Oddland", "iso_code": "ODD"}
+    return {**area, "report_date": report_date, "confirmed": confirmed, "deaths": deaths, **other}
 
 
 def _entry(title, artist, chart_date="2019-12-28", chart_rank=3, **other):
-    return {"chart_name": "odd", "chart_date": chart_date, "chart_rank": chart_rank, "title": title, "artist": artist, **other}
+    place = {"chart_name": "odd", "chart_date": chart_date, "chart_rank": chart_rank}
+    return {**place, "title": title, "artist": artist, **other}
 
 
 def _lookup(title, artist, play_count=None, listeners=None, **other):
-    return {"title": title, "artist": artist, "play_count": play_count, "listeners": listeners, "was_found": True, **other}
+    counts = {"play_count": play_count, "listeners": listeners}
+    return {"title": title, "artist": artist, **counts, "was_found": True, **other}
 
 
 def _recording(track_name, artists, **other):
@@ -40,8 +43,12 @@ ODD_ROWS = {
     "case_reports": [
         {},
         {},
-        _case("2021-03-01", 20000, 1, population=0, excess_mortality=NAN, last_update=datetime(2021, 3, 14, 2, 30, 0, 7)),
-        _case("2021-03-01", 20000, 1, population=0, excess_mortality=INF, last_update=datetime(2021, 3, 14, 2, 30, 0, 7)),
+        _case(
+            "2021-03-01", 20000, 1, population=0, excess_mortality=NAN, last_update=datetime(2021, 3, 14, 2, 30, 0, 7)
+        ),
+        _case(
+            "2021-03-01", 20000, 1, population=0, excess_mortality=INF, last_update=datetime(2021, 3, 14, 2, 30, 0, 7)
+        ),
         _case(f"{NO_BREAK}3/1/21\t", 7, 700, last_update=datetime(2021, 7, 1)),
         _case("3/2/2021", None, 4, remark='two\r\n"lines" '),
         _case("2021-03-03", 2**40, 2**39, recovered=2**41, active=5, remark=""),
@@ -67,8 +74,12 @@ ODD_ROWS = {
     ],
     "vaccination_reports": [
         {"country": "Oddland", "report_date": f"2021-04-{day:02}", "total_vaccinations_per_hundred": text}
-        | dict.fromkeys(["total_vaccinations", "people_vaccinated", "people_fully_vaccinated", "daily_vaccinations"], text)
-        for day, text in enumerate(["9999.995", "9999.994", "-2.5", " .5", "5.", "1e400", "1e19", "0x10", "1d", "+1E+2", ""], 1)
+        | dict.fromkeys(
+            ["total_vaccinations", "people_vaccinated", "people_fully_vaccinated", "daily_vaccinations"], text
+        )
+        for day, text in enumerate(
+            ["9999.995", "9999.994", "-2.5", " .5", "5.", "1e400", "1e19", "0x10", "1d", "+1E+2", ""], 1
+        )
     ],
     "testing_reports": [
         {"country_code": "ODD", "report_date": "2021-04-01", "positive_rate": "9.99995", "test_units": ""},
@@ -133,9 +144,14 @@ ODD_ROWS = {
         _file("page.csv", "<HTML>\n<body>", "cases_api"),
         _file("narrow.csv", "Country,Date\nA,1/1/21", "cases_api"),
         _file("quotes.CSV", '"Country/Region", COUNTRY ,Deaths\r\n\r\n"A ""x"",\nB",C,1\r\nD"E\\,"",\r\n"F"G\n""\n'),
-        _file("late_faults.csv", "Country,Date,Confirmed\n" + _FIVE_DAYS + 'A,1/6/21,6,7\nA,1/7/21,900\n"A,1/8/21\nA,1/9/21,9'),
+        _file(
+            "late_faults.csv",
+            "Country,Date,Confirmed\n" + _FIVE_DAYS + 'A,1/6/21,6,7\nA,1/7/21,900\n"A,1/8/21\nA,1/9/21,9',
+        ),
         _file("early_fault.csv", "Country,Date,Confirmed\nA,1/6/21,6,7\n" + _FIVE_DAYS),
-        _file("large.csv", "Country,Date,Confirmed\n" + "".join(f"A,1/1/21,{n if n % 5 else ''}\n" for n in range(2000))),
+        _file(
+            "large.csv", "Country,Date,Confirmed\n" + "".join(f"A,1/1/21,{n if n % 5 else ''}\n" for n in range(2000))
+        ),
         _file("again.json", '[{"country": "old"}]'),
         _file("again.json", '[{" Country ": " A ", "country/region": "B", "Deaths": 1e2}, {}, {"Date": null}]'),
         _file("again.json", '[{"country": "older"}]', landed_at=datetime(2020, 1, 1)),
@@ -151,7 +167,8 @@ ODD_ROWS = {
         _file("deaths.json", '[{"1/2/21": 1}]', "wide"),
         _file(
             "resumed.csv",
-            2 * (_CHART_HEADER + "2021-01-02,12.0,NULL,Cy,1.5,3000000000,,TRUE\n") + "1/2/21,12, NULL,Cy,,,,1\n1/2/21,1.5,T,A\n",
+            2 * (_CHART_HEADER + "2021-01-02,12.0,NULL,Cy,1.5,3000000000,,TRUE\n")
+            + "1/2/21,12, NULL,Cy,,,,1\n1/2/21,1.5,T,A\n",
             "charts",
         ),
     ],
@@ -166,4 +183,6 @@ def write_feeds_with_odd_rows(source: Path, target: Path) -> None:
         if first in ("line_no", "file_id"):
             last = pc.max(sample[first]).as_py()
             rows = [{first: last + 2 * place, **row} for place, row in enumerate(rows, start=1)]
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{feed}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{feed}.parquet"
+        )

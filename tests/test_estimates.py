@@ -39,7 +39,9 @@ def test_isolation_forest_finds_planted_rows_however_the_table_is_split(table):
     ordinary = chance.normal(size=(2000, 3)) + chance.choice([-6, 6], (2000, 1))
     # Each value of the first planted rows is common. Only their combination is not.
     planted = [[6, -6, 6], [-6, 6, 6], [6, 6, -6], [30, 30, 30]]
-    rows = [(line, *map(float, values)) for line, values in enumerate([*planted, *ordinary])] + [(9000, 6.0, 6.0, float("nan"))]
+    rows = [
+        (line, *map(float, values)) for line, values in enumerate([*planted, *ordinary])
+    ] + [(9000, 6.0, 6.0, float("nan"))]
     df = table("line_no long, a double, b double, c double", rows)
     flagged = rows_of(flag_isolated_rows(df, ["a", "b", "c"]))
     assert len(flagged) == len(rows) and all(0 < row[4] < 1 for row in flagged)
@@ -74,8 +76,14 @@ def test_top_ten_chances_are_those_of_the_exact_optimum(spark, feeds, duck):
 
 
 def test_no_model_without_both_outcomes_among_the_training_tracks(table):
-    charts = table("title string, artist_main string, day string, chart_rank int", [("A", "X", "2019-01-05", 1), ("B", "Y", "2021-01-02", 50)])
+    charts = table(
+        "title string, artist_main string, day string, chart_rank int",
+        [("A", "X", "2019-01-05", 1), ("B", "Y", "2021-01-02", 50)],
+    )
     measures = ", ".join(f"{name} double" for name in UNIT_MEASURES)
-    catalog = table(f"line_no long, track_name string, artists string, {measures}", [(1, "A", "X", *[0.1] * 7), (2, "B", "Y", *[0.9] * 7)])
+    catalog = table(
+        f"line_no long, track_name string, artists string, {measures}",
+        [(1, "A", "X", *[0.1] * 7), (2, "B", "Y", *[0.9] * 7)],
+    )
     chances = top_ten_chances(charts.selectExpr("*", "date(day) AS chart_date"), catalog)
     assert_rows(chances, [("A", "X", "train", True, None), ("B", "Y", "test", False, None)])

@@ -4,7 +4,10 @@ import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,12 +16,16 @@ from pyspark.sql import types as T
 
 from millrace.functions import music
 from millrace.functions.arithmetic import difference, rounded_quotient
+from millrace.functions.candidates import candidate_pairs, character_tallies
 from millrace.functions.parsing import fit, parse_date, parse_flag, parse_number, parse_whole
-from millrace.functions.similarity import character_tally, similarity_scores, token_sort_ratio
+from millrace.functions.signatures import aligned_chunks
+from millrace.functions.similarity import Texts, similarity_scores, token_sort_ratio
 from millrace.functions.text import normalise_text, strip
 from tests import brute_force
 from tests.odd_rows import ACUTE, BEYOND_BMP, NO_BREAK, WIDE_SPACE
 
+SOME_TEXT = st.text(f"ab é{BEYOND_BMP}")
+
 
 @pytest.fixture
 def apply(table):
@@ -41,7 +48,9 @@ def test_dates(apply):
         f"\t1/2/2020{NO_BREAK}": date(2020, 1, 2),
         "12/31/99": date(2099, 12, 31),
         "2020-01-01\n": date(2020, 1, 1),
-        **dict.fromkeys(["2021-02-29", "2020-1-2", "2020", "1/2/020", "0000-01-01", "2020-01-01T00", "١/٢/٢٠", "", None]),
+        **dict.fromkeys(
+            ["2021-02-29", "2020-1-2", "2020", "1/2/020", "0000-01-01", "2020-01-01T00", "١/٢/٢٠", "", None]
+        ),
     }
     assert apply(parse_date, expected) == expected
 
@@ -80,7 +89,9 @@ def test_quotients_are_rounded_exactly(table, half_even):
     chance = random.Random(2)
     pairs = [(chance.randint(-999, 999), chance.choice([-800, -8, 3, 7, 40, 200, 1000])) for _ in range(500)]
     for unit in (10**15, 2**55 // 200):
-        pairs += [(sign * (odd * unit + off), 200 * unit) for odd in (1, 3, 201) for off in (-1, 0, 1) for sign in (1, -1)]
+        pairs += [
+            (sign * (odd * unit + off), 200 * unit) for odd in (1, 3, 201) for off in (-1, 0, 1) for sign in (1, -1)
+        ]
 
     def expected(numerator, divisor):
         exact = Fraction(100 * numerator, divisor)
@@ -98,8 +109,8 @@ def test_differences_are_exact_and_do_not_overflow(table):
 
 
 def test_text_keys(apply):
-    keys = {"it's a test!": "it s a test", "Jay-Z": "jay z", "  hello   world  ": "hello world", "BEYONCÉ_2": "beyoncé_2"}
-    keys |= {f"cafe{ACUTE}s": "cafe s", "?!": "", None: None}
+    keys = {"it's a test!": "it s a test", "Jay-Z": "jay z", "  hello   world  ": "hello world"}
+    keys |= {"BEYONCÉ_2": "beyoncé_2", f"cafe{ACUTE}s": "cafe s", "?!": "", None: None}
     assert apply(normalise_text, keys) == keys
     assert list(apply(strip, [f"{WIDE_SPACE}\t a b{NO_BREAK}\r\n"]).values()) == ["a b"]
 
@@ -130,24 +141,31 @@ def test_credits(apply):
         "  ": ("", None),
         None: (None, None),
     }
-    unsplit = ["Daft Funk", "With Ana feat. Bo", "Ana & Bo x Cy, Dee", "Ana ft.Bo", "Ana without Bo", f"{BEYOND_BMP}ft Bo"]
-    expected |= {credit: (credit, None) for credit in unsplit}
+    unsplit = ["Daft Funk", "With Ana feat. Bo", "Ana & Bo x Cy, Dee", "Ana ft.Bo", "Ana without Bo"]
+    expected |= {credit: (credit, None) for credit in [*unsplit, f"{BEYOND_BMP}ft Bo"]}
     assert apply(lambda credit: F.struct(*music.split_featuring(credit)), expected) == expected
 
 
+def texts_of(texts):
+    return Texts.of(pa.array(texts, pa.string()))
+
+
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.lists(st.tuples(st.text(f"ab é{BEYOND_BMP}"), st.text(f"ab é{BEYOND_BMP}"), st.integers(1, 25)), min_size=1, max_size=5))
-def test_similarity_equals_dynamic_programming(cases):
+@given(st.lists(st.tuples(SOME_TEXT, SOME_TEXT, st.integers(1, 25)), min_size=1, max_size=5), st.sampled_from([1, 200]))
+def test_similarity_equals_dynamic_programming(cases, copies):
     firsts, seconds = [a * times for a, _, times in cases], [b * times for _, b, times in cases]
-    assert similarity_scores(firsts, seconds).tolist() == list(map(brute_force.similarity, firsts, seconds))
+    scores = similarity_scores(texts_of(firsts * copies), texts_of(seconds * copies))
+    assert scores.tolist() == list(map(brute_force.similarity, firsts, seconds)) * copies
 
 
-@pytest.mark.parametrize("length", [63, 64, 65, 128, 129, 256, 257])
-def test_similarity_at_the_edges_of_machine_words(length):
+@pytest.mark.parametrize("copies", [1, 50])
+@pytest.mark.parametrize("length", [0, 62, 63, 64, 65, 126, 127, 128, 129, 256, 257])
+def test_similarity_at_the_edges_of_machine_words(length, copies):
     chance = random.Random(length)
     firsts = ["a" * length, *("".join(chance.choices("abc", k=length)) for _ in range(3))]
     seconds = firsts[::-1]
-    assert similarity_scores(firsts, seconds).tolist() == list(map(brute_force.similarity, firsts, seconds))
+    scores = similarity_scores(texts_of(firsts * copies), texts_of(seconds * copies))
+    assert scores.tolist() == list(map(brute_force.similarity, firsts, seconds)) * copies
 
 
 def test_token_sort_ratio_ignores_word_order(apply):
@@ -157,6 +175,37 @@ def test_token_sort_ratio_ignores_word_order(apply):
 
 def test_one_more_character_flips_one_bit_of_the_tally(apply):
     text = "".join(random.Random(3).choices(f"aaab zé{BEYOND_BMP}", k=200))
-    tallies = apply(character_tally, [text[:length] for length in range(201)])
-    for length in range(200):
-        assert sum(((a ^ b) % 2**64).bit_count() for a, b in zip(tallies[text[:length]], tallies[text[: length + 1]])) == 1
+    tallies = character_tallies(texts_of([text[:length] for length in range(201)]))
+    assert np.bitwise_count(tallies[:, 1:] ^ tallies[:, :-1]).sum(axis=0).tolist() == [1] * 200
+
+
+def candidates_of(lefts, rights, threshold):
+    rights = sorted(rights, key=len)
+    keys = np.zeros(len(lefts), np.uint64), np.zeros(len(rights), np.uint64)
+    portions = candidate_pairs(texts_of(lefts), texts_of(rights), keys, threshold, aligned_chunks)
+    return {(lefts[a], rights[b]) for rows in portions for a, b in zip(*rows)}
+
+
+@pytest.mark.parametrize("threshold", [30, 50, 75, 85, 90, 100])
+def test_every_similar_pair_of_short_texts_is_a_candidate(threshold):
+    texts = ["".join(letters) for length in range(8) for letters in product("ab", repeat=length)]
+    pairs = list(product(texts, texts))
+    scores = similarity_scores(*map(texts_of, zip(*pairs)))
+    similar = {pair for pair, score in zip(pairs, scores) if score >= threshold}
+    assert similar <= candidates_of(texts, texts, threshold)
+
+
+@pytest.mark.parametrize("threshold", [60, 80, 85, 92.5])
+def test_pairs_with_all_the_edits_they_may_have_are_candidates(threshold):
+    chance, pairs = random.Random(8), []
+    for common in [*range(1, 130)] * 6:
+        edits = int(common * (200 - 2 * threshold) / threshold)
+        # Each column of the alignment has its own character, so texts cannot meet by luck. Edits are evenly spaced.
+        step = chance.uniform(1, (common + edits) / max(edits, 1))
+        share, first = chance.choice([0, 0.5, 1]), chance.choice([0, int(common + edits - step * edits)])
+        owners = {first + int(step * edit): chance.random() < share for edit in range(edits)}
+        columns = list(enumerate(map(chr, chance.sample(range(0x4E00, 0x9000), common + edits))))
+        pairs.append(tuple("".join(c for at, c in columns if owners.get(at, side) == side) for side in (True, False)))
+    lefts, rights = map(list, zip(*pairs))
+    assert similarity_scores(texts_of(lefts), texts_of(rights)).min() >= threshold
+    assert set(pairs) <= candidates_of(lefts, rights, threshold)

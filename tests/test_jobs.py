@@ -60,6 +60,18 @@ def test_rows_of_loose_files_are_numbered_in_file_order(spark, inbox, configured
     assert [n for _, n in rows] == list(range(900))
 
 
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("an array.json", '\n[{"n": 1},\n{"n": 2}]'),
+        ("lines.json", '{"n": 1}\n{"n": 2}\n'),
+        ("days.xml", '<?xml version="1.0"?><!-- <a><b> --><all><day><n>1</n></day><day><n>2</n></day></all>'),
+    ],
+)
+def test_the_layout_of_json_and_xml_is_told_from_the_file(spark, inbox, name, content):
+    assert_rows(read_any(spark, f"{inbox({name: content})}/{name}", numbered=False), [(1,), (2,)])
+
+
 def test_unknown_and_missing_inputs_are_errors(spark, inbox):
     folder = inbox({"notes.txt": "n\n1\n"})
     with pytest.raises(ValueError, match="Cannot tell the format"):
@@ -130,7 +142,9 @@ def test_files_are_routed_by_name():
 def test_the_load_skips_missing_inputs_survives_bad_ones_and_adds_nothing_twice(inbox, workspace, command):
     folder = inbox(
         {
-            "countries.csv": "Country,Region,GDP per capita\nUS,Americas,1.005\nUnited States,Other,2\nAtlantis,Sea,3\n",
+            "countries.csv": (
+                "Country,Region,GDP per capita\nUS,Americas,1.005\nUnited States,Other,2\nAtlantis,Sea,3\n"
+            ),
             "covid_cases.csv": "Country,Confirmed\nUS,1\n",
             "tests.csv": "Country/Region,Date,New_Tests\nUS,1/1/21,5\nTrinidad and Tobago,1/1/21,6\n",
         }
@@ -149,14 +163,21 @@ def test_the_load_skips_missing_inputs_survives_bad_ones_and_adds_nothing_twice(
 
 
 def test_a_load_accounts_for_every_row_and_value(table, workspace):
-    rows = [(1, "ABC", "1/1/21", "1e30"), (2, "ABC", "2021-01-01", "1"), (3, "ABCD", "1/1/21", "1"), (4, None, "x", "1")]
+    rows = [
+        (1, "ABC", "1/1/21", "1e30"), (2, "ABC", "2021-01-01", "1"), (3, "ABCD", "1/1/21", "1"), (4, None, "x", "1")
+    ]
     rows += [(5, "ABC", "x", "1"), (6, "ABC", "1/2/21", "junk")]
-    delivery = tables.build_testing(table("line_no long, country_code string, report_date string, new_tests string", rows))
+    delivery = tables.build_testing(
+        table("line_no long, country_code string, report_date string, new_tests string", rows)
+    )
     report = load_table(delivery, workspace).report
     assert [report[f"rows_{what}"] for what in ("read", "rejected", "duplicate", "loaded")] == [6, 3, 1, 2]
     assert report["rejected_by_column"] == {"country_code": 2, "report_date": 1}
     assert report["misfits_by_column"] == {"new_tests": 1}
-    assert_rows(delivery.rejected().select("line_no", "rejected_for"), [(3, "country_code"), (4, "country_code"), (5, "report_date")])
+    assert_rows(
+        delivery.rejected().select("line_no", "rejected_for"),
+        [(3, "country_code"), (4, "country_code"), (5, "report_date")],
+    )
 
 
 def test_countries_need_a_name_column(table):
@@ -167,11 +188,19 @@ def test_countries_need_a_name_column(table):
 def test_series_of_provinces_can_be_summed(table, workspace):
     series = table(
         "line_no long, `Province/State` string, `Country/Region` string, `1/22/20` int, `1/23/20` string",
-        [(1, "North", "Canada", 1, "2"), (2, "South", "Canada", 10, "n/a"), (3, "North", "Canada", 7, "7"), (4, None, "Atlantis", 1, "1")],
+        [
+            (1, "North", "Canada", 1, "2"),
+            (2, "South", "Canada", 10, "n/a"),
+            (3, "North", "Canada", 7, "7"),
+            (4, None, "Atlantis", 1, "1"),
+        ],
     )
     loaded = load_case_series(series, workspace, metric="deaths", sum_provinces=True)
     assert (loaded.report["rows_read"], loaded.report["rows_rejected"]) == (4, 1)
-    assert_rows(loaded.rows.select("country_code", "report_date", "deaths"), [("CAN", date(2020, 1, 22), 11), ("CAN", date(2020, 1, 23), 2)])
+    assert_rows(
+        loaded.rows.select("country_code", "report_date", "deaths"),
+        [("CAN", date(2020, 1, 22), 11), ("CAN", date(2020, 1, 23), 2)],
+    )
 
 
 def test_the_epidemic_job_restarts_from_the_processed_folder(inbox, workspace, command):
@@ -188,7 +217,9 @@ def test_the_epidemic_job_restarts_from_the_processed_folder(inbox, workspace, c
 def test_the_music_job_fails_clearly_and_restarts_at_the_failed_stage(inbox, workspace, command):
     folder = inbox(
         {
-            "chart_rows.csv": "chart_date,rank,title,artist\n2020-01-04,1,Hum,Ana feat. Bo\n2020-01-11,2,Hum,Ana feat. Bo\n",
+            "chart_rows.csv": (
+                "chart_date,rank,title,artist\n2020-01-04,1,Hum,Ana feat. Bo\n2020-01-11,2,Hum,Ana feat. Bo\n"
+            ),
             "track_lookups.csv": "title,artist,radio_play_count,radio_listeners,tags\nHum,Ana,100,10,\n",
         }
     )
@@ -210,7 +241,10 @@ def test_the_music_job_fails_clearly_and_restarts_at_the_failed_stage(inbox, wor
 
 def test_deliveries_append_only_new_keys(table, workspace):
     first = table(REPORTS, [(5, "A", "AAA", "1/1/21", 1, None)])
-    second = table(REPORTS, [(1, "A", "AAA", "1/1/21", 9, None), (2, "A", "AAA", "1/2/21", 2, None), (3, "A", None, "1/3/21", 3, None)])
+    second = table(
+        REPORTS,
+        [(1, "A", "AAA", "1/1/21", 9, None), (2, "A", "AAA", "1/2/21", 2, None), (3, "A", None, "1/3/21", 3, None)],
+    )
     append_delivery(first, 1, workspace)
     assert append_delivery(second, 2, workspace).report == {"rows_appended": 1, "rows_skipped": 1, "rows_rejected": 1}
     again = append_delivery(second, 2, workspace)
@@ -220,8 +254,17 @@ def test_deliveries_append_only_new_keys(table, workspace):
 
 def test_revisions_merge_to_the_same_table_in_any_order(spark, table, tmp_path):
     old, new = datetime(2021, 1, 5), datetime(2021, 2, 5)
-    first = table(REPORTS, [(1, "A", None, "1/1/21", 1, old), (9, "A", None, "1/2/21", 2, old), (3, None, None, "1/1/21", 3, old)])
-    second = table(REPORTS, [(2, "A", None, "2021-01-01", None, new), (10, "A", None, "1/2/21", 5, None), (4, "B", None, "1/1/21", 6, None)])
+    first = table(
+        REPORTS, [(1, "A", None, "1/1/21", 1, old), (9, "A", None, "1/2/21", 2, old), (3, None, None, "1/1/21", 3, old)]
+    )
+    second = table(
+        REPORTS,
+        [
+            (2, "A", None, "2021-01-01", None, new),
+            (10, "A", None, "1/2/21", 5, None),
+            (4, "B", None, "1/1/21", 6, None),
+        ],
+    )
     forwards, backwards = Workspace(spark, str(tmp_path / "forwards")), Workspace(spark, str(tmp_path / "backwards"))
     merges = [merge_revisions(delivery, forwards) for delivery in (first, second, second)]
     assert [tuple(merge.report.values()) for merge in merges] == [(2, 0, 1), (1, 1, 0), (0, 0, 0)]
@@ -257,5 +300,7 @@ def test_chart_history_resumes_after_a_stop(table, workspace, monkeypatch):
     resumed = history.load(entries).report
     assert (resumed["chunks_stored"], resumed["entries_off_calendar"]) == ([2, 3], 1)
     assert history.load(entries).report["chunks_stored"] == []
-    assert_rows(history.stored_weeks().select("chunk_no", "run_no", "entries"), [(1, 1, 1), (1, 1, 1), (2, 2, 1), (3, 2, 1)])
+    assert_rows(
+        history.stored_weeks().select("chunk_no", "run_no", "entries"), [(1, 1, 1), (1, 1, 1), (2, 2, 1), (3, 2, 1)]
+    )
     assert_rows(history.load(entries, fresh=True, max_chunks=1).rows.select("chunk_no", "run_no"), [(1, 1), (1, 1)])

@@ -40,7 +40,9 @@ def test_scrambled_csv_is_split_as_by_a_state_machine(table):
 
 def test_verdicts_and_totals(spark, feeds, files, workspace):
     sizes = {file["file_id"]: None if file["body"] is None else len(file["body"].encode()) for file in files}
-    expected = [(f["file_id"], f["feed"], f["file_name"], sizes[f["file_id"]], verdict(f) == "ok", verdict(f)) for f in files]
+    expected = [
+        (f["file_id"], f["feed"], f["file_name"], sizes[f["file_id"]], verdict(f) == "ok", verdict(f)) for f in files
+    ]
     assert {row[-1] for row in expected} >= {"ok", "missing", "unparsable", "no_rows", "html", "few_columns"}
     assert_rows(landed.check_landed_files(spark, feeds, workspace.root), expected)
 
@@ -56,7 +58,9 @@ def test_verdicts_and_totals(spark, feeds, files, workspace):
 def test_case_files_and_their_quarantine(spark, feeds, files, workspace):
     expected = [(file["file_id"], *row) for file in files for row in case_rows(file)]
     assert_rows(landed.ingest_case_files(spark, feeds, workspace.root), expected)
-    set_aside = {(row.file_name, row.record_no, row.problem) for row in workspace.quarantine("landed_cases").read().collect()}
+    set_aside = {
+        (row.file_name, row.record_no, row.problem) for row in workspace.quarantine("landed_cases").read().collect()
+    }
     assert set_aside >= {
         ("none.csv", None, "missing"),
         ("no_suffix", None, "unknown_format"),
@@ -114,7 +118,9 @@ def file_figures(rows):
     distinct, series = list(dict.fromkeys(rows)), defaultdict(list)
     for row in sorted(distinct, key=lambda row: row[2] or date.max):
         series[row[:2]].append(row)
-    filled = [[v for own in series.values() for v in brute_force.interpolated([row[at] for row in own])] for at in (3, 4, 5)]
+    filled = [
+        [v for own in series.values() for v in brute_force.interpolated([row[at] for row in own])] for at in (3, 4, 5)
+    ]
     kept = [2 * column.count(None) <= len(distinct) for column in filled]
     confirmed_sum = None
     if kept[0]:
@@ -122,7 +128,8 @@ def file_figures(rows):
         q1, q3 = np.quantile(confirmed, [0.25, 0.75])
         confirmed_sum = float(np.clip(confirmed, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)).sum())
     missing_after = sum(column.count(None) for column, stays in zip(filled, kept) if stays)
-    return len(rows), len(distinct), sum(row[3:].count(None) for row in rows), missing_after, kept.count(False), confirmed_sum
+    missing_before = sum(row[3:].count(None) for row in rows)
+    return len(rows), len(distinct), missing_before, missing_after, kept.count(False), confirmed_sum
 
 
 def test_each_case_file_is_transformed_by_its_own_statistics(spark, feeds, files, workspace, tmp_path):
@@ -140,6 +147,8 @@ def test_files_on_disk_are_ingested_alike_in_every_format(spark, workspace, tmp_
     folder.mkdir(parents=True)
     (folder / "a.csv").write_text("Country,Date,Confirmed\nAña,1/2/21,3\n", encoding="utf-8-sig")
     (folder / "b.json").write_text('[{"country": "Aña", "date": "2021-01-02", "confirmed": 3}]', encoding="utf-8")
-    (folder / "c.xml").write_text("<t><row><Confirmed>3</Confirmed><Country>Aña</Country><Date>1/2/2021</Date></row></t>", "utf-8")
+    (folder / "c.xml").write_text(
+        "<t><row><Confirmed>3</Confirmed><Country>Aña</Country><Date>1/2/2021</Date></row></t>", "utf-8"
+    )
     stored = ingest_cases(read_landed_folder(spark, str(folder.parent)), workspace).rows
     assert_rows(stored.drop("file_id"), [("Aña", None, date(2021, 1, 2), 3.0, None, None)] * 3)

@@ -7,7 +7,7 @@ import pytest
 
 from millrace.operators.components import connected_components
 from millrace.operators.matching import enrich_audio, prepare_catalog
-from millrace.operators.similarity_join import MIN_CELL_TEXTS_SETTING, similar_pairs
+from millrace.operators.similarity_join import MAX_COPIES_SETTING, TASK_CHARACTERS_SETTING, similar_pairs
 from millrace.queries import matching
 from tests import brute_force
 from tests.compare import assert_rows
@@ -34,20 +34,24 @@ def scored(pairs, threshold):
     return [(a, b, score) for a, b in possible if (score := brute_force.similarity(a, b)) >= threshold]
 
 
-@pytest.mark.parametrize(("threshold", "cell"), [(85, 2000), (85, 2), (60, 2000), (92.5, 2000), (100, 2000)])
-def test_similarity_join_finds_exactly_the_similar_pairs(table, configured, threshold, cell):
+@pytest.mark.parametrize(
+    ("threshold", "task_characters", "max_copies"),
+    [(85, 10**6, 100), (85, 3000, 100), (85, 10**5, 0), (60, 10**6, 100), (92.5, 10**6, 100), (100, 1000, 0)],
+)
+def test_similarity_join_finds_exactly_the_similar_pairs(table, configured, threshold, task_characters, max_copies):
     lefts, rights = near_misses(1, threshold), near_misses(2, threshold)
-    with configured(MIN_CELL_TEXTS_SETTING, cell):
+    with configured(TASK_CHARACTERS_SETTING, task_characters), configured(MAX_COPIES_SETTING, max_copies):
         pairs = similar_pairs(table("text string", zip([*lefts, None])), table("text string", zip(rights)), threshold)
     expected = scored(((a, b) for a in lefts for b in rights), threshold)
     assert len(expected) > 15
     assert_rows(pairs.select("left.text", "right.text", "score").toDF("a", "b", "score"), expected)
 
 
-def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configured):
+@pytest.mark.parametrize("max_copies", [0, 100])
+def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configured, max_copies):
     texts = near_misses(3, 85)[:45]
     rows = [(block, text) for at, text in enumerate(texts) for block in (None, f"block {at % 2}")]
-    with configured(MIN_CELL_TEXTS_SETTING, 2):
+    with configured(TASK_CHARACTERS_SETTING, 1000 if max_copies else 10**5), configured(MAX_COPIES_SETTING, max_copies):
         pairs = similar_pairs(table("block string, text string", rows), None, 85, blocks=["block"])
     blocks = {None: texts, "block 0": texts[::2], "block 1": texts[1::2]}
     expected = [(block, *pair) for block, members in blocks.items() for pair in scored(combinations(members, 2), 85)]
@@ -66,10 +70,16 @@ def test_match_rules_apply_in_order(table):
             (5, "Old Town Roadz", "['Lil Nix']", 0.5, 5),
         ],
     )
-    charts = [("SHAPE OF YOU", "ed sheridn"), ("Shape of You", "Ed Sheridn Jr"), ("Old Town Road", "Lil Nix"), ("Hum", "Cy"), (None, "Cy")]
+    charts = [("SHAPE OF YOU", "ed sheridn"), ("Shape of You", "Ed Sheridn Jr"), ("Old Town Road", "Lil Nix")]
+    charts += [("Hum", "Cy"), (None, "Cy")]
     enriched = enrich_audio(table("title string, artist string", [*charts, charts[0]]), catalog)
     assert enriched.columns == ["title", "artist", "audio_match_type", "audio_match_score", "valence", "pitch_key"]
-    outcomes = [("exact", 100, 0.2, 2), ("fuzzy_artist", 2000 / 23, 0.2, 2), ("fuzzy", 5000 / 51, None, 4), *[("no_match", 0, None, None)] * 2]
+    outcomes = [
+        ("exact", 100, 0.2, 2),
+        ("fuzzy_artist", 2000 / 23, 0.2, 2),
+        ("fuzzy", 5000 / 51, None, 4),
+        *[("no_match", 0, None, None)] * 2,
+    ]
     assert_rows(enriched, [(*track, *outcome) for track, outcome in [*zip(charts, outcomes), (charts[0], outcomes[0])]])
 
 
@@ -88,7 +98,9 @@ def test_approximate_matching_keeps_nearly_all_matches_and_invents_none(spark, s
     assert len(fuzzy) > 100 and approximate.keys() == exact.keys()
     assert all(approximate[track] == exact[track] for track in exact.keys() - set(fuzzy))
     assert sum(approximate[track][:2] == exact[track][:2] for track in fuzzy) >= 0.98 * len(fuzzy)
-    assert all(approximate[track] == ("no_match", 0, None) or 85 <= approximate[track][1] <= exact[track][1] for track in fuzzy)
+    assert all(
+        approximate[track] == ("no_match", 0, None) or 85 <= approximate[track][1] <= exact[track][1] for track in fuzzy
+    )
 
 
 @pytest.mark.parametrize("finish_below", [0, 20, 1000])

@@ -50,13 +50,17 @@ def test_day_columns_are_recognised_by_their_headers():
     ],
 )
 def test_fill_strategies_apply_after_repeats_are_removed(table, strategy, expected):
-    df = table("line_no long, `n.o` int, kind string", [(1, 1, "b"), (2, 1, None), (3, None, "a"), (5, 10, "b"), (6, 10, "b")])
+    df = table(
+        "line_no long, `n.o` int, kind string", [(1, 1, "b"), (2, 1, None), (3, None, "a"), (5, 10, "b"), (6, 10, "b")]
+    )
     cleaned = clean(df, settings=Settings(fill_strategy=strategy, outlier_method="none"))
     assert (cleaned.repeats_removed, cleaned.row_count) == (1, len(expected))
     assert_rows(cleaned.rows, expected)
 
 
-@pytest.mark.parametrize(("method", "spike"), [("tukey", 150.0), ("zscore", None), ("isolation_forest", None), ("none", 1e6)])
+@pytest.mark.parametrize(
+    ("method", "spike"), [("tukey", 150.0), ("zscore", None), ("isolation_forest", None), ("none", 1e6)]
+)
 def test_outlier_methods(table, method, spike):
     df = table("line_no long, n double, blank int", [(n, 1e6 if n == 100 else float(n), None) for n in range(101)])
     cleaned = clean(df, settings=Settings(outlier_method=method))
@@ -81,7 +85,10 @@ def test_profile_of_an_empty_table(table):
 
 
 def test_features_use_aliased_columns_and_skip_what_they_cannot_derive(table):
-    df = table("Nation string, DT string, Cases int, DEATH int", [("a", "1/9/21", 20, 1), ("a", "1/1/21", 10, 0), (None, "1/1/21", 0, 0)])
+    df = table(
+        "Nation string, DT string, Cases int, DEATH int",
+        [("a", "1/9/21", 20, 1), ("a", "1/1/21", 10, 0), (None, "1/1/21", 0, 0)],
+    )
     featured = engineer_features(df)
     assert featured.columns[4:] == ["mortality_rate", "doubling_time", "new_cases", "Cases_7d_ma", "DEATH_7d_ma"]
     expected = [(0.0, None, 0.0, 10.0, 0.0), (5.0, 1.0, 10.0, 15.0, 0.5), (None, None, 0.0, None, None)]
@@ -100,7 +107,8 @@ def test_validation_leaves_other_kinds_of_table_alone(table):
 
 def test_chart_features(table):
     df = table(
-        "chart_date string, chart_rank string, last_week_rank int, weeks_on_chart int, peak_position int, title string, artist string",
+        "chart_date string, chart_rank string, last_week_rank int, weeks_on_chart int, peak_position int, "
+        "title string, artist string",
         [
             ("2020-01-04", "5", 10, 8, 2, " A ", "X"),
             ("2015-06-13", "1", 3, 20, 1, "B", "Y ft. Z"),
@@ -122,7 +130,9 @@ def test_track_features(table):
 
 
 def test_chart_coverage_for_any_period(table):
-    df = table("chart_name string, chart_date string", [("a", "1/4/20"), ("a", "2020-01-05"), ("a", "2019-12-28"), ("b", None)])
+    df = table(
+        "chart_name string, chart_date string", [("a", "1/4/20"), ("a", "2020-01-05"), ("a", "2019-12-28"), ("b", None)]
+    )
     first, second = date(2020, 1, 4), date(2020, 1, 11)
     assert_rows(charts.chart_coverage(df, first, second), [("a", 2, 1, 1, [second]), ("b", 2, 0, 2, [first, second])])
     assert_rows(charts.chart_coverage(df, date(2020, 1, 5), date(2020, 1, 6)), [("a", 0, 0, 0, []), ("b", 0, 0, 0, [])])

@@ -30,6 +30,7 @@ STATED_IN_FULL = [
     (epidemic.load_countries, epidemic_sql.COUNTRIES),
     (epidemic.load_cases, epidemic_sql.CASE_FACTS),
     (epidemic.load_cases_wide, epidemic_sql.SERIES_CASE_FACTS),
+    (epidemic.load_cases_wide_summed, epidemic_sql.SUMMED_SERIES_CASE_FACTS),
     (epidemic.load_vaccinations, epidemic_sql.VACCINATION_FACTS),
     (epidemic.load_testing, epidemic_sql.TESTING_FACTS),
     (epidemic.wide_to_long, epidemic_sql.LONG_SERIES),
@@ -37,6 +38,7 @@ STATED_IN_FULL = [
     (epidemic.upsert_case_revisions, epidemic_sql.NEWEST_REVISIONS),
     (epidemic.sql_continent_report, epidemic_sql.CONTINENT_MONTHS),
     (epidemic.country_daily_totals, epidemic_sql.NATIONAL_SERIES),
+    (epidemic.case_series_breaks, epidemic_sql.SERIES_BREAKS),
     (epidemic.country_daily_panel, epidemic_sql.DAILY_PANEL),
     (epidemic.unmapped_country_names, epidemic_sql.UNMAPPED_NAMES),
     (cleaning.interpolate_whole_table, cleaning_sql.INTERPOLATED_COUNTS),
@@ -57,6 +59,7 @@ STATED_IN_FULL = [
     (quality.check_unique_keys, quality_sql.KEY_CLASHES),
     (quality.check_foreign_keys, quality_sql.ORPHAN_CODES),
     (quality.check_column_fit, quality_sql.MISFIT_VALUES),
+    (quality.rejected_fact_rows, quality_sql.REJECTED_ROWS),
     (music.music_run, matching_sql.OUTPUTS_PER_ARTIST),
     (music.music_transform_charts, music_sql.TRANSFORMED_CHARTS),
     (music.music_transform_tracks, music_sql.TRANSFORMED_TRACKS),
@@ -64,6 +67,7 @@ STATED_IN_FULL = [
     (music.music_export, matching_sql.FINAL_DATASET),
     (music.assign_serial_keys, music_sql.TRACK_IDS),
     (music.missing_chart_weeks, music_sql.MISSING_WEEKS),
+    (music.chart_week_coverage, music_sql.WEEKS_PER_CHART),
     (music.track_lookup_list, music_sql.LOOKUP_LIST),
     (music.split_artist_credits, music_sql.ARTIST_CREDITS),
     (music.chart_history_audit, music_sql.WRONG_LAST_WEEK_RANKS),
@@ -116,7 +120,10 @@ def test_load_report_equals_sql(spark, feeds, duck, query, sql):
 
 
 def test_table_info_describes_declared_columns_and_the_missing_table(spark, feeds, duck, workspace):
-    lines = {(row.table_name, row.position): tuple(row)[2:] for row in music.table_info(spark, feeds, workspace.root).collect()}
+    lines = {
+        (row.table_name, row.position): tuple(row)[2:]
+        for row in music.table_info(spark, feeds, workspace.root).collect()
+    }
     artists = len(duck.sql(music_sql.ARTISTS).fetchall())
     assert len(lines) == 3 + 14 + 4 + 1
     assert lines["tracks", 0] == (None, None, None, False, None)

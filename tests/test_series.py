@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from millrace.operators.features import add_trends
 from millrace.operators.keys import add_surrogate_key
 from millrace.operators.quantiles import exact_quantiles, grouped_quantiles
-from millrace.operators.series import MIN_SEGMENT_ROWS_SETTING, Series
+from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING, SEGMENT
+from millrace.operators.series import Series
 from tests import brute_force
 from tests.compare import assert_rows
 
@@ -46,9 +47,8 @@ def in_series(keyed: bool):
 @pytest.fixture(scope="module", params=["uncut", "cut", "whole table", "tiny segments"])
 def layout(request, table, configured):
     df, keys = table(SCHEMA, ROWS), [] if request.param == "whole table" else ["area"]
-    if request.param == "tiny segments":
-        return df, Series(keys, ["day", "line_no"], F.expr("int(coalesce(day, 99) * 1000 + line_no div 30)"))
-    with configured(MIN_SEGMENT_ROWS_SETTING, 1000 if request.param == "uncut" else 5):
+    least, tasks = {"uncut": (1000, 3), "tiny segments": (2, 60)}.get(request.param, (5, 3))
+    with configured(MIN_SEGMENT_ROWS_SETTING, least), configured("spark.sql.shuffle.partitions", tasks):
         series = Series.measure(df, keys, ["day", "line_no"])
     assert series.is_cut == (request.param != "uncut")
     return df, series
@@ -80,7 +80,9 @@ def test_trends_look_back_across_segments(layout):
 
 def test_running_totals_continue_across_segments(layout):
     df, series = layout
-    expected = [(*row, 2 * at, 2 * len(rows)) for rows in in_series(bool(series.keys)) for at, row in enumerate(rows, 1)]
+    expected = [
+        (*row, 2 * at, 2 * len(rows)) for rows in in_series(bool(series.keys)) for at, row in enumerate(rows, 1)
+    ]
     assert_rows(series.running_total(df, F.lit(2), "so_far", "overall"), expected)
 
 
@@ -88,7 +90,7 @@ def test_no_segment_holds_a_large_share_of_a_hot_series(table, configured):
     df = table(SCHEMA, ROWS)
     with configured(MIN_SEGMENT_ROWS_SETTING, 5):
         series = Series.measure(df, ["area"], ["day", "line_no"])
-    largest = df.groupBy("area", series.segment).count().agg(F.max("count")).first()[0]
+    largest = series.segments.assign(df).groupBy("area", SEGMENT).count().agg(F.max("count")).first()[0]
     assert largest < len(ROWS) / 5
 
 

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
@@ -30,7 +31,9 @@ STOCK = TableSpec(
 
 @pytest.fixture
 def prices(table):
-    return lambda *rows: table("code string, price decimal(5,2)", [(code, price and Decimal(price)) for code, price in rows])
+    return lambda *rows: table(
+        "code string, price decimal(5,2)", [(code, price and Decimal(price)) for code, price in rows]
+    )
 
 
 @pytest.mark.parametrize(("file_format", "sep"), [("csv", ";"), ("csv", "\t"), ("json", ",")])
@@ -111,17 +114,19 @@ def test_sql_parameters_are_values_and_never_text(spark, workspace, prices):
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_keyed_table_takes_each_batch_once_and_survives_snapshots(spark, table, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "k string, v int", ["k"], snapshot_every=2)
+def test_keyed_table_takes_each_batch_once_and_combines_old_ones(spark, table, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "k string, v int", ["k"], merge_every=2)
     assert keyed.read().isEmpty()
     with pytest.raises(PySparkException, match="bad row"):
         keyed.write(table("k string, v int", [("lost", 0)]).where(F.raise_error("bad row").isNull()), 0)
-    for batch_no, rows in [(0, [("a", 1), (None, 1)]), (0, [("a", 9)]), (1, [("b", 2)]), (2, [(None, None)]), (3, [("b", 4)])]:
+    batches = [[("a", 1), (None, 1)], [("b", 2)], [(None, None)], [("b", 3)], [("b", 4)], [("c", 5)], [("c", 6)]]
+    for batch_no, rows in [*enumerate(batches), (0, [("a", 9)]), (6, [("a", 9)])]:
         keyed.write(table("k string, v int", rows), batch_no)
-    assert_rows(keyed.read(), [("a", 1), ("b", 4), (None, None)])
+    assert_rows(keyed.read(), [("a", 1), ("b", 4), ("c", 6), (None, None)])
     assert_rows(keyed.read(matching=table("k string", [(None,), ("b",)])), [("b", 4), (None, None)])
-    assert keyed.next_batch_no() == 4
-    assert {path.split("/")[-2].rpartition("-")[0] for path in keyed.read().inputFiles()} == {"snapshot-2", "batch-3"}
+    assert keyed.next_batch_no() == 7
+    folders = {path.split("/")[-2].rpartition("-")[0] for path in keyed.read().inputFiles()}
+    assert folders == {"batches-0-3", "batches-4-5", "batches-6-6"}
 
 
 def test_database_write_modes(spark, prices):
@@ -135,6 +140,28 @@ def test_database_write_modes(spark, prices):
     assert_rows(database.read("stock"), [("d", Decimal("4.00"))])
 
 
+def test_rows_that_a_retried_task_inserts_again_are_not_doubled(spark, prices, monkeypatch):
+    database = Database.from_settings(spark, or_embedded=True)
+    database.write_table(prices(("a", "1")), STOCK)
+
+    def insert_twice_at_first(self, df, spec, save_mode, insert=Database._insert):
+        insert(self, df, spec, save_mode)
+        if save_mode == "errorifexists":
+            insert(self, df, spec, "append")
+
+    monkeypatch.setattr(Database, "_insert", insert_twice_at_first)
+    database.write_table(prices(("b", "2")), STOCK, "append")
+    assert_rows(database.read("stock").select("code"), [("a",), ("b",)])
+
+
+def test_a_replacement_that_the_database_refuses_keeps_the_old_rows(spark, prices):
+    database = Database.from_settings(spark, or_embedded=True)
+    database.write_table(prices(("a", "1")), STOCK)
+    with pytest.raises(Py4JJavaError, match="units"):
+        database.write_table(prices(("b", "2")).withColumn("units", F.lit(3)), STOCK, "replace")
+    assert_rows(database.read("stock").select("code"), [("a",)])
+
+
 def test_database_secrets_come_from_settings_and_stay_out_of_logs(spark, configured, monkeypatch):
     # The address and the password are made up for the test.
     monkeypatch.setenv("MILLRACE_JDBC_PASSWORD", "not-a-real-password")

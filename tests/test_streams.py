@@ -67,6 +67,8 @@ def test_newer_downloads_replace_the_records_of_older_ones(run_interrupted, feed
     assert_rows(run_interrupted(streams.stream_landed_cases, "landed_files"), summaries)
 
     job, current = LandedCases(workspace), {summary[1] for summary in summaries}
-    expected = [(file["file_id"], *row) for file in files if file["file_id"] in current for row in brute_force.case_rows(file)]
+    expected = [
+        (file["file_id"], *row) for file in files if file["file_id"] in current for row in brute_force.case_rows(file)
+    ]
     assert_rows(job.records(), expected)
     assert_rows(job.quarantine.read().where("file_name = 'gone.json'").select("problem"), [("ill_formed",)])
