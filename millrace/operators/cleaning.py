@@ -22,7 +22,7 @@ from millrace.settings import Settings
 from millrace.storage.scratch import materialize
 from millrace.storage.summary import Tally
 
-_COPIES = "_copies"
+_COPIES, _SPELLING = "_copies", "_spelling"
 
 
 @dataclass(frozen=True)
@@ -97,13 +97,17 @@ def clean_groups(
 def _dedupe_and_fill(
     df: DataFrame, series_keys: Sequence[str], date_column: str | None, strategy: str, columns: Sequence[str]
 ) -> DataFrame:
+    """One shuffle serves both the removal of repeats and the windows."""
     dates = [date_column] if date_column else []
-    df = null_non_finite(df)
-    series = Series.measure(coerce_date(df, dates), series_keys, [*dates, ROW_ID])
-    if not series.is_cut:
-        # Every series is known to fit a task, so one shuffle can serve both the removal of repeats and the windows.
-        df = df.repartition(*map(named, series_keys))
-    distinct = coerce_date(drop_exact_duplicates(df, copies=_COPIES), dates)
+    # Rows that spell a day differently are no repeats, so the spelling stays until those are removed.
+    dated = coerce_date(null_non_finite(df).withColumns({_SPELLING: named(name) for name in dates}), dates)
+    series = Series.measure(dated, series_keys, [*dates, ROW_ID])
+    if series.is_cut:
+        # Only a long series can hold a row with very many copies, and its copies may lie in different segments.
+        is_long = series.segments.is_long
+        short = dated.where(~is_long).withColumn(_COPIES, F.lit(1))
+        dated = short.unionByName(drop_exact_duplicates(dated.where(is_long), _COPIES))
+    distinct = drop_exact_duplicates(series.arrange(dated), _COPIES).drop(_SPELLING)
     if strategy not in ("interpolate", "drop"):
         distinct = materialize(distinct, "distinct")
-    return fill_missing(distinct, strategy, series, columns)
+    return fill_missing(distinct, strategy, series, columns).selectExpr(*quoted_all(df.columns), _COPIES)

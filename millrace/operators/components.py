@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.disjoint_sets import DisjointSets
 from millrace.operators.joins import look_up
 from millrace.session import ship_with_tasks
 from millrace.storage.scratch import materialize
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame, finish_below: int = 200_000) -> DataF
         edges = materialize(contracted.frame, "edges")
         remaining = contracted.read()["rows"]
     if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "host"))
+        merges.append(edges.coalesce(1).mapInArrow(_join_remainder, edges.schema).toDF("node", "host"))
 
     hosts = merges.pop()
     for earlier in reversed(merges):
@@ -56,21 +57,10 @@ def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
     return moved.selectExpr("least(host_a, host_b) AS a", "greatest(host_a, host_b) AS b").distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn edges into one edge from each node to the root of its component."""
-    parents: dict = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            grandparent = parents[parent]
-            parents[node] = grandparent
-            node = grandparent
-        return node
-
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if schema is not None:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+    edges = pa.Table.from_batches(list(batches))
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    nodes, sets = ends.dictionary, DisjointSets(len(ends.dictionary))
+    sets.join(*ends.indices.to_numpy().reshape(2, -1))
+    yield pa.record_batch([nodes, nodes.take(sets.roots)], schema=edges.schema)

@@ -14,11 +14,13 @@ from millrace.operators.columns import data_columns
 def drop_exact_duplicates(df: DataFrame, copies: str | None = None) -> DataFrame:
     """The first of each set of rows that are equal in all but the row id; null equals null.
 
-    `copies` names a column to add with the size of each set.
+    `copies` names a column for the size of each set. If the rows have it already, it is added up.
     """
+    size = F.sum(named(copies)) if copies in df.columns else F.count("*")
     first = [F.min(ROW_ID).alias(ROW_ID)] if ROW_ID in df.columns else []
-    grouped = df.groupBy(*map(named, data_columns(df))).agg(F.count("*").alias(copies or "_copies"), *first)
-    return grouped.selectExpr(*quoted_all([*df.columns, *([copies] if copies else [])]))
+    compared = [named(name) for name in data_columns(df) if name != copies]
+    grouped = df.groupBy(*compared).agg(size.alias(copies or "_copies"), *first)
+    return grouped.selectExpr(*quoted_all(dict.fromkeys([*df.columns, *([copies] if copies else [])])))
 
 
 def dedupe_by_key(

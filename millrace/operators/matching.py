@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arithmetic import ratio
 from millrace.functions.music import first_artist, match_key
 from millrace.functions.names import ROW_ID, named, quoted_all
+from millrace.functions.selection import linking, most_similar
 from millrace.functions.text import normalise_text, sort_words
 from millrace.operators.columns import null_non_finite, rename_by_map, require_columns, require_columns_not_null
 from millrace.operators.components import connected_components
@@ -82,6 +83,7 @@ def match_tracks(
         threshold,
         blocks=["rule", "scope"],
         approximate=F.expr("rule = 2") if approximate else None,
+        selection=most_similar,
     )
     best = pairs.groupBy("left.title_key", "left.artist_key").agg(
         F.expr("min(struct(`left`.rule, -score AS shortfall, `right`.catalog_line_no)) AS best")
@@ -164,7 +166,7 @@ def duplicate_clusters(index: DataFrame, threshold: float = Settings.match_thres
     firsts = texts.groupBy(*spelling).agg(F.expr("min(catalog_line_no) AS first_line_no"), F.expr("count(*) AS copies"))
     firsts = materialize(firsts, "spellings")
     reordered = texts.join(firsts.where("copies > 1"), spelling).select("catalog_line_no", "first_line_no")
-    similar = similar_pairs(firsts.drop("copies"), None, threshold, blocks=["rule", "scope"])
+    similar = similar_pairs(firsts.drop("copies"), None, threshold, blocks=["rule", "scope"], selection=linking)
     clusters = connected_components(reordered.union(similar.select("left.first_line_no", "right.first_line_no")))
     return index.join(clusters.withColumnRenamed("node", "catalog_line_no"), "catalog_line_no", "left").selectExpr(
         "catalog_line_no",

@@ -45,6 +45,10 @@ class Series:
         """Whether any series is spread over several tasks."""
         return self.segments is not None
 
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """Shuffle the rows as the windows need them. Grouping by all their columns then takes no further shuffle."""
+        return _by_segment(self.segments.assign(df)) if self.is_cut else df.repartition(*self._group())
+
     def look_back(
         self, df: DataFrame, inputs: Sequence[str], rows: int, build: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
@@ -64,25 +68,23 @@ class Series:
         """
         if not interpolate and not forward:
             return df
-        values = {f"_value_{at}": f"CAST({quoted(name)} AS DOUBLE)" for at, name in enumerate(interpolate)}
-        places = {f"_place_{at}": f"IF({quoted(name)} IS NULL, NULL, _position)" for at, name in enumerate(interpolate)}
-        held = {f"_held_{at}": quoted(name) for at, name in enumerate(forward)}
-        searches = [(name, "before") for name in [*values, *places, *held]]
-        searches += [(name, "after") for name in [*values, *places]]
+        # Beside each value goes its position, so that one search finds both.
+        known = {name: f"_known_{at}" for at, name in enumerate([*interpolate, *forward])}
+        searches = [(point, "before") for point in known.values()] + [(known[name], "after") for name in interpolate]
 
         window = self._window()
-        rows = _by_segment(self.segments.assign(df)) if self.is_cut else df
-        positioned = rows.withColumn("_position", F.row_number().over(window))
-        positioned = positioned.selectExpr("*", *[f"{sql} AS {name}" for name, sql in (values | places | held).items()])
-        near = positioned.withColumns({f"{name}_{way}": _nearest(name, way, window) for name, way in searches})
+        rows = self.arrange(df) if self.is_cut and SEGMENT not in df.columns else df
+        positioned = rows.withColumn("_position", F.row_number().over(window).cast("long")).selectExpr(
+            "*", *[f"{_point(quoted(name), '_position')} AS {point}" for name, point in known.items()]
+        )
+        near = positioned.withColumns({f"{point}_{way}": _nearest(point, way, window) for point, way in searches})
         if self.is_cut:
-            beyond = self._nearest_in_other_segments(positioned, searches, list(places))
-            near = self._with_segment_summary(near, beyond).withColumns(
-                {f"{name}_{way}": F.expr(f"coalesce({name}_{way}, {name}_{way}_beyond)") for name, way in searches}
+            near = self._with_segment_summary(near, self._nearest_in_other_segments(positioned, searches)).withColumns(
+                {f"{point}_{way}": F.expr(f"coalesce({point}_{way}, {point}_{way}_beyond)") for point, way in searches}
             )
 
-        filled = {name: f"coalesce({value}, {value}_before)" for name, value in zip(forward, held)}
-        filled |= {name: _on_the_line(value, place) for name, value, place in zip(interpolate, values, places)}
+        filled = {name: f"coalesce({quoted(name)}, {known[name]}_before.value)" for name in forward}
+        filled |= {name: _on_the_line(quoted(name), known[name]) for name in interpolate}
         return near.selectExpr(*[f"{filled.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns])
 
     def running_total(self, df: DataFrame, weight: Column, so_far: str, overall: str | None = None) -> DataFrame:
@@ -126,27 +128,19 @@ class Series:
             .select(*self._group(), F.inline("_earlier"), F.lit(True).alias("_lead_in"))
         )
 
-    def _nearest_in_other_segments(
-        self, positioned: DataFrame, searches: Sequence[tuple[str, str]], places: Sequence[str]
-    ) -> DataFrame:
-        """Per segment, what each search finds once it runs past the segment's end. Places are relative to it."""
-        pick = {"before": "max_by", "after": "min_by"}
-        edges = [f"{pick[way]}({name}, IF({name} IS NULL, NULL, _position)) AS {name}_{way}" for name, way in searches]
-        across = self._across_segments()
-        summary = (
+    def _nearest_in_other_segments(self, positioned: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
+        """Per segment, what each search finds once it runs past the segment's end. Positions are relative to it."""
+        pick, across = {"before": "max_by", "after": "min_by"}, self._across_segments()
+        ways = {f"{point}_{way}": way for point, way in searches}
+        edges = [F.expr(f"{pick[way]}({point}, {point}.position) AS {point}_{way}") for point, way in searches]
+        return (
             positioned.where(self.segments.is_long)
             .groupBy(*self._group())
-            .agg(F.count("*").alias("_rows"), *map(F.expr, edges))
+            .agg(F.count("*").alias("_rows"), *edges)
             .withColumn("_offset", F.sum("_rows").over(across) - named("_rows"))
+            .withColumns({edge: _nearest(_moved(edge, "_offset"), way, across) for edge, way in ways.items()})
+            .select(*self._group(), *[F.expr(f"{_moved(edge, '-_offset')} AS {edge}_beyond") for edge in ways])
         )
-        found = []
-        for name, way in searches:
-            if name in places:
-                nearest = _nearest(f"{name}_{way} + _offset", way, across) - named("_offset")
-            else:
-                nearest = _nearest(f"{name}_{way}", way, across)
-            found.append(nearest.alias(f"{name}_{way}_beyond"))
-        return summary.select(*self._group(), *found)
 
     def _with_segment_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """The summary has one row per segment, and `Segments` bounds their number."""
@@ -176,8 +170,18 @@ def _nearest(sql: str, way: str, window: WindowSpec) -> Column:
     return F.expr(f"lead({sql}) IGNORE NULLS").over(window)
 
 
-def _on_the_line(value: str, place: str) -> str:
-    """SQL for the value, or else the point between its two neighbours, or else the one neighbour that it has."""
-    start, end = f"{value}_before", f"{value}_after"
-    between = f"{start} + ({end} - {start}) * (_position - {place}_before) / ({place}_after - {place}_before)"
-    return f"coalesce({value}, {between}, {start}, {end})"
+def _point(value: str, position: str) -> str:
+    """SQL for a struct of a `value` and its `position`, which is null if the value is."""
+    return f"IF({value} IS NULL, NULL, struct({value} AS value, {position} AS position))"
+
+
+def _moved(point: str, rows: str) -> str:
+    return _point(f"{point}.value", f"{point}.position + {rows}")
+
+
+def _on_the_line(value: str, point: str) -> str:
+    """SQL for the value, or else what lies between its two neighbours, or else the one neighbour that it has."""
+    start, end = (f"double({point}_{way}.value)" for way in ("before", "after"))
+    start_at, end_at = (f"{point}_{way}.position" for way in ("before", "after"))
+    between = f"{start} + ({end} - {start}) * (_position - {start_at}) / ({end_at} - {start_at})"
+    return f"coalesce(double({value}), {between}, {start}, {end})"

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.candidates import candidate_pairs
 from millrace.functions.names import quoted_all
-from millrace.functions.signatures import aligned_chunks, all_alike, word_edges
-from millrace.functions.similarity import Texts, similarity_scores
+from millrace.functions.selection import Candidates, Selection, all_similar
+from millrace.functions.signatures import Signer, aligned_chunks, all_alike, word_edges
+from millrace.functions.similarity import Texts
 from millrace.session import number_setting, report_frame, ship_with_tasks, task_count
 from millrace.storage.scratch import materialize
 from millrace.storage.summary import Tally
@@ -50,6 +51,7 @@ def similar_pairs(
     threshold: float,
     blocks: Sequence[str] = (),
     approximate: Column | None = None,
+    selection: Selection = all_similar,
 ) -> DataFrame:
     """The distinct pairs of rows that agree in the `blocks` columns and whose `text` is at least so similar.
 
@@ -57,6 +59,7 @@ def similar_pairs(
     joined with itself and each pair of different texts comes once. Rows with a null text have no partners.
 
     In the blocks for which `approximate` holds, only texts that share the start or end of a word are compared.
+    `selection` lets tasks leave out the pairs that the caller has no use for.
     """
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be above 0 and at most 100")
@@ -67,7 +70,7 @@ def similar_pairs(
         grid = _Grid.measure(grid.texts.mapInArrow(partial(_key_by_signature, threshold), grid.texts.schema))
 
     schema = grid.texts.selectExpr("`left`", "`right`", "CAST(NULL AS DOUBLE) AS score").schema
-    pairs = grid.spread().mapInArrow(partial(_find_pairs, threshold, alone), schema)
+    pairs = grid.spread().mapInArrow(partial(_find_pairs, threshold, selection, alone), schema)
     # Keys are hashes. Comparing the blocks themselves turns a collision into a discarded pair.
     same_block = [f"`left`.{name} <=> `right`.{name}" for name in quoted_all(blocks)]
     return pairs.where(" AND ".join(same_block) or "true").distinct()
@@ -141,43 +144,52 @@ def _ways(lefts: int, rights: int, cells: int, room: int) -> tuple[int, int]:
     return max(rows, math.ceil(2 * lefts / room)), max(cells // rows, math.ceil(2 * rights / room), 1)
 
 
-def _by_signer(rows: pa.Table) -> Iterator[tuple]:
-    """For each signer in use: the signer, its left and right rows in order of length, and their texts."""
-    for signer in pc.unique(rows["signer"]).to_pylist():
-        own = rows.filter(pc.equal(rows["signer"], signer)).sort_by("weight")
-        sides = {side: own.filter(own[side].is_valid()) for side in ("left", "right")}
-        texts = [Texts.of(pc.struct_field(table[side], "text")) for side, table in sides.items()]
-        yield _SIGNERS[signer], list(sides.values()), texts
+class _Side:
+    """The left or the right rows that a task has received, in order of length."""
 
+    def __init__(self, received: pa.Table, side: str) -> None:
+        self.table = received.filter(received[side].is_valid()).sort_by("weight")
+        self.rows = self.table[side]
+        self.keys = self.table["key"].to_numpy().view(np.uint64)
+        self.text_column = pc.struct_field(self.rows, "text")
+        self.texts = Texts.of(self.text_column)
 
-def _keys(rows: pa.Table) -> np.ndarray:
-    return rows["key"].to_numpy().view(np.uint64)
+
+def _by_signer(received: pa.Table) -> Iterator[tuple[Signer, _Side, _Side]]:
+    for signer in pc.unique(received["signer"]).to_pylist():
+        own = received.filter(pc.equal(received["signer"], signer))
+        yield _SIGNERS[signer], _Side(own, "left"), _Side(own, "right")
 
 
 def _key_by_signature(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One copy of each text per signature, keyed by its block and that signature."""
     for batch in batches:
-        for signer, sides, texts in _by_signer(pa.table(batch)):
-            for signed_sides in signer(*texts, threshold):
-                for side, signed in zip(sides, signed_sides):
-                    copies = side.take(signed.rows)
-                    key = pa.array((_keys(copies) ^ signed.signatures).view(np.int64))
-                    then = pa.array(np.full(len(copies), _SIGNERS.index(all_alike), np.int32))
-                    yield from pa.table([key, then, *copies.columns[2:]], schema=batch.schema).to_batches()
-
-
-def _find_pairs(threshold: float, alone: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The similar pairs among the texts of one task."""
+        for signer, left, right in _by_signer(pa.table(batch)):
+            for signed_sides in signer(left.texts, right.texts, threshold):
+                for side, signed in zip((left, right), signed_sides):
+                    keys = (side.keys[signed.rows] ^ signed.signatures).view(np.int64)
+                    signers = np.full(len(keys), _SIGNERS.index(all_alike), np.int32)
+                    copies = side.table.drop_columns(["key", "signer"]).take(signed.rows)
+                    yield from pa.table([keys, signers, *copies.columns], schema=batch.schema).to_batches()
+
+
+def _find_pairs(
+    threshold: float, selection: Selection, alone: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The similar pairs among the texts of one task, whose amount the grid has bounded."""
     received = list(batches)
     if not received:
         return
-    for signer, (lefts, rights), (left, right) in _by_signer(pa.Table.from_batches(received)):
-        for a, b in candidate_pairs(left, right, (_keys(lefts), _keys(rights)), threshold, signer):
-            if alone:
-                texts = pc.struct_field(lefts["left"], "text").take(a), pc.struct_field(rights["right"], "text").take(b)
-                in_order = pc.less(*texts).to_numpy()
-                a, b = a[in_order], b[in_order]
-            scores = similarity_scores(left.take(a), right.take(b))
-            similar = scores >= threshold
-            pairs = [lefts["left"].take(a[similar]), rights["right"].take(b[similar]), scores[similar]]
-            yield from pa.table(pairs, ["left", "right", "score"]).to_batches(10_000)
+    for signer, left, right in _by_signer(pa.Table.from_batches(received)):
+        candidates = candidate_pairs(left.texts, right.texts, (left.keys, right.keys), threshold, signer)
+        if alone:
+            candidates = _one_way_round(candidates, left, right)
+        for a, b, scores in selection(left.texts, right.texts, candidates, threshold):
+            pairs = pa.table({"left": left.rows.take(a), "right": right.rows.take(b), "score": scores})
+            yield from pairs.to_batches(max_chunksize=10_000)
+
+
+def _one_way_round(candidates: Candidates, left: _Side, right: _Side) -> Candidates:
+    for a, b in candidates:
+        in_order = pc.less(left.text_column.take(a), right.text_column.take(b)).to_numpy()
+        yield a[in_order], b[in_order]

@@ -11,12 +11,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.constraints import count_violations
+from millrace.operators.constraints import VIOLATIONS, find_violations
 from millrace.operators.delivery import Delivery, DeliveryCounts
 from millrace.plans.results import JobResult, describe, overall_status
 from millrace.session import side_by_side
+from millrace.storage.datasets import Dataset
 from millrace.storage.schema import TableSpec
 from millrace.storage.scratch import scratch_scope
+from millrace.storage.summary import Tally
 from millrace.storage.warehouse import Warehouse
 from millrace.storage.workspace import Workspace
 
@@ -54,7 +56,7 @@ def load_tables(
     """Load tables turn by turn, those of one turn side by side, then check their constraints.
 
     Missing tables are created and existing ones kept. A table without input is skipped, and a table that fails does
-    not stop the others.
+    not stop the others. What the checks find, such as the unknown codes of orphans, is listed in quarantine.
     """
     warehouse, specs = workspace.warehouse, [load.spec for turn in turns for load in turn]
     warehouse.adopt(specs)
@@ -62,7 +64,8 @@ def load_tables(
     for turn in turns:
         outcomes += side_by_side(workspace.spark, *[partial(_attempt, load, warehouse, create_tables) for load in turn])
 
-    violations = check_tables(specs, warehouse) if check else {}
+    findings = workspace.quarantine(f"{job}_violations")
+    violations = check_tables(specs, warehouse, findings) if check else {}
     status = overall_status(outcome["status"] for outcome in outcomes)
     if status == "success" and any(found["incomplete_rows"] or found["repeated_keys"] for found in violations.values()):
         status = "completed_with_warnings"
@@ -70,19 +73,32 @@ def load_tables(
         {"table_name": spec.name, "load_order": load_order, **outcome, **violations.get(spec.name, {})}
         for load_order, (spec, outcome) in enumerate(zip(specs, outcomes), start=1)
     ]
-    rows_loaded = sum(table["rows_loaded"] for table in tables)
-    return workspace.report(job, {"status": status, "rows_loaded": rows_loaded, "tables": tables})
+    figures = {"status": status, "rows_loaded": sum(table["rows_loaded"] for table in tables), "tables": tables}
+    return workspace.report(job, figures | ({"violations": findings.path} if violations else {}))
 
 
-def check_tables(specs: Sequence[TableSpec], warehouse: Warehouse) -> dict[str, dict[str, int]]:
-    """`count_violations` of each table that exists along with the tables it refers to, all in one job."""
-    checks = []
+def check_tables(specs: Sequence[TableSpec], warehouse: Warehouse, findings: Dataset) -> dict[str, dict[str, int]]:
+    """Write the violations of the tables to a dataset, all in one job, and return their totals per table.
+
+    A table is checked if it exists along with the tables that it refers to.
+    """
+    checks = {}
     for spec in specs:
         if not warehouse.missing_tables([spec.name, *spec.foreign_keys.values()]):
             parents = {parent: warehouse.read(parent) for parent in spec.foreign_keys.values()}
-            violations = count_violations(warehouse.read(spec.name), spec, parents)
-            checks.append(violations.select(F.lit(spec.name), F.struct("*")))
-    return {table: found.asDict() for table, found in reduce(DataFrame.union, checks).collect()} if checks else {}
+            violations = find_violations(warehouse.read(spec.name), spec, parents)
+            checks[spec.name] = violations.select(F.lit(spec.name).alias("table_name"), "*")
+    if not checks:
+        return {}
+    totals = {
+        f"{table} {violation}": F.expr(f"sum(IF(table_name = '{table}', {violation}, 0))")
+        for table in checks
+        for violation in VIOLATIONS
+    }
+    tally = Tally(reduce(DataFrame.union, checks.values()), **totals)
+    findings.write(tally.frame, "csv")
+    found = tally.read()
+    return {table: {violation: found[f"{table} {violation}"] for violation in VIOLATIONS} for table in checks}
 
 
 def _attempt(load: TableLoad, warehouse: Warehouse, create_table: bool) -> dict:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from millrace.operators.cleaning import clean
+from millrace.operators.columns import coerce_date
 from millrace.operators.features import engineer_features
 from millrace.operators.inference import infer_types
 from millrace.operators.profiling import compare_profiles
@@ -26,12 +27,15 @@ log = logging.getLogger("millrace")
 
 @dataclass(frozen=True)
 class StepOutput:
-    """The rows that a step passes on, their number, anything it has to report, and the features that it derived."""
+    """The rows that a step passes on, their number, and anything that it has to report.
+
+    without_features: the same rows, if the step did nothing but derive features, without those.
+    """
 
     rows: DataFrame
     row_count: int
     details: Mapping[str, object] = field(default_factory=dict)
-    derived: Sequence[str] = ()
+    without_features: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -99,13 +103,15 @@ class Steps:
         return StepOutput(cleaned.rows, cleaned.row_count, details)
 
     def _engineer(self, given: StepOutput) -> StepOutput:
-        rows = engineer_features(given.rows, self.settings.features)
-        derived = [name for name in rows.columns if name not in given.rows.columns]
-        return StepOutput(rows, given.row_count, {"features": derived}, derived)
+        columns = CaseColumns.detect(given.rows)
+        dated = coerce_date(given.rows, [columns.date])
+        rows = engineer_features(dated, self.settings.features, columns)
+        derived = [name for name in rows.columns if name not in dated.columns]
+        return StepOutput(rows, given.row_count, {"features": derived}, without_features=dated)
 
     def _validate(self, given: StepOutput) -> StepOutput:
         # A feature only echoes the faults of its inputs, and leaving features out spares the report their windows.
-        issues = validation_report(given.rows.drop(*given.derived))
+        issues = validation_report(given.rows if given.without_features is None else given.without_features)
         return StepOutput(correct_cases(given.rows), given.row_count, {"issues": dict(issues.collect())})
 
 

@@ -49,7 +49,7 @@ def table_write_modes(
 def run_named_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run built-in and registered steps over the case reports, one of which fails, and record how each went."""
     steps = Steps()
-    steps.register("broken", lambda df: df.where(F.raise_error("This step fails on purpose").isNull()))
+    steps.register("broken", _fail_when_computed)
     steps.register("drop_undated", lambda df: df.where("report_date IS NOT NULL"))
     order = ["validator", "broken", "drop_undated", "cleaner"]
     reports = read_feed(spark, data_dir, "case_reports")
@@ -59,3 +59,8 @@ def run_named_steps(spark: SparkSession, data_dir: str, out_dir: str | None = No
         [{**step, "run_status": report["status"]} for step in report["steps"]],
         "step_no int, step_name string, status string, rows_in bigint, rows_out bigint, run_status string",
     )
+
+
+def _fail_when_computed(df: DataFrame) -> DataFrame:
+    message = F.format_string("This step fails on purpose, after %d rows", F.count("*"))
+    return df.agg(F.raise_error(message).cast("string").alias("outcome"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from millrace.functions import music
 from millrace.functions.arithmetic import difference, rounded_quotient
 from millrace.functions.candidates import candidate_pairs, character_tallies
+from millrace.functions.disjoint_sets import DisjointSets
 from millrace.functions.parsing import fit, parse_date, parse_flag, parse_number, parse_whole
 from millrace.functions.signatures import aligned_chunks
 from millrace.functions.similarity import Texts, similarity_scores, token_sort_ratio
@@ -209,3 +210,16 @@ def test_pairs_with_all_the_edits_they_may_have_are_candidates(threshold):
     lefts, rights = map(list, zip(*pairs))
     assert similarity_scores(texts_of(lefts), texts_of(rights)).min() >= threshold
     assert set(pairs) <= candidates_of(lefts, rights, threshold)
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
+def test_disjoint_sets_need_one_pair_for_each_merger(pairs):
+    members = {number: {number} for number in range(20)}
+    for a, b in pairs:
+        members |= dict.fromkeys(united := members[a] | members[b], united)
+    ends, sets, again = np.array(pairs, int).reshape(-1, 2), DisjointSets(20), DisjointSets(20)
+    needed = ends[sets.join(*ends.T)]
+    again.join(*needed.T)
+    assert sets.roots.tolist() == again.roots.tolist() == [min(members[number]) for number in range(20)]
+    assert len(needed) == 20 - len(set(sets.roots))

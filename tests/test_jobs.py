@@ -153,6 +153,7 @@ def test_the_load_skips_missing_inputs_survives_bad_ones_and_adds_nothing_twice(
     assert first["status"] == "partial_success"
     outcomes = [(table["status"], table["rows_loaded"], table["orphan_rows"]) for table in first["tables"]]
     assert outcomes == [("success", 1, 0), ("failed", 0, 0), ("skipped", 0, 0), ("success", 2, 1)]
+    assert_rows(workspace.quarantine("epidemic_load_violations").read(), [("testing", "TTO", 0, 0, 1)])
     assert "no column for report_date" in first["tables"][1]["error"]
     assert (again["tables"][3]["rows_loaded"], again["tables"][3]["rows_already_stored"]) == (0, 2)
 

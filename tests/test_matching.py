@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from millrace.functions.selection import linking
 from millrace.operators.components import connected_components
 from millrace.operators.matching import enrich_audio, prepare_catalog
 from millrace.operators.similarity_join import MAX_COPIES_SETTING, TASK_CHARACTERS_SETTING, similar_pairs
@@ -59,6 +60,14 @@ def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configure
     assert_rows(pairs.selectExpr("`left`.block", f"least({ends})", f"greatest({ends})", "score"), expected)
 
 
+def test_a_crowd_of_near_copies_gives_a_link_or_two_each_and_not_every_pair(table):
+    crowd, loner = [f"the same long song title, take {take:03d}" for take in range(400)], "another song"
+    links = similar_pairs(table("text string", zip([*crowd, loner])), None, 85, selection=linking)
+    links = links.select("left.text", "right.text")
+    assert links.count() < 2 * len(crowd)
+    assert_rows(connected_components(links), [(text, crowd[0], len(crowd)) for text in crowd])
+
+
 def test_match_rules_apply_in_order(table):
     catalog = table(
         "line_no long, ` Song_Name` string, TRACK_ARTIST string, valence double, Key int",

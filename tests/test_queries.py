@@ -2,6 +2,8 @@
 
 import pytest
 
+from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from millrace.operators.series import Series
 from millrace.queries import (
     cleaning,
     cleaning_sql,
@@ -18,6 +20,7 @@ from millrace.queries import (
     quality,
     quality_sql,
 )
+from millrace.sources.feeds import read_feed
 from tests.compare import assert_matches_sql
 
 STATED_IN_FULL = [
@@ -104,6 +107,12 @@ def test_result_equals_sql(spark, feeds, duck, query, sql):
     assert_matches_sql(query(spark, feeds), duck, sql)
 
 
+def test_cutting_long_series_does_not_change_the_transformed_cases(spark, feeds, duck, configured):
+    with configured(MIN_SEGMENT_ROWS_SETTING, 2), configured("spark.sql.shuffle.partitions", 30):
+        assert Series.measure(read_feed(spark, feeds, "case_reports"), ["country", "province"], ["line_no"]).is_cut
+        assert_matches_sql(epidemic.epi_transform(spark, feeds), duck, epidemic_sql.TRANSFORMED_CASES)
+
+
 @each_query(WITH_SERIAL_IDS)
 def test_stored_table_equals_sql_and_has_unique_ids(spark, feeds, duck, query, sql):
     stored = query(spark, feeds)
