@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from argparse import Namespace
@@ -20,7 +21,9 @@ from millrace.plans.music import fetching, stages
 from millrace.plans.music import tables as music_tables
 from millrace.plans.music.backfill import ChartHistory
 from millrace.plans.music.job import STAGES, run_music
+from millrace.plans.results import has_failures
 from millrace.plans.steps import Steps, transform_files
+from millrace.queries import cleaning, drills, epidemic, exports, landed, matching, music, quality, streams
 from millrace.session import build_session
 from millrace.settings import Settings
 from millrace.sources.feeds import find_feed, read_feed, stream_feed
@@ -42,6 +45,12 @@ LANDED_JOBS = {
     "series": ingest.ingest_series,
     "charts": ingest.ingest_charts,
 }
+QUERIES = {
+    name: function
+    for module in (epidemic, music, matching, cleaning, quality, landed, exports, streams, drills)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and name[0] != "_" and function.__annotations__["return"] == "DataFrame"
+}
 FORMATS = ("csv", "json", "parquet")
 
 
@@ -54,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     workspace = Workspace(spark or build_session(options.master), options.output, options.database)
     report = options.run(options, workspace, settings)
     print(json.dumps(report, indent=2))
-    return int(report.get("status") in ("failed", "partial_success"))
+    return int(has_failures(report))
 
 
 def _transform(options: Namespace, workspace: Workspace, settings: Settings) -> dict:
@@ -126,10 +135,21 @@ def _stream(options: Namespace, workspace: Workspace, settings: Settings) -> dic
     return {"status": "success", "table": job.folder, "batches": job.table.next_batch_no()}
 
 
+def _query(options: Namespace, workspace: Workspace, settings: Settings) -> dict:
+    """Run one of the ready-made queries on the raw feeds and publish its result under its name."""
+    query = QUERIES[options.name]
+    offered = {"out_dir": workspace.root, "settings": settings}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    return _published(query(workspace.spark, options.input, **taken), options, workspace)
+
+
 def _sql(options: Namespace, workspace: Workspace, settings: Settings) -> dict:
     """Answer a SQL text over the stored tables and publish the result."""
     workspace.warehouse.adopt(TABLES.values())
-    rows: DataFrame = workspace.warehouse.run_sql(options.text, dict(options.param))
+    return _published(workspace.warehouse.run_sql(options.text, dict(options.param)), options, workspace)
+
+
+def _published(rows: DataFrame, options: Namespace, workspace: Workspace) -> dict:
     result = workspace.output(options.name)
     return {**asdict(result.write(rows, options.format, options.sep)), "output": result.path}
 
@@ -159,8 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable, reads_input: bool = True) -> Callable:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, reads_input: bool = True, epilog: str | None = None) -> Callable:
+        sub = commands.add_parser(
+            run.__name__.lstrip("_"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         if reads_input:
             sub.add_argument("--input", required=True, help="where the raw data lies")
@@ -207,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--every", metavar="INTERVAL", help="such as '5 minutes'")
 
+    option = command(_query, epilog="\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items()))
+    option("name", choices=QUERIES, metavar="NAME", help="one of the queries listed below")
+    option("--format", choices=FORMATS, default="csv")
+    option("--sep", default=",")
+
     option = command(_sql, reads_input=False)
     option("text", help="Spark SQL with :name markers")
     option("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
 from millrace.storage.scratch import materialize
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null equals null. The key columns come from the left."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which null equals null, with `also` as a further condition.
+
+    The key columns come from the left.
+    """
     renamed = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    equal = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
+    condition = equal if also is None else equal & also
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

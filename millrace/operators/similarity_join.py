@@ -183,13 +183,13 @@ def _find_pairs(
     for signer, left, right in _by_signer(pa.Table.from_batches(received)):
         candidates = candidate_pairs(left.texts, right.texts, (left.keys, right.keys), threshold, signer)
         if alone:
-            candidates = _one_way_round(candidates, left, right)
+            candidates = _in_one_order(candidates, left, right)
         for a, b, scores in selection(left.texts, right.texts, candidates, threshold):
             pairs = pa.table({"left": left.rows.take(a), "right": right.rows.take(b), "score": scores})
             yield from pairs.to_batches(max_chunksize=10_000)
 
 
-def _one_way_round(candidates: Candidates, left: _Side, right: _Side) -> Candidates:
+def _in_one_order(candidates: Candidates, left: _Side, right: _Side) -> Candidates:
     for a, b in candidates:
         in_order = pc.less(left.text_column.take(a), right.text_column.take(b)).to_numpy()
         yield a[in_order], b[in_order]

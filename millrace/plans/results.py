@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,21 @@ class JobResult:
     report: dict
 
 
+class JobFailed(RuntimeError):
+    """A job went on after a failure, so its rows are not the ones that were asked for."""
+
+
+def require_success(report: Mapping[str, object]) -> None:
+    """Raise `JobFailed`, with the report, if any part of the job failed."""
+    if has_failures(report):
+        raise JobFailed(json.dumps(report, indent=2))
+
+
+def has_failures(report: Mapping[str, object]) -> bool:
+    """Whether a job's report says that all or part of it failed."""
+    return report.get("status") in ("failed", "partial_success")
+
+
 def overall_status(statuses: Iterable[str]) -> str:
     """'success' if no part failed, 'failed' if none succeeded, else 'partial_success'. Skipped parts do not count."""
     ran = set(statuses) - {"skipped"}

@@ -19,6 +19,7 @@ from millrace.plans.epidemic.countries import unmapped_names
 from millrace.plans.epidemic.job import load_epidemic, read_country_codes, run_epidemic, transform_cases
 from millrace.plans.epidemic.series import load_case_series
 from millrace.plans.loading import load_table
+from millrace.plans.results import require_success
 from millrace.session import report_frame, side_by_side
 from millrace.settings import Settings
 from millrace.sources.feeds import feed_path, read_feed
@@ -46,7 +47,7 @@ def epi_run(
 ) -> DataFrame:
     """Run the epidemic job end to end and return the stored case facts."""
     workspace = Workspace(spark, out_dir)
-    run_epidemic(data_dir, workspace, settings)
+    require_success(run_epidemic(data_dir, workspace, settings))
     return workspace.warehouse.read(tables.CASES.name).drop(tables.CASES.serial)
 
 
@@ -55,6 +56,7 @@ def epi_transform(
 ) -> DataFrame:
     """Clean case reports, derive features and correct impossible counts. What cleaning drops comes back as null."""
     result = transform_cases(feed_path(spark, data_dir, "case_reports"), Workspace(spark, out_dir), settings)
+    require_success(result.report)
     return project_to_schema(result.rows, f"{_CLEAN_CORE}, {_FEATURES}")
 
 
@@ -64,6 +66,7 @@ def epi_clean(
     """Remove repeats from case reports, fill gaps and clip outliers. Columns dropped as sparse come back as null."""
     path, workspace = feed_path(spark, data_dir, "case_reports"), Workspace(spark, out_dir)
     result = transform_cases(path, workspace, settings, order=["cleaner"], file_format=settings.handoff_format)
+    require_success(result.report)
     return project_to_schema(result.rows, f"{_CLEAN_CORE}, {_CLEAN_EXTRAS}")
 
 

@@ -69,8 +69,13 @@ CLEANED_CASES = f"""
 
 _CAPPED = each("IF(@ > confirmed, confirmed, @) AS @", ["deaths", "recovered"])
 
+_TRENDS = ["doubling_time", "confirmed_7d_ma", "deaths_7d_ma", "recovered_7d_ma"]
+
 TRANSFORMED_CASES = f"""
-    SELECT * EXCLUDE (icu_patients, excess_mortality, last_update, remark) REPLACE ({_CAPPED})
+    SELECT * EXCLUDE (icu_patients, excess_mortality, last_update, remark) REPLACE (
+        {_CAPPED}, {each("IF(count(report_date) OVER () > 0, @, NULL) AS @", _TRENDS)},
+        IF(count(report_date) OVER () > 0 AND count(confirmed) OVER () > 0, new_cases, NULL) AS new_cases
+    )
     FROM ({with_features(f"({CLEANED_CASES})")})
 """
 

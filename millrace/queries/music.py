@@ -16,6 +16,7 @@ from millrace.plans.loading import load_table
 from millrace.plans.music import analysis, fetching, stages, tables
 from millrace.plans.music.backfill import assign_track_ids
 from millrace.plans.music.job import outputs_per_artist, run_music
+from millrace.plans.results import require_success
 from millrace.session import report_frame, side_by_side
 from millrace.settings import Settings
 from millrace.sources.feeds import read_feed
@@ -30,7 +31,7 @@ def music_run(
 ) -> DataFrame:
     """Run the music job end to end and return, per artist, how many rows each of its outputs holds."""
     workspace = Workspace(spark, out_dir)
-    run_music(data_dir, workspace, settings)
+    require_success(run_music(data_dir, workspace, settings))
     return outputs_per_artist(workspace)
 
 
@@ -74,7 +75,7 @@ def music_load(
 
 def load_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the artist dimension with the main artists of the charts."""
-    return load_table(tables.build_artists(chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
+    return load_table(tables.build_artists(_chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
 
 
 def load_tracks(
@@ -94,7 +95,7 @@ def load_tracks(
 
 def load_chart_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the chart entries with the first fetched row of each chart, week and track."""
-    return load_table(tables.build_chart_entries(chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
+    return load_table(tables.build_chart_entries(_chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
 
 
 def load_track_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -171,11 +172,11 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.compare_tags(tables.build_track_tags(tracks).rows(), tracks)
 
 
-def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transformed chart rows with their repeats, which saves a shuffle where one row per key is kept anyway."""
     return engineer_chart(tidy_chart(stages.standard_chart_rows(read_feed(spark, data_dir, "chart_rows"))))
 
 
 def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load puts in the table of chart entries, without storing them."""
-    return tables.build_chart_entries(chart_rows(spark, data_dir)).rows()
+    return tables.build_chart_entries(_chart_rows(spark, data_dir)).rows()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.epidemic import mortality_rate, per_million
 from millrace.functions.names import ROW_ID, named
 from millrace.operators.columns import coerce_date, require_columns_not_null
 from millrace.operators.dedupe import dedupe_by_key
-from millrace.operators.features import add_trends
+from millrace.operators.features import AVERAGE_ROWS, add_trends
+from millrace.operators.joins import null_safe_join
 from millrace.operators.roles import CaseColumns
 from millrace.operators.series import Series
 from millrace.operators.validation import Faults
@@ -51,20 +52,19 @@ class LatestCases(StreamJob):
 class CaseTrends(StreamJob):
     """New cases, doubling time and the moving average per area and day, from the first report of each day.
 
-    A late report changes up to six later days. Each batch therefore recomputes the areas that it touches from their
-    stored days, at most one per calendar day, and stores only the rows that come out different.
+    A report, however late, changes its own day and the six stored days after it. Each batch reads an area's days
+    only from as far back as its earliest new one needs, and stores only those that it affects.
     """
 
     name = "case_trends"
     feed = "case_reports"
     _KEY = [*AREA, "report_date"]
-    _TRENDS = "struct(new_cases, doubling_time, confirmed_7d_ma)"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         schema = (
             "country string, province string, report_date date, confirmed bigint, new_cases double, "
-            "doubling_time double, confirmed_7d_ma double, line_no bigint"
+            "doubling_time double, confirmed_7d_ma double, line_no bigint, averaged_from date"
         )
         self.table = KeyedTable(self.spark, self.folder, schema, self._KEY)
 
@@ -72,21 +72,33 @@ class CaseTrends(StreamJob):
         return _placed(rows).select(*self._KEY, ROW_ID, "confirmed")
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        days = dedupe_by_key(batch, self._KEY)
-        if self.table.is_new():
-            return self._with_trends(days)
-        arrived = materialize(days, "arrived")
-        history = self.table.read(matching=arrived.select(*AREA).distinct())
-        history = history.selectExpr(*arrived.columns, f"{self._TRENDS} AS stored")
-        # An area now has at most two rows per day, so one shuffle can serve both the choice and the windows.
-        both = history.unionByName(arrived, allowMissingColumns=True).repartition(*AREA)
-        return self._with_trends(dedupe_by_key(both, self._KEY)).where(f"NOT stored <=> {self._TRENDS}")
+        days = dedupe_by_key(batch, self._KEY).withColumn("is_new", F.lit(True))
+        if not self.table.is_new():
+            arrived = materialize(days, "arrived")
+            stored = self._days_needed(arrived).select(*batch.columns, F.lit(False).alias("is_new"))
+            # An area now has at most two rows per day, so one shuffle can serve both the choice and the windows.
+            days = dedupe_by_key(stored.unionByName(arrived).repartition(*AREA), self._KEY)
+        in_order = Window.partitionBy(*AREA).orderBy(F.asc_nulls_last("report_date"))
+        reach = {
+            "averaged_from": F.lag("report_date", AVERAGE_ROWS - 1).over(in_order),
+            "is_affected": F.max("is_new").over(in_order.rowsBetween(1 - AVERAGE_ROWS, 0)),
+        }
+        trends = add_trends(days, Series(AREA, ["report_date"]), "confirmed", averaged=["confirmed"])
+        return trends.withColumns(reach).where("is_affected")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(ROW_ID)
-
-    def _with_trends(self, days: DataFrame) -> DataFrame:
-        return add_trends(days, Series(AREA, ["report_date"]), "confirmed", averaged=["confirmed"])
+        return self.table.read().drop(ROW_ID, "averaged_from")
+
+    def _days_needed(self, arrived: DataFrame) -> DataFrame:
+        """Each area's stored days, from the start of the last full average before its new days, or else all of them.
+
+        A late report can only move the start of a full average forward, so a replaced row errs on the safe side.
+        """
+        areas = arrived.groupBy(*AREA).agg(F.min("report_date").alias("first_new"))
+        earlier = null_safe_join(self.table.versions(), areas, AREA).where("report_date < first_new")
+        starts = earlier.groupBy(*AREA).agg(F.max("averaged_from").alias("start"))
+        needed = F.expr("start IS NULL OR report_date >= start")
+        return self.table.read(matching=materialize(null_safe_join(areas, starts, AREA, "left"), "areas"), where=needed)
 
 
 class ValidationCounts(StreamJob):

@@ -16,8 +16,9 @@ from millrace.plans.music import stages
 from millrace.plans.music.backfill import CHART_HISTORY, ChartHistory, assign_track_ids
 from millrace.plans.music.job import outputs_per_artist, run_music
 from millrace.plans.music.tables import build_chart_entries
-from millrace.plans.results import overall_status
+from millrace.plans.results import JobFailed, overall_status
 from millrace.plans.steps import Steps
+from millrace.queries.epidemic import epi_clean
 from millrace.settings import Settings
 from millrace.sources.files import read_any, read_csv
 from millrace.storage import paths
@@ -118,6 +119,24 @@ def test_a_failed_step_records_its_error_and_passes_its_input_on(table):
     assert_rows(rows, [(1,)])
 
 
+def test_a_query_does_not_pass_off_the_rows_of_a_failed_step_as_its_result(spark, feeds, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr("millrace.plans.steps.clean", fail)
+    with pytest.raises(JobFailed, match="disk full"):
+        epi_clean(spark, feeds)
+
+
+def test_any_query_runs_from_the_command_line_with_the_given_settings(command, inbox, workspace):
+    charts = "line_no,chart_name,chart_date\n1,top,1/4/20\n"
+    period = "first_chart_day = 2020-01-01\nlast_chart_day = 2020-01-18\n"
+    folder = inbox({"chart_rows.csv": charts, "period.toml": period})
+    code, report = command("query", "chart_week_coverage", "--input", folder, "--settings", f"{folder}/period.toml")
+    assert (code, report["rows"]) == (0, 1)
+    assert_rows(workspace.output("chart_week_coverage").read(), [("top", 3, 1, 2)])
+
+
 def test_overall_status():
     assert overall_status(["success", "skipped"]) == "success"
     assert overall_status(["success", "failed"]) == "partial_success"

@@ -1,7 +1,9 @@
 """Stream jobs end with the batch result, whatever the order of arrival and however they are interrupted."""
 
 import shutil
+from datetime import date, timedelta
 from pathlib import Path
+from statistics import fmean
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.queries import streams, streams_sql
 from millrace.storage.batches import BatchTable
+from millrace.streaming.cases import CaseTrends
 from millrace.streaming.landed import LandedCases
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
@@ -56,6 +59,18 @@ def test_stream_ends_with_the_batch_result(run_interrupted, duck, query, feed, s
     assert_matches_sql(run_interrupted(query, feed), duck, sql)
 
 
+def test_a_late_report_rewrites_only_the_days_that_it_affects(table, workspace):
+    def reports(days):
+        schema = "country string, province string, report_date date, line_no long, confirmed long"
+        return table(schema, [("A", None, date(2021, 1, 1) + timedelta(10 * day), day, day * day) for day in days])
+
+    job = CaseTrends(workspace)
+    job.table.write(job.merge(reports(day for day in range(40) if day != 20), 0), 0)
+    rewritten = job.merge(reports([20]), 1).select("line_no", "new_cases", "confirmed_7d_ma")
+    expected = [(day, 2 * day - 1, fmean(n * n for n in range(day - 6, day + 1))) for day in range(20, 27)]
+    assert_rows(rewritten, expected)
+
+
 def test_a_feed_in_a_single_file_is_read_once(spark, feeds, duck, workspace):
     streams.stream_validation_counts(spark, feeds, workspace.root)
     assert_matches_sql(streams.stream_validation_counts(spark, feeds, workspace.root), duck, streams_sql.FAULTS_PER_DAY)
