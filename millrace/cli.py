@@ -30,6 +30,7 @@ from millrace.sources.feeds import find_feed, read_feed, stream_feed
 from millrace.sources.files import discover_inputs, read_any
 from millrace.sources.landed import read_landed_folder
 from millrace.storage.database import SAVE_MODES, Database
+from millrace.storage.datasets import MissingInput
 from millrace.storage.workspace import Workspace
 from millrace.streaming.cases import CaseTrends, LatestCases, ValidationCounts
 from millrace.streaming.charts import CleanCharts, MatchedTracks
@@ -61,7 +62,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("millrace").setLevel(logging.INFO if options.verbose else logging.WARNING)
     settings = Settings.from_toml(options.settings) if options.settings else Settings()
     workspace = Workspace(spark or build_session(options.master), options.output, options.database)
-    report = options.run(options, workspace, settings)
+    try:
+        report = options.run(options, workspace, settings)
+    except MissingInput as error:
+        report = {"status": "failed", "error": str(error)}
     print(json.dumps(report, indent=2))
     return int(has_failures(report))
 
@@ -108,8 +112,8 @@ def _backfill(options: Namespace, workspace: Workspace, settings: Settings) -> d
 
 def _outstanding(options: Namespace, workspace: Workspace, settings: Settings) -> dict:
     """List the chart weeks and track lookups that still have to be fetched."""
-    charts = stages.standard_chart_rows(read_feed(workspace.spark, options.input, "chart_rows"))
-    lookups = stages.standard_lookups(read_feed(workspace.spark, options.input, "track_lookups"))
+    charts = read_feed(workspace.spark, options.input, "chart_rows")
+    lookups = read_feed(workspace.spark, options.input, "track_lookups")
     return {
         "weeks": fetching.list_missing_weeks(charts, workspace, settings).report,
         "tracks": fetching.list_track_lookups(charts, lookups, workspace).report,

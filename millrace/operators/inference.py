@@ -52,10 +52,11 @@ def examine_text_columns(df: DataFrame, columns: Sequence[str] | None = None) ->
     if not columns:
         return []
     value = named("value")
+    day = F.when(value.contains("-") | value.contains("/"), parse_date(value))
     counts = (
         stack_cells(df, columns, "STRING")
         .groupBy("column_no")
-        .agg(F.array(F.count(value), F.count(parse_date(value)), F.count(parse_number(value))))
+        .agg(F.array(F.count(value), F.count(day), F.count(parse_number(value))))
     )
     found = dict(counts.collect())
     return [TextColumn(name, *found.get(column_no, ())) for column_no, name in enumerate(columns)]

@@ -100,7 +100,7 @@ def load_chart_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def load_track_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the tag table with one row per track and tag. Without any tag the load is skipped."""
-    tracks = clean_tracks(stages.standard_lookups(read_feed(spark, data_dir, "track_lookups")))
+    tracks = clean_tracks(read_feed(spark, data_dir, "track_lookups"))
     return load_table(tables.build_track_tags(tracks), Workspace(spark, out_dir), optional=True).rows
 
 
@@ -174,7 +174,7 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transformed chart rows with their repeats, which saves a shuffle where one row per key is kept anyway."""
-    return engineer_chart(tidy_chart(stages.standard_chart_rows(read_feed(spark, data_dir, "chart_rows"))))
+    return engineer_chart(tidy_chart(read_feed(spark, data_dir, "chart_rows")))
 
 
 def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.operators.columns import rename_by_map
 from millrace.session import report_frame, side_by_side
 from millrace.sources.files import SUFFIXES, read_any
 from millrace.storage import paths
@@ -46,8 +48,24 @@ def feed_path(spark: SparkSession, folder: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """All of a feed."""
-    return read_any(spark, feed_path(spark, folder, feed), numbered=feed not in UNORDERED_FEEDS)
+    """All of a feed. Charts and lookups come under their standard column names."""
+    rows = read_any(spark, feed_path(spark, folder, feed), numbered=feed not in UNORDERED_FEEDS)
+    standardise = {"chart_rows": standard_chart_rows, "track_lookups": standard_lookups}.get(feed)
+    return standardise(rows) if standardise else rows
+
+
+def standard_chart_rows(raw: DataFrame, chart_name: str = "chart") -> DataFrame:
+    """Fetched rows under the standard column names. Rows that do not say which chart they are from get `chart_name`."""
+    renamed = rename_by_map(raw, {"chart_rank": ("rank",)})
+    return renamed if "chart_name" in raw.columns else renamed.withColumn("chart_name", F.lit(chart_name))
+
+
+def standard_lookups(raw: DataFrame) -> DataFrame:
+    """Lookups under the standard column names. Services put their own name in front, as in `<service>_listeners`."""
+    endings = {"play_count": "_play_count", "listeners": "_listeners", "was_found": "_found"}
+    headers = [name.strip().lower() for name in raw.columns]
+    aliases = {name: [header for header in headers if header.endswith(end)] for name, end in endings.items()}
+    return rename_by_map(raw, aliases)
 
 
 def report_on_feeds(

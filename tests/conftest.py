@@ -19,6 +19,7 @@ from tests.odd_rows import write_feeds_with_odd_rows
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": 3,
+        "spark.default.parallelism": 3,
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,8 +29,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": 5000,
     }
-    # Three cores, and two attempts per task.
-    session = build_session("local[3, 2]", config)
+    # All cores, and two attempts per task.
+    session = build_session("local[*, 2]", config)
     yield session
     session.stop()
 

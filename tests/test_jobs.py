@@ -247,6 +247,8 @@ def test_the_music_job_fails_clearly_and_restarts_at_the_failed_stage(inbox, wor
         stages.export(workspace)
     with pytest.raises(MissingInput, match="'audio_catalog' is missing"):
         run_music(folder, workspace)
+    code, report = command("music", "--input", folder, "--start-at", "enrich")
+    assert code == 1 and "'audio_catalog' is missing" in report["error"]
     assert workspace.read_report("music_run")["restart_at"] == "enrich"
 
     inbox({"audio_catalog.csv": "name,artists,valence\nHum,['Ana'],0.5\n"})

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB, on the sample feeds with the odd rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
@@ -21,6 +23,7 @@ from millrace.queries import (
     quality_sql,
 )
 from millrace.sources.feeds import read_feed
+from millrace.storage.scratch import materialize
 from tests.compare import assert_matches_sql
 
 STATED_IN_FULL = [
@@ -102,9 +105,23 @@ def each_query(pairs):
     return pytest.mark.parametrize(("query", "sql"), pairs, ids=[query.__name__ for query, _ in pairs])
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, feeds):
+    """Runs the selected queries several at a time, because on small feeds each spends most of its time planning."""
+    tests = [test for test in request.session.items if test.module is request.module and "query" in test.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
+
+    def run(query):
+        return materialize(query(spark, feeds), "result")
+
+    with ThreadPoolExecutor(6) as pool:
+        results = {query: pool.submit(run, query) for query in selected}
+    return lambda query: results[query].result()
+
+
 @each_query(STATED_IN_FULL)
-def test_result_equals_sql(spark, feeds, duck, query, sql):
-    assert_matches_sql(query(spark, feeds), duck, sql)
+def test_result_equals_sql(result_of, duck, query, sql):
+    assert_matches_sql(result_of(query), duck, sql)
 
 
 def test_cutting_long_series_does_not_change_the_transformed_cases(spark, feeds, duck, configured):
@@ -114,16 +131,16 @@ def test_cutting_long_series_does_not_change_the_transformed_cases(spark, feeds,
 
 
 @each_query(WITH_SERIAL_IDS)
-def test_stored_table_equals_sql_and_has_unique_ids(spark, feeds, duck, query, sql):
-    stored = query(spark, feeds)
+def test_stored_table_equals_sql_and_has_unique_ids(result_of, duck, query, sql):
+    stored = result_of(query)
     ids = [row[0] for row in stored.select(stored.columns[0]).collect()]
     assert None not in ids and len(set(ids)) == len(ids)
     assert_matches_sql(stored.drop(stored.columns[0]), duck, sql)
 
 
 @each_query(WITH_TIMINGS)
-def test_load_report_equals_sql(spark, feeds, duck, query, sql):
-    report = query(spark, feeds)
+def test_load_report_equals_sql(result_of, duck, query, sql):
+    report = result_of(query)
     assert all(row.seconds > 0 for row in report.collect())
     assert_matches_sql(report.drop("seconds"), duck, sql)
 
