@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.candidates import candidate_pairs
+from millrace.functions.candidates import Pairs, candidate_pairs
 from millrace.functions.names import quoted_all
-from millrace.functions.selection import Candidates, Selection, all_similar
+from millrace.functions.selection import Selection, all_similar
 from millrace.functions.signatures import Signer, aligned_chunks, all_alike, word_edges
 from millrace.functions.similarity import Texts
 from millrace.session import number_setting, report_frame, ship_with_tasks, task_count
@@ -167,7 +167,7 @@ def _key_by_signature(threshold: float, batches: Iterator[pa.RecordBatch]) -> It
         for signer, left, right in _by_signer(pa.table(batch)):
             for signed_sides in signer(left.texts, right.texts, threshold):
                 for side, signed in zip((left, right), signed_sides):
-                    keys = (side.keys[signed.rows] ^ signed.signatures).view(np.int64)
+                    keys = signed.within(side.keys).signatures.view(np.int64)
                     signers = np.full(len(keys), _SIGNERS.index(all_alike), np.int32)
                     copies = side.table.drop_columns(["key", "signer"]).take(signed.rows)
                     yield from pa.table([keys, signers, *copies.columns], schema=batch.schema).to_batches()
@@ -189,7 +189,7 @@ def _find_pairs(
             yield from pairs.to_batches(max_chunksize=10_000)
 
 
-def _in_one_order(candidates: Candidates, left: _Side, right: _Side) -> Candidates:
+def _in_one_order(candidates: Pairs, left: _Side, right: _Side) -> Pairs:
     for a, b in candidates:
         in_order = pc.less(left.text_column.take(a), right.text_column.take(b)).to_numpy()
         yield a[in_order], b[in_order]

@@ -204,9 +204,11 @@ class Warehouse:
         stored = self.read(spec.name).select(*quoted_all(spec.key))
         date_column = next((name for name in spec.key if spec.columns[name] == DATE), None)
         if date_column:
-            df, period = materialize_with_period(df, spec.name, date_column)
+            staged, period = materialize_with_period(df, spec.name, date_column)
             stored = stored.where(period)
-        return df.join(stored, list(spec.key), "left_anti")
+        else:
+            staged = materialize(df, spec.name)
+        return staged.join(stored, list(spec.key), "left_anti")
 
     def _insert(self, df: DataFrame, spec: TableSpec, last_serial: int = 0, overwrite: bool = False) -> int:
         values = {name: spec.defaults.get(name, "NULL") for name in spec.columns}
