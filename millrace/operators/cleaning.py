@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from millrace.functions.names import ROW_ID, named, quoted_all
-from millrace.operators.columns import coerce_date, columns_of_type, data_columns, null_non_finite
+from millrace.operators.columns import coerce_date, columns_of_type, data_columns, null_non_finite, require_columns
 from millrace.operators.dedupe import drop_exact_duplicates
 from millrace.operators.fill import fill_missing
 from millrace.operators.joins import look_up
@@ -99,6 +99,7 @@ def _dedupe_and_fill(
 ) -> DataFrame:
     """One shuffle serves both the removal of repeats and the windows."""
     dates = [date_column] if date_column else []
+    require_columns(df, [*series_keys, *dates, ROW_ID], "The table to clean")
     # Rows that spell a day differently are no repeats, so the spelling stays until those are removed.
     dated = coerce_date(null_non_finite(df).withColumns({_SPELLING: named(name) for name in dates}), dates)
     series = Series.measure(dated, series_keys, [*dates, ROW_ID])

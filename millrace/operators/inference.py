@@ -76,7 +76,7 @@ def has_date_name(name: str) -> bool:
 
 
 def detect_date_columns(df: DataFrame, sample: int = 5, share: float = 0.8) -> list[DateVerdict]:
-    """Judge each text column by its name, or by whether `share` of its first `sample` values parse as dates.
+    """Classify each text column by its name, or by whether `share` of its first `sample` values parse as dates.
 
     Bad dates are then counted over the whole of each date column.
     """

@@ -63,11 +63,12 @@ def similar_pairs(
     """
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be above 0 and at most 100")
-    alone = right is None
+    spark, alone = left.sparkSession, right is None
     sides = _keyed(left, "left", blocks, approximate), _keyed(left if alone else right, "right", blocks, approximate)
     grid = _Grid.measure(sides[0].unionByName(sides[1], allowMissingColumns=True))
-    if grid.copies > number_setting(left.sparkSession, MAX_COPIES_SETTING, _MAX_COPIES):
-        grid = _Grid.measure(grid.texts.mapInArrow(partial(_key_by_signature, threshold), grid.texts.schema))
+    if grid.copies > number_setting(spark, MAX_COPIES_SETTING, _MAX_COPIES):
+        texts = grid.texts.repartition(task_count(spark), "left", "right")
+        grid = _Grid.measure(texts.mapInArrow(partial(_key_by_signature, threshold), texts.schema))
 
     schema = grid.texts.selectExpr("`left`", "`right`", "CAST(NULL AS DOUBLE) AS score").schema
     pairs = grid.spread().mapInArrow(partial(_find_pairs, threshold, selection, alone), schema)

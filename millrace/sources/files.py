@@ -23,7 +23,7 @@ _READ_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "multiLine": True, "escape": '"', "inferSchema": True},
     "json": {},
-    "xml": {},
+    "xml": {"rowTag": "row"},
 }
 SUFFIXES = tuple(_READ_OPTIONS)
 
@@ -96,15 +96,16 @@ def _read(
 
 
 def _layout(spark: SparkSession, file_format: str, path: str) -> dict[str, object]:
-    """The options that depend on how the first file begins. With wrong ones Spark would silently skip records."""
-    if file_format not in ("json", "xml"):
-        return {}
-    files = spark.read.text(str(path)).inputFiles()
-    start = paths.read_start(spark, unquote(min(files))) if files else ""
-    if file_format == "json":
-        return {"multiLine": bool(re.match(r"\ufeff?\s*\[", start))}
-    tags = re.findall(r"<([^\s!?/>]+)", re.sub(r"(?s)<!--.*?-->", "", start))
-    return {"rowTag": tags[1] if len(tags) > 1 else "row"}
+    """Options that follow from the first file with records. With wrong ones Spark would silently skip records."""
+    files = spark.read.text(str(path)).inputFiles() if file_format in ("json", "xml") else []
+    for file in sorted(files):
+        start = paths.read_start(spark, unquote(file)).lstrip("\ufeff \t\r\n")
+        tags = re.findall(r"<([^\s!?/>]+)", re.sub(r"(?s)<!--.*?-->", "", start))
+        if file_format == "json" and start:
+            return {"multiLine": start.startswith("[")}
+        if file_format == "xml" and len(tags) > 1:
+            return {"rowTag": tags[1]}
+    return {}
 
 
 def _with_row_ids(scan: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from millrace.session import task_count
 # Feeds served by web APIs, which answer failures with an error page or a short status table.
 API_FEEDS = ("cases_api",)
 MIN_API_COLUMNS = 3
-# A file is judged by its header and this many records. Later faults cost only their own record.
+# A file is checked by its header and this many records. Later faults cost only their own record.
 CHECKED_RECORDS = 5
 
 _RECORDS_PER_SLICE = 1000

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -22,6 +23,8 @@ WRITE_MODES = ("append", "append_new", "replace", "fail")
 
 # File tables forget NOT NULL, so the declaration is kept as a table property.
 _REQUIRED_PROPERTY = "millrace.required"
+# All threads of a session share its current database.
+_CURRENT_DATABASE = threading.Lock()
 
 
 class Warehouse:
@@ -178,12 +181,13 @@ class Warehouse:
     def run_sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL in which the tables go by their plain names. `:name` markers are bound as values, never as text."""
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quoted(self.database))
-        try:
-            return self.spark.sql(text, dict(parameters or {}))
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(quoted(self.database))
+            try:
+                return self.spark.sql(text, dict(parameters or {}))
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _declare(self, spec: TableSpec) -> None:
         location = self.location(spec.name)

@@ -69,8 +69,10 @@ def test_rows_of_loose_files_are_numbered_in_file_order(spark, inbox, configured
         ("days.xml", '<?xml version="1.0"?><!-- <a><b> --><all><day><n>1</n></day><day><n>2</n></day></all>'),
     ],
 )
-def test_the_layout_of_json_and_xml_is_told_from_the_file(spark, inbox, name, content):
-    assert_rows(read_any(spark, f"{inbox({name: content})}/{name}", numbered=False), [(1,), (2,)])
+def test_the_layout_of_json_and_xml_is_told_from_the_first_file_with_records(spark, inbox, name, content):
+    nothing = "<all/>" if name.endswith(".xml") else "\n"
+    folder = inbox({f"{name}/part-0": nothing, f"{name}/part-1": content})
+    assert_rows(read_any(spark, f"{folder}/{name}", numbered=False), [(1,), (2,)])
 
 
 def test_unknown_and_missing_inputs_are_errors(spark, inbox):

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
+from millrace.session import side_by_side
 from millrace.storage import paths
 from millrace.storage.batches import KeyedTable
 from millrace.storage.database import Database
@@ -114,6 +116,15 @@ def test_sql_parameters_are_values_and_never_text(spark, workspace, prices):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_sql_sees_its_own_tables_while_other_threads_query_theirs(spark, tmp_path, prices):
+    warehouses = {code: Warehouse(spark, str(tmp_path / code)) for code in "ab"}
+    for code, warehouse in warehouses.items():
+        warehouse.write_table(prices((code, "1")), STOCK, "fail")
+    asked = side_by_side(spark, *[partial(warehouses[code].run_sql, "SELECT code FROM stock") for code in "ab" * 8])
+    assert "".join(rows.first().code for rows in asked) == "ab" * 8
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_keyed_table_takes_each_batch_once_and_combines_old_ones(spark, table, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), "k string, v int", ["k"], merge_every=2)
     assert keyed.read().isEmpty()
