@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +28,6 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Conjunction; true if there are no conditions."""
-    return reduce(and_, list(conditions) or [F.lit(True)])
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """Disjunction; false if there are no conditions."""
     return reduce(or_, list(conditions) or [F.lit(False)])

@@ -7,9 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.functions.names import ROW_ID
-from millrace.operators.columns import coerce_date, project_to_schema
+from millrace.functions.names import ROW_ID, named
+from millrace.functions.parsing import fit
+from millrace.operators.columns import project_to_schema, rename_by_map, require_columns
 from millrace.operators.dedupe import dedupe_by_key
 from millrace.operators.joins import null_safe_join
 from millrace.plans.epidemic.tables import CASES, build_cases
@@ -29,6 +31,8 @@ REVISION_SCHEMA = (
     "country string, province string, report_date date, line_no bigint, "
     "confirmed bigint, deaths bigint, recovered bigint, last_update timestamp_ntz"
 )
+# The headers under which sources publish these columns. Every column also goes by its own name in any case.
+_REVISION_ALIASES = {"country": ("country/region",), "province": ("province/state",), "report_date": ("date",)}
 
 
 def split_by_issue_time(reports: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -61,10 +65,10 @@ def merge_revisions(reports: DataFrame, workspace: Workspace) -> JobResult:
     Only changed rows are written, and they become visible all at once.
     """
     table = revisions_table(workspace)
-    typed = project_to_schema(coerce_date(reports, ["report_date"]), REVISION_SCHEMA)
     # Unusable rows share one blank key, so that the same aggregation counts them.
     is_usable = "country IS NOT NULL AND report_date IS NOT NULL"
-    keyed = typed.withColumns({key: F.expr(f"IF({is_usable}, {key}, NULL)") for key in REVISION_KEY})
+    blanked = {key: F.expr(f"IF({is_usable}, {key}, NULL)") for key in REVISION_KEY}
+    keyed = _typed(reports, table.schema).withColumns(blanked)
     delivered = Tally(
         dedupe_by_key(keyed, REVISION_KEY, REVISION_ORDER, keep="last", copies="copies"),
         rejected=F.expr("sum(IF(country IS NULL, copies, 0))"),
@@ -83,6 +87,15 @@ def merge_revisions(reports: DataFrame, workspace: Workspace) -> JobResult:
     return JobResult(table.read(), workspace.report(f"case_revisions_{merge_no}", figures))
 
 
+def _typed(reports: DataFrame, schema: StructType) -> DataFrame:
+    """The reports under the names and types of the schema. Values that do not fit are null."""
+    reports = rename_by_map(reports, dict.fromkeys(schema.names, ()) | _REVISION_ALIASES)
+    require_columns(reports, ["country", "report_date", ROW_ID], "The delivery")
+    present = [column for column in reports.schema if column.name in schema.names]
+    fitted = {column.name: fit(named(column.name), column.dataType, schema[column.name].dataType) for column in present}
+    return project_to_schema(reports.withColumns(fitted), schema)
+
+
 def _newer_than_stored(delivery: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows that change the table, each with the `stored` version that it replaces, if any."""
     if table.is_new():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.names import named
 from millrace.functions.records import csv_fault, csv_fields, csv_records, json_fields, json_records, xml_records
 from millrace.functions.text import blank_to_null, strip
-from millrace.session import task_count
+from millrace.session import report_frame, task_count
 
 # Feeds served by web APIs, which answer failures with an error page or a short status table.
 API_FEEDS = ("cases_api",)
@@ -23,11 +24,17 @@ _DOCUMENT_READERS = {"csv": csv_records, "json": json_records, "xml": xml_record
 
 
 def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of `<folder>/<feed>/` as a table of downloads. Spark's listing leaves out files of zero bytes."""
+    """The files of `<folder>/<feed>/` as a table of downloads.
+
+    Spark lists files of zero bytes but does not scan them, so they are added from its listing, without a time.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
+    scanned = files.withColumn("path", F.substring_index("path", "/", -2))
+    listed = [{"path": "/".join(unquote(uri).split("/")[-2:])} for uri in files.inputFiles()]
+    empty = report_frame(spark, listed, "path string").join(scanned, "path", "left_anti")
+    return scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
-        "element_at(split(path, '/'), -2) AS feed",
+        "substring_index(path, '/', 1) AS feed",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
         r"regexp_replace(make_valid_utf8(CAST(content AS STRING)), r'\A\x{FEFF}', '') AS body",

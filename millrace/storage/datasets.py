@@ -100,10 +100,6 @@ class Dataset:
             reader = reader.option("nullValue", uuid.uuid4().hex)
         return reader.option("mode", "FAILFAST").load(self.path).selectExpr(*quoted_all(schema.names))
 
-    def row_count(self) -> int:
-        """How many rows were written."""
-        return self._manifest()["rows"]
-
     def _manifest(self) -> dict:
         if not self.exists():
             raise MissingInput(f"Dataset '{self.name}' is missing from {self.parent}; run the stage that writes it")

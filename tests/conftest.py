@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
+from millrace.cli import main
 from millrace.session import build_session, report_frame
 from millrace.storage.workspace import Workspace
 from tests.odd_rows import write_feeds_with_odd_rows
@@ -91,3 +93,27 @@ def configured(spark):
                 spark.conf.set(name, before)
 
     return apply
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """Writes files into an input folder and returns its path."""
+
+    def fill(files: dict[str, str]) -> str:
+        for name, content in files.items():
+            (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "inbox" / name).write_text(content, encoding="utf-8")
+        return str(tmp_path / "inbox")
+
+    return fill
+
+
+@pytest.fixture
+def command(spark, workspace, capsys):
+    """Runs the command line on the workspace and returns its exit code and report."""
+
+    def run(*arguments: str):
+        code = main([*arguments, "--output", workspace.root], spark)
+        return code, json.loads(capsys.readouterr().out)
+
+    return run

@@ -212,6 +212,11 @@ def test_pairs_with_all_the_edits_they_may_have_are_candidates(threshold):
     assert set(pairs) <= candidates_of(lefts, rights, threshold)
 
 
+def test_no_candidate_is_lost_among_thousands_of_near_copies():
+    lefts, rights = ([f"the same long song title, take {take:04d}" for take in range(count)] for count in (300, 2500))
+    assert len(candidates_of(lefts, [*rights, "the same long wait for a bus in the rain"], 85)) == 300 * 2500
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
 def test_disjoint_sets_need_one_pair_for_each_merger(pairs):

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 
-from millrace.cli import main
 from millrace.plans.epidemic import tables
 from millrace.plans.epidemic.deliveries import append_delivery, merge_revisions
 from millrace.plans.epidemic.job import load_epidemic, route_files, run_epidemic
@@ -30,30 +29,6 @@ CHART_ROWS = "line_no long, chart_name string, chart_date string, chart_rank int
 REPORTS = "line_no long, country string, iso_code string, report_date string, confirmed long, last_update timestamp_ntz"
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    """Writes files into an input folder and returns its path."""
-
-    def fill(files: dict[str, str]) -> str:
-        for name, content in files.items():
-            (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / "inbox" / name).write_text(content, encoding="utf-8")
-        return str(tmp_path / "inbox")
-
-    return fill
-
-
-@pytest.fixture
-def command(spark, workspace, capsys):
-    """Runs the command line on the workspace and returns its exit code and report."""
-
-    def run(*arguments: str):
-        code = main([*arguments, "--output", workspace.root], spark)
-        return code, json.loads(capsys.readouterr().out)
-
-    return run
-
-
 def test_rows_of_loose_files_are_numbered_in_file_order(spark, inbox, configured):
     folder = inbox({"parts/a.csv": "n\n0\n1\n", "parts/b.csv": "n\n" + "".join(f"{n}\n" for n in range(2, 900))})
     with configured("spark.sql.files.maxPartitionBytes", 500):
@@ -130,15 +105,6 @@ def test_a_query_does_not_pass_off_the_rows_of_a_failed_step_as_its_result(spark
         epi_clean(spark, feeds)
 
 
-def test_any_query_runs_from_the_command_line_with_the_given_settings(command, inbox, workspace):
-    charts = "line_no,chart_name,chart_date\n1,top,1/4/20\n"
-    period = "first_chart_day = 2020-01-01\nlast_chart_day = 2020-01-18\n"
-    folder = inbox({"chart_rows.csv": charts, "period.toml": period})
-    code, report = command("query", "chart_week_coverage", "--input", folder, "--settings", f"{folder}/period.toml")
-    assert (code, report["rows"]) == (0, 1)
-    assert_rows(workspace.output("chart_week_coverage").read(), [("top", 3, 1, 2)])
-
-
 def test_overall_status():
     assert overall_status(["success", "skipped"]) == "success"
     assert overall_status(["success", "failed"]) == "partial_success"
@@ -202,6 +168,14 @@ def test_a_load_accounts_for_every_row_and_value(table, workspace):
     )
 
 
+def test_a_load_warns_of_stored_rows_that_break_constraints(table, workspace):
+    stored = table("country_code string, country_name string", [("ABC", "A"), ("ABC", None)])
+    workspace.warehouse.write_table(stored, tables.COUNTRIES, "fail")
+    report = load_epidemic({}, workspace)
+    assert report["status"] == "completed_with_warnings"
+    assert (report["tables"][0]["incomplete_rows"], report["tables"][0]["repeated_keys"]) == (1, 1)
+
+
 def test_countries_need_a_name_column(table):
     with pytest.raises(ValueError, match="no column for country_name"):
         tables.build_countries(table("line_no long, iso_code string", []))

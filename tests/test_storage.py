@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
 from millrace.session import side_by_side
+from millrace.sources.files import read_csv, read_json
 from millrace.storage import paths
 from millrace.storage.batches import KeyedTable
 from millrace.storage.database import Database
-from millrace.storage.datasets import Dataset, MissingInput
+from millrace.storage.datasets import Dataset, MissingInput, write_csv, write_json
 from millrace.storage.schema import BIGINT, INT, TableSpec
 from millrace.storage.scratch import materialize, scratch_scope, shared_folder
 from millrace.storage.summary import Tally
@@ -55,6 +56,14 @@ def test_text_formats_read_back_exactly(spark, table, tmp_path, file_format, sep
     assert_rows(dataset.read(), rows)
 
 
+def test_exported_files_are_plain_enough_for_the_general_readers(spark, table, tmp_path):
+    rows = [(1, "a;b"), (2, 'a "b"\nc')]
+    df = table("line_no long, text string", rows)
+    assert write_csv(df, str(tmp_path), "as_csv", sep=";").rows == write_json(df, str(tmp_path), "as_json").rows == 2
+    assert_rows(read_csv(spark, f"{tmp_path}/as_csv", sep=";"), rows)
+    assert_rows(read_json(spark, f"{tmp_path}/as_json"), rows)
+
+
 def test_a_dataset_replaces_only_its_own_earlier_version(spark, table, tmp_path):
     dataset = Dataset(spark, str(tmp_path), "export")
     with pytest.raises(MissingInput, match="'export' is missing"):

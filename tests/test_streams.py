@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from millrace.queries import streams, streams_sql
 from millrace.storage.batches import BatchTable
 from millrace.streaming.cases import CaseTrends
+from millrace.streaming.charts import MatchedTracks
 from millrace.streaming.landed import LandedCases
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
@@ -71,6 +72,16 @@ def test_a_late_report_rewrites_only_the_days_that_it_affects(table, workspace):
     assert_rows(rewritten, expected)
 
 
+def test_known_tracks_are_updated_without_being_matched_again(table, workspace, monkeypatch):
+    job = MatchedTracks(workspace, table("line_no long, track_name string, artists string", []))
+    january, february = date(2020, 1, 4), date(2020, 2, 1)
+    job.table.write(table(job.table.schema.toDDL(), [("Hum", "Ana", "exact", 100.0, 7, february, february, 3)]), 0)
+    monkeypatch.delattr("millrace.streaming.charts.match_tracks")
+    schema = "line_no long, chart_date string, chart_rank int, title string, artist string"
+    job.table.write(job.merge(table(schema, [(9, "1/4/20", 8, "Hum", "Ana ft. Bo")]), 1), 1)
+    assert_rows(job.read(), [("Hum", "Ana", "exact", 100.0, 7, january, february, 3)])
+
+
 def test_a_feed_in_a_single_file_is_read_once(spark, feeds, duck, workspace):
     streams.stream_validation_counts(spark, feeds, workspace.root)
     assert_matches_sql(streams.stream_validation_counts(spark, feeds, workspace.root), duck, streams_sql.FAULTS_PER_DAY)
