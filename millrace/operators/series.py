@@ -74,7 +74,8 @@ class Series:
 
         window = self._window()
         rows = self.arrange(df) if self.is_cut and SEGMENT not in df.columns else df
-        positioned = rows.withColumn("_position", F.row_number().over(window).cast("long")).selectExpr(
+        doubles = {name: named(name).cast("double") for name in interpolate}
+        positioned = rows.withColumns({**doubles, "_position": F.row_number().over(window).cast("double")}).selectExpr(
             "*", *[f"{_point(quoted(name), '_position')} AS {point}" for name, point in known.items()]
         )
         near = positioned.withColumns({f"{point}_{way}": _nearest(point, way, window) for point, way in searches})
@@ -130,9 +131,9 @@ class Series:
 
     def _nearest_in_other_segments(self, positioned: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
         """Per segment, what each search finds once it runs past the segment's end. Positions are relative to it."""
-        pick, across = {"before": "max_by", "after": "min_by"}, self._across_segments()
+        across = self._across_segments()
         ways = {f"{point}_{way}": way for point, way in searches}
-        edges = [F.expr(f"{pick[way]}({point}, {point}.position) AS {point}_{way}") for point, way in searches]
+        edges = [F.expr(f"{_outermost(point, way)} AS {point}_{way}") for point, way in searches]
         return (
             positioned.where(self.segments.is_long)
             .groupBy(*self._group())
@@ -175,13 +176,19 @@ def _point(value: str, position: str) -> str:
     return f"IF({value} IS NULL, NULL, struct({value} AS value, {position} AS position))"
 
 
+def _outermost(point: str, way: str) -> str:
+    """SQL that aggregates a segment to the point that a search from beyond it meets first."""
+    pick = "max" if way == "before" else "min"
+    return _point(f"{pick}_by({point}.value, {point}.position)", f"{pick}({point}.position)")
+
+
 def _moved(point: str, rows: str) -> str:
     return _point(f"{point}.value", f"{point}.position + {rows}")
 
 
 def _on_the_line(value: str, point: str) -> str:
     """SQL for the value, or else what lies between its two neighbours, or else the one neighbour that it has."""
-    start, end = (f"double({point}_{way}.value)" for way in ("before", "after"))
+    start, end = (f"{point}_{way}.value" for way in ("before", "after"))
     start_at, end_at = (f"{point}_{way}.position" for way in ("before", "after"))
     between = f"{start} + ({end} - {start}) * (_position - {start_at}) / ({end_at} - {start_at})"
-    return f"coalesce(double({value}), {between}, {start}, {end})"
+    return f"coalesce({value}, {between}, {start}, {end})"

@@ -217,7 +217,8 @@ def table_deliveries(spark: SparkSession, data_dir: str) -> dict[str, Delivery]:
 
 def table_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The rows that a load from the raw feeds puts in each of the four tables, without storing them."""
-    return {table: delivery.rows() for table, delivery in table_deliveries(spark, data_dir).items()}
+    by_table = table_deliveries(spark, data_dir)
+    return dict(zip(by_table, side_by_side(spark, *[delivery.rows for delivery in by_table.values()])))
 
 
 def _load_series(spark: SparkSession, data_dir: str, out_dir: str | None, sum_provinces: bool) -> DataFrame:

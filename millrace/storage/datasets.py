@@ -41,6 +41,8 @@ _FORMAT_OPTIONS = {
 }
 # CSV with line breaks inside values cannot be split for reading, so its files are kept small instead.
 _CSV_ROWS_PER_FILE = 1_000_000
+# On a local disk Hadoop puts a checksum file beside every file, which is a third of the cost of a small partition.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 class MissingInput(FileNotFoundError):
@@ -84,7 +86,9 @@ class Dataset:
             options |= {"sep": sep, "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
         tally = Tally(df)
         writer = tally.frame.write.format(file_format).options(**options).mode(self._save_mode())
-        (writer.partitionBy(*partition_by) if partition_by else writer).save(self.path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUMS)
+        writer.save(self.path)
         rows = tally.read()["rows"]
         manifest = {"format": file_format, "options": options, "schema": df.schema.jsonValue(), "rows": rows}
         paths.publish_text(self.spark, paths.join(self.path, MANIFEST), json.dumps(manifest))
