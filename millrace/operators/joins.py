@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import quoted
+from millrace.functions.names import quoted, quoted_all
+from millrace.operators.hot_keys import key_hash, most_frequent_keys
+from millrace.session import fits_broadcast, report_frame, task_count
 from millrace.storage.scratch import materialize
 
+_SHARES_PER_TASK = 8
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
@@ -27,8 +32,27 @@ def null_safe_join(
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key to rows in which any key may be very frequent.
 
-    The lookup is stored first. Spark then knows its true size and broadcasts it only if that is under the
-    broadcast threshold. Beyond it, both sides enter the join straight from a shuffle, which is the shape that
-    adaptive execution needs to split the partitions of hot keys.
+    The lookup is stored first. Spark then knows its true size and broadcasts it only if that is under the broadcast
+    threshold. Beyond it, the rows of each hot key are salted over several tasks, which all get its lookup row.
     """
-    return rows.join(materialize(lookup, "lookup"), list(keys), "left")
+    stored = materialize(lookup, "lookup")
+    hot = None if fits_broadcast(stored) else _hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(stored, list(keys), "left")
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        with_ways = df.join(F.broadcast(hot), F.expr(f"{key_hash(keys)} = _hot_key"), "left").fillna({"_ways": 1})
+        return with_ways.withColumn("_salt", salt).drop(*hot.columns)
+
+    one_way = F.pmod(F.hash(*quoted_all(rows.columns)), F.col("_ways"))
+    every_way = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    return salted(rows, one_way).join(salted(stored, every_way), [*keys, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more than one share of the rows, and how many ways to split each. The shares bound their number."""
+    shares = _SHARES_PER_TASK * task_count(rows.sparkSession)
+    total, frequent = most_frequent_keys(rows, keys, shares)
+    ways = {key: math.ceil(count * shares / total) for key, count in frequent.items()}
+    hot = [{"_hot_key": key, "_ways": count} for key, count in ways.items() if count > 1]
+    return report_frame(rows.sparkSession, hot, "_hot_key bigint, _ways int") if hot else None

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.names import named, quoted, quoted_all
+from millrace.functions.names import named, quoted
+from millrace.operators.hot_keys import key_hash, most_frequent_keys
 from millrace.session import number_setting, task_count
-from millrace.storage.summary import Tally
 
 SEGMENT = "_segment"
 
@@ -44,8 +44,8 @@ class Segments:
         """Cuts for the series that hold more than their share of the rows, or None if no series does."""
         spark = df.sparkSession
         segments = min(_SEGMENTS_PER_TASK * task_count(spark), _MAX_SEGMENTS)
-        series_id = f"xxhash64({', '.join(quoted_all(keys))})" if keys else "0L"
-        total, longest = _series_sizes(df, series_id, segments) if keys else _table_size(df)
+        series_id = key_hash(keys)
+        total, longest = most_frequent_keys(df, keys, segments)
         segment_rows = max(number_setting(spark, MIN_SEGMENT_ROWS_SETTING, _MIN_SEGMENT_ROWS), total // segments)
         long_series = [series for series, rows in longest.items() if rows > segment_rows or not keys]
         if not long_series:
@@ -66,18 +66,6 @@ class Segments:
         return rows.withColumn(SEGMENT, F.when(self.is_long, node).otherwise(short)).drop("_place")
 
 
-def _table_size(df: DataFrame) -> tuple[int, dict[int, int]]:
-    rows = df.count()
-    return rows, {0: rows}
-
-
-def _series_sizes(df: DataFrame, series_id: str, top: int) -> tuple[int, dict[int, int]]:
-    """The number of rows overall and in each of the longest series."""
-    sizes = Tally(df.groupBy(F.expr(series_id)).count(), total=F.sum("count"))
-    longest = dict(sizes.frame.orderBy(F.desc("count")).limit(top).collect())
-    return sizes.read()["total"], longest
-
-
 def _sample_cuts(places: DataFrame, segment_rows: int) -> list[Column]:
     """Places about `segment_rows` rows apart: the middle one, then the middle ones of both halves, and so on."""
     step = min(_SAMPLES_PER_SEGMENT, segment_rows)

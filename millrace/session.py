@@ -43,6 +43,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows in a join of its own accord, judging by their size."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def number_setting(spark: SparkSession, name: str, default: int) -> int:
     """A whole number from the session's settings."""
     return int(spark.conf.get(name, None) or default)

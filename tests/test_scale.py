@@ -1,6 +1,7 @@
 """What keeps the jobs working on a large cluster: the shape of their plans, hot keys, and tasks that are retried."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.features import engineer_features
 from millrace.operators.fill import interpolate_linear
+from millrace.operators.joins import look_up
 from millrace.operators.keys import add_surrogate_key
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
 from millrace.plans.epidemic.tables import build_cases
@@ -89,6 +91,20 @@ def test_no_task_gets_the_whole_of_a_hot_series(reports, configured):
     assert sum(sizes) == 2700 and max(sizes) < 2700 / 6
 
 
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(reports, table, configured):
+    names = table("country string, name string", [("HOT", "Hotland"), ("1", "Oneland"), ("unused", "Nowhere")])
+    with (
+        configured("spark.sql.autoBroadcastJoinThreshold", -1),
+        configured("spark.sql.adaptive.enabled", False),
+        configured("spark.sql.shuffle.partitions", 12),
+    ):
+        joined = look_up(reports, names, ["country"])
+        rows = joined.select("line_no", "name", F.spark_partition_id().alias("task")).collect()
+    assert joined.columns == ["country", "line_no", "report_date", "confirmed", "name"]
+    assert Counter(row.name for row in rows) == {"Hotland": 900, "Oneland": 9, None: 1791}
+    assert max(Counter(row.task for row in rows).values()) < 2700 / 6
+
+
 def test_retried_tasks_leave_the_rows_and_counts_of_a_load_exact(reports, workspace):
     source = reports.withColumnRenamed("country", "iso_code")
     loaded = load_table(build_cases(failing_once(source.union(source).coalesce(2))), workspace)
