@@ -1 +1 @@
-"""Column expressions: parsing, text keys, exact arithmetic and domain measures."""
+"""Column expressions for parsing, text keys and measures, and the array code that matching runs inside tasks."""
