@@ -1,66 +1,75 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash. That removes a
-constant share of the nodes whatever the shape of the graph, so even a long chain takes logarithmically many passes.
-Choosing is an aggregation with a map-side combine, so a node with very many neighbours is no hot spot.
+In each pass every node draws a lot and merges into the node with the lowest lot among those that one batch of edges
+connects it to, which include all its neighbours. That removes a constant share of the nodes whatever the shape of the
+graph, so even a long chain takes logarithmically many passes. Passes go on until no edge is left.
+
+A node with very many neighbours is no hot spot: choosing is an aggregation with a map-side combine, and the joins that
+move edges to their new ends salt such a node over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.disjoint_sets import DisjointSets
-from millrace.operators.joins import look_up
+from millrace.operators.joins import look_up, look_up_stored
 from millrace.session import ship_with_tasks
 from millrace.storage.scratch import materialize
-from millrace.storage.summary import Tally
 
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, finish_below: int = 200_000) -> DataFrame:
-    """For each `node` of a two-column edge list, the smallest node of its `component` and the component's `size`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` of a two-column edge list, the smallest node of its `component` and the component's `size`."""
+    hosts = component_hosts(edges)
+    components = hosts.groupBy("host").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return look_up(hosts, components, ["host"], frequency="size").drop("host")
+
 
-    Once contraction has left fewer than `finish_below` edges, one task joins up that remainder.
-    """
+def component_hosts(edges: DataFrame) -> DataFrame:
+    """A stored table of each `node` of a two-column edge list and a `host`, which all of its component share."""
     edges = materialize(edges.toDF("a", "b").dropna(), "edges")
-    merges, remaining = [], None
-    while remaining is None or remaining >= max(finish_below, 1):
+    merges = []
+    while not (merges and edges.isEmpty()):
         merges.append(materialize(_choose_hosts(edges, salt=len(merges)), "merges"))
-        contracted = Tally(_contract(edges, merges[-1]))
-        edges = materialize(contracted.frame, "edges")
-        remaining = contracted.read()["rows"]
-    if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_join_remainder, edges.schema).toDF("node", "host"))
+        edges = materialize(contract(edges, merges[-1]).distinct(), "edges")
 
-    hosts = merges.pop()
+    hosts = merges.pop().drop("degree")
     for earlier in reversed(merges):
-        moved = earlier.join(hosts.toDF("host", "final"), "host", "left")
-        hosts = moved.selectExpr("node", "coalesce(final, host) AS host")
-    hosts = materialize(hosts, "hosts")
-    components = hosts.groupBy("host").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return look_up(hosts, components, ["host"]).drop("host")
+        moved = look_up_stored(earlier, hosts.toDF("host", "final"), ["host"])
+        hosts = materialize(moved.selectExpr("node", "coalesce(final, host) AS host"), "hosts")
+    return hosts
 
 
-def _choose_hosts(edges: DataFrame, salt: int) -> DataFrame:
-    lower = f"least(struct(xxhash64(a, {salt}) AS lot, a AS node), struct(xxhash64(b, {salt}) AS lot, b AS node))"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS choice")
-    return ends.groupBy("node").agg(F.expr("min(choice).node AS host"))
-
+def contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The edges between different hosts, given a stored table of each `node`, its `host` and its `degree`."""
+    for end in ("a", "b"):
+        edges = look_up_stored(edges, hosts.toDF(end, f"host_{end}", "degree"), [end], "degree").drop("degree")
+    return edges.where("host_a != host_b").selectExpr("least(host_a, host_b) AS a", "greatest(host_a, host_b) AS b")
 
-def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
-    moved = edges.join(hosts.toDF("a", "host_a"), "a").join(hosts.toDF("b", "host_b"), "b").where("host_a != host_b")
-    return moved.selectExpr("least(host_a, host_b) AS a", "greatest(host_a, host_b) AS b").distinct()
 
-
-def _join_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges into one edge from each node to the root of its component."""
-    edges = pa.Table.from_batches(list(batches))
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    nodes, sets = ends.dictionary, DisjointSets(len(ends.dictionary))
-    sets.join(*ends.indices.to_numpy().reshape(2, -1))
-    yield pa.record_batch([nodes, nodes.take(sets.roots)], schema=edges.schema)
+def _choose_hosts(edges: DataFrame, salt: int) -> DataFrame:
+    node_type = edges.dtypes[0][1]
+    drawn = edges.selectExpr("a", "b", f"xxhash64(a, {salt}) AS lot_a", f"xxhash64(b, {salt}) AS lot_b")
+    offers = drawn.mapInArrow(_offer_hosts, f"node {node_type}, host {node_type}, lot bigint, degree bigint")
+    return offers.groupBy("node").agg(F.min_by("host", "lot").alias("host"), F.sum("degree").alias("degree"))
+
+
+def _offer_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each batch: the node with the lowest lot that the batch connects it to, and its edge count."""
+    for edges in batches:
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        lots = np.empty(len(ends.dictionary), np.int64)
+        lots[ends.indices.to_numpy()] = np.concatenate([edges["lot_a"], edges["lot_b"]])
+        by_lot = np.argsort(lots)
+        nodes, numbered = ends.dictionary.take(by_lot), np.argsort(by_lot)[ends.indices.to_numpy()]
+        sets = DisjointSets(len(nodes))
+        sets.join(*numbered.reshape(2, -1))
+        offers = [nodes, nodes.take(sets.roots), lots[by_lot][sets.roots], np.bincount(numbered)]
+        yield pa.record_batch(offers, names=["node", "host", "lot", "degree"])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import quoted_all
+from millrace.functions.names import named, quoted_all
 from millrace.storage.summary import Tally
 
 
@@ -16,11 +16,24 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({key})' for key in quoted_all(keys))})" if keys else "0L"
 
 
-def most_frequent_keys(df: DataFrame, keys: Sequence[str], top: int) -> tuple[int, dict[int, int]]:
-    """The number of rows overall, and for each of the `top` most frequent keys by its `key_hash`."""
+def row_hash(df: DataFrame) -> Column:
+    """A number that stands for all values of a row, whatever their types."""
+    values = [named(name).cast("string") if "map<" in kind else named(name) for name, kind in df.dtypes]
+    return F.xxhash64(*values, *[value.isNull() for value in values])
+
+
+def most_frequent_keys(
+    df: DataFrame, keys: Sequence[str], top: int, frequency: str | None = None
+) -> tuple[int, dict[int, int]]:
+    """The number of rows overall, and for each of the `top` most frequent keys by its `key_hash`.
+
+    With `frequency`, the table has one row per key and that column holds the counts.
+    """
     if not keys:
         rows = df.count()
         return rows, {0: rows}
-    sizes = Tally(df.groupBy(F.expr(key_hash(keys))).count(), total=F.sum("count"))
+    key = F.expr(key_hash(keys))
+    counts = df.select(key, named(frequency).alias("count")) if frequency else df.groupBy(key).count()
+    sizes = Tally(counts, total=F.sum("count"))
     largest = dict(sizes.frame.orderBy(F.desc("count")).limit(top).collect())
     return sizes.read()["total"], largest

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import quoted, quoted_all
-from millrace.operators.hot_keys import key_hash, most_frequent_keys
-from millrace.session import fits_broadcast, report_frame, task_count
+from millrace.functions.names import quoted
+from millrace.operators.hot_keys import key_hash, most_frequent_keys, row_hash
+from millrace.session import fits_broadcast, literal_frame, task_count
 from millrace.storage.scratch import materialize
 
 _SHARES_PER_TASK = 8
@@ -29,14 +29,21 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], frequency: str | None = None) -> DataFrame:
     """Left-join a table with one row per key to rows in which any key may be very frequent.
 
     The lookup is stored first. Spark then knows its true size and broadcasts it only if that is under the broadcast
-    threshold. Beyond it, the rows of each hot key are salted over several tasks, which all get its lookup row.
+    threshold. Beyond it, the rows of each hot key are salted over several tasks, which all get its lookup row. Finding
+    those keys takes a pass over the rows, unless the lookup's column `frequency` already counts each key's rows.
     """
-    stored = materialize(lookup, "lookup")
-    hot = None if fits_broadcast(stored) else _hot_keys(rows, keys)
+    return look_up_stored(rows, materialize(lookup, "lookup"), keys, frequency)
+
+
+def look_up_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], frequency: str | None = None) -> DataFrame:
+    """`look_up` in a table that is stored already."""
+    if fits_broadcast(stored):
+        return rows.join(stored, list(keys), "left")
+    hot = _hot_keys(stored if frequency else rows, keys, frequency)
     if hot is None:
         return rows.join(stored, list(keys), "left")
 
@@ -44,15 +51,15 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
         with_ways = df.join(F.broadcast(hot), F.expr(f"{key_hash(keys)} = _hot_key"), "left").fillna({"_ways": 1})
         return with_ways.withColumn("_salt", salt).drop(*hot.columns)
 
-    one_way = F.pmod(F.hash(*quoted_all(rows.columns)), F.col("_ways"))
+    one_way = F.pmod(row_hash(rows), F.col("_ways")).cast("int")
     every_way = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     return salted(rows, one_way).join(salted(stored, every_way), [*keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(df: DataFrame, keys: Sequence[str], frequency: str | None) -> DataFrame | None:
     """The keys with more than one share of the rows, and how many ways to split each. The shares bound their number."""
-    shares = _SHARES_PER_TASK * task_count(rows.sparkSession)
-    total, frequent = most_frequent_keys(rows, keys, shares)
-    ways = {key: math.ceil(count * shares / total) for key, count in frequent.items()}
+    shares = _SHARES_PER_TASK * task_count(df.sparkSession)
+    total, frequent = most_frequent_keys(df, keys, shares, frequency)
+    ways = {key: min(count, math.ceil(count * shares / total)) for key, count in frequent.items()}
     hot = [{"_hot_key": key, "_ways": count} for key, count in ways.items() if count > 1]
-    return report_frame(rows.sparkSession, hot, "_hot_key bigint, _ways int") if hot else None
+    return literal_frame(df.sparkSession, hot, "_hot_key bigint, _ways int") if hot else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,8 +11,9 @@ from contextvars import copy_context
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
@@ -69,6 +71,12 @@ def report_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], s
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
+def literal_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few records of numbers, text and lists as a DataFrame that is plain SQL: one literal in the plan."""
+    literal = F.from_json(F.lit(json.dumps(list(records))), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(literal))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

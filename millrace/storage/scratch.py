@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,6 +65,15 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what a step returns, and free the tables that it stored on the way."""
+    folder = paths.join(_scope.get() or new_folder(spark, "table"), f"{label}-{uuid.uuid4().hex}")
+    with scratch_scope(spark):
+        result = step()
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 def materialize_with_period(df: DataFrame, label: str, date_column: str) -> tuple[DataFrame, Column]:
     """`materialize`, and a condition on the date column that holds from the first day of the rows to their last.
 
