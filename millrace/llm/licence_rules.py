@@ -99,7 +99,7 @@ SENTENCES = {
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software must display",
     "BsdEndorsement": "be used to endorse or promote products derived from this software",
-    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "ZlibGrant": "permission is granted to anyone to use this software for any purpose including commercial",
     "ZlibOrigin": "the origin of this software must not be misrepresented",
     "UnlicenseGrant": "this is free and unencumbered software released into the public domain",
@@ -110,7 +110,7 @@ SENTENCES = {
     "AsIs": r"\b(?:provided|distributed)\b.{0,60}? as is\b",
     "NoWarranty": "distributed in the hope that it will be useful but without any warranty",
     "NoLiability": "in no event (?:shall|will).{0,80}? liable",
-    "RightsReserved": "all rights reserved|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados",
+    "RightsReserved": "all rights reserved|tous droits réservés|alle rechte vorbehalten|derechos reservados",
     "Copyright": r"\bcopyright (?:c |copyright )?[0-9]{4}",
 }
 

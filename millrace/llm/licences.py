@@ -22,7 +22,7 @@ UNKNOWN = "Unknown"
 
 _SENTENCE_END = "|".join(
     [
-        r"[.!?;](?<!\b(?i:v|ver|inc|ltd|corp|co|e\.g|i\.e)\.)[\"')]*+\s",
+        r"[.!?;](?<!\b(?i:v|ver|inc|ltd|corp|co|e\.g|i\.e)\.)[\"')]*+\s(?!\W{0,20}(?:either\W{1,20})?version)",
         r":(?<=\b(?i:met|conditions|restrictions):)",
         r"\n[^\p{L}\p{N}\n]*+(?:\n|(?=Copyright|SPDX|Licen[sc]e:|Licensed|Released|All rights|This ))",
     ]
