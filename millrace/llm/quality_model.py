@@ -131,7 +131,11 @@ def fit_quality_model(examples: DataFrame, training: Training = Training()) -> Q
         shape = [len(edges[feature]) + 1 for feature in term]
         cells, grid = np.ravel_multi_index(bins[list(term)], shape), np.indices(shape).reshape(len(term), -1).T
         sums = [np.bincount(cells, derivative, len(grid)) for derivative in derivatives]
-        table = Tree.grow(grid, *sums, depth=2, penalty=training.penalty).predict(grid)
+        if len(term) == 1:
+            tree = Tree.grow(grid, *sums, depth=2, penalty=training.penalty)
+        else:
+            tree = Tree.quadrants(*(summed.reshape(shape) for summed in sums), training.penalty)
+        table = tree.predict(grid)
         return table.reshape(shape), table[cells]
 
     def boost(terms: list[tuple[int, ...]]) -> None:

@@ -36,6 +36,22 @@ class Tree:
         sides = [cls.grow(points[at], residuals[at], weights[at], depth - 1, penalty) for at in (is_low, ~is_low)]
         return cls(0.0, *best, *sides)
 
+    @classmethod
+    def quadrants(cls, residuals: np.ndarray, weights: np.ndarray, penalty: float) -> Tree:
+        """The best tree that cuts two features once each, given the derivatives summed per pair of their values.
+
+        Both cuts are chosen together. Growing one level at a time would miss an interaction that neither shows alone.
+        """
+
+        def corners(cells: np.ndarray) -> np.ndarray:
+            low = cells.cumsum(axis=0).cumsum(axis=1)
+            return np.array([low, low[:, -1:] - low, low[-1:] - low, low[-1, -1] - low[:, -1:] - low[-1:] + low])
+
+        values = corners(residuals) / (corners(weights) + penalty)
+        first, second = map(int, np.unravel_index((values * corners(residuals)).sum(axis=0).argmax(), residuals.shape))
+        leaves = [cls(float(value)) for value in values[:, first, second]]
+        return cls(0.0, 0, first, cls(0.0, 1, second, *leaves[:2]), cls(0.0, 1, second, *leaves[2:]))
+
     def predict(self, points: np.ndarray) -> np.ndarray:
         """The value of each point's leaf."""
         if self.low is None:
