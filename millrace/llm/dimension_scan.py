@@ -74,7 +74,8 @@ def scan_shard(shard: pa.Table, visits: pa.Table, rotation: np.ndarray, limits:
         step = max(1, _VALUES_AT_ONCE // (len(members) * len(rotation)))
         for askers in (waiting[start : start + step] for start in range(0, len(waiting), step)):
             radii = 2 + _ROUNDING - 2 * (best.floors[askers] / query_lengths[askers])[:, None] / lengths[members]
-            left, right = _survivors([b[askers] for b in query_blocks], [b[members] for b in blocks], radii, limits)
+            tile = [block[askers] for block in query_blocks], [block[members] for block in blocks]
+            left, right = surviving_pairs(*tile, radii, limits)
             others = query_ids[askers[left]] != ids[members[right]]
             asker, member = askers[left[others]], members[right[others]]
             # Adding from left to right gives equal vectors equal scores, wherever they lie.
@@ -84,7 +85,7 @@ def scan_shard(shard: pa.Table, visits: pa.Table, rotation: np.ndarray, limits:
     return pa.table({"query_id": query_ids[asker], "id": best.ids[asker, place], "score": best.scores[asker, place]})
 
 
-def _survivors(
+def surviving_pairs(
     queries: list[np.ndarray], members: list[np.ndarray], radii: np.ndarray, limits: list[float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that no test rejects. All pairs read the first block; each later one is read by those still left."""

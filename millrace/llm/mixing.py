@@ -55,7 +55,8 @@ class Mix:
 
 def weights_by_name(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """Named sources get their weight, and all others the default."""
-    table = F.create_map(*[F.lit(part) for name, weight in weights.items() for part in (name, float(weight))])
+    entries = [F.lit(part) for name, weight in weights.items() for part in (name, float(weight))]
+    table = F.create_map(*entries).cast("map<string, double>")
     return lambda sources: sources.withColumn("weight", F.coalesce(table[F.col("source")], F.lit(float(default))))
 
 

@@ -45,7 +45,8 @@ _PERSONAL = {
     ),
 }
 _LOOK_ALIKES = [
-    *["20##-0N-1#", "1#.0N.19##", "1#/0N/20##", "19##-20##", "20##-0N-1# 1#:3#", "1#:3#:4#", "N##-N###", "19## 19## 20##"],
+    *["20##-0N-1#", "1#.0N.19##", "1#/0N/20##", "19##-20##", "20##-0N-1# 1#:3#", "1#:3#:4#"],
+    *["N##-N###", "19## 19## 20##"],
     *["N## ### ###", "N#.###.###", "N.###.###.###", "N#.######", "N## ## ####", "N#####", "N########", "1#########"],
     *["N#########", "1############", "N###############", "N### #### #### ####", "N##############", "N# N# N# N# N#"],
     *["978-#-###-#####-#", "N##.N##.N##.9##", "HH:HH:HH:HH:HH:HH", "LL##LLLL####LLLL", "LLLL##L#LL##LLLL#LLL"],

@@ -33,7 +33,7 @@ WITH {_WORDS}, windows AS (
     SELECT doc_id FROM judged QUALIFY bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING)
 ), counted AS (
     SELECT *, (SELECT count(*) FROM covered WHERE covered.doc_id = split.doc_id) AS n_repeat_words,
-        list_filter(string_split(text, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM split
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
