@@ -6,7 +6,9 @@ split by expressions instead: first into record texts, then into field names and
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from io import StringIO
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -68,8 +70,27 @@ def json_records(document: Column) -> Column:
 
 
 def xml_records(document: Column) -> Column:
-    """The children of the root as JSON objects of their own children's text, or null if the XML is ill-formed."""
-    return F.arrow_udf(_xml_batch, "array<string>")(document)
+    """The `xml_children` of a document as an array, or null if it is null, empty or ill-formed."""
+    records = "array<struct<name: string, names: array<string>, fields: array<string>>>"
+    return F.arrow_udf(_xml_batch, records)(document)
+
+
+def xml_children(source: IO) -> Iterator[dict]:
+    """Each child of the root: its `name`, and the `names` and `fields` (leading text) of its own children.
+
+    Names lose their namespace. Only one child is held in memory at a time.
+    """
+
+    def name(element: ElementTree.Element) -> str:
+        return element.tag.rpartition("}")[2]
+
+    events = ElementTree.iterparse(source, ["start", "end"])
+    (_, root), depth = next(events), 0
+    for event, element in events:
+        depth += 1 if event == "start" else -1
+        if depth == 0:
+            yield {"name": name(element), "names": list(map(name, element)), "fields": [part.text for part in element]}
+            root.clear()
 
 
 def json_fields(record: Column) -> Column:
@@ -78,14 +99,11 @@ def json_fields(record: Column) -> Column:
 
 
 def _xml_batch(documents: pa.Array) -> pa.Array:
-    def records(document: str | None) -> list[str] | None:
+    def records(document: str | None) -> list[dict] | None:
         try:
-            root = ElementTree.fromstring(document) if document else None
+            return list(xml_children(StringIO(document)))
         except ElementTree.ParseError:
             return None
-        return None if root is None else ["{" + ",".join(map(member, record)) + "}" for record in root]
-
-    def member(field: ElementTree.Element) -> str:
-        return f"{json.dumps(field.tag.rpartition('}')[2])}:{json.dumps(field.text)}"
 
-    return pa.array([records(document) for document in documents.to_pylist()], pa.list_(pa.string()))
+    record = pa.struct({"name": pa.string(), "names": pa.list_(pa.string()), "fields": pa.list_(pa.string())})
+    return pa.array([records(document) for document in documents.to_pylist()], pa.list_(record))

@@ -2,47 +2,40 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.names import ROW_ID, quoted_all
 from millrace.operators.columns import null_non_finite
 from millrace.operators.joins import look_up
 from millrace.operators.keys import add_surrogate_key
+from millrace.sources.formats import PLACE, ROW_BITS, scan_csv, scan_json, scan_parquet, scan_xml, with_places
 from millrace.storage import paths
 from millrace.storage.datasets import Dataset, MissingInput
 from millrace.storage.scratch import materialize
 
 Schema = StructType | str | None
 
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {"header": True, "multiLine": True, "escape": '"', "inferSchema": True},
-    "json": {},
-    "xml": {"rowTag": "row"},
-}
-SUFFIXES = tuple(_READ_OPTIONS)
-
-# `monotonically_increasing_id` keeps a row's place within its task in this many low bits.
-_ROW_BITS = 33
+_SCANS = {"parquet": scan_parquet, "csv": scan_csv, "json": scan_json, "xml": scan_xml}
+SUFFIXES = tuple(_SCANS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema = None, **options) -> DataFrame:
-    """CSV with a header. Pass `multiLine=False` if no value has line breaks; large files are then read in parallel."""
+    """CSV with a header. A record with extra fields or an open quote is an error, unless a Spark `mode` is given.
+
+    If no value has line breaks, pass `multiLine=False` or turn `spark.millrace.csv.lineBreaksInValues` off. Large files
+    are then read in parallel.
+    """
     return _read(spark, "csv", path, schema, options)
 
 
 def read_json(spark: SparkSession, path: str, schema: Schema = None, **options) -> DataFrame:
-    """JSON files that each hold an array of records, or else one record per line."""
+    """JSON files that each hold an array of records or one record per line. A folder may have both kinds."""
     return _read(spark, "json", path, schema, options)
 
 
 def read_xml(spark: SparkSession, path: str, schema: Schema = None, **options) -> DataFrame:
-    """XML in which each child of the root is a record and its children are the fields. `rowTag` picks other records."""
+    """XML in which each child of the root is a record and its children are text fields. `rowTag` picks others."""
     return _read(spark, "xml", path, schema, options)
 
 
@@ -88,36 +81,15 @@ def stem(path: str) -> str:
 def _read(
     spark: SparkSession, file_format: str, path: str, schema: Schema, options: dict, numbered: bool = True
 ) -> DataFrame:
-    options = _READ_OPTIONS[file_format] | _layout(spark, file_format, path) | options
-    reader = spark.read.format(file_format).options(**options)
-    scan = (reader.schema(schema) if schema else reader).load(str(path))
-    table = _with_row_ids(scan) if numbered and ROW_ID not in scan.columns else scan
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    scan = _SCANS[file_format](spark, str(path), struct, options)
+    table = _with_row_ids(with_places(scan)) if numbered and ROW_ID not in scan.columns else scan.drop(*PLACE)
     return table if file_format == "parquet" else null_non_finite(table)
 
 
-def _layout(spark: SparkSession, file_format: str, path: str) -> dict[str, object]:
-    """Options that follow from the first file with records. With wrong ones Spark would silently skip records."""
-    files = spark.read.text(str(path)).inputFiles() if file_format in ("json", "xml") else []
-    for file in sorted(files):
-        start = paths.read_start(spark, unquote(file)).lstrip("\ufeff \t\r\n")
-        tags = re.findall(r"<([^\s!?/>]+)", re.sub(r"(?s)<!--.*?-->", "", start))
-        if file_format == "json" and start:
-            return {"multiLine": start.startswith("[")}
-        if file_format == "xml" and len(tags) > 1:
-            return {"rowTag": tags[1]}
-    return {}
-
-
-def _with_row_ids(scan: DataFrame) -> DataFrame:
+def _with_row_ids(placed: DataFrame) -> DataFrame:
     """Number the rows by file name and then by place in the file, with gaps, however Spark has split the files."""
-    split = ["_file", "_split_start"]
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias(split[0]),
-        F.col("_metadata.file_block_start").alias(split[1]),
-        F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1).alias("_place"),
-    )
-    placed = materialize(placed, "input")
-    numbered = look_up(placed, add_surrogate_key(placed.select(*split).distinct(), "_split_no", split), split)
-    row_id = f"shiftleft(_split_no - 1, {_ROW_BITS}) + _place + 1"
-    return numbered.selectExpr(f"{row_id} AS {ROW_ID}", *quoted_all(scan.columns))
+    split, stored = list(PLACE[:2]), materialize(placed, "input")
+    numbered = look_up(stored, add_surrogate_key(stored.select(*split).distinct(), "_split_no", split), split)
+    row_id = f"shiftleft(_split_no - 1, {ROW_BITS}) + _place + 1"
+    return numbered.selectExpr(f"{row_id} AS {ROW_ID}", *quoted_all(placed.drop(*PLACE).columns))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.names import named
 from millrace.functions.records import csv_fault, csv_fields, csv_records, json_fields, json_records, xml_records
 from millrace.functions.text import blank_to_null, strip
-from millrace.session import report_frame, task_count
+from millrace.session import task_count
 
 # Feeds served by web APIs, which answer failures with an error page or a short status table.
 API_FEEDS = ("cases_api",)
@@ -20,18 +19,21 @@ MIN_API_COLUMNS = 3
 CHECKED_RECORDS = 5
 
 _RECORDS_PER_SLICE = 1000
-_DOCUMENT_READERS = {"csv": csv_records, "json": json_records, "xml": xml_records}
+_SPLITTERS = {"csv": csv_records, "json": json_records}
 
 
 def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of `<folder>/<feed>/` as a table of downloads.
 
     Spark lists files of zero bytes but does not scan them, so they are added from its listing, without a time.
+    The listing stays in the JVM.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     scanned = files.withColumn("path", F.substring_index("path", "/", -2))
-    listed = [{"path": "/".join(unquote(uri).split("/")[-2:])} for uri in files.inputFiles()]
-    empty = report_frame(spark, listed, "path string").join(scanned, "path", "left_anti")
+    listing = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    uris = DataFrame(spark._jsparkSession.createDataset(listing, spark._jvm.Encoders.STRING()).toDF(), spark)
+    listed = uris.selectExpr("substring_index(url_decode(replace(value, '+', '%2B')), '/', -2) AS path")
+    empty = listed.join(scanned, "path", "left_anti")
     return scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "substring_index(path, '/', 1) AS feed",
@@ -74,14 +76,41 @@ def feed_summary(checked: DataFrame) -> DataFrame:
     return checked.groupBy("feed").agg(*map(F.expr, ["count(*) AS files", "count_if(valid) AS valid_files", megabytes]))
 
 
-def read_records(files: DataFrame, formats: Sequence[str] = tuple(_DOCUMENT_READERS)) -> DataFrame:
+def read_records(files: DataFrame, formats: Sequence[str] = ("csv", "json", "xml")) -> DataFrame:
     """One row per record: its file, `record_no` from 1, `record` text, field `names` and `fields`, and any `problem`.
 
-    Names are trimmed and in lower case. A file that cannot be used gives one row with only its problem. Files are
-    cut into slices of records that are spread over the cluster, so a huge file is parsed by many tasks.
+    Names are trimmed and in lower case. A file that cannot be used gives one row with only its problem. CSV and
+    JSON files are cut into slices of records that are spread over the cluster, so a huge one is parsed by many tasks.
+    Only XML files pass through Python.
     """
-    slices = _slices(check_landed_files(files), formats)
-    return _fields(slices.repartition(task_count(files.sparkSession), "file_id", "slice_no"))
+    checked, is_xml = check_landed_files(files), (named("format") == "xml").eqNullSafe(True) & F.lit("xml" in formats)
+    slices = _slices(checked.where(~is_xml), [name for name in formats if name in _SPLITTERS])
+    split = _fields(slices.repartition(task_count(files.sparkSession), "file_id", "slice_no"))
+    if "xml" not in formats:
+        return split
+    parsed = read_xml_records(files).withColumn("names", _field_names(named("names")))
+    return split.unionByName(parsed.drop("record_name"), allowMissingColumns=True)
+
+
+def read_xml_records(files: DataFrame) -> DataFrame:
+    """One row per child of an XML file's root: its file, `record_no`, `record_name`, field `names` and `fields`.
+
+    Names and values are as in the file. A file that cannot be used gives one row with only its `problem`.
+    """
+    documents = files.where(r"file_name RLIKE r'(?i)\.xml\z'").withColumn("records", xml_records(named("body")))
+    problem = "IF(body IS NULL, 'missing', IF(body = '', 'empty', IF(records IS NULL, 'ill_formed', NULL)))"
+    records = documents.selectExpr("file_id", "file_name", f"{problem} AS problem", "records").selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (place, child)"
+    )
+    return records.where("child IS NOT NULL OR problem IS NOT NULL").selectExpr(
+        "file_id",
+        "file_name",
+        "place + 1L AS record_no",
+        "child.name AS record_name",
+        "child.names",
+        "child.fields",
+        "problem",
+    )
 
 
 def raw_field(*names: str) -> Column:
@@ -99,7 +128,7 @@ def _slices(checked: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Per file, numbered slices of its `records`, each with the file's CSV `header` and its `problem`, if any."""
     file_format, records, body = named("format"), named("records"), F.when(named("valid"), named("body"))
     is_csv = file_format == "csv"
-    documents = [_DOCUMENT_READERS[name](F.when(file_format == name, body)) for name in formats]
+    documents = [_SPLITTERS[name](F.when(file_format == name, body)) for name in formats]
     problem = (
         F.when(~named("valid"), named("reason"))
         .when(~file_format.isin(*formats), "unknown_format")
@@ -115,16 +144,16 @@ def _slices(checked: DataFrame, formats: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields(slices: DataFrame) -> DataFrame:
-    """One row per record of the slices, taken apart into names and values."""
+def _field_names(names: Column) -> Column:
+    return F.transform(names, lambda name: F.lower(strip(name)))
 
-    def field_names(names: Column) -> Column:
-        return F.transform(names, lambda name: F.lower(strip(name)))
 
+def _fields(slices: DataFrame) -> DataFrame:
+    """One row per record of the slices, taken apart into names and values."""
     record, members, fields, header = map(named, ["record", "members", "fields", "header"])
     is_csv = named("format") == "csv"
     return (
-        slices.withColumn("header", field_names(csv_fields(header)))
+        slices.withColumn("header", _field_names(csv_fields(header)))
         .selectExpr("* EXCEPT (records)", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
         .withColumn("members", json_fields(F.when(~is_csv, record)))
         .withColumn("fields", F.when(is_csv, csv_fields(record)).otherwise(F.map_values(members)))
@@ -133,7 +162,7 @@ def _fields(slices: DataFrame) -> DataFrame:
             "file_name",
             F.expr(f"slice_no * {_RECORDS_PER_SLICE}L + place + 1 AS record_no"),
             "record",
-            F.coalesce(header, field_names(F.map_keys(members))).alias("names"),
+            F.coalesce(header, _field_names(F.map_keys(members))).alias("names"),
             "fields",
             F.coalesce("problem", F.when(is_csv, csv_fault(record, fields, header))).alias("problem"),
         )

@@ -57,13 +57,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
-def read_start(spark: SparkSession, path: str, size: int = 1 << 16) -> str:
-    """The first `size` bytes of a UTF-8 file of any length, from which to tell its layout."""
-    system, location = resolve(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readNBytes(size)).decode("utf-8", errors="ignore")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = resolve(spark, path)
