@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from millrace.functions.arithmetic import ratio
 from millrace.functions.music import first_artist, match_key
 from millrace.functions.names import ROW_ID, named, quoted_all
 from millrace.functions.selection import linking, most_similar
+from millrace.functions.signatures import Signer, aligned_chunks, minhash_bands
 from millrace.functions.text import normalise_text, sort_words
 from millrace.operators.columns import null_non_finite, rename_by_map, require_columns, require_columns_not_null
 from millrace.operators.components import connected_components
 from millrace.operators.joins import look_up
 from millrace.operators.series import Series
-from millrace.operators.similarity_join import similar_pairs
+from millrace.operators.similarity_join import SignatureIndex, similar_pairs
 from millrace.settings import Settings
 from millrace.storage.scratch import materialize
 
@@ -39,8 +41,7 @@ CATALOG_ALIASES = {
 TRACK = ["title", "artist_main"]
 KEYS = ["title_key", "artist_key"]
 
-# Rules as SQL for what must be equal and what must be similar: to match a track, and to link two catalog entries.
-_FUZZY_RULES = (("title_key", "artist_key"), ("''", "match_key"))
+# What must be equal and what must be similar to link two catalog entries.
 _LINK_RULES = (("artist_key", "title_key"), ("title_key", "artist_key"))
 
 
@@ -62,36 +63,54 @@ def with_track_keys(tracks: DataFrame) -> DataFrame:
     return tracks.withColumns({key: normalise_text(named(name)) for key, name in zip(KEYS, TRACK)})
 
 
+class FuzzyIndex(NamedTuple):
+    """The signatures of a catalog's entries for the two fuzzy rules."""
+
+    artists: SignatureIndex
+    keys: SignatureIndex
+
+    @classmethod
+    def of(
+        cls, index: DataFrame, threshold: float, signer: Signer = aligned_chunks, titles: DataFrame | None = None
+    ) -> FuzzyIndex:
+        """`signer` is for the whole keys. If only certain `titles` will be searched, only their artists are signed."""
+        namesakes = index if titles is None else index.join(titles, "title_key", "left_semi")
+        artists = _texts(namesakes, "artist_key", "catalog_line_no", "title_key")
+        keys = _texts(index, "match_key", "catalog_line_no")
+        return cls(SignatureIndex.of(artists, threshold, ["title_key"]), SignatureIndex.of(keys, threshold, (), signer))
+
+
 def match_tracks(
-    tracks: DataFrame, index: DataFrame, threshold: float = Settings.match_threshold, approximate: bool = False
+    tracks: DataFrame,
+    index: DataFrame,
+    threshold: float = Settings.match_threshold,
+    approximate: bool = False,
+    signed: FuzzyIndex | None = None,
 ) -> DataFrame:
     """Add the match type, score and `catalog_line_no` to distinct tracks. `index` is a stored `prepare_catalog`.
 
     The first rule that applies decides: the same title and artist ('exact'), the same title and the most similar
     artist ('fuzzy_artist'), the most similar title and artist together ('fuzzy'), or else 'no_match'. Ties go to
-    the earliest catalog line. Both fuzzy rules share one similarity join, which only the inexact tracks enter.
+    the earliest catalog line. Each rule sees only the tracks that the rules before it have left.
 
-    With `approximate`, the last rule considers only entries that share the start or end of a word with the track.
+    With `approximate`, the last rule finds its candidates by MinHash. A caller that matches again and again passes
+    the catalog's stored signatures as `signed`.
     """
     exact = with_track_keys(tracks).join(index.selectExpr(*KEYS, "catalog_line_no AS exact_line_no"), KEYS, "left")
     exact = materialize(exact, "tracks")
     inexact = require_columns_not_null(exact.where("exact_line_no IS NULL"), KEYS).select(*KEYS).distinct()
+    signed = signed or FuzzyIndex.of(index, threshold, minhash_bands if approximate else aligned_chunks, inexact)
 
-    pairs = similar_pairs(
-        _compared_texts(_with_match_key(inexact), _FUZZY_RULES, KEYS),
-        _compared_texts(index, _FUZZY_RULES, ["catalog_line_no"]),
-        threshold,
-        blocks=["rule", "scope"],
-        approximate=F.expr("rule = 2") if approximate else None,
-        selection=most_similar,
-    )
-    best = pairs.groupBy("left.title_key", "left.artist_key").agg(
-        F.expr("min(struct(`left`.rule, -score AS shortfall, `right`.catalog_line_no)) AS best")
-    )
-    return exact.join(best, KEYS, "left").selectExpr(
+    def best(entries: SignatureIndex, texts: DataFrame, rule: str) -> DataFrame:
+        winner = f"min(struct(-score AS shortfall, `right`.catalog_line_no, '{rule}' AS rule)) AS best"
+        return entries.pairs(texts, most_similar).groupBy("left.title_key", "left.artist_key").agg(F.expr(winner))
+
+    by_artist = materialize(best(signed.artists, _texts(inexact, "artist_key", *KEYS), "fuzzy_artist"), "by_artist")
+    remaining = _with_match_key(inexact.join(by_artist, KEYS, "left_anti"))
+    by_key = best(signed.keys, _texts(remaining, "match_key", *KEYS), "fuzzy")
+    return exact.join(by_artist.union(by_key), KEYS, "left").selectExpr(
         *quoted_all(tracks.columns),
-        """CASE WHEN exact_line_no IS NOT NULL THEN 'exact' WHEN best.rule = 1 THEN 'fuzzy_artist'
-                WHEN best.rule = 2 THEN 'fuzzy' ELSE 'no_match' END AS audio_match_type""",
+        "IF(exact_line_no IS NOT NULL, 'exact', coalesce(best.rule, 'no_match')) AS audio_match_type",
         "IF(exact_line_no IS NOT NULL, 100D, coalesce(-best.shortfall, 0D)) AS audio_match_score",
         "coalesce(exact_line_no, best.catalog_line_no) AS catalog_line_no",
     )
@@ -166,7 +185,8 @@ def duplicate_clusters(index: DataFrame, threshold: float = Settings.match_thres
     firsts = texts.groupBy(*spelling).agg(F.expr("min(catalog_line_no) AS first_line_no"), F.expr("count(*) AS copies"))
     firsts = materialize(firsts, "spellings")
     reordered = texts.join(firsts.where("copies > 1"), spelling).select("catalog_line_no", "first_line_no")
-    similar = similar_pairs(firsts.drop("copies"), None, threshold, blocks=["rule", "scope"], selection=linking)
+    rivals = firsts.join(firsts.groupBy("rule", "scope").count().where("count > 1"), ["rule", "scope"], "left_semi")
+    similar = similar_pairs(rivals.drop("copies"), None, threshold, blocks=["rule", "scope"], selection=linking)
     clusters = connected_components(reordered.union(similar.select("left.first_line_no", "right.first_line_no")))
     return index.join(clusters.withColumnRenamed("node", "catalog_line_no"), "catalog_line_no", "left").selectExpr(
         "catalog_line_no",
@@ -180,6 +200,10 @@ def _with_match_key(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("match_key", match_key(*map(named, KEYS)))
 
 
+def _texts(keyed: DataFrame, compared: str, *kept: str) -> DataFrame:
+    return keyed.select(*kept, sort_words(named(compared)).alias("text"))
+
+
 def _compared_texts(keyed: DataFrame, rules: Sequence[tuple[str, str]], kept: Sequence[str]) -> DataFrame:
     """For each row and `rule`, numbered from 1: the `scope` that must be equal and the `text` that must be similar."""
     cases = ", ".join(f"{rule}, {scope}, {text}" for rule, (scope, text) in enumerate(rules, start=1))

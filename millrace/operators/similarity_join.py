@@ -3,194 +3,197 @@
 Pairs are narrowed down in three steps, none of which can lose one that reaches the threshold: texts must share a
 signature, their lengths and character tallies must be close, and the few pairs that are left are scored.
 
-Spark brings the texts together by a key that similar ones have in common. Normally that is their block, and each
-task signs the texts that it receives. Once blocks are so large that spreading them would take more copies of a
-text than it has signatures, texts are signed before the shuffle and the signature becomes the key. Either way, a key
-that is too crowded for one task, such as a prolific artist, is spread over a grid of tasks and nothing is left out.
+Spark shuffles the texts by signature. Signatures are hashed into one bucket per task, and a text travels once to each
+bucket that it has signatures in, taking only those along. A bucket that is too crowded for one task, say by a prolific
+artist, is spread over a grid of tasks and nothing is left out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.candidates import Pairs, candidate_pairs
 from millrace.functions.names import quoted_all
 from millrace.functions.selection import Selection, all_similar
-from millrace.functions.signatures import Signer, aligned_chunks, all_alike, word_edges
+from millrace.functions.signatures import EDIT_BITS, Signed, Signer, aligned_chunks
 from millrace.functions.similarity import Texts
-from millrace.session import number_setting, report_frame, ship_with_tasks, task_count
+from millrace.session import fits_broadcast, number_setting, report_frame, ship_with_tasks, task_count
 from millrace.storage.scratch import materialize
-from millrace.storage.summary import Tally
 
 ship_with_tasks(__name__)
 
 TASK_CHARACTERS_SETTING = "spark.millrace.similarity.maxTaskCharacters"
-MAX_COPIES_SETTING = "spark.millrace.similarity.maxCopies"
 _TASK_CHARACTERS = 16_000_000
-_MAX_COPIES = 100
-# Keys with fewer characters than this are not worth spreading.
-_MIN_CROWD = 100_000
-# What a row weighs apart from its text, in characters.
+# About two thousand texts, with all their copies and signatures. Fewer are not worth a task.
+_MIN_TASK_CHARACTERS = 1_000_000
+_SIGNED_AT_ONCE = 100_000
+# What a row weighs apart from its text, in characters. A signature weighs one.
 _ROW_WEIGHT = 10
 
-_SIGNERS = (aligned_chunks, word_edges, all_alike)
-
 
 def similar_pairs(
     left: DataFrame,
     right: DataFrame | None,
     threshold: float,
     blocks: Sequence[str] = (),
-    approximate: Column | None = None,
     selection: Selection = all_similar,
 ) -> DataFrame:
     """The distinct pairs of rows that agree in the `blocks` columns and whose `text` is at least so similar.
 
     Returns the two rows as the structs `left` and `right`, and their `score`. Without a `right` table, `left` is
     joined with itself and each pair of different texts comes once. Rows with a null text have no partners.
-
-    In the blocks for which `approximate` holds, only texts that share the start or end of a word are compared.
     `selection` lets tasks leave out the pairs that the caller has no use for.
     """
-    if not 0 < threshold <= 100:
-        raise ValueError("threshold must be above 0 and at most 100")
-    spark, alone = left.sparkSession, right is None
-    sides = _keyed(left, "left", blocks, approximate), _keyed(left if alone else right, "right", blocks, approximate)
-    grid = _Grid.measure(sides[0].unionByName(sides[1], allowMissingColumns=True))
-    if grid.copies > number_setting(spark, MAX_COPIES_SETTING, _MAX_COPIES):
-        texts = grid.texts.repartition(task_count(spark), "left", "right")
-        grid = _Grid.measure(texts.mapInArrow(partial(_key_by_signature, threshold), texts.schema))
-
-    schema = grid.texts.selectExpr("`left`", "`right`", "CAST(NULL AS DOUBLE) AS score").schema
-    pairs = grid.spread().mapInArrow(partial(_find_pairs, threshold, selection, alone), schema)
-    # Keys are hashes. Comparing the blocks themselves turns a collision into a discarded pair.
-    same_block = [f"`left`.{name} <=> `right`.{name}" for name in quoted_all(blocks)]
-    return pairs.where(" AND ".join(same_block) or "true").distinct()
-
-
-def _keyed(table: DataFrame, side: str, blocks: Sequence[str], approximate: Column | None) -> DataFrame:
-    """Each row as a struct named after its side, with the `key` of its block, its `weight` and its `signer`."""
-    exact, rough = _SIGNERS.index(aligned_chunks), _SIGNERS.index(word_edges)
-    signer = F.lit(exact) if approximate is None else F.when(approximate, rough).otherwise(exact)
-    return table.withColumn("_signer", signer).selectExpr(
-        f"xxhash64({', '.join(['0', *quoted_all(blocks)])}) AS key",
-        "_signer AS signer",
-        f"length(text) + {_ROW_WEIGHT} AS weight",
-        f"struct(* EXCEPT (_signer)) AS `{side}`",
-    )
+    index = SignatureIndex.of(left if right is None else right, threshold, blocks)
+    return index.pairs(left, selection, in_one_order=right is None)
 
 
 @dataclass(frozen=True)
-class _Grid:
-    """Stored texts and how to deal them out to tasks.
-
-    crowded: for each key that is too much for one task, into how many parts its left and right texts are split.
-    copies: how many tasks the average text goes to.
-    """
+class SignatureIndex:
+    """The right side of a similarity join: its `entries` by bucket, and how left texts must be signed to meet them."""
 
-    texts: DataFrame
-    crowded: list[dict[str, int]]
-    tasks: int
-    copies: float
+    entries: DataFrame
+    threshold: float
+    blocks: Sequence[str]
+    signer: Signer
+    buckets: int
+    is_stored: bool = False
 
     @classmethod
-    def measure(cls, keyed: DataFrame) -> _Grid:
-        """Each crowded key fills a fixed part of a task, so their number is bounded by the number of tasks."""
-        spark, tally = keyed.sparkSession, Tally(keyed, weight=F.sum("weight"))
-        texts = materialize(tally.frame, "texts").where("weight IS NOT NULL")
-        total, tasks = tally.read()["weight"], task_count(spark)
-        room = number_setting(spark, TASK_CHARACTERS_SETTING, _TASK_CHARACTERS)
-        crowd = min(max(total // (4 * tasks), _MIN_CROWD), room // 4)
-
-        sides = [F.expr(f"sum(IF(`{side}`.text IS NULL, 0, weight)) AS {side}s") for side in ("left", "right")]
-        weights = texts.groupBy("key").agg(*sides).where(f"lefts + rights > {crowd}").collect() if total > crowd else []
-        all_pairs = sum(lefts * rights for _, lefts, rights in weights)
-        crowded, copied = [], total
-        for key, lefts, rights in weights:
-            left_ways, right_ways = _ways(lefts, rights, math.ceil(tasks * lefts * rights / max(all_pairs, 1)), room)
-            crowded.append({"key": key, "left_ways": left_ways, "right_ways": right_ways})
-            copied += lefts * (right_ways - 1) + rights * (left_ways - 1)
-        needed = max(min(tasks, copied // _MIN_CROWD + 1), math.ceil(copied / room))
-        return cls(texts, crowded, needed, copied / max(total, 1))
-
-    def spread(self) -> DataFrame:
-        """Send a left text to one row of its key's grid and a right text to one column, so each pair meets once."""
-        cells = self.texts.selectExpr("*", "0 AS cell")
-        if self.crowded:
-            ways = report_frame(self.texts.sparkSession, self.crowded, "key bigint, left_ways int, right_ways int")
-            row = "pmod(hash(`left`), left_ways) * right_ways + turn"
-            column = "turn * right_ways + pmod(hash(`right`), right_ways)"
-            turns = "sequence(0, coalesce(IF(`right` IS NULL, right_ways, left_ways), 1) - 1)"
-            cells = (
-                self.texts.join(F.broadcast(ways), "key", "left")
-                .selectExpr("*", f"explode({turns}) AS turn")
-                .selectExpr("*", f"coalesce(IF(`right` IS NULL, {row}, {column}), 0) AS cell")
-            )
-        task = F.expr(f"int(pmod(pmod(key, {self.tasks}) + cell, {self.tasks}))")
-        return cells.repartitionById(self.tasks, task).selectExpr(*quoted_all(self.texts.columns))
+    def of(
+        cls, texts: DataFrame, threshold: float, blocks: Sequence[str] = (), signer: Signer = aligned_chunks
+    ) -> SignatureIndex:
+        """An index of rows with a `text`. Nothing is computed yet."""
+        if not 0 < threshold <= 100:
+            raise ValueError("threshold must be above 0 and at most 100")
+        unsigned = cls(texts, threshold, blocks, signer, task_count(texts.sparkSession))
+        return replace(unsigned, entries=unsigned._signed(texts, "right"))
+
+    def stored(self) -> SignatureIndex:
+        """The index computed once for many searches. A small search then shuffles only the entries that it hits."""
+        return replace(self, entries=materialize(self.entries, "signatures"), is_stored=True)
+
+    def pairs(self, left: DataFrame, selection: Selection = all_similar, in_one_order: bool = False) -> DataFrame:
+        """The `similar_pairs` of these rows and the indexed ones."""
+        probes, entries = self._signed(left, "left"), self.entries
+        if self.is_stored:
+            probes = materialize(probes, "probes")
+            entries = _hit_by(probes, entries) if fits_broadcast(probes) else entries
+        texts = materialize(probes.unionByName(entries, allowMissingColumns=True), "texts")
+        schema = texts.selectExpr("`left`", "`right`", "CAST(NULL AS DOUBLE) AS score").schema
+        pairs = _spread(texts).mapInArrow(partial(_find_pairs, self.threshold, selection, in_one_order), schema)
+        # Signatures are hashes. Comparing the blocks themselves turns a collision into a discarded pair.
+        same_block = [f"`left`.{name} <=> `right`.{name}" for name in quoted_all(self.blocks)]
+        return pairs.where(" AND ".join(same_block) or "true").distinct()
+
+    def _signed(self, table: DataFrame, side: str) -> DataFrame:
+        """Per row and `bucket`: the row as a struct named after its side, its `signatures` there and its `weight`."""
+        block = f"xxhash64({', '.join(['0', *quoted_all(self.blocks)])}) AS block"
+        rows = table.selectExpr(block, f"struct(*) AS `{side}`")
+        schema = f"bucket int, weight bigint, signatures array<bigint>, {rows.select(side).schema.toDDL()}"
+        sign = partial(_sign, self.signer, self.threshold, self.buckets, side)
+        return rows.repartition(self.buckets, side).mapInArrow(sign, schema)
+
+
+def _hit_by(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    wanted = F.broadcast(probes.select(F.explode("signatures").alias("signature")))
+    hits = entries.withColumn("signature", F.explode("signatures")).join(wanted, "signature", "left_semi")
+    return hits.groupBy("bucket", "weight", "right").agg(F.collect_list("signature").alias("signatures"))
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Send a left text to one row of its bucket's grid and a right text to one column, so each pair meets once.
+
+    Most grids have a single cell. The number of buckets, and so of grids, is that of the tasks.
+    """
+    spark = texts.sparkSession
+    tasks, room = task_count(spark), number_setting(spark, TASK_CHARACTERS_SETTING, _TASK_CHARACTERS)
+    sides = [F.expr(f"sum(IF(`{side}`.text IS NULL, 0, weight)) AS {side}s") for side in ("left", "right")]
+    weights = sorted(texts.groupBy("bucket").agg(*sides).where("lefts > 0 AND rights > 0").collect())
+    all_pairs = sum(lefts * rights for _, lefts, rights in weights)
+    grids, cells, copied = [], 0, 0
+    for bucket, lefts, rights in weights:
+        rows, columns = _ways(lefts, rights, round(tasks * lefts * rights / all_pairs), room)
+        grids.append({"bucket": bucket, "grid_rows": rows, "grid_columns": columns, "first_cell": cells})
+        cells, copied = cells + rows * columns, copied + lefts * columns + rights * rows
+    needed = cells if copied > tasks * room // 4 else min(tasks, copied // _MIN_TASK_CHARACTERS + 1)
+
+    layout = report_frame(spark, grids, "bucket int, grid_rows int, grid_columns int, first_cell int")
+    turns = "sequence(0, IF(`right` IS NULL, grid_columns, grid_rows) - 1)"
+    row = "pmod(hash(`left`), grid_rows) * grid_columns + turn"
+    column = "turn * grid_columns + pmod(hash(`right`), grid_columns)"
+    copies = texts.join(F.broadcast(layout), "bucket").selectExpr("*", f"explode({turns}) AS turn")
+    task = F.expr(f"(first_cell + IF(`right` IS NULL, {row}, {column})) % {needed}")
+    return copies.repartitionById(needed, task).select("signatures", "left", "right")
 
 
 def _ways(lefts: int, rights: int, cells: int, room: int) -> tuple[int, int]:
     """Rows and columns of a grid of about so many square cells, or of more if the cells would not fit a task."""
-    rows = min(max(round(math.sqrt(cells * lefts / max(rights, 1))), 1), max(cells, 1))
+    rows = min(max(round(math.sqrt(cells * lefts / rights)), 1), max(cells, 1))
     return max(rows, math.ceil(2 * lefts / room)), max(cells // rows, math.ceil(2 * rights / room), 1)
 
 
+def _sign(
+    signer: Signer, threshold: float, buckets: int, side: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for received in batches:
+        batch = received.filter(received[side].field("text").is_valid())
+        so_far = pc.utf8_length(batch[side].field("text")).to_numpy().cumsum()
+        bounds = [*np.flatnonzero(np.diff(so_far // _SIGNED_AT_ONCE, prepend=-1)), len(batch)]
+        for some in (batch[start:end] for start, end in zip(bounds, bounds[1:])):
+            texts = Texts.of(some[side].field("text"))
+            rows, signatures = signer(texts, threshold, side == "left").within(some["block"].to_numpy().view(np.uint64))
+            places = rows * buckets + ((signatures >> EDIT_BITS) % buckets).view(np.int64)
+            order = np.argsort(places)
+            starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+            owners, homes = np.divmod(places[order[starts]], buckets)
+            carried = pa.ListArray.from_arrays(np.append(starts, len(order)), signatures[order].view(np.int64))
+            weights = texts.lengths[owners] + np.diff(starts, append=len(order)) + _ROW_WEIGHT
+            columns = [homes.astype(np.int32), weights, carried, some[side].take(owners)]
+            yield pa.record_batch(columns, names=["bucket", "weight", "signatures", side])
+
+
 class _Side:
     """The left or the right rows that a task has received, in order of length."""
 
     def __init__(self, received: pa.Table, side: str) -> None:
-        self.table = received.filter(received[side].is_valid()).sort_by("weight")
-        self.rows = self.table[side]
-        self.keys = self.table["key"].to_numpy().view(np.uint64)
-        self.text_column = pc.struct_field(self.rows, "text")
+        own = received.filter(received[side].is_valid())
+        # With ties in order of text, tasks that see the same crowd pick the same links, and those then count once.
+        text = pc.field(side, "text")
+        own = own.append_column("length", pc.utf8_length(pc.struct_field(own[side], "text")))
+        own = own.sort_by([("length", "ascending"), (text, "ascending")])
+        self.rows = own[side].combine_chunks()
+        self.text_column = self.rows.field("text")
         self.texts = Texts.of(self.text_column)
-
-
-def _by_signer(received: pa.Table) -> Iterator[tuple[Signer, _Side, _Side]]:
-    for signer in pc.unique(received["signer"]).to_pylist():
-        own = received.filter(pc.equal(received["signer"], signer))
-        yield _SIGNERS[signer], _Side(own, "left"), _Side(own, "right")
-
-
-def _key_by_signature(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One copy of each text per signature, keyed by its block and that signature."""
-    for batch in batches:
-        for signer, left, right in _by_signer(pa.table(batch)):
-            for signed_sides in signer(left.texts, right.texts, threshold):
-                for side, signed in zip((left, right), signed_sides):
-                    keys = signed.within(side.keys).signatures.view(np.int64)
-                    signers = np.full(len(keys), _SIGNERS.index(all_alike), np.int32)
-                    copies = side.table.drop_columns(["key", "signer"]).take(signed.rows)
-                    yield from pa.table([keys, signers, *copies.columns], schema=batch.schema).to_batches()
+        carried = own["signatures"].combine_chunks()
+        self.signed = Signed(pc.list_parent_indices(carried).to_numpy(), carried.flatten().to_numpy().view(np.uint64))
 
 
 def _find_pairs(
-    threshold: float, selection: Selection, alone: bool, batches: Iterator[pa.RecordBatch]
+    threshold: float, selection: Selection, in_one_order: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The similar pairs among the texts of one task, whose amount the grid has bounded."""
-    received = list(batches)
-    if not received:
+    if not (received := list(batches)):
         return
-    for signer, left, right in _by_signer(pa.Table.from_batches(received)):
-        candidates = candidate_pairs(left.texts, right.texts, (left.keys, right.keys), threshold, signer)
-        if alone:
-            candidates = _in_one_order(candidates, left, right)
-        for a, b, scores in selection(left.texts, right.texts, candidates, threshold):
-            pairs = pa.table({"left": left.rows.take(a), "right": right.rows.take(b), "score": scores})
-            yield from pairs.to_batches(max_chunksize=10_000)
+    left, right = (_Side(pa.Table.from_batches(received), side) for side in ("left", "right"))
+    candidates = candidate_pairs(left.texts, right.texts, left.signed, right.signed, threshold)
+    if in_one_order:
+        candidates = _in_one_order(candidates, left, right)
+    for a, b, scores in selection(left.texts, right.texts, candidates, threshold):
+        pairs = pa.table({"left": left.rows.take(a), "right": right.rows.take(b), "score": scores})
+        yield from pairs.to_batches(max_chunksize=10_000)
 
 
 def _in_one_order(candidates: Pairs, left: _Side, right: _Side) -> Pairs:
     for a, b in candidates:
-        in_order = pc.less(left.text_column.take(a), right.text_column.take(b)).to_numpy()
+        in_order = pc.less(left.text_column.take(a), right.text_column.take(b)).to_numpy(zero_copy_only=False)
         yield a[in_order], b[in_order]

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from millrace.functions import music
 from millrace.functions.arithmetic import difference, rounded_quotient
-from millrace.functions.candidates import candidate_pairs, character_tallies
+from millrace.functions.candidates import candidate_pairs, character_tallies, signature_hits
 from millrace.functions.disjoint_sets import DisjointSets
 from millrace.functions.parsing import fit, parse_date, parse_flag, parse_number, parse_whole
 from millrace.functions.signatures import aligned_chunks
@@ -182,8 +183,9 @@ def test_one_more_character_flips_one_bit_of_the_tally(apply):
 
 def candidates_of(lefts, rights, threshold):
     rights = sorted(rights, key=len)
-    keys = np.zeros(len(lefts), np.uint64), np.zeros(len(rights), np.uint64)
-    portions = candidate_pairs(texts_of(lefts), texts_of(rights), keys, threshold, aligned_chunks)
+    left, right = texts_of(lefts), texts_of(rights)
+    probes, entries = aligned_chunks(left, threshold, True), aligned_chunks(right, threshold, False)
+    portions = candidate_pairs(left, right, probes, entries, threshold)
     return {(lefts[a], rights[b]) for rows in portions for a, b in zip(*rows)}
 
 
@@ -199,7 +201,7 @@ def test_every_similar_pair_of_short_texts_is_a_candidate(threshold):
 @pytest.mark.parametrize("threshold", [60, 80, 85, 92.5])
 def test_pairs_with_all_the_edits_they_may_have_are_candidates(threshold):
     chance, pairs = random.Random(8), []
-    for common in [*range(1, 130)] * 6:
+    for common in [*range(1, 130)] * 6 + [*range(130, 600, 7)]:
         edits = int(common * (200 - 2 * threshold) / threshold)
         # Each column of the alignment has its own character, so texts cannot meet by luck. Edits are evenly spaced.
         step = chance.uniform(1, (common + edits) / max(edits, 1))
@@ -228,3 +230,11 @@ def test_disjoint_sets_need_one_pair_for_each_merger(pairs):
     again.join(*needed.T)
     assert sets.roots.tolist() == again.roots.tolist() == [min(members[number]) for number in range(20)]
     assert len(needed) == 20 - len(set(sets.roots))
+
+
+@pytest.mark.parametrize(("length", "share"), [(100, 0.01), (200, 0.05)])
+def test_unrelated_long_texts_seldom_share_a_signature(length, share):
+    chance = random.Random(length)
+    left, right = (texts_of(["".join(chance.choices(ascii_lowercase, k=length)) for _ in range(500)]) for _ in "lr")
+    hits = signature_hits(left, right, aligned_chunks(left, 85, True), aligned_chunks(right, 85, False), 85)
+    assert hits.sizes.sum() < share * len(left) * len(right)

@@ -8,7 +8,7 @@ import pytest
 from millrace.functions.selection import linking
 from millrace.operators.components import connected_components
 from millrace.operators.matching import enrich_audio, prepare_catalog
-from millrace.operators.similarity_join import MAX_COPIES_SETTING, TASK_CHARACTERS_SETTING, similar_pairs
+from millrace.operators.similarity_join import TASK_CHARACTERS_SETTING, SignatureIndex, similar_pairs
 from millrace.queries import matching
 from tests import brute_force
 from tests.compare import assert_rows
@@ -36,23 +36,23 @@ def scored(pairs, threshold):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "task_characters", "max_copies"),
-    [(85, 10**6, 100), (85, 3000, 100), (85, 10**5, 0), (60, 10**6, 100), (92.5, 10**6, 100), (100, 1000, 0)],
+    ("threshold", "task_characters", "buckets"),
+    [(85, 10**6, 3), (85, 5000, 3), (85, 10**5, 40), (60, 10**6, 3), (92.5, 10**6, 3), (100, 1000, 20)],
 )
-def test_similarity_join_finds_exactly_the_similar_pairs(table, configured, threshold, task_characters, max_copies):
+def test_similarity_join_finds_exactly_the_similar_pairs(table, configured, threshold, task_characters, buckets):
     lefts, rights = near_misses(1, threshold), near_misses(2, threshold)
-    with configured(TASK_CHARACTERS_SETTING, task_characters), configured(MAX_COPIES_SETTING, max_copies):
+    with configured(TASK_CHARACTERS_SETTING, task_characters), configured("spark.sql.shuffle.partitions", buckets):
         pairs = similar_pairs(table("text string", zip([*lefts, None])), table("text string", zip(rights)), threshold)
     expected = scored(((a, b) for a in lefts for b in rights), threshold)
     assert len(expected) > 15
     assert_rows(pairs.select("left.text", "right.text", "score").toDF("a", "b", "score"), expected)
 
 
-@pytest.mark.parametrize("max_copies", [0, 100])
-def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configured, max_copies):
+@pytest.mark.parametrize("task_characters", [2000, 10**5])
+def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configured, task_characters):
     texts = near_misses(3, 85)[:45]
     rows = [(block, text) for at, text in enumerate(texts) for block in (None, f"block {at % 2}")]
-    with configured(TASK_CHARACTERS_SETTING, 1000 if max_copies else 10**5), configured(MAX_COPIES_SETTING, max_copies):
+    with configured(TASK_CHARACTERS_SETTING, task_characters):
         pairs = similar_pairs(table("block string, text string", rows), None, 85, blocks=["block"])
     blocks = {None: texts, "block 0": texts[::2], "block 1": texts[1::2]}
     expected = [(block, *pair) for block, members in blocks.items() for pair in scored(combinations(members, 2), 85)]
@@ -60,6 +60,15 @@ def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configure
     assert_rows(pairs.selectExpr("`left`.block", f"least({ends})", f"greatest({ends})", "score"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
+def test_a_stored_index_serves_large_and_small_searches(table, configured, broadcast_bytes):
+    lefts, rights = near_misses(1, 85), near_misses(2, 85)
+    index = SignatureIndex.of(table("text string", zip(rights)), 85).stored()
+    with configured("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        pairs = index.pairs(table("text string", zip(lefts))).select("left.text", "right.text", "score")
+    assert_rows(pairs.toDF("a", "b", "score"), scored(((a, b) for a in lefts for b in rights), 85))
+
+
 def test_a_crowd_of_near_copies_gives_a_link_or_two_each_and_not_every_pair(table):
     crowd, loner = [f"the same long song title, take {take:03d}" for take in range(400)], "another song"
     links = similar_pairs(table("text string", zip([*crowd, loner])), None, 85, selection=linking)
@@ -112,10 +121,11 @@ def test_approximate_matching_keeps_nearly_all_matches_and_invents_none(spark, s
     )
 
 
-@pytest.mark.parametrize("finish_below", [0, 20, 1000])
-def test_components_of_a_chain_a_star_and_pairs(table, finish_below):
+@pytest.mark.parametrize("edges_per_batch", [1, 20, 1000])
+def test_components_of_a_chain_a_star_and_pairs(table, configured, edges_per_batch):
     chain, star = list(range(100, 160)), list(range(200, 240))
     random.Random(7).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), (2, 1), (1, 2), (5, 5), (9, None)]
     expected = [(node, min(group), len(group)) for group in (chain, star, [1, 2], [5]) for node in group]
-    assert_rows(connected_components(table("a long, b long", edges), finish_below), expected)
+    with configured("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch):
+        assert_rows(connected_components(table("a long, b long", edges)), expected)
