@@ -55,7 +55,8 @@ def append_delivery(reports: DataFrame, delivery_no: int, workspace: Workspace)
 
 def revisions_table(workspace: Workspace) -> KeyedTable:
     """The table with the newest version of each area and day."""
-    return KeyedTable(workspace.spark, workspace.path("current", "case_revisions"), REVISION_SCHEMA, REVISION_KEY)
+    folder = workspace.path("current", "case_revisions")
+    return KeyedTable(workspace.spark, folder, REVISION_SCHEMA, REVISION_KEY, sorted_by="report_date")
 
 
 def merge_revisions(reports: DataFrame, workspace: Workspace) -> JobResult:
@@ -78,7 +79,7 @@ def merge_revisions(reports: DataFrame, workspace: Workspace) -> JobResult:
         newer = _newer_than_stored(delivered.frame.where(is_usable).drop("copies"), table)
         changes = Tally(newer, replaced=F.count("stored"))
         table.write(changes.frame, merge_no)
-    changed = changes.read()
+        changed = changes.read()
     figures = {
         "rows_inserted": changed["rows"] - changed["replaced"],
         "rows_replaced": changed["replaced"],

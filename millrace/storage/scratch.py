@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.names import named
+from millrace.functions.names import named, quoted
 from millrace.session import is_local
 from millrace.storage import paths
 from millrace.storage.summary import Tally
@@ -75,13 +75,20 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label:
 
 
 def materialize_with_period(df: DataFrame, label: str, date_column: str) -> tuple[DataFrame, Column]:
-    """`materialize`, and a condition on the date column that holds from the first day of the rows to their last.
+    """`materialize`, and a condition on the date column that holds in the months that the rows fall in.
 
-    Rows arrive roughly in order of date. When new ones are compared with a far larger table, the condition lets
-    Spark skip most of that table's files.
+    New rows cover few months. When they are compared with a far larger table that is stored in order of date, the
+    condition lets Spark skip most of it.
     """
     day = named(date_column)
-    tally = Tally(df, first=F.min(F.unix_date(day)), last=F.max(F.unix_date(day)))
+    tally = Tally(df, months=F.collect_set(F.year(day) * 12 + F.month(day) - 1))
     stored = materialize(tally.frame, label)
-    period = tally.read()
-    return stored, day.between(*(F.date_from_unix_date(F.lit(period[end])) for end in ("first", "last")))
+    months = set(tally.read()["months"] or ())
+    starts, ends = (sorted(month for month in months if month + step not in months) for step in (-1, 1))
+
+    def first_day(month: int) -> str:
+        return f"make_date({month // 12}, {month % 12 + 1}, 1)"
+
+    name = quoted(date_column)
+    spans = [f"{name} >= {first_day(start)} AND {name} < {first_day(end + 1)}" for start, end in zip(starts, ends)]
+    return stored, F.expr(" OR ".join(spans) or "false")

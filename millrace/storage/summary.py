@@ -18,21 +18,22 @@ class Tally:
     """
 
     def __init__(self, df: DataFrame, **aggregates: Column) -> None:
-        aggregates = {"rows": F.count("*"), **aggregates}
-        self._names = list(aggregates)
+        self._rows = df
+        self._aggregates = [column.alias(name) for name, column in {"rows": F.count("*"), **aggregates}.items()]
         self._observation = Observation()
-        self.frame = df.observe(self._observation, *[column.alias(name) for name, column in aggregates.items()])
+        self.frame = df.observe(self._observation, *self._aggregates)
 
     def read(self) -> dict[str, int]:
-        """`rows` and the other figures, once the action has run. Figures without input are 0."""
+        """`rows` and the other figures, once the action has run and while its input lasts. Without input they are 0."""
         try:
             figures = self._observation.get
         except Py4JJavaError as error:
-            # Spark leaves the observation blank when it can prove the plan empty without running it.
             if "toPyRow" not in str(error):
                 raise
-            figures = {}
-        return {name: figures.get(name) or 0 for name in self._names}
+            figures = None
+        # Spark leaves the observation blank when it finds that it need not compute the rows, so they are counted now.
+        figures = figures or self._rows.agg(*self._aggregates).first().asDict()
+        return {name: figure or 0 for name, figure in figures.items()}
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.epidemic import mortality_rate, per_million
@@ -10,12 +10,11 @@ from millrace.functions.names import ROW_ID, named
 from millrace.operators.columns import coerce_date, require_columns_not_null
 from millrace.operators.dedupe import dedupe_by_key
 from millrace.operators.features import AVERAGE_ROWS, add_trends
-from millrace.operators.joins import null_safe_join
 from millrace.operators.roles import CaseColumns
 from millrace.operators.series import Series
 from millrace.operators.validation import Faults
 from millrace.storage.batches import KeyedTable
-from millrace.storage.scratch import materialize
+from millrace.storage.scratch import materialize, materialize_with_period
 from millrace.storage.workspace import Workspace
 from millrace.streaming.job import ON_DISK_STATE, StreamJob
 
@@ -52,53 +51,59 @@ class LatestCases(StreamJob):
 class CaseTrends(StreamJob):
     """New cases, doubling time and the moving average per area and day, from the first report of each day.
 
-    A report, however late, changes its own day and the six stored days after it. Each batch reads an area's days
-    only from as far back as its earliest new one needs, and stores only those that it affects.
+    A report, however late, changes its own day and the six stored days after it. A small calendar, with a bit per
+    stored day of each area and month, tells which months hold the days around a batch's own. Only those months are
+    read, and only the days that the batch affects are stored.
     """
 
     name = "case_trends"
     feed = "case_reports"
-    _KEY = [*AREA, "report_date"]
+    _KEY = [*AREA, "month", "report_date"]
+    _MONTH = [*AREA, "month"]
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         schema = (
-            "country string, province string, report_date date, confirmed bigint, new_cases double, "
-            "doubling_time double, confirmed_7d_ma double, line_no bigint, averaged_from date"
+            "country string, province string, month date, report_date date, confirmed bigint, new_cases double, "
+            "doubling_time double, confirmed_7d_ma double, line_no bigint"
         )
-        self.table = KeyedTable(self.spark, self.folder, schema, self._KEY)
+        self.table = KeyedTable(self.spark, self.folder, schema, self._KEY, sorted_by="month")
+        calendar = "country string, province string, month date, days int"
+        self.calendar = KeyedTable(self.spark, workspace.path("current", "case_calendar"), calendar, self._MONTH)
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return _placed(rows).select(*self._KEY, ROW_ID, "confirmed")
+        return _placed(rows).select(*AREA, "report_date", ROW_ID, "confirmed")
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        days = dedupe_by_key(batch, self._KEY).withColumn("is_new", F.lit(True))
-        if not self.table.is_new():
-            arrived = materialize(days, "arrived")
-            stored = self._days_needed(arrived).select(*batch.columns, F.lit(False).alias("is_new"))
-            # An area now has at most two rows per day, so one shuffle can serve both the choice and the windows.
-            days = dedupe_by_key(stored.unionByName(arrived).repartition(*AREA), self._KEY)
-        in_order = Window.partitionBy(*AREA).orderBy(F.asc_nulls_last("report_date"))
-        reach = {
-            "averaged_from": F.lag("report_date", AVERAGE_ROWS - 1).over(in_order),
-            "is_affected": F.max("is_new").over(in_order.rowsBetween(1 - AVERAGE_ROWS, 0)),
-        }
+        arrived = materialize(dedupe_by_key(batch.withColumn("month", F.trunc("report_date", "MM")), self._KEY), "days")
+        months, their_period = materialize_with_period(self._months_needed(arrived), "months", "month")
+        # Setting a bit twice changes nothing, so the calendar may run ahead of the table when a batch is replayed.
+        self.calendar.write(months.where("is_touched"), batch_no)
+        stored = self.table.read(matching=months.select(*self._MONTH), where=their_period).select(*arrived.columns)
+        both = stored.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+        # An area now has at most two rows per day, so one shuffle can serve both the choice and the windows.
+        days = dedupe_by_key(both.repartition(*AREA), self._KEY)
+        recent = Window.partitionBy(*AREA).orderBy(F.asc_nulls_last("report_date")).rowsBetween(1 - AVERAGE_ROWS, 0)
         trends = add_trends(days, Series(AREA, ["report_date"]), "confirmed", averaged=["confirmed"])
-        return trends.withColumns(reach).where("is_affected")
+        return trends.withColumn("is_affected", F.max("is_new").over(recent)).where("is_affected")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(ROW_ID, "averaged_from")
-
-    def _days_needed(self, arrived: DataFrame) -> DataFrame:
-        """Each area's stored days, from the start of the last full average before its new days, or else all of them.
-
-        A late report can only move the start of a full average forward, so a replaced row errs on the safe side.
-        """
-        areas = arrived.groupBy(*AREA).agg(F.min("report_date").alias("first_new"))
-        earlier = null_safe_join(self.table.versions(), areas, AREA).where("report_date < first_new")
-        starts = earlier.groupBy(*AREA).agg(F.max("averaged_from").alias("start"))
-        needed = F.expr("start IS NULL OR report_date >= start")
-        return self.table.read(matching=materialize(null_safe_join(areas, starts, AREA, "left"), "areas"), where=needed)
+        return self.table.read().drop(ROW_ID, "month")
+
+    def _months_needed(self, arrived: DataFrame) -> DataFrame:
+        """Each area's months that get new days, and those that fewer than six days separate from such a month."""
+        new_days = F.bit_or(F.expr("shiftleft(1, day(report_date) - 1)")).alias("days")
+        touched = arrived.groupBy(*self._MONTH).agg(new_days, F.lit(True).alias("is_touched"))
+        known = self.calendar.read(matching=arrived.select(*AREA).distinct()).withColumn("is_touched", F.lit(False))
+        months = known.unionByName(touched).repartition(*AREA).groupBy(*self._MONTH)
+        months = months.agg(F.bit_or("days").alias("days"), F.max("is_touched").alias("is_touched"))
+
+        def is_close(order: Column) -> Column:
+            along, own = Window.partitionBy(*AREA).orderBy(order), F.bit_count("days")
+            so_far = F.sum(own).over(along)
+            return so_far - own - F.max(F.when(named("is_touched"), so_far)).over(along) < AVERAGE_ROWS - 1
+
+        return months.withColumn("is_needed", is_close(F.asc("month")) | is_close(F.desc("month"))).where("is_needed")
 
 
 class ValidationCounts(StreamJob):

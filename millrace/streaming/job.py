@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import task_count
+from millrace.storage import paths
 from millrace.storage.batches import BatchTable
 from millrace.storage.scratch import scratch_scope
 from millrace.storage.workspace import Workspace
@@ -21,14 +23,19 @@ ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_OWNER = "_stream.json"
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A table's batches were numbered by another checkpoint than the one at hand, or by one that is lost."""
 
 
 class StreamJob(ABC):
     """Keeps a table current from a stream.
 
     Spark's checkpoint replays an interrupted batch under the same number, and the table ignores a number that it
-    has published, so a restart neither loses nor doubles rows. No job uses a watermark: however late a row is, it
-    counts.
+    has published, so a restart neither loses nor doubles rows. That holds only under the checkpoint that filled the
+    table, so any other is refused. No job uses a watermark: however late a row is, it counts.
     """
 
     name: str
@@ -40,6 +47,7 @@ class StreamJob(ABC):
         self.workspace = workspace
         self.spark = workspace.spark
         self.folder = workspace.path("current", self.name)
+        self.checkpoint = workspace.path("checkpoints", self.name)
 
     @abstractmethod
     def changes(self, rows: DataFrame) -> DataFrame:
@@ -55,10 +63,11 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: until the rows at hand are used up, or for good with a batch `every` so often."""
+        self._refuse_foreign_checkpoint()
         writer = (
             self.changes(rows)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.workspace.path("checkpoints", self.name))
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._store)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -70,7 +79,26 @@ class StreamJob(ABC):
         self.start(rows).awaitTermination()
         return self.read()
 
+    def _stream_id(self, folder: str, name: str) -> str | None:
+        path = paths.join(folder, name)
+        return json.loads(paths.read_text(self.spark, path))["id"] if paths.exists(self.spark, path) else None
+
+    def _refuse_foreign_checkpoint(self) -> None:
+        stream, owner = self._stream_id(self.checkpoint, "metadata"), self._stream_id(self.folder, _OWNER)
+        if self.table.is_new():
+            fits = not any(map(str.isdigit, paths.children(self.spark, paths.join(self.checkpoint, "commits"))))
+        else:
+            fits = stream is not None and owner in (stream, None)
+        if not fits:
+            raise ForeignCheckpoint(
+                f"{self.folder} was not filled under the checkpoint at {self.checkpoint}; "
+                "restore the one that is missing, or start again in a new workspace"
+            )
+
     def _store(self, batch: DataFrame, batch_no: int) -> None:
+        if self.table.is_new():
+            owner = {"id": self._stream_id(self.checkpoint, "metadata")}
+            paths.write_text(self.spark, paths.join(self.folder, _OWNER), json.dumps(owner))
         if self.table.has_batch(batch_no):
             # The replay must still run, because that is what brings Spark's own state up to date.
             batch.write.format("noop").mode("append").save()

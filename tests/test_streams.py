@@ -11,9 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.queries import streams, streams_sql
+from millrace.sources.feeds import stream_feed
 from millrace.storage.batches import BatchTable
-from millrace.streaming.cases import CaseTrends
+from millrace.storage.workspace import Workspace
+from millrace.streaming.cases import CaseTrends, ValidationCounts
 from millrace.streaming.charts import MatchedTracks
+from millrace.streaming.job import ForeignCheckpoint
 from millrace.streaming.landed import LandedCases
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
@@ -27,6 +30,15 @@ STATED = [
 ]
 
 
+def rows_scanned(df, folder):
+    """How many rows Parquet hands over from the files of a folder when the DataFrame is computed."""
+    plan = df._jdf.queryExecution().sparkPlan()
+    leaves = [plan.collectLeaves().apply(at) for at in range(plan.collectLeaves().size())]
+    (scan,) = [leaf for leaf in leaves if folder in leaf.relation().location().rootPaths().toString()]
+    (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.fixture
 def run_interrupted(spark, feeds, workspace, tmp_path, monkeypatch):
     """Delivers a feed shuffled, in three parts. The second run dies once it has published something."""
@@ -72,6 +84,30 @@ def test_a_late_report_rewrites_only_the_days_that_it_affects(table, workspace):
     assert_rows(rewritten, expected)
 
 
+def test_a_small_batch_reads_a_small_part_of_the_stored_days(spark, workspace, monkeypatch):
+    day = "date_add(DATE '2020-01-01', int(id div 200)) AS report_date"
+    reports = spark.range(200 * 1000).selectExpr("string(id % 200) AS country", "'P' AS province", day, "id AS line_no")
+    job, reads = CaseTrends(workspace), []
+    job.table.write(job.merge(reports.withColumn("confirmed", reports.line_no), 0).coalesce(1), 0)
+
+    def recorded(read=job.table.read, **narrowing):
+        reads.append(read(**narrowing))
+        return reads[-1]
+
+    monkeypatch.setattr(job.table, "read", recorded)
+    job.merge(reports.where("line_no IN (2000, 199000)").withColumn("confirmed", reports.line_no), 1)
+    assert reads[0].count() < 130 and rows_scanned(reads[0], job.folder) < 200 * 1000 / 4
+
+
+@pytest.mark.parametrize("lost", ["checkpoint", "folder"])
+def test_a_table_and_its_checkpoint_are_refused_without_each_other(spark, feeds, workspace, tmp_path, lost):
+    streams.stream_validation_counts(spark, feeds, workspace.root)
+    job, fresh = ValidationCounts(workspace), ValidationCounts(Workspace(spark, str(tmp_path / "fresh")))
+    job.checkpoint, fresh.checkpoint = fresh.checkpoint, job.checkpoint
+    with pytest.raises(ForeignCheckpoint):
+        (job if lost == "checkpoint" else fresh).start(stream_feed(spark, feeds, job.feed))
+
+
 def test_known_tracks_are_updated_without_being_matched_again(table, workspace, monkeypatch):
     job = MatchedTracks(workspace, table("line_no long, track_name string, artists string", []))
     january, february = date(2020, 1, 4), date(2020, 2, 1)
