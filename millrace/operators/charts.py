@@ -76,10 +76,14 @@ def clean_tracks(raw: DataFrame) -> DataFrame:
     return trim_columns(require_any_not_null(typed, _TRACK_COUNTS), ["title", "artist"])
 
 
-def engineer_tracks(tracks: DataFrame) -> DataFrame:
-    """Add plays per listener, and a popularity score relative to the most played and most heard tracks."""
+def engineer_tracks(tracks: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Add plays per listener, and a popularity score relative to the most played and most heard tracks.
+
+    Cleaning changes no maximum, so these are read from the `raw` lookups if given, which takes no shuffle.
+    """
     plays, listeners = map(named, _TRACK_COUNTS)
-    top_plays, top_listeners = tracks.agg(F.max(music.log_reach(plays)), F.max(music.log_reach(listeners))).first()
+    counts = tracks if raw is None else coerce_numeric(raw, _TRACK_COUNTS)
+    top_plays, top_listeners = counts.agg(F.max(music.log_reach(plays)), F.max(music.log_reach(listeners))).first()
     return tracks.withColumns(
         {
             "plays_per_listener": music.plays_per_listener(plays, listeners),

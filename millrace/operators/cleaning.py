@@ -1,4 +1,4 @@
-"""The cleaning recipe: remove repeats, settle the date, fill gaps, drop sparse columns, treat outliers."""
+"""The cleaning recipe: remove repeats, settle types, fill gaps, drop sparse columns, treat outliers."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from millrace.functions.names import ROW_ID, named, quoted_all
 from millrace.operators.columns import coerce_date, columns_of_type, data_columns, null_non_finite, require_columns
 from millrace.operators.dedupe import drop_exact_duplicates
 from millrace.operators.fill import fill_missing
+from millrace.operators.inference import TextColumn, convertible_columns, infer_types
 from millrace.operators.joins import look_up
 from millrace.operators.outliers import QUARTILES, clip, handle_outliers, tukey_fences
 from millrace.operators.profiling import NullCount, drop_sparse_columns
@@ -22,17 +23,24 @@ from millrace.settings import Settings
 from millrace.storage.scratch import materialize
 from millrace.storage.summary import Tally
 
-_COPIES, _SPELLING = "_copies", "_spelling"
+_COPIES = "_copies"
 
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Cleaned rows and what cleaning removed."""
+    """Cleaned rows, what cleaning removed, the type that each converted text column got, and the input's series."""
 
     rows: DataFrame
     row_count: int
     repeats_removed: int
     dropped_columns: list[str]
+    converted_columns: dict[str, str]
+    series: Series
+
+    @property
+    def details(self) -> dict[str, object]:
+        """What a report says about the cleaning."""
+        return {name: getattr(self, name) for name in ("repeats_removed", "converted_columns", "dropped_columns")}
 
 
 def clean(
@@ -40,13 +48,16 @@ def clean(
 ) -> Cleaned:
     """Clean a table by statistics over all of it.
 
-    Gaps are filled along the rows that share `series_keys`, in order of `date_column` and then of arrival. The
-    filled rows are stored once; their null counts are taken during that write, and the outlier statistics read only
-    the number columns of the stored copy.
+    A text column whose values are all dates, or all numbers, is converted once repeats are removed, and is then treated
+    as such. Gaps are filled along the rows that share `series_keys`, in order of `date_column` and then of arrival.
+    The filled rows are stored once; their null counts are taken during that write, and the outlier statistics read
+    only the number columns of the stored copy.
     """
     columns = data_columns(df)
+    typed = convertible_columns(df.drop(*filter(None, [date_column])))
+    rows, series = _dedupe_and_fill(df, series_keys, date_column, settings.fill_strategy, columns, typed)
     filled = Tally(
-        _dedupe_and_fill(df, series_keys, date_column, settings.fill_strategy, columns),
+        rows,
         source_rows=F.sum(_COPIES),
         **{f"known_{at}": F.count(named(name)) for at, name in enumerate(columns)},
     )
@@ -55,10 +66,12 @@ def clean(
     nulls = [NullCount.of(name, counts[f"known_{at}"], counts["rows"]) for at, name in enumerate(columns)]
     dense = drop_sparse_columns(stored, settings.sparse_threshold, nulls)
     return Cleaned(
-        rows=handle_outliers(dense, settings.outlier_method),
+        rows=handle_outliers(dense, settings.outlier_method, settings=settings),
         row_count=counts["rows"],
         repeats_removed=counts["source_rows"] - counts["rows"],
         dropped_columns=[name for name in columns if name not in dense.columns],
+        converted_columns={column.column_name: column.inferred_type for column in typed},
+        series=series,
     )
 
 
@@ -68,14 +81,15 @@ def clean_groups(
     series_keys: Sequence[str] = (),
     date_column: str | None = None,
     sparse_threshold: float = 0.5,
+    clip_outliers: bool = True,
 ) -> DataFrame:
     """Clean any number of groups in one go, each as if it were alone: by interpolation and its own Tukey fences.
 
     A column that is too sparse within a group is null there and is listed in that group's `dropped_columns`.
     """
     columns = [name for name in data_columns(df) if name != group]
-    numbers = [name for name in columns_of_type(df, NumericType) if name != group]
-    filled = _dedupe_and_fill(df, [group, *series_keys], date_column, "interpolate", columns)
+    numbers = [name for name in columns_of_type(df, NumericType) if name != group and clip_outliers]
+    filled, _ = _dedupe_and_fill(df, [group, *series_keys], date_column, "interpolate", columns)
     stored = materialize(filled.drop(_COPIES), "filled")
 
     sparse = [F.when(F.avg(named(name).isNull().cast("int")) > sparse_threshold, name) for name in columns]
@@ -95,20 +109,27 @@ def clean_groups(
 
 
 def _dedupe_and_fill(
-    df: DataFrame, series_keys: Sequence[str], date_column: str | None, strategy: str, columns: Sequence[str]
-) -> DataFrame:
+    df: DataFrame,
+    series_keys: Sequence[str],
+    date_column: str | None,
+    strategy: str,
+    columns: Sequence[str],
+    typed: Sequence[TextColumn] = (),
+) -> tuple[DataFrame, Series]:
     """One shuffle serves both the removal of repeats and the windows."""
     dates = [date_column] if date_column else []
     require_columns(df, [*series_keys, *dates, ROW_ID], "The table to clean")
-    # Rows that spell a day differently are no repeats, so the spelling stays until those are removed.
-    dated = coerce_date(null_non_finite(df).withColumns({_SPELLING: named(name) for name in dates}), dates)
-    series = Series.measure(dated, series_keys, [*dates, ROW_ID])
+    # Repeats and series go by values as they were written, so the spelling of what is converted stays until the end.
+    respelled = [*dates, *(column.column_name for column in typed if column.column_name in series_keys)]
+    spellings = {name: f"_spelling_{at}" for at, name in enumerate(respelled)}
+    dated = coerce_date(null_non_finite(df).withColumns({copy: named(name) for name, copy in spellings.items()}), dates)
+    series = Series.measure(dated, [spellings.get(name, name) for name in series_keys], [*dates, ROW_ID])
     if series.is_cut:
         # Only a long series can hold a row with very many copies, and its copies may lie in different segments.
         is_long = series.segments.is_long
         short = dated.where(~is_long).withColumn(_COPIES, F.lit(1))
         dated = short.unionByName(drop_exact_duplicates(dated.where(is_long), _COPIES))
-    distinct = drop_exact_duplicates(series.arrange(dated), _COPIES).drop(_SPELLING)
+    distinct = infer_types(drop_exact_duplicates(series.arrange(dated), _COPIES), typed)
     if strategy not in ("interpolate", "drop"):
         distinct = materialize(distinct, "distinct")
-    return fill_missing(distinct, strategy, series, columns).selectExpr(*quoted_all(df.columns), _COPIES)
+    return fill_missing(distinct, strategy, series, columns).selectExpr(*quoted_all(df.columns), _COPIES), series

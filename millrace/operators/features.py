@@ -65,11 +65,13 @@ def engineer_features(
     features: Sequence[str] = Settings.features,
     columns: CaseColumns | None = None,
     within: Sequence[str] = (),
+    all_short: bool = False,
 ) -> DataFrame:
     """Add the chosen features, new cases and moving averages, skipping any whose input columns are absent.
 
     A series is the rows of one area, and of one value of the `within` columns, by date and then by arrival. Rows
-    without a country belong to no series.
+    without a country belong to no series. `all_short` says that every series is known to fit a task, which
+    spares a pass to measure them.
     """
     unknown = sorted(set(features) - {*ROW_FEATURES, *STEP_FEATURES})
     if unknown:
@@ -90,9 +92,10 @@ def engineer_features(
         return df
     counts = [columns.confirmed, columns.deaths, columns.recovered, "active_cases"]
     order = [name for name in (columns.date, ROW_ID) if name in df.columns]
+    keys = [*within, *columns.area]
     return add_trends(
         df,
-        Series.measure(df, [*within, *columns.area], order),
+        Series(keys, order) if all_short else Series.measure(df, keys, order),
         columns.confirmed,
         steps=[step for step in STEP_FEATURES if step in features or step == "new_cases"],
         averaged=[name for name in counts if name in df.columns],

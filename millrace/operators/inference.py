@@ -16,6 +16,7 @@ from millrace.operators.columns import coerce_date, coerce_numeric, columns_of_t
 
 # Parts of a column name that suggest dates.
 DATE_HINTS = ("date", "dt", "time")
+_GLIMPSED_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,21 @@ def examine_text_columns(df: DataFrame, columns: Sequence[str] | None = None) ->
     return [TextColumn(name, *found.get(column_no, ())) for column_no, name in enumerate(columns)]
 
 
+def convertible_columns(df: DataFrame) -> list[TextColumn]:
+    """The text columns whose values are all dates or all numbers.
+
+    One plain word settles a column as text, so only those without any among the first rows are examined in full.
+    """
+    texts = columns_of_type(df, StringType)
+    if not texts:
+        return []
+    is_plain = parse_date(named("value")).isNull() & parse_number(named("value")).isNull()
+    glimpse = stack_cells(df.limit(_GLIMPSED_ROWS), texts, "STRING").where(is_plain).select("column_no").distinct()
+    plain = {texts[column_no] for (column_no,) in glimpse.collect()}
+    examined = examine_text_columns(df, [name for name in texts if name not in plain])
+    return [column for column in examined if column.inferred_type != "string"]
+
+
 def infer_types(df: DataFrame, examined: Sequence[TextColumn] | None = None) -> DataFrame:
     """Convert each text column to the type that all of its values allow."""
     examined = examine_text_columns(df) if examined is None else examined
@@ -75,25 +91,36 @@ def has_date_name(name: str) -> bool:
     return any(hint in name.lower() for hint in DATE_HINTS)
 
 
+def date_columns(df: DataFrame) -> list[str]:
+    """The text columns that hold dates, judging by their name or their first values."""
+    texts = columns_of_type(df, StringType)
+    by_sample = _starts_with_dates(df, [name for name in texts if not has_date_name(name)])
+    return [name for name in texts if by_sample.get(name, True)]
+
+
 def detect_date_columns(df: DataFrame, sample: int = 5, share: float = 0.8) -> list[DateVerdict]:
     """Classify each text column by its name, or by whether `share` of its first `sample` values parse as dates.
 
     Bad dates are then counted over the whole of each date column.
     """
     columns = columns_of_type(df, StringType)
+    by_sample = _starts_with_dates(df, columns, sample, share)
+    dates = [name for name in columns if has_date_name(name) or by_sample[name]]
+    unparsed = [F.count(named(name)) - F.count(parse_date(named(name))) for name in dates]
+    bad = dict(zip(dates, df.agg(*unparsed).first())) if dates else {}
+    return [DateVerdict(name, has_date_name(name), by_sample[name], name in bad, bad.get(name)) for name in columns]
+
+
+def _starts_with_dates(df: DataFrame, columns: Sequence[str], sample: int = 5, share: float = 0.8) -> dict[str, bool]:
     if not columns:
-        return []
+        return {}
     firsts = [
         df.where(f"{quoted(name)} IS NOT NULL")
-        .orderBy(ROW_ID)
+        .orderBy(ROW_ID if ROW_ID in df.columns else F.hash(named(name)))
         .limit(sample)
         .selectExpr(f"{column_no} AS column_no", f"{quoted(name)} AS value")
         for column_no, name in enumerate(columns)
     ]
     parsed_share = F.count(parse_date(named("value"))) / F.count("*")
     sampled = dict(reduce(DataFrame.union, firsts).groupBy("column_no").agg(parsed_share >= share).collect())
-    by_sample = {name: sampled.get(column_no, False) for column_no, name in enumerate(columns)}
-    dates = [name for name in columns if has_date_name(name) or by_sample[name]]
-    unparsed = [F.count(named(name)) - F.count(parse_date(named(name))) for name in dates]
-    bad = dict(zip(dates, df.agg(*unparsed).first())) if dates else {}
-    return [DateVerdict(name, has_date_name(name), by_sample[name], name in bad, bad.get(name)) for name in columns]
+    return {name: sampled.get(column_no, False) for column_no, name in enumerate(columns)}

@@ -3,15 +3,15 @@
 Each split is a random slanted line in two columns (Hariri, Carrasco Kind and Brunner 2019). Splits on single columns
 overlook rows whose values are each common but do not occur together.
 
-By the method's design each tree grows on its own small sample, so the forest has a fixed size. Spark draws the
-samples from the whole table, grows the trees in parallel and scores every row without a shuffle.
+By the method's design each tree draws its cuts on its own small sample, so the forest has a fixed size. How crowded
+each leaf is, though, is counted over the whole table. Every row is then scored without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import ROW_ID, quoted
 from millrace.operators.columns import coerce_numeric
-from millrace.operators.quantiles import exact_quantiles
 from millrace.session import ship_with_tasks
-from millrace.storage.scratch import materialize
+from millrace.settings import Settings
 
 ship_with_tasks(__name__)
 
@@ -34,7 +33,7 @@ _TREE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees as complete binary heaps: per tree, each inner node's line and each leaf's relative path length."""
+    """Trees as complete binary heaps: per tree, each inner node's line and each leaf's path length."""
 
     columns: np.ndarray
     weights: np.ndarray
@@ -42,20 +41,22 @@ class Forest:
     path_lengths: np.ndarray
     medians: np.ndarray
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """0 to 1 per row; ordinary rows score about 0.5 or less. A missing value counts as its column's median."""
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf of each row. A missing value counts as its column's median."""
         rows = np.where(np.isnan(rows), self.medians, rows)
         starts, cells = np.arange(len(rows)) * rows.shape[1], rows.ravel()
-        leaves = self.path_lengths.shape[1]
-        total = np.zeros(len(rows))
-        for columns, weights, cuts, path_lengths in zip(self.columns, self.weights, self.cuts, self.path_lengths):
+        width = self.path_lengths.shape[1]
+        for columns, weights, cuts in zip(self.columns, self.weights, self.cuts):
             node = np.ones(len(rows), np.int64)
-            for _ in range(leaves.bit_length() - 1):
+            for _ in range(width.bit_length() - 1):
                 first = cells[starts + columns[0][node]] * weights[0][node]
                 second = cells[starts + columns[1][node]] * weights[1][node]
                 node = 2 * node + (first + second > cuts[node])
-            total += path_lengths[node - leaves]
-        return 2 ** (-total / len(self.cuts))
+            yield node - width
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """0 to 1 per row; ordinary rows score about 0.5 or less."""
+        return 2 ** (-sum(map(np.take, self.path_lengths, self.leaves(rows))) / len(self.cuts))
 
 
 def grow_forest(
@@ -84,31 +85,42 @@ def grow_forest(
 
     grown = sorted(samples.groupBy("tree").applyInArrow(grow, _TREE_SCHEMA).collect(), key=lambda row: row.tree)
     _, *parts, medians = map(np.array, zip(*grown))
-    return Forest(*parts, np.nan_to_num(_medians(medians)))
+    forest = Forest(*parts, np.nan_to_num(_medians(medians)))
+
+    # A path goes on below its leaf for as long as the leaf's share of all rows would take to part in a sample.
+    sampled = min(sample_size, total)
+    paths = forest.path_lengths + _expected_depth(_leaf_sizes(forest, df, columns) * sampled / total)
+    relative = np.maximum(paths, 0) / _expected_depth(sampled) if sampled > 1 else np.ones_like(paths)
+    return replace(forest, path_lengths=relative)
 
 
 def flag_isolated_rows(
-    df: DataFrame,
-    columns: Sequence[str],
-    contamination: float = 0.01,
-    trees: int = 100,
-    sample_size: int = 256,
-    seed: int = 0,
+    df: DataFrame, columns: Sequence[str], settings: Settings = Settings(), seed: int = 0
 ) -> DataFrame:
-    """Add `anomaly_score` and `is_outlier`.
-
-    Outliers are the `contamination` share of the rows that scores highest, as far as they score above 0.5, which is
-    what a table without any structure gives.
-    """
+    """Add `anomaly_score` and `is_outlier`, which holds for every row that scores above the settings' threshold."""
     df = coerce_numeric(df, columns)
-    forest = grow_forest(df, columns, trees, sample_size, seed)
+    forest = grow_forest(df, columns, settings.forest_trees, settings.forest_sample_rows, seed)
 
     def score(measures: pa.Array) -> pa.Array:
         return pa.array(forest.scores(_matrix(measures)))
 
-    scored = materialize(df.withColumn("anomaly_score", F.arrow_udf(score, "double")(_measures(columns))), "scores")
-    cutoff = exact_quantiles(scored, ["anomaly_score"], [1 - contamination]).get("anomaly_score", [])
-    return scored.withColumn("is_outlier", F.col("anomaly_score") > max([0.5, *cutoff]))
+    scored = df.withColumn("anomaly_score", F.arrow_udf(score, "double")(_measures(columns)))
+    return scored.withColumn("is_outlier", F.col("anomaly_score") > settings.forest_threshold)
+
+
+def _leaf_sizes(forest: Forest, df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """How many rows of the whole table fall into each leaf of each tree."""
+    shape = forest.path_lengths.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(shape, np.int64)
+        for batch in batches:
+            sizes += [np.bincount(leaves, minlength=shape[1]) for leaves in forest.leaves(_matrix(batch.column(0)))]
+        yield pa.record_batch({"leaf": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+
+    counted = df.select(_measures(columns).alias("measures")).mapInArrow(count, "leaf long, size long")
+    leaves, sizes = zip(*counted.groupBy("leaf").sum("size").collect())
+    return np.bincount(leaves, sizes, math.prod(shape)).reshape(shape)
 
 
 def _measures(columns: Sequence[str]) -> Column:
@@ -124,9 +136,9 @@ def _medians(rows: np.ndarray) -> np.ndarray:
     return np.array([np.median(values) if len(values) else np.nan for values in known])
 
 
-def _expected_depth(rows: int) -> float:
-    """The mean depth at which random splits isolate one of so many rows."""
-    return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 2 else max(rows - 1.0, 0.0)
+def _expected_depth(rows: np.ndarray | int) -> np.ndarray:
+    """The mean depth at which random splits isolate one of so many rows: twice their harmonic number, less 2."""
+    return 2 * (np.log(rows + 0.5) + np.euler_gamma + 1 / (24 * (rows + 0.5) ** 2) - 1)
 
 
 def _grow_tree(rows: np.ndarray, depth: int, random: np.random.Generator) -> dict[str, list]:
@@ -140,7 +152,7 @@ def _grow_tree(rows: np.ndarray, depth: int, random: np.random.Generator) -> dic
         spread = np.ptp(members, axis=0) if level < depth and len(members) > 1 else ()
         varying = np.flatnonzero(spread)
         if len(varying) == 0:
-            path_lengths[(node << (depth - level)) - leaves] = level + _expected_depth(len(members))
+            path_lengths[(node << (depth - level)) - leaves] = level
             continue
         pair = varying[random.integers(len(varying), size=2)]
         columns[:, node], weights[:, node] = pair, random.normal(size=2) / spread[pair]
@@ -148,6 +160,5 @@ def _grow_tree(rows: np.ndarray, depth: int, random: np.random.Generator) -> dic
         cuts[node] = random.uniform(values.min(), values.max())
         above = values > cuts[node]
         pending += [(2 * node, level + 1, members[~above]), (2 * node + 1, level + 1, members[above])]
-    relative = path_lengths / _expected_depth(len(rows)) if len(rows) > 1 else np.ones(leaves)
-    parts = {"columns": columns, "weights": weights, "cuts": cuts, "path_lengths": relative, "medians": medians}
+    parts = {"columns": columns, "weights": weights, "cuts": cuts, "path_lengths": path_lengths, "medians": medians}
     return {name: part.tolist() for name, part in parts.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from millrace.operators.columns import columns_of_type, convert_columns
 from millrace.operators.isolation_forest import flag_isolated_rows
 from millrace.operators.quantiles import exact_quantiles
 from millrace.session import report_frame
+from millrace.settings import Settings
 
 QUARTILES = (0.25, 0.75)
 
@@ -58,16 +60,19 @@ def null_outliers_zscore(
     return df.withColumns(blanked)
 
 
-def null_isolated_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def null_isolated_rows(df: DataFrame, columns: Sequence[str], settings: Settings = Settings()) -> DataFrame:
     """Blank the columns in rows whose combination of values an isolation forest finds unusual."""
-    flagged = flag_isolated_rows(_as_doubles(df, columns), columns)
+    flagged = flag_isolated_rows(_as_doubles(df, columns), columns, settings)
     blanked = flagged.withColumns({name: F.when(~named("is_outlier"), named(name)) for name in columns})
     return blanked.drop("anomaly_score", "is_outlier")
 
 
-def handle_outliers(df: DataFrame, method: str = "tukey", columns: Sequence[str] | None = None) -> DataFrame:
+def handle_outliers(
+    df: DataFrame, method: str = "tukey", columns: Sequence[str] | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Apply 'tukey', 'zscore', 'isolation_forest' or 'none' to the given columns, by default to all numbers."""
-    methods = {"tukey": clip_outliers_tukey, "zscore": null_outliers_zscore, "isolation_forest": null_isolated_rows}
+    by_forest = partial(null_isolated_rows, settings=settings)
+    methods = {"tukey": clip_outliers_tukey, "zscore": null_outliers_zscore, "isolation_forest": by_forest}
     if method != "none" and method not in methods:
         raise ValueError(f"Unknown outlier method {method!r}")
     columns = columns_of_type(df, NumericType) if columns is None else columns

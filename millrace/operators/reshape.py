@@ -15,37 +15,42 @@ from millrace.functions.text import mentions, strip
 # For each count, the word by which a metric label or a file name announces it.
 METRIC_WORDS = {"confirmed": "confirmed", "deaths": "death", "recovered": "recover"}
 
-# Ways in which sources write a day into a column header.
-DAY_HEADER_FORMATS = (
-    "d_%Y_%m_%d",
-    "%Y-%m-%d",
-    "%m/%d/%Y",
-    "%m/%d/%y",
-    "%m-%d-%Y",
-    "%m-%d-%y",
-    "%b %d %Y",
-    "%b %d, %Y",
-    "%d %b %Y",
-    "%d-%b-%Y",
-    "%d-%b-%y",
+# Ways in which sources write a day into a column header. The layouts of one line can be mistaken for each other, so a
+# table may use only one of them: the first that fits all its headers.
+DAY_HEADER_LAYOUTS = (
+    ("d_%Y_%m_%d",),
+    ("%Y-%m-%d",),
+    ("%m/%d/%Y", "%d/%m/%Y"),
+    ("%d-%m-%Y", "%m-%d-%Y"),
+    ("%d.%m.%Y",),
+    ("%b %d %Y",),
+    ("%b %d, %Y",),
+    ("%d %b %Y",),
+    ("%d-%b-%Y",),
 )
-
-
-def header_day(header: str) -> date | None:
-    """The day that a column header names, or None. A two-digit year means 20yy."""
-    if re.search(r"\d", header):
-        for layout in DAY_HEADER_FORMATS:
-            try:
-                day = datetime.strptime(header.strip(), layout).date()
-            except ValueError:
-                continue
-            return day.replace(year=2000 + day.year % 100) if "%y" in layout else day
-    return None
+LOOKS_LIKE_A_DAY = r"^\s*(?:d_)?\d{1,4}([-/._])\d\d?\1\d{1,4}\s*$"
 
 
 def day_columns(headers: Iterable[str]) -> dict[str, date]:
-    """The headers that name a day, with that day."""
-    return {header: day for header in headers if (day := header_day(header))}
+    """The headers that name a day, with that day. A two-digit year means 20yy.
+
+    A header that looks like a date but names no day in the table's layout is an error, or its column would be lost.
+    """
+    headers, days = [header for header in headers if re.search(r"\d", header)], {}
+    for rivals in DAY_HEADER_LAYOUTS:
+        readings = [{header: day for header in headers if (day := _day_in(layout, header))} for layout in rivals]
+        days |= max(readings, key=len)
+    if unread := [header for header in headers if header not in days and re.match(LOOKS_LIKE_A_DAY, header)]:
+        raise ValueError(f"The headers {unread} look like dates but name no day in the layout of the others")
+    return {header: days[header] for header in headers if header in days}
+
+
+def _day_in(layout: str, header: str) -> date | None:
+    written = re.sub(r"(?<=[-/.])(\d\d)$", r"20\1", header.strip()) if layout.endswith("%Y") else header.strip()
+    try:
+        return datetime.strptime(written, layout).date()
+    except ValueError:
+        return None
 
 
 def metric_named_in(text: Column) -> Column:

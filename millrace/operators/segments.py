@@ -40,8 +40,8 @@ class Segments:
     levels: Sequence[Column]
 
     @classmethod
-    def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
-        """Cuts for the series that hold more than their share of the rows, or None if no series does."""
+    def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Segments | None, int]:
+        """Cuts for the series with more than their share of the rows, if there are any, and the number of rows."""
         spark = df.sparkSession
         segments = min(_SEGMENTS_PER_TASK * task_count(spark), _MAX_SEGMENTS)
         series_id = key_hash(keys)
@@ -49,12 +49,12 @@ class Segments:
         segment_rows = max(number_setting(spark, MIN_SEGMENT_ROWS_SETTING, _MIN_SEGMENT_ROWS), total // segments)
         long_series = [series for series, rows in longest.items() if rows > segment_rows or not keys]
         if not long_series:
-            return None
+            return None, total
 
         is_long = F.expr(f"{series_id} IN ({', '.join(f'{series}L' for series in long_series)})")
         position = [f"{name} IS NULL AS null_{at}, {name} AS value_{at}" for at, name in enumerate(map(quoted, order))]
         place = F.expr(f"struct({series_id} AS series, {', '.join(position)})")
-        return cls(place, is_long, _sample_cuts(df.where(is_long).select(place.alias("place")), segment_rows))
+        return cls(place, is_long, _sample_cuts(df.where(is_long).select(place.alias("place")), segment_rows)), total
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's `SEGMENT`, which rises along a long series and is negative throughout any other."""

@@ -34,11 +34,12 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     segments: Segments | None = None
+    measured_rows: int | None = None
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """The series of a table, with those cut up that are too long for one task."""
-        return cls(keys, order, Segments.measure(df, keys, order))
+        return cls(keys, order, *Segments.measure(df, keys, order))
 
     @property
     def is_cut(self) -> bool:

@@ -13,8 +13,8 @@ from millrace.functions.arithmetic import difference
 from millrace.functions.epidemic import capped
 from millrace.functions.names import any_of, how_many, named, quoted, quoted_all
 from millrace.functions.parsing import as_date, parse_date
+from millrace.operators import inference
 from millrace.operators.columns import coerce_date, columns_of_type, data_columns, null_non_finite
-from millrace.operators.inference import has_date_name
 from millrace.operators.roles import CaseColumns
 
 # Populations outside this range are implausible for a reporting area.
@@ -62,7 +62,7 @@ class Faults:
     def of(cls, df: DataFrame, columns: CaseColumns, date_columns: Sequence[str] | None = None) -> Faults:
         """The rules bound to a table. By default the text columns with a date-like name are checked as dates."""
         if date_columns is None:
-            date_columns = [name for name in columns_of_type(df, StringType) if has_date_name(name)]
+            date_columns = [name for name in columns_of_type(df, StringType) if inference.has_date_name(name)]
         numbers = columns_of_type(df, NumericType)
         counts = [name for name in numbers if any(hint in name.lower() for hint in NON_NEGATIVE_HINTS)]
 
@@ -88,10 +88,13 @@ class Faults:
 def validation_report(
     df: DataFrame, columns: CaseColumns | None = None, date_columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The number of `issues` per `rule`, and their 'total'. A row may count under several rules."""
+    """The number of `issues` per `rule`, and their 'total'. A row may count under several rules.
+
+    Unless `date_columns` names them, the text columns to check as dates are found by their names and first values.
+    """
     columns = columns or CaseColumns.detect(df)
     df = null_non_finite(df)
-    faults = vars(Faults.of(df, columns, date_columns))
+    faults = vars(Faults.of(df, columns, inference.date_columns(df) if date_columns is None else date_columns))
     sums = [F.zeroifnull(F.sum(fault)).alias(name) for name, fault in faults.items()]
     repeats = F.lit(0).cast("long")
     if columns.names("country", "date"):
@@ -129,7 +132,10 @@ def correct_cases(df: DataFrame, columns: CaseColumns | None = None, flag_as: st
 
 
 def validate(
-    df: DataFrame, columns: CaseColumns | None = None, flag_as: str | None = None
+    df: DataFrame,
+    columns: CaseColumns | None = None,
+    flag_as: str | None = None,
+    date_columns: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """`correct_cases`, and the `validation_report` from before the correction."""
-    return correct_cases(df, columns, flag_as), validation_report(df, columns)
+    return correct_cases(df, columns, flag_as), validation_report(df, columns, date_columns)

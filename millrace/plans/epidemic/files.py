@@ -25,12 +25,16 @@ def transform_landed_cases(files: DataFrame, workspace: Workspace, settings: Set
     """Clean, derive features and correct the records of each file, and return one row of figures per file.
 
     The rows are written as CSV with a folder per `file_id`. Series, null shares and quartiles never cross files.
+    Gaps are interpolated and outliers clipped or left alone. Settings that ask for anything else are refused.
     """
+    if settings.fill_strategy != "interpolate" or settings.outlier_method not in ("tukey", "none"):
+        raise ValueError("Files are transformed together only by interpolation and the outlier method tukey or none")
     spark = workspace.spark
     output, summary = workspace.processed("transformed_landed_cases"), workspace.processed("landed_case_figures")
     with scratch_scope(spark):
         records = usable(parsed_once(case_records(files))).selectExpr(f"record_no AS {ROW_ID}", *LANDED_CASES.columns)
-        cleaned = clean_groups(records, "file_id", ["country", "province"], "report_date", settings.sparse_threshold)
+        series, clips = ["country", "province"], settings.outlier_method == "tukey"
+        cleaned = clean_groups(records, "file_id", series, "report_date", settings.sparse_threshold, clips)
         part_no = F.expr(f"{ROW_ID} div {_RECORDS_PER_PART}")
 
         def write_rows() -> None:
@@ -39,7 +43,7 @@ def transform_landed_cases(files: DataFrame, workspace: Workspace, settings: Set
 
         per_file = Tally(_figures(records, cleaned), **{figure: F.sum(figure) for figure in _TOTALLED})
         side_by_side(spark, write_rows, lambda: summary.write(per_file.frame))
-    totals = per_file.read()
+        totals = per_file.read()
     return JobResult(summary.read(), workspace.report(summary.name, {"files": totals.pop("rows"), **totals}))
 
 

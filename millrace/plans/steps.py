@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +29,18 @@ log = logging.getLogger("millrace")
 class StepOutput:
     """The rows that a step passes on, their number, and anything that it has to report.
 
+    row_count: None if the step kept the rows that it was given, and those have not been counted.
     without_features: the same rows, if the step did nothing but derive features, without those.
+    rows_given: the number of rows that the step was given, if it has counted them.
+    all_short: whether each area's series is known to fit a task.
     """
 
     rows: DataFrame
-    row_count: int
+    row_count: int | None
     details: Mapping[str, object] = field(default_factory=dict)
     without_features: DataFrame | None = None
+    rows_given: int | None = None
+    all_short: bool = False
 
 
 @dataclass(frozen=True)
@@ -84,28 +89,32 @@ class Steps:
         """Apply the steps one after the other. A step that fails is reported and passes its input on unchanged."""
         order = self.settings.steps if order is None else order
         self.check(order)
-        current, reports = StepOutput(df, df.count()), []
+        current, reports = StepOutput(df, None), []
         for step_no, name in enumerate(order, start=1):
-            rows_in = current.row_count
+            rows_in, error = current.row_count, None
             try:
                 current = self._steps[name](current)
-            except Exception as error:
-                log.warning("Step %s failed: %s", name, describe(error))
-                reports.append(StepReport(step_no, name, "failed", rows_in, rows_in, error=describe(error)))
-            else:
-                reports.append(StepReport(step_no, name, "success", rows_in, current.row_count, current.details))
+            except Exception as failure:
+                log.warning("Step %s failed: %s", name, error := describe(failure))
+                current = replace(current, details={})
+            if rows_in is None:
+                rows_in = df.count() if current.rows_given is None else current.rows_given
+            if current.row_count is None:
+                current = replace(current, row_count=rows_in)
+            status = "failed" if error else "success"
+            reports.append(StepReport(step_no, name, status, rows_in, current.row_count, current.details, error))
         return current.rows, reports
 
     def _clean(self, given: StepOutput) -> StepOutput:
         columns = CaseColumns.detect(given.rows)
         cleaned = clean(given.rows, columns.area, columns.date, self.settings)
-        details = {"repeats_removed": cleaned.repeats_removed, "dropped_columns": cleaned.dropped_columns}
-        return StepOutput(cleaned.rows, cleaned.row_count, details)
+        measured = {"rows_given": cleaned.series.measured_rows, "all_short": not cleaned.series.is_cut}
+        return StepOutput(cleaned.rows, cleaned.row_count, cleaned.details, **measured)
 
     def _engineer(self, given: StepOutput) -> StepOutput:
         columns = CaseColumns.detect(given.rows)
         dated = coerce_date(given.rows, [columns.date])
-        rows = engineer_features(dated, self.settings.features, columns)
+        rows = engineer_features(dated, self.settings.features, columns, all_short=given.all_short)
         derived = [name for name in rows.columns if name not in dated.columns]
         return StepOutput(rows, given.row_count, {"features": derived}, without_features=dated)
 

@@ -11,6 +11,7 @@ from millrace.operators import fill, inference, outliers, profiling
 from millrace.operators.columns import coerce_date
 from millrace.operators.isolation_forest import flag_isolated_rows
 from millrace.operators.matching import MEASURES
+from millrace.plans.untyped import clean_untyped
 from millrace.settings import Settings
 from millrace.sources.feeds import read_feed, report_on_feeds
 from millrace.storage.workspace import Workspace
@@ -91,6 +92,15 @@ def infer_column_types(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report_on_feeds(spark, data_dir, UNTYPED_FEEDS, convert, schema)
 
 
+def transform_untyped_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Clean the testing reports, which arrive as text, by the types of their values, and list every cleaned cell."""
+    reports, workspace = read_feed(spark, data_dir, "testing_reports"), Workspace(spark, out_dir)
+    area = ["country_code", "province"]
+    return clean_untyped(reports, "testing_reports", area, "report_date", workspace, settings).rows
+
+
 def clip_outliers_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audio measures with those beyond the Tukey fences of their column moved onto the fence."""
     catalog = read_feed(spark, data_dir, "audio_catalog").select(ROW_ID, *AUDIO_NUMBERS)
@@ -103,9 +113,9 @@ def null_outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.null_outliers_zscore(catalog, AUDIO_NUMBERS, count_as="outliers")
 
 
-def isolation_forest_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def isolation_forest_outliers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every catalog row with a score for how unusual its combination of audio measures is, and a flag if it is high."""
-    flagged = flag_isolated_rows(read_feed(spark, data_dir, "audio_catalog"), AUDIO_NUMBERS)
+    flagged = flag_isolated_rows(read_feed(spark, data_dir, "audio_catalog"), AUDIO_NUMBERS, settings)
     return flagged.select(ROW_ID, "track_name", "artists", "anomaly_score", "is_outlier")
 
 

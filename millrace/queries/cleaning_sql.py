@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from millrace.queries.common_sql import clipped, day, each, interpolated, number
+from millrace.queries.common_sql import clipped, day, each, first_copies, interpolated, number
 from millrace.queries.epidemic_sql import CASE_NUMBERS, DATED_REPORTS, FINITE_REPORTS
 from millrace.queries.matching_sql import FINITE_CATALOG, MEASURES
 
@@ -72,6 +72,42 @@ INFERRED_TYPES = f"""
     WHERE column_type = 'VARCHAR' GROUP BY table_name, column_name
 """
 
+_CELL_SERIES = "PARTITION BY column_name, country_code, province"
+
+CLEANED_TESTING_CELLS = f"""
+    WITH raw AS (
+        SELECT column_name, line, cell, {day("cell")} AS as_day, {number("cell")} AS as_number
+        FROM ({cells("testing_reports")}) WHERE column_name != 'line_no'
+    ), kinds AS (
+        SELECT column_name,
+               CASE WHEN column_name = 'report_date' THEN 'date' WHEN count(cell) = 0 THEN 'string'
+                    WHEN count(as_day) = count(cell) THEN 'date' WHEN count(as_number) = count(cell) THEN 'double'
+                    ELSE 'string' END AS column_type,
+               regexp_matches(column_name, 'date|dt|time') OR list_avg(
+                   (list((as_day IS NOT NULL)::INT ORDER BY line) FILTER (cell IS NOT NULL))[:5]
+               ) >= 0.8 AS holds_dates
+        FROM raw GROUP BY column_name
+    ), kept AS (
+        SELECT line_no, country_code, province, row_number() OVER (
+            PARTITION BY country_code, province ORDER BY {day("report_date")} NULLS LAST, line_no
+        ) AS place
+        FROM ({first_copies("testing_reports")})
+    ), filled AS (
+        SELECT *, IF(column_type = 'double', {interpolated("as_number", _CELL_SERIES)}, NULL) AS amount,
+               CASE WHEN column_name = 'report_date' THEN as_day WHEN column_type = 'date'
+                    THEN last_value(as_day IGNORE NULLS) OVER ({_CELL_SERIES} ORDER BY place) END AS date_value,
+               IF(column_type = 'string', coalesce(cell, 'Unknown'), NULL) AS text_value
+        FROM kept JOIN (SELECT DISTINCT * FROM raw) ON line = line_no JOIN kinds USING (column_name)
+    ), fenced AS (
+        SELECT column_name, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM filled
+        GROUP BY column_name HAVING 2 * (count(amount) + count(date_value) + count(text_value)) >= count(*)
+    )
+    SELECT line_no, column_name, column_type,
+           IF(amount IS NULL, NULL, least(greatest(amount, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1))) number_value,
+           date_value, text_value, IF(holds_dates, cell IS NOT NULL AND as_day IS NULL, NULL) AS bad_date
+    FROM filled JOIN fenced USING (column_name)
+"""
+
 CLIPPED_MEASURES = f"SELECT line_no, {each(clipped('@') + ' AS @', _AUDIO_NUMBERS)} FROM {_AUDIO}"
 
 _IS_FAR = "coalesce(abs(@ - avg(@) OVER ()) > 3 * stddev_pop(@) OVER () AND min(@) OVER () < max(@) OVER (), false)"

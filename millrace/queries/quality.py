@@ -35,7 +35,7 @@ PROFILED_FEEDS = (*FACT_FEEDS, "case_wide", "chart_rows", "track_lookups", "audi
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues of the raw case reports, rule by rule."""
-    return validation.validation_report(read_feed(spark, data_dir, "case_reports"))
+    return validation.validation_report(read_feed(spark, data_dir, "case_reports"), date_columns=["report_date"])
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ CHOICES = {
     "fill_strategy": ("interpolate", "mean", "median", "mode", "drop"),
     "outlier_method": ("tukey", "zscore", "isolation_forest", "none"),
     "handoff_format": ("parquet", "csv", "json"),
+    "load_mode": ("append", "replace", "fail"),
 }
 
 
@@ -22,16 +23,22 @@ class Settings:
     fill_strategy: how missing values are treated.
     sparse_threshold: columns with a greater share of nulls are dropped.
     outlier_method: how outliers in number columns are treated.
+    forest_trees, forest_sample_rows: how many trees an isolation forest has, and on how many rows each draws its cuts.
+    forest_threshold: anomaly score above which a row is an outlier. Ordinary rows score about 0.5 or less.
     features: epidemic features to derive. New cases and moving averages are always derived.
     match_threshold: lowest similarity, out of 100, that counts as a fuzzy match.
     first_chart_day, last_chart_day: the period whose Saturdays should each have a chart.
     handoff_format: format in which the stages of an end-to-end run pass rows on.
+    load_mode: whether the epidemic load adds new facts, replaces the stored ones, or refuses existing tables.
     """
 
     steps: tuple[str, ...] = ("cleaner", "feature_engineer", "validator")
     fill_strategy: str = "interpolate"
     sparse_threshold: float = 0.5
     outlier_method: str = "tukey"
+    forest_trees: int = 100
+    forest_sample_rows: int = 256
+    forest_threshold: float = 0.55
     features: tuple[str, ...] = (
         "cases_per_million",
         "deaths_per_million",
@@ -43,6 +50,7 @@ class Settings:
     first_chart_day: date = date(2015, 1, 1)
     last_chart_day: date = date(2025, 1, 1)
     handoff_format: str = "parquet"
+    load_mode: str = "append"
 
     def __post_init__(self) -> None:
         for name, allowed in CHOICES.items():
@@ -50,6 +58,8 @@ class Settings:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
         if not 0 <= self.sparse_threshold <= 1:
             raise ValueError("sparse_threshold must lie between 0 and 1")
+        if self.forest_trees < 1 or self.forest_sample_rows < 2 or not 0.5 <= self.forest_threshold < 1:
+            raise ValueError("A forest needs a tree, two sample rows and a threshold from 0.5 to below 1")
         if not 0 < self.match_threshold <= 100:
             raise ValueError("match_threshold must be above 0 and at most 100")
 

@@ -50,6 +50,15 @@ def test_isolation_forest_finds_planted_rows_however_the_table_is_split(table):
     assert rows_of(flag_isolated_rows(df.repartition(5, "a"), ["a", "b", "c"])) == flagged
 
 
+def test_isolation_forest_flags_as_many_rows_as_stand_out(table):
+    chance = np.random.default_rng(3)
+    planted = chance.uniform(8, 20, (90, 3)) * chance.choice([-1, 1], (90, 3))
+    rows = [(line, *values) for line, values in enumerate(np.vstack([planted, chance.normal(size=(2910, 3))]).tolist())]
+    flagged = flag_isolated_rows(table("line_no long, a double, b double, c double", rows), ["a", "b", "c"])
+    lines = {row.line_no for row in flagged.where("is_outlier").collect()}
+    assert len(lines & set(range(90))) > 80 and len(lines) < 100
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 2.0)], [(1, None), (2, None)], [(line, 7.0) for line in range(50)]])
 def test_isolation_forest_flags_nothing_where_nothing_differs(table, rows):
     assert_rows(flag_isolated_rows(table("line_no long, a double", rows), ["a"]), [(*row, 0.5, False) for row in rows])

@@ -35,8 +35,35 @@ def test_roles_are_found_by_alias_and_type(table):
 
 
 def test_day_columns_are_recognised_by_their_headers():
-    days = ["d_2020_03_01", "3/1/20", " 03/01/2020", "2020-03-01", "3-1-20", "Mar 1, 2020"]
-    assert day_columns([*days, "Lat", "Market", "2/30/20", "2020"]) == dict.fromkeys(days, date(2020, 3, 1))
+    days = ["d_2020_03_01", "3/1/20", " 03/01/2020", "2020-03-01", "1-3-20", "Mar 1, 2020", "1-Mar-20"]
+    assert day_columns([*days, "Lat", "Market", "2020"]) == dict.fromkeys(days, date(2020, 3, 1))
+
+
+@pytest.mark.parametrize("layout", ["{}-03-2020", "03-{}-2020", "{}/3/20", "3/{}/20"])
+def test_one_layout_reads_all_day_headers_of_a_table(layout):
+    days = {layout.format(day): date(2020, 3, day) for day in range(11, 15)}
+    assert day_columns(days) == days
+
+
+@pytest.mark.parametrize("headers", [["2/28/20", "2/30/20"], ["13-03-2020", "03-14-2020"]])
+def test_a_header_that_only_looks_like_a_day_is_an_error(headers):
+    with pytest.raises(ValueError, match="look like dates"):
+        day_columns(headers)
+
+
+def test_cleaning_settles_types_but_keeps_series_as_they_were_written(table):
+    rows = [(1, "1", "10", "1/1/21", "a"), (2, "1", None, None, None), (3, "1", "30", "1/3/21", "7")]
+    df = table("line_no long, area string, n string, issued string, note string", [*rows, (4, "01", None, None, None)])
+    cleaned = clean(df, ["area"])
+    assert cleaned.converted_columns == {"area": "double", "n": "double", "issued": "date"}
+    first, third = date(2021, 1, 1), date(2021, 1, 3)
+    expected = [(10, first, "a"), (20, first, "Unknown"), (30, third, "7"), (None, None, "Unknown")]
+    assert_rows(cleaned.rows.select("n", "issued", "note"), expected)
+
+
+def test_validation_finds_date_columns_by_their_values(table):
+    df = table("line_no long, published string", enumerate(["1/1/21"] * 5 + ["soon", "never"]))
+    assert_rows(validate(df)[1].where("issues > 0"), [("date_format", 2), ("total", 2)])
 
 
 @pytest.mark.parametrize(

@@ -8,13 +8,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from millrace.operators.components import contract
 from millrace.operators.features import engineer_features
 from millrace.operators.fill import interpolate_linear
 from millrace.operators.joins import look_up
 from millrace.operators.keys import add_surrogate_key
-from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING, Segments
 from millrace.plans.epidemic.tables import build_cases
 from millrace.plans.loading import load_table
+from millrace.plans.steps import Steps
 from millrace.queries import cleaning, epidemic, matching, music, quality
 from millrace.storage import scratch
 from tests.compare import assert_rows
@@ -105,6 +107,42 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(reports,
     assert max(Counter(row.task for row in rows).values()) < 2700 / 6
 
 
+def test_no_task_gets_all_edges_of_a_hub(spark, configured):
+    star = spark.range(1, 2401).selectExpr("IF(id % 2 = 0, 0, id) AS a", "IF(id % 2 = 0, id, 0) AS b")
+    hosts = spark.range(2401).selectExpr("id AS node", "id AS host", "IF(id = 0, 2400, 1) AS degree")
+    with (
+        configured("spark.sql.autoBroadcastJoinThreshold", -1),
+        configured("spark.sql.adaptive.enabled", False),
+        configured("spark.sql.shuffle.partitions", 12),
+    ):
+        tasks = contract(star, scratch.materialize(hosts, "hosts")).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 2400 and max(Counter(tasks).values()) < 2400 / 5
+
+
+def test_the_transform_measures_short_series_once_and_never_counts_on_its_own(reports, monkeypatch):
+    measured = []
+
+    def measure(*arguments, original=Segments.measure):
+        measured.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(Segments, "measure", measure)
+    monkeypatch.delattr(type(reports), "count")
+    _, steps = Steps().run(reports)
+    assert len(measured) == 1 and [(step.status, step.rows_in) for step in steps] == [("success", 2700)] * 3
+
+
+def test_both_halves_of_an_interpolation_share_one_scan_and_one_shuffle_of_the_rows(spark, feeds, plan_of):
+    filled = cleaning.interpolate_whole_table(spark, feeds)
+    filled.collect()
+    final_plan = plan_of(filled).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == final_plan.count("ReusedExchange") == 1
+
+
+def test_tag_popularity_removes_repeated_lookups_only_once(spark, feeds):
+    assert not any("track_lookups" in file for file in music.tag_popularity(spark, feeds).inputFiles())
+
+
 def test_retried_tasks_leave_the_rows_and_counts_of_a_load_exact(reports, workspace):
     source = reports.withColumnRenamed("country", "iso_code")
     loaded = load_table(build_cases(failing_once(source.union(source).coalesce(2))), workspace)
