@@ -23,6 +23,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text).when(text.rlike(_ANY_DAY), year_first).try_cast("date")
 
 
+def parse_day_first(text: Column) -> Column:
+    """A real day written d-M-yyyy or d-M-yy (meaning 20yy), or in any of the ways of `parse_date`."""
+    return parse_date(F.regexp_replace(strip(text), r"\A(\d\d?)-(\d\d?)-(\d\d|\d{4})\z", "$2/$1/$3"))
+
+
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
     return F.when(F.abs(number) <= sys.float_info.max, number)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import ROW_ID, named, quoted, quoted_all
+from millrace.functions.names import ROW_ID, named, quoted_all
 from millrace.operators.columns import data_columns
 
 
@@ -29,13 +29,16 @@ def dedupe_by_key(
     order_by: Sequence[str] = (ROW_ID,),
     keep: str = "first",
     copies: str | None = None,
+    supplied_by: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One whole row per key: the 'first' or 'last' by the ordering columns. Null is a key value and orders lowest.
 
-    `copies` names a column to add with the number of rows that had the key.
+    `copies` names a column to add with the number of rows that had the key. A column in `supplied_by` is taken from
+    the first or last of only those rows that meet its condition.
     """
-    pick = {"first": "min_by", "last": "max_by"}[keep]
-    order = ROW_ID if list(order_by) == [ROW_ID] else f"struct({', '.join(quoted_all(order_by))})"
-    values = [F.expr(f"{pick}({quoted(name)}, {order}) AS {quoted(name)}") for name in df.columns if name not in key]
+    pick = {"first": F.min_by, "last": F.max_by}[keep]
+    order = F.expr(ROW_ID if list(order_by) == [ROW_ID] else f"struct({', '.join(quoted_all(order_by))})")
+    orders = {name: F.when(supplies, order) for name, supplies in (supplied_by or {}).items()}
+    values = [pick(named(name), orders.get(name, order)).alias(name) for name in df.columns if name not in key]
     grouped = df.groupBy(*map(named, key)).agg(F.count("*").alias(copies or "_copies"), *values)
     return grouped.selectExpr(*quoted_all([*df.columns, *([copies] if copies else [])]))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from millrace.functions.names import ROW_ID, named, quoted
 from millrace.functions.parsing import fit
-from millrace.operators.columns import coerce_numeric, require_columns, require_columns_not_null
+from millrace.operators.columns import coerce_numeric, convert_columns, require_columns, require_columns_not_null
 from millrace.operators.dedupe import dedupe_by_key
 from millrace.storage.schema import TableSpec
 from millrace.storage.summary import Tally
@@ -40,21 +41,47 @@ class Delivery:
     """Rows on their way into a table.
 
     `source` has a row id and the table's column names, in any types; optional columns may be absent. `derive` may
-    add columns to the rows that win their key, before values are fitted.
+    add columns to the rows that win their key, before values are fitted. `supplied_by` gives, for a column that only
+    some rows have, the condition of those rows.
     """
 
     source: DataFrame
     spec: TableSpec
     derive: Callable[[DataFrame], DataFrame] | None = None
+    supplied_by: Mapping[str, Column] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_columns(self.source, [ROW_ID, *self._required], f"The input for table {self.spec.name}")
 
+    @classmethod
+    def combined(cls, parts: Sequence[Delivery]) -> Delivery:
+        """Several deliveries for one table, one after the other.
+
+        Each column of a key comes from the first row among the parts that have that column, so files that each hold
+        one metric add up to whole rows.
+        """
+        if len(parts) == 1:
+            return parts[0]
+        sources = [part._with_required_fitted() for part in parts]
+        names = dict.fromkeys(name for source in sources for name in source.columns if name != ROW_ID)
+        holders = {name: [at for at, source in enumerate(sources) if name in source.columns] for name in names}
+        mixed = [name for name in names if len({sources[at].schema[name].dataType for at in holders[name]}) > 1]
+        placed = [
+            convert_columns(source, mixed, lambda value, _: value.cast("string")).withColumn(
+                ROW_ID, F.struct(F.lit(at).alias("part"), named(ROW_ID).cast("long").alias("line"))
+            )
+            for at, source in enumerate(sources)
+        ]
+        rows = reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), placed)
+        partial = {name: named(ROW_ID)["part"].isin(own) for name, own in holders.items() if len(own) < len(parts)}
+        return replace(parts[0], source=rows, supplied_by=partial)
+
     def rows(self) -> DataFrame:
         """The accepted rows under the declared types, one per key, without the serial column."""
         converted = [name for name in self._required if self.source.schema[name].dataType != self.spec.columns[name]]
         complete = require_columns_not_null(self._with_required_fitted(), self._required, parsed=converted)
-        return self._project(self._with_optional_fitted(dedupe_by_key(complete, self.spec.key)))
+        winners = dedupe_by_key(complete, self.spec.key, supplied_by=self.supplied_by)
+        return self._project(self._with_optional_fitted(winners))
 
     def rejected(self) -> DataFrame:
         """The source rows that cannot be stored, unchanged, with the column at fault as `rejected_for`."""
@@ -69,7 +96,8 @@ class Delivery:
         """
         marked = self._with_required_fitted().withColumn(_REJECTED, _first_null(self._required))
         blanked = {key: F.when(named(_REJECTED).isNull(), named(key)) for key in self.spec.key}
-        groups = dedupe_by_key(marked.withColumns(blanked), [*self.spec.key, _REJECTED], copies=_COPIES)
+        keyed = marked.withColumns(blanked)
+        groups = dedupe_by_key(keyed, [*self.spec.key, _REJECTED], copies=_COPIES, supplied_by=self.supplied_by)
         winners = self._with_optional_fitted(groups)
 
         optional = self._optional(winners)

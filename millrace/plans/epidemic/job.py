@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +16,31 @@ from millrace.plans.steps import Steps, transform_table
 from millrace.settings import Settings
 from millrace.sources.feeds import feed_path, find_feed
 from millrace.sources.files import discover_inputs, read_any, stem
+from millrace.storage import paths
 from millrace.storage.datasets import MissingInput
 from millrace.storage.schema import TableSpec
 from millrace.storage.workspace import Workspace
 
+Inputs = Mapping[str, str | Sequence[str]]
+"""For a table's name, the path or paths that it is loaded from."""
+
 CASE_FEED = "case_reports"
+FEEDS = {
+    tables.COUNTRIES.name: "country_facts",
+    tables.CASES.name: CASE_FEED,
+    tables.VACCINATIONS.name: "vaccination_reports",
+    tables.TESTING.name: "testing_reports",
+}
 
 # Parts of a file name that say which table the file is for. The first table that fits gets the file.
 NAME_HINTS = {
     tables.COUNTRIES.name: ("countries", "country_facts", "population"),
-    tables.CASES.name: ("case",),
+    tables.CASES.name: ("case", *METRIC_WORDS.values()),
     tables.VACCINATIONS.name: ("vaccin",),
     tables.TESTING.name: ("test",),
 }
+# For each mode of the load, how it writes the countries and how the facts.
+_WRITE_MODES = {"append": ("replace", "append_new"), "replace": ("replace", "replace"), "fail": ("fail", "fail")}
 
 
 def transform_cases(
@@ -42,51 +54,62 @@ def transform_cases(
     return transform_table(read_any(workspace.spark, path), CASE_FEED, workspace, Steps(settings), order, file_format)
 
 
-def route_files(inputs: Iterable[str]) -> dict[str, str]:
-    """For each table, the first of the inputs whose name suggests it."""
-    routes: dict[str, str] = {}
+def route_files(inputs: Iterable[str]) -> dict[str, list[str]]:
+    """For each table, all of the inputs whose name suggests it."""
+    routes: dict[str, list[str]] = {}
     for path in inputs:
         name = stem(path).lower()
         table = next((table for table, hints in NAME_HINTS.items() if any(hint in name for hint in hints)), None)
         if table:
-            routes.setdefault(table, path)
+            routes.setdefault(table, []).append(path)
     return routes
 
 
+def feed_inputs(spark: SparkSession, input_dir: str) -> dict[str, str]:
+    """For each table whose own feed is in the folder, the path of that feed."""
+    return {table: path for table, feed in FEEDS.items() if (path := find_feed(spark, input_dir, feed))}
+
+
 def load_epidemic(
-    inputs: Mapping[str, str] | str,
+    inputs: Inputs | str,
     workspace: Workspace,
     codes: DataFrame | None = None,
     create_tables: bool = True,
     check: bool = True,
+    mode: str = Settings.load_mode,
+    overrides: Inputs | None = None,
+    correct: Callable[[Delivery], Delivery] | None = None,
 ) -> dict:
-    """The load stage, from a path per table name or from a folder whose files are routed by name.
+    """The load stage, from paths per table or from a folder whose files are routed by name, but for `overrides`.
 
-    Countries are replaced first. The fact tables then gain only the keys that they lack, so a rerun adds nothing.
-    Facts with an unknown country code are stored and reported as orphans.
+    A table takes all of its files, and the report names every entry of the folder that no table took. Countries are
+    replaced first. In mode 'append' the fact tables then gain only the keys that they lack, so a rerun adds nothing.
+    'replace' exchanges their rows, and 'fail' refuses any table that exists. `correct` may amend the facts on their
+    way in. Facts with an unknown country code are stored and reported as orphans.
     """
-    spark = workspace.spark
-    inputs = route_files(discover_inputs(spark, inputs)) if isinstance(inputs, str) else inputs
-    unknown = sorted(set(inputs) - set(NAME_HINTS))
-    if unknown:
+    spark, is_folder = workspace.spark, isinstance(inputs, str)
+    given = {**(route_files(discover_inputs(spark, inputs)) if is_folder else inputs), **(overrides or {})}
+    routes = {table: [found] if isinstance(found, str) else list(found) for table, found in given.items() if found}
+    if unknown := sorted(set(routes) - set(NAME_HINTS)):
         raise ValueError(f"Unknown tables {unknown}; choose from {list(NAME_HINTS)}")
+    if mode not in _WRITE_MODES:
+        raise ValueError(f"mode must be one of {tuple(_WRITE_MODES)}, not {mode!r}")
 
-    def prepare(table: str) -> Delivery:
-        name = stem(inputs[table]).lower()
-        metric = next((metric for metric, word in METRIC_WORDS.items() if word in name), "confirmed")
-        build = {
-            tables.COUNTRIES.name: tables.build_countries,
-            tables.CASES.name: partial(tables.build_cases, metric=metric),
-            tables.VACCINATIONS.name: tables.build_vaccinations,
-            tables.TESTING.name: tables.build_testing,
-        }
-        return build[table](read_any(spark, inputs[table]), codes)
+    def prepare(spec: TableSpec) -> Delivery:
+        delivery = Delivery.combined([_delivery(spark, path, spec, codes) for path in routes[spec.name]])
+        return correct(delivery) if correct and spec in tables.FACT_TABLES else delivery
 
-    def table_load(spec: TableSpec, mode: str) -> TableLoad:
-        return TableLoad(spec, partial(prepare, spec.name) if spec.name in inputs else None, mode)
+    def table_load(spec: TableSpec, write_mode: str) -> TableLoad:
+        return TableLoad(spec, partial(prepare, spec) if spec.name in routes else None, write_mode)
 
-    turns = [[table_load(tables.COUNTRIES, "replace")], [table_load(spec, "append_new") for spec in tables.FACT_TABLES]]
-    return load_tables(turns, workspace, "epidemic_load", create_tables, check)
+    entries = [name for name in paths.children(spark, inputs) if name[0] not in "._"] if is_folder else []
+    taken = {paths.base_name(path) for found in routes.values() for path in found}
+    unused = [name for name in entries if name not in taken and (codes is None or stem(name) != "country_codes")]
+    for_countries, for_facts = _WRITE_MODES[mode]
+    facts = [table_load(spec, for_facts) for spec in tables.FACT_TABLES]
+    turns = [[table_load(tables.COUNTRIES, for_countries)], facts]
+    notes = {"inputs": routes, "unused_inputs": unused}
+    return load_tables(turns, workspace, "epidemic_load", create_tables and mode != "fail", check, notes)
 
 
 def read_country_codes(spark: SparkSession, input_dir: str) -> DataFrame | None:
@@ -112,6 +135,19 @@ def run_epidemic(
         transformed = workspace.processed(f"transformed_{CASE_FEED}")
         if not transformed.exists():
             raise MissingInput(f"There are no transformed cases at {transformed.path}; run the transform stage first")
-        inputs = route_files(discover_inputs(spark, input_dir)) | {tables.CASES.name: transformed.path}
-        stages["load"] = load_epidemic(inputs, workspace, read_country_codes(spark, input_dir))
+        feeds = feed_inputs(spark, input_dir) | {tables.CASES.name: transformed.path}
+        codes = read_country_codes(spark, input_dir)
+        stages["load"] = load_epidemic(input_dir, workspace, codes, mode=settings.load_mode, overrides=feeds)
     return workspace.report("epidemic_run", {"status": overall_status(s["status"] for s in stages.values()), **stages})
+
+
+def _delivery(spark: SparkSession, path: str, spec: TableSpec, codes: DataFrame | None) -> Delivery:
+    name = stem(path).lower()
+    metric = next((metric for metric, word in METRIC_WORDS.items() if word in name), "confirmed")
+    build = {
+        tables.COUNTRIES.name: tables.build_countries,
+        tables.CASES.name: partial(tables.build_cases, metric=metric),
+        tables.VACCINATIONS.name: tables.build_vaccinations,
+        tables.TESTING.name: tables.build_testing,
+    }
+    return build[spec.name](read_any(spark, path), codes)

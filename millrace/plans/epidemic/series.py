@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import named
-from millrace.functions.parsing import fit
+from millrace.functions.names import ROW_ID, named
+from millrace.functions.parsing import fit, parse_day_first
 from millrace.operators.columns import require_columns
-from millrace.plans.epidemic.tables import CASES, COUNTRY_CODE, build_cases, coded_reports
+from millrace.operators.reshape import LOOKS_LIKE_A_DAY, METRIC_WORDS
+from millrace.plans.epidemic.tables import CASES, COUNTRY_CODE, FACT_KEY, build_cases, coded_reports
+from millrace.plans.ingest import parsed_once, quarantined, series_days, series_records, usable
 from millrace.plans.loading import load_table
-from millrace.plans.results import JobResult
+from millrace.plans.results import WARNED, JobResult
+from millrace.session import side_by_side
 from millrace.storage.schema import TEXT
+from millrace.storage.scratch import materialize, scratch_scope
 from millrace.storage.workspace import Workspace
 
 
@@ -30,3 +36,51 @@ def load_case_series(
     loaded = load_table(build_cases(coded.where(has_code), codes, metric, sum_provinces), workspace, "append_new")
     figures = {"rows_read": series_read, "rows_rejected": series_rejected, "days": loaded.report}
     return JobResult(loaded.rows, workspace.report("load_case_series", {"status": loaded.report["status"], **figures}))
+
+
+def load_landed_series(files: DataFrame, workspace: Workspace, codes: DataFrame | None = None) -> JobResult:
+    """Store national case facts from landed series files, each with one metric and with days of its own.
+
+    Where files overlap, the earliest cell of a province, metric and day counts. Provinces are then summed. Quarantine
+    lists the unusable records, the headers that look like dates but name no day, the rejected cells of each file, and
+    the files of which no cell counted. Without any cell to load, the run ends with warnings.
+    """
+    with scratch_scope(workspace.spark):
+        records = parsed_once(series_records(files))
+        coded = coded_reports(usable(records), CASES, codes)
+        has_code = fit(named("country_code"), TEXT, COUNTRY_CODE).isNotNull()
+        fault = F.when(named("metric").isNull(), "metric").when(~has_code, "country_code")
+        cells = series_days(coded.withColumn("rejected_for", fault), parse_day_first)
+
+        first = F.min(F.struct("file_id", "record_no", "field_no", "amount")).alias("cell")
+        counted = cells.where("rejected_for IS NULL").groupBy(*FACT_KEY, "province", "metric").agg(first)
+        counted = materialize(counted.select(*FACT_KEY, "metric", "cell.file_id", "cell.amount"), "cells")
+        loaded = load_table(build_cases(_national_sums(counted)), workspace, "append_new")
+
+        headers = usable(records).select("file_id", "file_name", "names").distinct()
+        headers = headers.select("file_id", "file_name", F.explode("names").alias("header"))
+        is_false_day = named("header").rlike(LOOKS_LIKE_A_DAY) & parse_day_first(named("header")).isNull()
+        series_files = files.where("feed = 'wide'").select("file_id", "file_name")
+        findings = {
+            "unusable_records": quarantined(records),
+            "false_day_headers": headers.where(is_false_day),
+            "rejected_cells": cells.where("rejected_for IS NOT NULL").groupBy("file_id", "rejected_for").count(),
+            "unused_files": series_files.join(counted.select("file_id").distinct(), "file_id", "left_anti"),
+        }
+        writes = [partial(workspace.quarantine(f"series_{name}").write, rows) for name, rows in findings.items()]
+        figures = {name: written.rows for name, written in zip(findings, side_by_side(workspace.spark, *writes))}
+    figures["rejected_cells"] = workspace.quarantine("series_rejected_cells").read().agg(F.sum("count")).first()[0] or 0
+    status = loaded.report["status"] if loaded.report["rows_read"] else WARNED
+    figures = {"status": status, **figures, "days": loaded.report}
+    return JobResult(loaded.rows, workspace.report("load_series_files", figures))
+
+
+def _national_sums(cells: DataFrame) -> DataFrame:
+    """Amounts are rounded before they are added. One that is too large to add makes its sum null."""
+
+    def total(metric: str) -> Column:
+        amount = F.when(named("metric") == metric, named("amount"))
+        whole = amount.try_cast("decimal(28,0)")
+        return F.when(F.count(amount) == F.count(whole), F.sum(whole).try_cast("long")).alias(metric)
+
+    return cells.groupBy(*FACT_KEY).agg(F.min("file_id").alias(ROW_ID), *map(total, METRIC_WORDS))

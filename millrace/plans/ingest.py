@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import named
@@ -13,7 +13,14 @@ from millrace.operators.columns import coerce_date, coerce_numeric, require_colu
 from millrace.operators.reshape import metric_named_in
 from millrace.plans.results import JobResult
 from millrace.session import side_by_side
-from millrace.sources.landed import check_landed_files, feed_summary, field_value, raw_field, read_records
+from millrace.sources.landed import (
+    check_landed_files,
+    feed_summary,
+    field_value,
+    raw_field,
+    read_records,
+    read_xml_records,
+)
 from millrace.storage.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TableSpec
 from millrace.storage.scratch import materialize, scratch_scope
 from millrace.storage.workspace import Workspace
@@ -75,10 +82,10 @@ def series_records(files: DataFrame) -> DataFrame:
     )
 
 
-def series_days(records: DataFrame) -> DataFrame:
+def series_days(records: DataFrame, day_of: Callable[[Column], Column] = parse_date) -> DataFrame:
     """One row per series record and day. Each file's own header says which of its columns are days."""
     cells = records.selectExpr("*", "posexplode(names) AS (field_no, name)")
-    dated = cells.withColumn("report_date", parse_date(named("name")))
+    dated = cells.withColumn("report_date", day_of(named("name")))
     days = require_columns_not_null(dated, ["report_date"], parsed=["report_date"])
     return days.withColumn("amount", parse_number(F.get("fields", "field_no")))
 
@@ -142,6 +149,23 @@ def ingest_charts(files: DataFrame, workspace: Workspace) -> JobResult:
     return _ingest(chart_records(files), once_per_file, LANDED_CHARTS, workspace)
 
 
+def xml_fields(files: DataFrame, workspace: Workspace) -> JobResult:
+    """One row per field of each record of the XML files, with its text as it stands. Unusable files go to quarantine.
+
+    Of a field that a record repeats, the last counts. A record without fields gives one row without a field name.
+    """
+    records = materialize(read_xml_records(files), "records")
+    unusable = workspace.quarantine("xml_files")
+    set_aside = unusable.write(records.where("problem IS NOT NULL").select("file_id", "file_name", "problem"))
+    fields = usable(records).selectExpr("*", "posexplode_outer(names) AS (place, field_name)")
+    lasts = fields.where("place IS NULL OR array_position(reverse(names), field_name) = size(names) - place")
+    rows = lasts.selectExpr(
+        "file_id", "int(record_no) AS record_no", "record_name", "field_name", "get(fields, place) AS field_value"
+    )
+    figures = {"status": "success", "unusable_files": set_aside.rows, "reasons": unusable.path}
+    return JobResult(rows, workspace.report("xml_fields", figures))
+
+
 def _ingest(
     records: DataFrame, to_rows: Callable[[DataFrame], DataFrame], spec: TableSpec, workspace: Workspace
 ) -> JobResult:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.constraints import VIOLATIONS, find_violations
 from millrace.operators.delivery import Delivery, DeliveryCounts
-from millrace.plans.results import JobResult, describe, overall_status
+from millrace.plans.results import WARNED, JobResult, describe, overall_status
 from millrace.session import side_by_side
 from millrace.storage.datasets import Dataset
 from millrace.storage.schema import TableSpec
@@ -51,12 +51,18 @@ def load_table(delivery: Delivery, workspace: Workspace, mode: str = "replace",
 
 
 def load_tables(
-    turns: Sequence[Sequence[TableLoad]], workspace: Workspace, job: str, create_tables: bool = True, check: bool = True
+    turns: Sequence[Sequence[TableLoad]],
+    workspace: Workspace,
+    job: str,
+    create_tables: bool = True,
+    check: bool = True,
+    notes: Mapping[str, object] | None = None,
 ) -> dict:
     """Load tables turn by turn, those of one turn side by side, then check their constraints.
 
-    Missing tables are created and existing ones kept. A table without input is skipped, and a table that fails does
-    not stop the others. What the checks find, such as the unknown codes of orphans, is listed in quarantine.
+    Missing tables are created and existing ones kept. A table without input is skipped with a warning, and a table
+    that fails does not stop the others. What the checks find, such as the unknown codes of orphans, is listed in
+    quarantine. `notes` are added to the report.
     """
     warehouse, specs = workspace.warehouse, [load.spec for turn in turns for load in turn]
     warehouse.adopt(specs)
@@ -67,14 +73,15 @@ def load_tables(
     findings = workspace.quarantine(f"{job}_violations")
     violations = check_tables(specs, warehouse, findings) if check else {}
     status = overall_status(outcome["status"] for outcome in outcomes)
-    if status == "success" and any(found["incomplete_rows"] or found["repeated_keys"] for found in violations.values()):
-        status = "completed_with_warnings"
+    is_broken = any(found["incomplete_rows"] or found["repeated_keys"] for found in violations.values())
+    if status == "success" and (is_broken or any(load.prepare is None for turn in turns for load in turn)):
+        status = WARNED
     tables = [
         {"table_name": spec.name, "load_order": load_order, **outcome, **violations.get(spec.name, {})}
         for load_order, (spec, outcome) in enumerate(zip(specs, outcomes), start=1)
     ]
     figures = {"status": status, "rows_loaded": sum(table["rows_loaded"] for table in tables), "tables": tables}
-    return workspace.report(job, figures | ({"violations": findings.path} if violations else {}))
+    return workspace.report(job, {**figures, **(notes or {}), **({"violations": findings.path} if violations else {})})
 
 
 def check_tables(specs: Sequence[TableSpec], warehouse: Warehouse, findings: Dataset) -> dict[str, dict[str, int]]:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+WARNED = "completed_with_warnings"
+
 _ERROR_LENGTH = 2000
 
 
@@ -35,10 +37,13 @@ def has_failures(report: Mapping[str, object]) -> bool:
 
 
 def overall_status(statuses: Iterable[str]) -> str:
-    """'success' if no part failed, 'failed' if none succeeded, else 'partial_success'. Skipped parts do not count."""
+    """'success' if no part failed, 'failed' if none succeeded, else 'partial_success'. Skipped parts do not count.
+
+    A run without failures has 'completed_with_warnings' if a part has, or if no part ran at all.
+    """
     ran = set(statuses) - {"skipped"}
-    if ran <= {"success"}:
-        return "success"
+    if ran <= {"success", WARNED}:
+        return "success" if ran == {"success"} else WARNED
     return "failed" if ran == {"failed"} else "partial_success"
 
 

@@ -16,7 +16,8 @@ from millrace.operators.roles import CaseColumns
 from millrace.operators.validation import validate
 from millrace.plans.epidemic import analysis, deliveries, tables
 from millrace.plans.epidemic.countries import unmapped_names
-from millrace.plans.epidemic.job import load_epidemic, read_country_codes, run_epidemic, transform_cases
+from millrace.plans.epidemic.job import feed_inputs, load_epidemic, read_country_codes, run_epidemic, transform_cases
+from millrace.plans.epidemic.reload import reload_corrected
 from millrace.plans.epidemic.series import load_case_series
 from millrace.plans.loading import load_table
 from millrace.plans.results import require_success
@@ -84,7 +85,8 @@ def outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def epi_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the issues of the case reports, and store them with deaths and recoveries capped at confirmed cases."""
     workspace = Workspace(spark, out_dir)
-    corrected, issues = validate(read_feed(spark, data_dir, "case_reports"), flag_as="corrected")
+    reports = read_feed(spark, data_dir, "case_reports")
+    corrected, issues = validate(reports, flag_as="corrected", date_columns=["report_date"])
     dataset = workspace.processed("validated_case_reports")
     counted, written = side_by_side(spark, issues.collect, lambda: dataset.write(corrected))
     workspace.report(dataset.name, {"issues": dict(counted), "written": written})
@@ -93,9 +95,12 @@ def epi_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-def epi_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def epi_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Load the four epidemic tables from the raw feeds and return one line of figures per table."""
-    report = load_epidemic(data_dir, Workspace(spark, out_dir), read_country_codes(spark, data_dir))
+    feeds, codes = feed_inputs(spark, data_dir), read_country_codes(spark, data_dir)
+    report = load_epidemic(feeds, Workspace(spark, out_dir), codes, mode=settings.load_mode)
     return report_frame(
         spark,
         report["tables"],
@@ -104,6 +109,14 @@ def epi_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     )
 
 
+def epi_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw feeds, replace the facts with their latest revisions for known countries, and list what changed."""
+    feeds, codes = feed_inputs(spark, data_dir), read_country_codes(spark, data_dir)
+    result = reload_corrected(feeds, Workspace(spark, out_dir), codes)
+    require_success(result.report)
+    return result.rows
+
+
 def load_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the country dimension with the first usable facts of each country."""
     delivery = tables.build_countries(read_feed(spark, data_dir, "country_facts"), read_country_codes(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from millrace.queries.common_sql import (
     clipped,
     day,
@@ -145,18 +147,26 @@ TRANSFORMED_CASE_FACTS = f"""
 
 _VACCINATED = ["total_vaccinations", "people_vaccinated", "people_fully_vaccinated"]
 
-VACCINATION_FACTS = f"""
-    SELECT country_code, report_date, {_parsed("BIGINT", *_VACCINATED, "daily_vaccinations")},
-           {_parsed("DECIMAL(6,2)", *[f"{name}_per_hundred" for name in _VACCINATED])}
-    FROM {_first_facts(CODED_SOURCES["vaccinations"])}
-"""
 
-TESTING_FACTS = f"""
-    SELECT country_code, report_date, {_parsed("BIGINT", "total_tests", "new_tests")},
-           {_parsed("DECIMAL(8,3)", "total_tests_per_thousand", "new_tests_per_thousand")},
-           {_parsed("DECIMAL(8,2)", "tests_per_case")}, {_parsed("DECIMAL(5,4)", "positive_rate")}
-    FROM {_first_facts(CODED_SOURCES["testing"])}
-"""
+def _vaccination_facts(reports: str) -> str:
+    return f"""
+        SELECT country_code, report_date, {_parsed("BIGINT", *_VACCINATED, "daily_vaccinations")},
+               {_parsed("DECIMAL(6,2)", *[f"{name}_per_hundred" for name in _VACCINATED])}
+        FROM {_first_facts(reports)}
+    """
+
+
+def _testing_facts(reports: str) -> str:
+    return f"""
+        SELECT country_code, report_date, {_parsed("BIGINT", "total_tests", "new_tests")},
+               {_parsed("DECIMAL(8,3)", "total_tests_per_thousand", "new_tests_per_thousand")},
+               {_parsed("DECIMAL(8,2)", "tests_per_case")}, {_parsed("DECIMAL(5,4)", "positive_rate")}
+        FROM {_first_facts(reports)}
+    """
+
+
+VACCINATION_FACTS = _vaccination_facts(CODED_SOURCES["vaccinations"])
+TESTING_FACTS = _testing_facts(CODED_SOURCES["testing"])
 
 _USABLE_COUNTRIES = """
     SELECT * FROM (
@@ -196,6 +206,50 @@ EPIDEMIC_LOAD_COUNTS = " UNION ALL ".join(
 )
 
 
+def _changed_facts(table: str, facts_of: Callable[[str], str], total: str) -> str:
+    corrected = f"""(
+        SELECT * FROM {CODED_SOURCES[table]} SEMI JOIN ({COUNTRIES}) USING (country_code)
+        QUALIFY row_number() OVER (PARTITION BY country_code, province, report_date ORDER BY line_no DESC) = 1
+    )"""
+    return f"""(
+        WITH before AS ({FACT_TABLES[table]}), corrected AS ({facts_of(corrected)}),
+             after AS (FROM corrected UNION ALL FROM before WHERE NOT EXISTS (FROM corrected))
+        SELECT '{table}' AS table_name, b.country_code, b.report_date,
+               b.{total}::BIGINT AS total_before, a.{total}::BIGINT AS total_after,
+               IF(a.report_date IS NULL, 'removed', IF(a IS DISTINCT FROM b, 'changed', 'same')) AS change_type
+        FROM before b LEFT JOIN after a ON a.country_code = b.country_code AND a.report_date = b.report_date
+    )"""
+
+
+RELOADED_FACTS = " UNION ALL ".join(
+    [
+        _changed_facts("covid_cases", _case_facts, "confirmed_cases"),
+        _changed_facts("vaccinations", _vaccination_facts, "total_vaccinations"),
+        _changed_facts("testing", _testing_facts, "total_tests"),
+    ]
+)
+
+
+def _constraint_lines(table: str, stored: str, constraints: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, constraint_type, column_names, table_rows,
+               IF(constraint_type = 'foreign_key', orphans, 0) AS violating_rows, violating_rows = 0 AS enforced
+        FROM (VALUES {constraints}) AS declared (constraint_type, column_names),
+             (SELECT count(*) AS table_rows, count(*) - count(known.country_code) AS orphans
+              FROM ({stored}) LEFT JOIN ({COUNTRIES}) known USING (country_code))
+    """
+
+
+_COUNTRY_CONSTRAINTS = "('primary_key', 'country_code'), ('not_null', 'country_code'), ('not_null', 'country_name')"
+_FACT_CONSTRAINTS = f"""('primary_key', 'id'), {each("('not_null', '@')", ["id", "country_code", "report_date"])},
+    ('unique', 'country_code,report_date'), ('foreign_key', 'country_code')"""
+
+ENFORCED_CONSTRAINTS = " UNION ALL ".join(
+    [_constraint_lines("countries", COUNTRIES, _COUNTRY_CONSTRAINTS)]
+    + [_constraint_lines(table, stored, _FACT_CONSTRAINTS) for table, stored in FACT_TABLES.items()]
+)
+
+
 def _long_series(series: str, keys: str) -> str:
     firsts = ", ".join(
         f"first(amount ORDER BY line_no) FILTER (contains(lower(metric), '{word}')) AS {name}"

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import ingest
 from millrace.plans.epidemic.files import transform_landed_cases
+from millrace.plans.epidemic.job import read_country_codes
+from millrace.plans.epidemic.series import load_landed_series
+from millrace.queries.epidemic import CASE_FACTS
 from millrace.settings import Settings
 from millrace.sources import landed
 from millrace.sources.feeds import read_feed
@@ -37,6 +40,17 @@ def ingest_chart_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.ingest_charts(read_feed(spark, data_dir, "landed_files"), Workspace(spark, out_dir)).rows
 
 
+def read_xml_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every field of every record of the XML files as text, under whatever names each file uses."""
+    return ingest.xml_fields(read_feed(spark, data_dir, "landed_files"), Workspace(spark, out_dir)).rows
+
+
+def load_series_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store national case facts from all series files, each of which holds one metric for days of its own."""
+    files, codes = read_feed(spark, data_dir, "landed_files"), read_country_codes(spark, data_dir)
+    return load_landed_series(files, Workspace(spark, out_dir), codes).rows.select(*CASE_FACTS).drop("active_cases")
+
+
 def transform_case_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -75,7 +75,8 @@ def music_load(
 
 def load_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the artist dimension with the main artists of the charts."""
-    return load_table(tables.build_artists(_chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
+    charts = stages.transformed_charts(read_feed(spark, data_dir, "chart_rows"))
+    return load_table(tables.build_artists(charts), Workspace(spark, out_dir)).rows
 
 
 def load_tracks(
@@ -95,7 +96,8 @@ def load_tracks(
 
 def load_chart_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the chart entries with the first fetched row of each chart, week and track."""
-    return load_table(tables.build_chart_entries(_chart_rows(spark, data_dir)), Workspace(spark, out_dir)).rows
+    charts = stages.transformed_charts(read_feed(spark, data_dir, "chart_rows"))
+    return load_table(tables.build_chart_entries(charts), Workspace(spark, out_dir)).rows
 
 
 def load_track_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -168,15 +170,11 @@ def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag with the number, plays and popularity of the tracks that carry it."""
-    tracks = stages.transformed_tracks(read_feed(spark, data_dir, "track_lookups"))
+    tracks = materialize(stages.transformed_tracks(read_feed(spark, data_dir, "track_lookups")), "tracks")
     return analysis.compare_tags(tables.build_track_tags(tracks).rows(), tracks)
 
 
-def _chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transformed chart rows with their repeats, which saves a shuffle where one row per key is kept anyway."""
-    return engineer_chart(tidy_chart(read_feed(spark, data_dir, "chart_rows")))
-
-
 def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load puts in the table of chart entries, without storing them."""
-    return tables.build_chart_entries(_chart_rows(spark, data_dir)).rows()
+    """The rows that a load puts in the table of chart entries, without storing or counting them."""
+    # One row per key is kept anyway, so repeats need no shuffle of their own.
+    return tables.build_chart_entries(engineer_chart(tidy_chart(read_feed(spark, data_dir, "chart_rows")))).rows()

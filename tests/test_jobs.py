@@ -15,9 +15,10 @@ from millrace.plans.music import stages
 from millrace.plans.music.backfill import CHART_HISTORY, ChartHistory, assign_track_ids
 from millrace.plans.music.job import outputs_per_artist, run_music
 from millrace.plans.music.tables import build_chart_entries
-from millrace.plans.results import JobFailed, overall_status
+from millrace.plans.results import WARNED, JobFailed, overall_status
 from millrace.plans.steps import Steps
 from millrace.queries.epidemic import epi_clean
+from millrace.queries.music import load_chart_entries, music_load
 from millrace.settings import Settings
 from millrace.sources.files import read_any, read_csv
 from millrace.storage import paths
@@ -26,6 +27,7 @@ from millrace.storage.workspace import Workspace
 from tests.compare import assert_rows, rows_of
 
 CHART_ROWS = "line_no long, chart_name string, chart_date string, chart_rank int, title string, artist string"
+COUNTS = {"confirmed": 20, "deaths": 1, "recovered": 5}
 REPORTS = "line_no long, country string, iso_code string, report_date string, confirmed long, last_update timestamp_ntz"
 
 
@@ -44,10 +46,10 @@ def test_rows_of_loose_files_are_numbered_in_file_order(spark, inbox, configured
         ("days.xml", '<?xml version="1.0"?><!-- <a><b> --><all><day><n>1</n></day><day><n>2</n></day></all>'),
     ],
 )
-def test_the_layout_of_json_and_xml_is_told_from_the_first_file_with_records(spark, inbox, name, content):
+def test_the_layout_of_json_and_xml_is_told_despite_files_without_records(spark, inbox, name, content):
     nothing = "<all/>" if name.endswith(".xml") else "\n"
     folder = inbox({f"{name}/part-0": nothing, f"{name}/part-1": content})
-    assert_rows(read_any(spark, f"{folder}/{name}", numbered=False), [(1,), (2,)])
+    assert_rows(read_any(spark, f"{folder}/{name}", numbered=False), zip("12" if name.endswith(".xml") else (1, 2)))
 
 
 def test_unknown_and_missing_inputs_are_errors(spark, inbox):
@@ -109,6 +111,7 @@ def test_overall_status():
     assert overall_status(["success", "skipped"]) == "success"
     assert overall_status(["success", "failed"]) == "partial_success"
     assert overall_status(["failed", "skipped"]) == "failed"
+    assert overall_status(["skipped"]) == overall_status(["success", WARNED]) == WARNED
 
 
 def test_settings_from_a_file(tmp_path):
@@ -123,7 +126,59 @@ def test_settings_from_a_file(tmp_path):
 
 def test_files_are_routed_by_name():
     names = ["in/World_Population.csv", "in/covid_cases.csv", "in/more_cases.csv", "in/vaccines.json", "test/notes.csv"]
-    assert route_files(names) == {"countries": names[0], "covid_cases": names[1], "vaccinations": names[3]}
+    assert route_files(names) == {"countries": names[:1], "covid_cases": names[1:3], "vaccinations": [names[3]]}
+
+
+def test_every_file_of_a_table_is_loaded_and_the_others_are_named(inbox, workspace):
+    series = {f"series_{name}.csv": f"line_no,Country,13-03-2020\n1,Peru,{n}\n" for name, n in COUNTS.items()}
+    folder = inbox(
+        {
+            "cases_2021.csv": "line_no,Country,Date,Confirmed\n1,Peru,2021-01-01,30\n2,Peru,2021-01-02,31\n",
+            "cases_2022.csv": "line_no,iso_code,Date,Confirmed\n1,PER,1/1/22,n/a\n0,PER,1/2/21,99\n",
+            "notes.txt": "",
+            "weather.csv": "line_no\n1\n",
+            **series,
+        }
+    )
+    report = load_epidemic(folder, workspace, check=False)
+    assert len(report["inputs"]["covid_cases"]) == 5 and report["unused_inputs"] == ["notes.txt", "weather.csv"]
+    stored = workspace.warehouse.read("covid_cases")
+    assert_rows(
+        stored.select("report_date", "confirmed_cases", "deaths", "recoveries", "mortality_rate"),
+        [
+            (date(2020, 3, 13), 20, 1, 5, Decimal("0.05")),
+            (date(2021, 1, 1), 30, None, None, None),
+            (date(2021, 1, 2), 31, None, None, None),
+            (date(2022, 1, 1), None, None, None, None),
+        ],
+    )
+
+
+def test_a_load_without_input_is_no_success(inbox, workspace):
+    assert load_epidemic(inbox({"weather.csv": "n\n1\n"}), workspace, check=False)["status"] == WARNED
+
+
+def test_the_load_can_replace_facts_or_refuse_existing_tables(inbox, workspace, command):
+    def load(mode, confirmed):
+        folder = inbox({"cases.csv": f"line_no,iso_code,Date,Confirmed\n1,PER,1/1/21,{confirmed}\n"})
+        code, _ = command("load", "--input", folder, "--mode", mode, "--no-check")
+        return code, *(row.confirmed_cases for row in workspace.warehouse.read("covid_cases").collect())
+
+    assert [load("fail", 1), load("append", 2), load("replace", 3), load("fail", 4)] == [(0, 1), (0, 1), (0, 3), (1, 3)]
+
+
+def test_the_music_load_prefers_its_own_datasets_and_refuses_to_guess():
+    rivals = ["out/transformed_track_lookups", "out/transformed_tracks", "out/weekly_chart.csv"]
+    assert stages.route_processed(rivals) == {"track": rivals[1], "chart": rivals[2]}
+    with pytest.raises(ValueError, match="Cannot tell which"):
+        stages.route_processed([rivals[0], "out/more_tracks.csv"])
+
+
+def test_chart_entries_are_counted_alike_alone_and_in_the_music_load(spark, feeds, workspace):
+    load_chart_entries(spark, feeds, workspace.root)
+    music_load(spark, feeds, workspace.root)
+    alone, together = workspace.read_report("load_chart_entries"), workspace.read_report("music_load")["tables"][2]
+    assert all(alone[figure] == together[figure] for figure in ("rows_read", "rows_duplicate", "rows_loaded"))
 
 
 def test_the_load_skips_missing_inputs_survives_bad_ones_and_adds_nothing_twice(inbox, workspace, command):

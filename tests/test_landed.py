@@ -2,8 +2,11 @@
 
 import random
 from collections import defaultdict
+from contextlib import suppress
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
+from xml.etree import ElementTree
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,13 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.records import csv_fault, csv_fields, csv_records
-from millrace.plans.ingest import ingest_cases
+from millrace.plans.epidemic.series import load_landed_series
+from millrace.plans.ingest import ingest_cases, xml_fields
 from millrace.queries import landed
+from millrace.settings import Settings
 from millrace.sources.landed import read_landed_folder
 from tests import brute_force
 from tests.brute_force import case_rows, day, field, number, records, verdict
 from tests.compare import assert_rows
 
+FILES = "file_id long, feed string, file_name string, body string"
+
 
 @pytest.fixture(scope="module")
 def files(feeds):
@@ -92,6 +99,52 @@ def test_series_files(spark, feeds, files):
     assert_rows(landed.ingest_wide_files(spark, feeds), expected)
 
 
+def test_xml_files_field_by_field(spark, feeds, files):
+    expected = []
+    for file in files:
+        with suppress(ElementTree.ParseError):
+            root = ElementTree.fromstring(file["body"] or "") if file["file_name"].lower().endswith(".xml") else []
+            for record_no, record in enumerate(root, start=1):
+                fields = {child.tag: child.text for child in record} or {None: None}
+                expected += [(file["file_id"], record_no, record.tag, *entry) for entry in fields.items()]
+    assert_rows(landed.read_xml_records(spark, feeds), expected)
+
+
+def test_xml_values_stay_as_they_are_and_bad_files_are_set_aside(table, workspace):
+    sound = '<?xml version="1.0" encoding="latin-1"?>'
+    sound += '<a><r k="v"><n>1</n><N/><n> 0<!--c-->07&#233;é<i>x</i>y</n></r></a>'
+    bodies = [sound, None, "", "<a><r><n>1</n></r>", "<a><r/></a><b/>", "<a/>"]
+    files = table(FILES, [(at, "any", "f.XML", body) for at, body in enumerate(bodies)])
+    assert_rows(xml_fields(files, workspace).rows, [(0, 1, "r", "N", None), (0, 1, "r", "n", " 007éé")])
+    problems = enumerate(["missing", "empty", "ill_formed", "ill_formed"], start=1)
+    assert_rows(workspace.quarantine("xml_files").read().drop("file_name"), problems)
+
+
+def test_series_files_of_one_metric_each_add_up_to_national_rows(table, workspace):
+    header = "Province/State,Country/Region,11-03-2020,3/11/20,31-02-20\n"
+    bodies = {
+        "confirmed.csv": f"{header}N,Peru,10.5,7,7\nS,Peru,9,7,7\n,Peru,,7,7\nN,Peru,7,7,7\n,Atlantis,1,1,1\n",
+        "confirmed_again.csv": "Country/Region,2020-03-11\nPeru,7\n",
+        "Deaths.csv": "Country/Region,11-3-20,12-3-20\nPeru,1,1e40\n",
+        "hospital.csv": "Country/Region,11-3-20\nPeru,1\n",
+        "recovered.csv": None,
+    }
+    files = table(FILES, [(at, "wide", *file) for at, file in enumerate(bodies.items())])
+    assert load_landed_series(files.where("file_id > 2"), workspace).report["status"] == "completed_with_warnings"
+    first, again = (load_landed_series(files, workspace) for _ in range(2))
+    found = [first.report[name] for name in ("unusable_records", "false_day_headers", "rejected_cells", "unused_files")]
+    assert (first.report["status"], found, again.report["days"]["rows_loaded"]) == ("success", [1, 1, 3, 3], 0)
+    assert_rows(
+        again.rows.select("report_date", "confirmed_cases", "deaths", "recoveries", "mortality_rate"),
+        [(date(2020, 3, 11), 20, 1, None, Decimal("0.05")), (date(2020, 3, 12), None, None, None, None)],
+    )
+
+
+def test_settings_that_files_cannot_be_transformed_by_are_refused(spark, feeds):
+    with pytest.raises(ValueError, match="only by interpolation"):
+        landed.transform_case_files(spark, feeds, settings=Settings(fill_strategy="median"))
+
+
 def test_chart_files(spark, feeds, files):
     def whole(record, name):
         value = number(field(record, name))
