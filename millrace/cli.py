@@ -16,7 +16,7 @@ from millrace.plans import ingest
 from millrace.plans.epidemic import tables as epidemic_tables
 from millrace.plans.epidemic.deliveries import append_delivery, merge_revisions
 from millrace.plans.epidemic.files import transform_landed_cases
-from millrace.plans.epidemic.job import load_epidemic, read_country_codes, route_files, run_epidemic
+from millrace.plans.epidemic.job import load_epidemic, read_country_codes, run_epidemic
 from millrace.plans.music import fetching, stages
 from millrace.plans.music import tables as music_tables
 from millrace.plans.music.backfill import ChartHistory
@@ -25,11 +25,12 @@ from millrace.plans.results import has_failures
 from millrace.plans.steps import Steps, transform_files
 from millrace.queries import cleaning, drills, epidemic, exports, landed, matching, music, quality, streams
 from millrace.session import build_session
-from millrace.settings import Settings
+from millrace.settings import CHOICES, Settings
 from millrace.sources.feeds import find_feed, read_feed, stream_feed
 from millrace.sources.files import discover_inputs, read_any
+from millrace.sources.formats import MalformedInput
 from millrace.sources.landed import read_landed_folder
-from millrace.storage.database import SAVE_MODES, Database
+from millrace.storage.database import SAVE_MODES, Database, DatabaseUnreachable
 from millrace.storage.datasets import MissingInput
 from millrace.storage.workspace import Workspace
 from millrace.streaming.cases import CaseTrends, LatestCases, ValidationCounts
@@ -64,7 +65,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     workspace = Workspace(spark or build_session(options.master), options.output, options.database)
     try:
         report = options.run(options, workspace, settings)
-    except MissingInput as error:
+    except (MissingInput, MalformedInput, DatabaseUnreachable) as error:
         report = {"status": "failed", "error": str(error)}
     print(json.dumps(report, indent=2))
     return int(has_failures(report))
@@ -83,10 +84,9 @@ def _epidemic(options: Namespace, workspace: Workspace, settings: Settings) -> d
 
 def _load(options: Namespace, workspace: Workspace, settings: Settings) -> dict:
     """Load the epidemic tables from files as they are, routed by name unless --table says otherwise."""
-    spark = workspace.spark
-    inputs = route_files(discover_inputs(spark, options.input)) | dict(options.table)
-    codes = read_country_codes(spark, options.input)
-    return load_epidemic(inputs, workspace, codes, options.create_tables, options.check)
+    codes, mode = read_country_codes(workspace.spark, options.input), options.mode or settings.load_mode
+    overrides = {table: [path for name, path in options.table if name == table] for table, _ in options.table}
+    return load_epidemic(options.input, workspace, codes, options.create_tables, options.check, mode, overrides)
 
 
 def _deliver(options: Namespace, workspace: Workspace, settings: Settings) -> dict:
@@ -212,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_load)
     option("--table", type=_assignment, action="append", default=[], metavar="TABLE=PATH")
+    option("--mode", choices=CHOICES["load_mode"], help="by default that of the settings")
     option("--create-tables", action=argparse.BooleanOptionalAction, default=True)
     option("--check", action=argparse.BooleanOptionalAction, default=True, help="check constraints after loading")
 

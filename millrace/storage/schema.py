@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -13,6 +14,13 @@ TEXT, BOOLEAN, DATE, DOUBLE = T.StringType(), T.BooleanType(), T.DateType(), T.D
 SMALLINT, INT, BIGINT = T.ShortType(), T.IntegerType(), T.LongType()
 
 
+class Constraint(NamedTuple):
+    """A 'primary_key', 'not_null', 'unique' or 'foreign_key' on some columns."""
+
+    kind: str
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A target table.
@@ -50,6 +58,16 @@ class TableSpec:
         """Columns that may not be null."""
         return (*([self.serial] if self.serial else []), *self.key, *self.not_null)
 
+    @property
+    def constraints(self) -> list[Constraint]:
+        """What a relational database is to enforce. A serial column is the primary key, and the key is then unique."""
+        keys = [key for key in ((self.serial,), self.key) if any(key)]
+        return [
+            *map(Constraint, ("primary_key", "unique"), keys),
+            *(Constraint("not_null", (name,)) for name in self.required),
+            *(Constraint("foreign_key", (name,)) for name in self.foreign_keys),
+        ]
+
     @property
     def loaded_columns(self) -> dict[str, T.DataType]:
         """The columns that come from the source, which are all but the serial one."""

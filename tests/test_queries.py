@@ -33,6 +33,7 @@ STATED_IN_FULL = [
     (epidemic.epi_features, epidemic_sql.CASE_FEATURES),
     (epidemic.outcome_features, epidemic_sql.OUTCOME_FEATURES),
     (epidemic.epi_validate, epidemic_sql.CORRECTED_CASES),
+    (epidemic.epi_reload, epidemic_sql.RELOADED_FACTS),
     (epidemic.load_countries, epidemic_sql.COUNTRIES),
     (epidemic.load_cases, epidemic_sql.CASE_FACTS),
     (epidemic.load_cases_wide, epidemic_sql.SERIES_CASE_FACTS),
@@ -55,6 +56,7 @@ STATED_IN_FULL = [
     (cleaning.drop_incomplete_rows, cleaning_sql.COMPLETE_VACCINATION_REPORTS),
     (cleaning.drop_sparse_columns, cleaning_sql.SPARSE_COLUMNS),
     (cleaning.infer_column_types, cleaning_sql.INFERRED_TYPES),
+    (cleaning.transform_untyped_reports, cleaning_sql.CLEANED_TESTING_CELLS),
     (cleaning.clip_outliers_tukey, cleaning_sql.CLIPPED_MEASURES),
     (cleaning.null_outliers_zscore, cleaning_sql.MEASURES_WITHOUT_OUTLIERS),
     (quality.validation_report, quality_sql.ISSUES_PER_RULE),
@@ -89,6 +91,7 @@ STATED_IN_FULL = [
     (exports.export_tracks_csv, exports_sql.EXPORTED_LOOKUPS),
     (exports.export_cases_json, exports_sql.EXPORTED_REPORTS),
     (exports.export_cases_database, epidemic_sql.CASE_FACTS),
+    (exports.epi_load_database, epidemic_sql.ENFORCED_CONSTRAINTS),
     (drills.table_write_modes, drills_sql.WRITE_OUTCOMES),
     (drills.run_named_steps, drills_sql.STEP_OUTCOMES),
 ]

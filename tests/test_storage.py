@@ -1,6 +1,7 @@
 """Datasets, warehouse tables, batch tables, databases and scratch space."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -11,17 +12,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
+from millrace.plans.publishing import load_database
 from millrace.session import side_by_side
 from millrace.sources.files import read_csv, read_json
 from millrace.storage import paths
 from millrace.storage.batches import KeyedTable
-from millrace.storage.database import Database
+from millrace.storage.database import Database, DatabaseUnreachable
 from millrace.storage.datasets import Dataset, MissingInput, write_csv, write_json
 from millrace.storage.schema import BIGINT, INT, TableSpec
 from millrace.storage.scratch import materialize, scratch_scope, shared_folder
 from millrace.storage.summary import Tally
 from millrace.storage.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 STOCK = TableSpec(
     "stock",
@@ -147,6 +149,8 @@ def test_keyed_table_takes_each_batch_once_and_combines_old_ones(spark, table, t
     assert keyed.next_batch_no() == 7
     folders = {path.split("/")[-2].rpartition("-")[0] for path in keyed.read().inputFiles()}
     assert folders == {"batches-0-3", "batches-4-5", "batches-6-6"}
+    assert paths.children(spark, f"{keyed.folder}/_published") == ["0-3", "4-4", "4-5", "5-5", "6-6"]
+    assert len(list(tmp_path.glob("keyed/batches-*"))) == 5
 
 
 def test_database_write_modes(spark, prices):
@@ -155,33 +159,60 @@ def test_database_write_modes(spark, prices):
     assert database.write_table(prices(("a", "1.5")), STOCK, "fail").rows == 1
     assert database.write_table(prices(("b", "2")), STOCK, "fail").status == "failed"
     database.write_table(prices(("c", None)), STOCK, "append")
-    assert_rows(database.read("stock"), [("a", Decimal("1.50")), ("c", None)])
+    assert database.write_table(prices(("a", "9"), ("e", "5")), STOCK, "append_new").rows == 1
+    assert_rows(database.read("stock", "id").drop("id"), [("a", Decimal("1.50"), 1), ("c", None, 1), ("e", 5, 1)])
     assert database.write_table(prices(("d", "4")), STOCK, "replace").rows_per_second > 0
-    assert_rows(database.read("stock"), [("d", Decimal("4.00"))])
+    assert_rows(database.read("stock").select("code", "price"), [("d", Decimal("4.00"))])
 
 
 def test_rows_that_a_retried_task_inserts_again_are_not_doubled(spark, prices, monkeypatch):
     database = Database.from_settings(spark, or_embedded=True)
     database.write_table(prices(("a", "1")), STOCK)
 
-    def insert_twice_at_first(self, df, spec, save_mode, insert=Database._insert):
-        insert(self, df, spec, save_mode)
-        if save_mode == "errorifexists":
-            insert(self, df, spec, "append")
+    copies = iter([2, 1])
+
+    def insert_twice_at_first(*arguments, insert=Database._insert):
+        for _ in range(next(copies)):
+            insert(*arguments)
 
     monkeypatch.setattr(Database, "_insert", insert_twice_at_first)
     database.write_table(prices(("b", "2")), STOCK, "append")
     assert_rows(database.read("stock").select("code"), [("a",), ("b",)])
 
 
-def test_a_replacement_that_the_database_refuses_keeps_the_old_rows(spark, prices):
-    database = Database.from_settings(spark, or_embedded=True)
+@pytest.mark.parametrize(("codes", "error"), [(["b", "b"], "duplicate key"), ([None], "cannot accept a NULL")])
+def test_rows_that_the_database_refuses_change_nothing(spark, prices, codes, error):
+    database, refused = Database.from_settings(spark, or_embedded=True), prices(*[(code, "2") for code in codes])
+    with pytest.raises(Py4JJavaError, match=error):
+        database.write_table(refused, STOCK)
+    assert not database.table_exists("stock")
     database.write_table(prices(("a", "1")), STOCK)
-    with pytest.raises(Py4JJavaError, match="units"):
-        database.write_table(prices(("b", "2")).withColumn("units", F.lit(3)), STOCK, "replace")
+    with pytest.raises(Py4JJavaError, match=error):
+        database.write_table(refused, STOCK, "replace")
     assert_rows(database.read("stock").select("code"), [("a",)])
 
 
+def test_foreign_keys_cascade_and_are_left_off_tables_with_orphans(spark, table, prices, workspace):
+    database = Database.from_settings(spark, or_embedded=True)
+    codes = TableSpec("codes", {"code": VarcharType(3)}, key=("code",))
+    specs = [codes, *(replace(STOCK, name=name, foreign_keys={"code": "codes"}) for name in ("stock", "strays"))]
+    rows = {"codes": table("code string", zip("ab")), "stock": prices(("a", "1"), ("b", "2"))}
+    rows["strays"] = prices(("a ", "3"))
+    first, again = (load_database(specs, rows, database, workspace) for _ in range(2))
+    assert first.report["status"] == "partial_success" and rows_of(first.rows) == rows_of(again.rows)
+    assert_rows(first.rows.where("NOT enforced"), [("strays", "foreign_key", "code", 1, 1, False)])
+
+    database._execute("""UPDATE codes SET "code" = 'z' WHERE "code" = 'a'""")
+    database._execute("""DELETE FROM codes WHERE "code" = 'b'""")
+    assert_rows(database.read("stock").select("code"), [("z",)])
+
+
+def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark):
+    absent = Database.from_settings(spark, or_embedded=True).url.removesuffix(";create=true")
+    with pytest.raises(DatabaseUnreachable, match="not found"):
+        Database(spark, absent).table_exists("stock")
+
+
 def test_database_secrets_come_from_settings_and_stay_out_of_logs(spark, configured, monkeypatch):
     # The address and the password are made up for the test.
     monkeypatch.setenv("MILLRACE_JDBC_PASSWORD", "not-a-real-password")
@@ -199,7 +230,8 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert not paths.exists(spark, file) and paths.exists(spark, shared_folder(spark))
 
 
-def test_a_tally_of_rows_that_are_never_computed_is_zero(table):
-    tally = Tally(table("n int", [(1,)]), total=F.sum("n"))
+@pytest.mark.parametrize("numbers", [[], [4, 5]])
+def test_a_tally_is_true_even_if_spark_skipped_its_rows(table, numbers):
+    tally = Tally(table("n int", zip(numbers)), total=F.sum("n"))
     tally.frame.where(F.lit(False)).collect()
-    assert tally.read() == {"rows": 0, "total": 0}
+    assert tally.read() == {"rows": len(numbers), "total": sum(numbers)}
