@@ -41,12 +41,14 @@ def expand_replies(
     are far larger than that, so those of a long conversation are written by many tasks, `examples_per_task` each.
 
     A null text or role is empty. Turns of equal number go by role, then text, and those without a number come last.
-    A repeated row is a further turn. Rows without an id form one conversation. No text is ever cut. An empty table
-    gives no examples. Other columns are ignored.
+    A repeated row is a further turn. A row without an id is a conversation of its own. No text is ever cut. An empty
+    table gives no examples. Other columns are ignored.
     """
     order = named(order_column)
     turn = F.struct(order.isNull(), order, text_of(role_column).alias("role"), text_of(text_column).alias("text"))
-    gathered = turns.groupBy(named(id_column).alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    spoken = turns.select(named(id_column).alias("id"), turn.alias("turn"))
+    gathered = spoken.where("id IS NOT NULL").groupBy("id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    gathered = gathered.union(spoken.where("id IS NULL").select("id", F.array("turn")))
 
     def closes_example(turn: Column, at: Column) -> Column:
         return F.when((turn["role"] == trained_role) | (F.lit(keep_unanswered) & (at + 1 == F.size("turns"))), at + 1)
@@ -77,9 +79,10 @@ def audit_examples(examples: DataFrame, id_column: str = "conv_id") -> DataFrame
     """What a trainer would read from each conversation's examples, as counts and SHA-256 digests.
 
     `n_turns` and `turns_sha256` (role, line feed, text and line feed per turn) come from parsing the whole example and
-    are null without one. `loss_chars` and `loss_sha256` cover the text under all the masks, in order.
+    are null without one. `loss_chars` and `loss_sha256` cover the text under all the masks, in order. Examples
+    without an id belong to no conversation that could be reported.
     """
-    read = examples.select(
+    read = examples.where(named(id_column).isNotNull()).select(
         named(id_column).alias("id"),
         F.when(F.col("is_whole"), parse_turns(F.col("text"))).alias("turns"),
         F.struct("n_turns", trained_text().alias("text")).alias("trained"),

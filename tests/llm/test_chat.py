@@ -49,7 +49,7 @@ def test_no_text_or_role_can_forge_a_turn(table):
 
 def test_nulls_ties_and_repeated_rows(table):
     rows = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
-    rows += [(1, 2, "assistant", "twice")] * 2 + [(None, 0, "assistant", None), (2, 0, "user", "unanswered")]
+    rows += [(1, 2, "assistant", "twice")] * 2 + [(3, 0, "assistant", None), (2, 0, "user", "unanswered")]
 
     def digest(text):
         return sha256(text.encode()).hexdigest()
@@ -60,11 +60,16 @@ def test_nulls_ties_and_repeated_rows(table):
         [
             (1, 6, digest(whole), 14, digest("twicetwicelast"), 3),
             (2, 1, digest("user\nunanswered\n"), 0, digest(""), 1),
-            (None, 1, digest("assistant\n\n"), 0, digest(""), 1),
+            (3, 1, digest("assistant\n\n"), 0, digest(""), 1),
         ],
     )
 
 
+def test_rows_without_an_id_are_no_context_for_each_other(table):
+    examples = expand_replies(table(TURNS, [(None, at, "assistant", "Hi") for at in range(3)]))
+    assert_rows(examples.select("conv_id", "text"), [(None, turn("assistant", "Hi"))] * 3)
+
+
 def test_a_long_conversation_is_expanded_by_several_tasks_without_python(table):
     turns = materialize(table(TURNS, [(1, at, ("user", "assistant")[at % 2], str(at)) for at in range(200)]), "turns")
     examples = expand_replies(turns, examples_per_task=7)
