@@ -106,4 +106,4 @@ def _characters(encoded: bytes) -> str:
     try:
         return encoded.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", encoded.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", encoded.decode(errors="surrogateescape"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import sys
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 # No text holds a lone surrogate, so these two can stand for its beginning and its end.
 _BEGIN, _END = "\ud800", "\ud801"
 _NONE = -1
+_FEW_STRETCHES = 16
 
 
 class PrefixEncoder:
@@ -59,7 +60,7 @@ class PrefixEncoder:
         """For each character, the last token of its stretch's prefix up to there."""
         automaton, last = self._automaton, np.full(len(points), _NONE, np.int32)
         places, ends, states, read = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, np.int64), 0
-        while len(places):
+        while len(places) > _FEW_STRETCHES:
             states, read = automaton.step(states, points[places]), read + 1
             open_places, tokens = places, automaton.longest[states]
             while len(open_places):
@@ -70,6 +71,18 @@ class PrefixEncoder:
                 open_places, tokens = open_places[clash], automaton.shorter[tokens[clash]]
             goes_on = places + 1 < ends
             places, ends, states = places[goes_on] + 1, ends[goes_on], states[goes_on]
+
+        # For the few longest stretches, an array operation per character would cost a hundred times a plain step.
+        fits = cache(lambda first, second: self._pairs.compatible(np.array([first]), np.array([second]))[0])
+        for start, end, state in zip(places.tolist(), ends.tolist(), states.tolist()):
+            for place in range(start, end):
+                state = automaton.step(state, points[place])
+                token, prefix = automaton.longest.item(state), read + place + 1 - start
+                while token != _NONE and (size := automaton.lengths.item(token)) < prefix:
+                    if fits(last.item(place - size), token):
+                        break
+                    token = automaton.shorter.item(token)
+                last[place] = token
         return last
 
     def _read_backwards(self, points: np.ndarray, bounds: np.ndarray, last: np.ndarray) -> pa.ListArray:

@@ -27,7 +27,7 @@ def prose(seed: int, length: int) -> str:
     return " ".join(f"{word}." if at % 12 == 11 else word for at, word in enumerate(words))
 
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two joined  WORDS\n", "ÉÀ 😀 \x00 \x1c ﻿ İ", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two\u00a0joined  WORDS\n", "ÉÀ 😀 \x00 \x1c \ufeff İ", "x" * 30_000]
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

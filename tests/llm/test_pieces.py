@@ -45,7 +45,8 @@ def test_scrambled_and_very_long_texts(table, model, library):
     chance = random.Random(12)
     awkward = [" ", " " * 7, "▁", "\n", "\r", "\t", "=", "-", "a", "the", "é", "😀", "\U0010ffff", "\0", "<s>", "梦", "7"]
     texts = ["".join(chance.choices(pool, k=chance.randint(0, 25))) for pool in (awkward, model.pieces) * 1500]
-    texts += [*ODD_TEXTS, *(" " * count + "a" for count in range(70)), "=" * 5000, prose(3, 400_000)]
+    texts += [*ODD_TEXTS, *(" " * count + "a" for count in range(70)), "=" * 100_000, prose(3, 400_000)]
+    texts.append(prose(4, 20_000).replace(" ", "").replace(".", ""))
     encoded = encode(table(TEXTS, enumerate(texts)), model).select("doc_id", "token_ids")
     assert dict(encoded.collect()) == {at: ids_of(library, text) for at, text in enumerate(texts)}
 
