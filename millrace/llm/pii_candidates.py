@@ -25,6 +25,7 @@ FEATURES = (
     "groups",
     "glued_left",
     "glued_right",
+    "beside_number",
     "cue_before",
     "counter_cue_before",
     "unit_after",
@@ -196,8 +197,9 @@ def _features(span: Column) -> Column:
         "length": F.length(value),
         "digits": F.length(_digits(value)),
         "groups": F.regexp_count(value, F.lit("[0-9A-Za-z]+")),
-        "glued_left": before.rlike(r"(?:[\p{L}_$€£#]|[0-9][ .,:/-]?)\z"),
-        "glued_right": after.rlike(r"^(?:[\p{L}_]|[ .,:/-]?[0-9])"),
+        "glued_left": before.rlike(r"(?:[\p{L}_$€£#]|[0-9][.,:/-]?)\z"),
+        "glued_right": after.rlike(r"^(?:[\p{L}_]|[.,:/-]?[0-9])"),
+        "beside_number": before.rlike(r"[0-9] \z") | after.rlike("^ [0-9]"),
         "cue_before": F.coalesce(*cued),
         "counter_cue_before": before.rlike(rf"(?i)\b(?:{_COUNTER_CUES})s?\b.{{0,12}}\z"),
         "unit_after": after.rlike(rf"(?i)^ ?(?:{_UNITS})(?!\p{{L}})"),

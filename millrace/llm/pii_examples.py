@@ -1,7 +1,7 @@
 """Labelled sentences to train the personal-data model on where no annotated corpus is at hand.
 
 All of them are made up from templates and random digits. Personal data and its look-alikes, such as dates, versions
-and order numbers, each appear after words that announce them and amid words that say nothing.
+and order numbers, each appear after words that announce them, amid words that say nothing, and beside other numbers.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _PERSONAL = {
         ["IP", "client", "login from", "the host", "address:"],
     ),
     "card": (
-        ["4###.####.####.####", "37## ###### #####", "34##-######-#####", "37#############", "52## #### #### ####"],
+        ["4" + "#" * 15, "4###.####.####.####", "52## #### #### ####", "37## ###### #####", "34#############"],
         ["4############", "36## ###### ####", "30############"],
         ["card", "credit card number:", "Visa", "paid by Amex", "tarjeta"],
     ),
@@ -55,6 +55,7 @@ _LOOK_ALIKES = [
 # Shapes of personal data that are something else when announced as such.
 _BORROWED = ["N##-N##-####", "1##-N#-N###", "N#########"]
 _OTHER_ANNOUNCEMENTS = ["order", "invoice no.", "ISBN", "serial number", "version", "tracking id", "part", "total:"]
+_NEIGHBOURS = ["N", "N-N", "1/2#", "N.#"]
 _UNITS = ["km", "bytes", "people", "EUR", "views"]
 _FILLER = "the and with from about which river stone garden yesterday letter window paper green north small".split()
 
@@ -77,9 +78,10 @@ def _example(chance: random.Random) -> dict:
         unit = chance.choice(_UNITS) if chance.random() < 0.15 else ""
         if re.match(r"20..-0|1..0..(19|20)|1.:3", value) and chance.random() < 0.5:
             announcements = chance.choice(list(_PERSONAL.values()))[2]
-    lead = [*chance.choices(_FILLER, k=chance.randint(0, 5)), *[chance.choice(announcements)] * is_announced]
-    before = "".join(f"{word} " for word in lead)
-    after = f" {unit}" if unit else chance.choice(["", ".", ",", " 11/29" if kind == "card" else ""])
+    neighbour = _filled(chance.choice(_NEIGHBOURS), chance)
+    lead = [chance.choice(announcements)] if is_announced else chance.choice([[], [], [neighbour]])
+    before = "".join(f"{word} " for word in [*chance.choices(_FILLER, k=chance.randint(0, 5)), *lead])
+    after = f" {unit}" if unit else chance.choice(["", "", ".", ",", f" {neighbour}"])
     spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
     return {"text": f"{before}{value}{after} {' '.join(chance.choices(_FILLER, k=3))}", "spans": spans}
 

@@ -85,7 +85,8 @@ def test_context_decides_between_look_alikes(table, detector):
         "ask (415) 555-0123 or jo [at] example [dot] org": "ask [PHONE] or [EMAIL]",
         "SSN 123-45-6789, IBAN DE89 3704 0044 0532 0130 00.": "SSN [SSN], IBAN [IBAN].",
         f"card {CARD} 11/29": "card [CARD] 11/29",
-        "😀﻿jo@example.org﻿😀 10.0.0.1": "😀﻿[EMAIL]﻿😀 [IP]",
+        f"so (415) 555-0123 {CARD.replace(' ', '')} 10.0.0.1": "so [PHONE] [CARD] [IP]",
+        "😀\ufeffjo@example.org\ufeff😀 10.0.0.1": "😀\ufeff[EMAIL]\ufeff😀 [IP]",
         "+1 (415) 555-0123 and jo@10.0.0.1": "[PHONE] and [EMAIL]",
     }
     harmless = [
