@@ -6,6 +6,7 @@ stored before the next stage starts, so a lost executor costs at most the tasks
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from millrace.llm.pii_examples import made_up_examples
 from millrace.llm.quality_rules import filter_by_quality
 from millrace.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, read_table, token_summary, training_tokenizer
 from millrace.llm.simhash import drop_near_duplicates
+from millrace.session import build_session
 from millrace.storage.scratch import materialize_step
 
 
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
