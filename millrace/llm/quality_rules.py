@@ -1,9 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source, in SQL functions alone.
 
 What is normal differs between corpora: German words are long, and source code is full of symbols. So no signal has a
-fixed cutoff. Each task summarises its documents in Greenwald-Khanna quantile sketches, Spark merges those per language
-and source, and a document is rejected if a signal lies far outside the quartiles of its own group. Unlike a cut at a
-percentile, such a fence takes nothing from a group that is clean throughout.
+fixed cutoff. Each task summarises its documents in quantile sketches, Spark merges those per language and source, and a
+document is rejected if a signal lies far outside the quartiles of its own group. Unlike a cut at a percentile, such a
+fence takes nothing from a group that is clean throughout.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import named
 from millrace.llm.columns import WORD, let, text_of, words
+from millrace.llm.sketches import QuantileSketch
 from millrace.operators.joins import look_up
 from millrace.storage.scratch import materialize
 
@@ -47,15 +48,14 @@ class QualityRules:
     """Documents under `min_words`, or with over `max_repeat_percent` of their words in repeated windows, always fail.
 
     The others set the fences, `fence` interquartile ranges beyond the quartiles. A group with fewer than `min_group`
-    of them takes the fences of its language, and a language with too few those of the corpus. A sketch is off by at
-    most 1 / `accuracy` in rank.
+    of them takes the fences of its language, and a language with too few those of the corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 4.0
     min_group: int = 50
-    accuracy: int = 10_000
+    sketch: QuantileSketch = QuantileSketch()
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", 0.5, two_sided=True),
         Signal("symbols", "n_symbols", "word_chars", 0.01),
@@ -155,10 +155,9 @@ def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
 def _judged(
     docs: DataFrame, rules: QualityRules, carry: Sequence[str], groups: Sequence[str], text_column: str
 ) -> DataFrame:
-    levels = [named(name).cast("string").alias(f"level_{depth}") for depth, name in enumerate(groups)]
     counted = docs.select(
         F.struct(*map(named, carry)).alias("row"),
-        F.struct(*levels).alias("group"),
+        F.array(*[named(name).cast("string") for name in groups]).cast("array<string>").alias("group"),
         text_counts(text_of(text_column)).alias("counts"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -171,35 +170,24 @@ def _judged(
         too_low = F.lit(signal.two_sided) & (signal.value < low - margin)
         return F.when((signal.value > high + margin) | too_low, signal.name)
 
-    fenced = look_up(measured, _group_quartiles(measured, rules, len(groups)), ["group"], frequency="documents")
+    fenced = look_up(measured, _group_quartiles(measured, rules), ["group"], frequency="documents")
     judged = fenced.withColumn("failed_rules", F.array_compact(F.array(*map(breach, rules.signals))))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
-def _group_quartiles(measured: DataFrame, rules: QualityRules, depth: int) -> DataFrame:
-    """Per `group`: its `documents`, and each signal's `quartiles` at the finest level that has enough of them."""
-    levels, passed = [f"level_{level}" for level in range(depth)], ~F.col("base_failed")
-    sketches = [
-        F.percentile_approx(F.when(passed, signal.value), [0.25, 0.75], rules.accuracy).alias(signal.name)
-        for signal in rules.signals
-    ]
-    summaries = measured.select("group.*", "base_failed", *_COUNTS).rollup(*levels).agg(
-        (depth - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("documents"),
-        F.count_if(passed).alias("sketched"),
-        F.struct(*sketches).alias("quartiles"),
-    )
-    summaries = materialize(summaries, "quartiles")
-    trusted = F.when((F.col("sketched") >= rules.min_group) | (F.col("depth") == 0), F.col("quartiles"))
-
-    chosen = summaries.where(F.col("depth") == depth).select(*levels, "documents", trusted.alias("quartiles"))
-    for level in reversed(range(1, depth)):
-        parent = F.struct(*levels[:level]).alias("parent")
-        coarser = summaries.where(F.col("depth") == level).select(parent, trusted.alias("inherited"))
-        chosen = chosen.select("*", parent).join(coarser, "parent", "left")
-        chosen = chosen.select(*levels, "documents", F.coalesce("quartiles", "inherited").alias("quartiles"))
-    corpus = summaries.where("depth = 0").select(F.to_json("quartiles")).first()
-    fallback = F.from_json(F.lit(corpus[0] if corpus else "{}"), summaries.schema["quartiles"].dataType)
-    return chosen.select(
-        F.struct(*levels).alias("group"), "documents", F.coalesce("quartiles", fallback).alias("quartiles")
-    )
+def _group_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `group`: its `documents`, and each signal's `quartiles` in the narrowest scope that has enough of them."""
+    signals = F.create_map(*[part for signal in rules.signals for part in (F.lit(signal.name), signal.value)])
+    values = measured.where("NOT base_failed").select("group", F.explode(signals).alias("signal", "value"))
+    per_group = rules.sketch.build(values, ["group", "signal"], F.col("value"))
+
+    # The scopes of a group are its prefixes: the corpus, the language, and the language and source.
+    scope = F.expr("explode(transform(sequence(0, size(`group`)), depth -> slice(`group`, 1, depth)))")
+    per_scope = rules.sketch.merge(per_group.withColumn("scope", scope), ["scope", "signal"])
+    quartiles = rules.sketch.quantiles(per_scope, ["scope", "signal"], [0.25, 0.75])
+    trusted = quartiles.where((F.col("values") >= rules.min_group) | (F.size("scope") == 0)).groupBy("scope")
+    trusted = trusted.agg(F.map_from_entries(F.collect_list(F.struct("signal", "quantiles"))).alias("quartiles"))
+
+    groups = materialize(measured.groupBy("group").agg(F.count("*").alias("documents")), "groups")
+    offered = look_up(groups.withColumn("scope", scope), trusted, ["scope"]).where("quartiles IS NOT NULL")
+    return offered.groupBy("group", "documents").agg(F.max_by("quartiles", F.size("scope")).alias("quartiles"))

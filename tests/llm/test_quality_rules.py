@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries, queries_sql
 from millrace.llm.quality_rules import QualityRules, filter_by_quality, judge_quality, text_counts
+from millrace.llm.sketches import QuantileSketch
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.samples import (
     DOCUMENTS,
@@ -46,6 +49,15 @@ def test_repeated_words_are_counted_exactly_even_where_hashes_collide(table):
     assert_rows(counted.select("at", text_counts(F.col("text"))["n_repeat_words"]), enumerate(map(repeated, texts)))
 
 
+def test_merged_sketches_give_quantiles_within_their_error(table):
+    values = np.append(np.random.default_rng(5).lognormal(sigma=3, size=2000), np.zeros(300))
+    sketch, shares = QuantileSketch(error=0.01), [0, 0.1, 0.25, 0.75, 0.99]
+    rows = table("part int, value double", [(at % 7, value) for at, value in enumerate(values.tolist())])
+    parts = sketch.build(rows.withColumn("whole", F.lit(1)), ["whole", "part"], F.col("value"))
+    (merged,) = sketch.quantiles(sketch.merge(parts, ["whole"]), ["whole"], shares).collect()
+    assert merged.quantiles == pytest.approx(np.quantile(values, shares, method="lower"), rel=0.01)
+
+
 def test_a_text_is_judged_by_its_source_or_failing_that_by_its_language_or_the_corpus(table):
     rows = [(None, prose(at, 80), "en", "books") for at in range(120)]
     rows += [(None, with_symbols(prose(at, 80)), "code", "scripts") for at in range(20)]
