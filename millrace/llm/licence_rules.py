@@ -27,7 +27,9 @@ class Rule:
 
 _VERB = "(?:licensed|released|distributed|available|published|provided|covered|governed|modify it|subject)"
 _GRANT = rf"\b(?:{_VERB} (?:under|by|to)|spdx license identifier|^license)\b"
-_LEAD = rf"{_GRANT}(?: (?:the|an?|terms|and|conditions|of|either))* "
+_DATED_TITLE = r"^(?=.{0,50} version [0-9.]+ (?:[0-9]+ )?(?:january|february|june|november) [0-9]{4})"
+_CREDIT_LINE = r"\bcopyright .{0,60}? (?=cc by)"
+_LEAD = rf"(?:{_GRANT}(?: (?:the|an?|terms|and|conditions|of|either)){{0,8}} |{_DATED_TITLE}|{_CREDIT_LINE})"
 
 # Licences that a single sentence can grant by name: identifier, category, and the spellings of the name.
 _NAMED = [

@@ -20,6 +20,7 @@ from millrace.llm.licence_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, R
 
 UNKNOWN = "Unknown"
 
+_TAG = "SPDX-License-Identifier:"
 _SENTENCE_END = "|".join(
     [
         r"[.!?;](?<!\b(?i:v|ver|inc|ltd|corp|co|e\.g|i\.e)\.)[\"')]*+\s(?!\W{0,20}(?:either\W{1,20})?version)",
@@ -68,7 +69,8 @@ def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES, keyword
         patterns = {**sentences, UNKNOWN: _STATES_TERMS}
         return F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in patterns.items()])
 
-    relevant = F.filter(F.split(F.when(has_keyword(text), text).otherwise(""), _SENTENCE_END), has_keyword)
+    one_per_tag = F.regexp_replace(text, f" (?:AND|OR) (?<={_TAG}.{{0,200}})", f"\n{_TAG} ")
+    relevant = F.filter(F.split(F.when(has_keyword(text), one_per_tag).otherwise(""), _SENTENCE_END), has_keyword)
     return F.array_compact(F.transform(relevant, lambda sentence: let(normalise(sentence), identify)))
 
 

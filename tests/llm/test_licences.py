@@ -35,6 +35,9 @@ NOTICES = {
     f"Copyright 2020 Example Inc. All rights reserved.\n{APACHE}": (["Apache-2.0"], "permissive"),
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: GPL-2.0+\nint main;": (["GPL-2.0-or-later"], "copyleft"),
+    "# SPDX-License-Identifier: (MIT OR ISC) AND LGPL-2.1-only": (["ISC", "LGPL-2.1", "MIT"], "copyleft"),
+    "  GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": (["AGPL-3.0"], "copyleft"),
+    "Photo © 2020 Jo Example, CC BY-ND 4.0": (["CC-BY-ND-4.0"], "no_derivatives"),
     "RELEASED UNDER THE MIT LICENCE": (["MIT"], "permissive"),
     "Text is available under the Creative Commons Attribution-ShareAlike License 4.0.": (["CC-BY-SA-4.0"], "copyleft"),
     "Code is licensed under GPLv3. Art is licensed under CC BY-NC-ND.": (["CC-BY-NC-ND", "GPL-3.0"], "non_commercial"),
