@@ -16,6 +16,7 @@ from millrace.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TEXTS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 
 
 def apply_to_rows(function: Callable[..., object], result_type: str, *arguments: Column) -> Column:
@@ -31,10 +32,11 @@ def apply_to_rows(function: Callable[..., object], result_type: str, *arguments:
 
 
 def slices(batches: Iterable, rows: int = _TEXTS_AT_ONCE) -> Iterator:
-    """Arrays or record batches cut into pieces of at most so many rows."""
+    """Arrays or record batches cut into pieces of so many rows, or of fewer where the rows are long."""
     for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
+        step = min(rows, len(batch) * _BYTES_AT_ONCE // max(batch.nbytes, 1) + 1)
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
 
 
 def group_starts(*keys: np.ndarray) -> np.ndarray:
