@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import named
 from millrace.llm.batches import apply_to_rows, count_up, group_starts, slices, whole_groups
-from millrace.llm.columns import text_of, unused_name
+from millrace.llm.columns import row_key, text_of, unused_name
 from millrace.operators.joins import look_up
 from millrace.session import ship_with_tasks
 from millrace.storage.scratch import materialize
@@ -64,12 +64,13 @@ def remove_repeated_passages(
     part. An empty table gives an empty result. Other columns pass through.
     """
     key, found, cut = (unused_name(docs, stem) for stem in ("key", "found", "cut"))
-    text = text_of(text_column).cast("binary")
-    keyed = docs.withColumn(key, F.struct(named(id_column).alias("id"), F.hash(text).alias("digest")))
+    text, identity = text_of(text_column).cast("binary"), row_key(docs, id_column)
+    keyed = docs.withColumn(key, identity)
     key_type = keyed.schema[key].dataType.simpleString()
 
     shared = _shared_super_kmers(keyed.select(F.col(key).alias("key"), text.alias("text")), key_type, windows)
-    senders = keyed.join(shared.toDF(key, found), key).select(key, text, found).toDF("key", "text", "super_kmers")
+    # Deriving the key anew makes this join read the same columns as the last one, so one shuffle serves both.
+    senders = keyed.join(shared.toDF(key, found), key).select(identity, text, found).toDF("key", "text", "super_kmers")
     packed = senders.mapInArrow(
         partial(_pack, width=windows.words),
         f"key {key_type}, bucket bigint, divided boolean, start int, windows int, words binary",

@@ -7,7 +7,15 @@ import pytest
 from millrace.llm import queries, queries_sql
 from millrace.llm.substrings import Windows, remove_repeated_passages, super_kmers
 from tests.compare import assert_matches_sql, assert_rows, in_order
-from tests.llm.samples import ODD_TEXTS, TEXTS, assert_clashing_columns_kept, failing_once, prose, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    TEXTS,
+    assert_clashing_columns_kept,
+    failing_once,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 
 def slow_removal(rows, width):
@@ -54,5 +62,12 @@ def test_white_space_odd_rows_and_other_columns_stay_even_when_tasks_are_retried
     assert_clashing_columns_kept(cleaned)
 
 
+def test_the_documents_are_shuffled_only_once(spark, corpus, configured):
+    with configured("spark.sql.autoBroadcastJoinThreshold", -1):
+        cleaned = remove_repeated_passages(queries.read_table(spark, corpus, "documents"))
+        cleaned.collect()
+    assert "ReusedExchange" in plan_of(cleaned)
+
+
 def test_an_empty_table(table):
     assert remove_repeated_passages(table(TEXTS, [])).collect() == []
