@@ -163,19 +163,24 @@ def _sign(
 
 
 class _Side:
-    """The left or the right rows that a task has received, in order of length."""
+    """The left or the right rows that a task has received, in order of length, each once for all of its buckets."""
 
     def __init__(self, received: pa.Table, side: str) -> None:
         own = received.filter(received[side].is_valid())
-        # With ties in order of text, tasks that see the same crowd pick the same links, and those then count once.
-        text = pc.field(side, "text")
-        own = own.append_column("length", pc.utf8_length(pc.struct_field(own[side], "text")))
-        own = own.sort_by([("length", "ascending"), (text, "ascending")])
-        self.rows = own[side].combine_chunks()
+        fields = own.select([side]).flatten()
+        numbered = fields.append_column("copy", pa.array(np.arange(len(own))))
+        distinct = numbered.group_by(fields.column_names, use_threads=False).aggregate([("copy", "list")])
+        # With ties in order of text, tasks that see the same crowd tend to pick the same links, which then count once.
+        distinct = distinct.append_column("length", pc.utf8_length(distinct[f"{side}.text"]))
+        in_order = distinct.sort_by([("length", "ascending"), (f"{side}.text", "ascending")])
+        copies = in_order["copy_list"].combine_chunks()
+
+        self.rows = own[side].take(pc.list_element(copies, 0)).combine_chunks()
         self.text_column = self.rows.field("text")
         self.texts = Texts.of(self.text_column)
-        carried = own["signatures"].combine_chunks()
-        self.signed = Signed(pc.list_parent_indices(carried).to_numpy(), carried.flatten().to_numpy().view(np.uint64))
+        carried = own["signatures"].take(copies.flatten()).combine_chunks()
+        owners = pc.list_parent_indices(copies).take(pc.list_parent_indices(carried))
+        self.signed = Signed(owners.to_numpy(), carried.flatten().to_numpy().view(np.uint64))
 
 
 def _find_pairs(
