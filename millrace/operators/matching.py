@@ -19,6 +19,7 @@ from millrace.operators.components import connected_components
 from millrace.operators.joins import look_up
 from millrace.operators.series import Series
 from millrace.operators.similarity_join import SignatureIndex, similar_pairs
+from millrace.session import side_by_side
 from millrace.settings import Settings
 from millrace.storage.scratch import materialize
 
@@ -105,9 +106,12 @@ def match_tracks(
         winner = f"min(struct(-score AS shortfall, `right`.catalog_line_no, '{rule}' AS rule)) AS best"
         return entries.pairs(texts, most_similar).groupBy("left.title_key", "left.artist_key").agg(F.expr(winner))
 
-    by_artist = materialize(best(signed.artists, _texts(inexact, "artist_key", *KEYS), "fuzzy_artist"), "by_artist")
+    def match_artists() -> DataFrame:
+        return materialize(best(signed.artists, _texts(inexact, "artist_key", *KEYS), "fuzzy_artist"), "by_artist")
+
+    by_artist, whole_keys = side_by_side(tracks.sparkSession, match_artists, signed.keys.stored)
     remaining = _with_match_key(inexact.join(by_artist, KEYS, "left_anti"))
-    by_key = best(signed.keys, _texts(remaining, "match_key", *KEYS), "fuzzy")
+    by_key = best(whole_keys, _texts(remaining, "match_key", *KEYS), "fuzzy")
     return exact.join(by_artist.union(by_key), KEYS, "left").selectExpr(
         *quoted_all(tracks.columns),
         "IF(exact_line_no IS NOT NULL, 'exact', coalesce(best.rule, 'no_match')) AS audio_match_type",

@@ -26,7 +26,15 @@ from millrace.functions.names import quoted_all
 from millrace.functions.selection import Selection, all_similar
 from millrace.functions.signatures import EDIT_BITS, Signed, Signer, aligned_chunks
 from millrace.functions.similarity import Texts
-from millrace.session import fits_broadcast, number_setting, report_frame, ship_with_tasks, task_count
+from millrace.session import (
+    fits_broadcast,
+    number_setting,
+    planned_bytes,
+    report_frame,
+    ship_with_tasks,
+    side_by_side,
+    task_count,
+)
 from millrace.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -36,6 +44,8 @@ _TASK_CHARACTERS = 16_000_000
 # About two thousand texts, with all their copies and signatures. Fewer are not worth a task.
 _MIN_TASK_CHARACTERS = 1_000_000
 _SIGNED_AT_ONCE = 100_000
+# Up to this share of the index, probes leave most of its entries untouched.
+_FEW = 0.05
 # What a row weighs apart from its text, in characters. A signature weighs one.
 _ROW_WEIGHT = 10
 
@@ -79,16 +89,18 @@ class SignatureIndex:
         return replace(unsigned, entries=unsigned._signed(texts, "right"))
 
     def stored(self) -> SignatureIndex:
-        """The index computed once for many searches. A small search then shuffles only the entries that it hits."""
+        """The index computed now, to serve any number of searches."""
+        if self.is_stored:
+            return self
         return replace(self, entries=materialize(self.entries, "signatures"), is_stored=True)
 
     def pairs(self, left: DataFrame, selection: Selection = all_similar, in_one_order: bool = False) -> DataFrame:
-        """The `similar_pairs` of these rows and the indexed ones."""
-        probes, entries = self._signed(left, "left"), self.entries
-        if self.is_stored:
-            probes = materialize(probes, "probes")
-            entries = _hit_by(probes, entries) if fits_broadcast(probes) else entries
-        texts = materialize(probes.unionByName(entries, allowMissingColumns=True), "texts")
+        """The `similar_pairs` of these rows and the indexed ones. A few rows shuffle only the entries that they hit."""
+        sign_left = partial(materialize, self._signed(left, "left"), "probes")
+        index, probes = side_by_side(left.sparkSession, self.stored, sign_left)
+        are_few = fits_broadcast(probes) and planned_bytes(probes) < _FEW * planned_bytes(index.entries)
+        entries = materialize(_hit_by(probes, index.entries), "hits") if are_few else index.entries
+        texts = probes.unionByName(entries, allowMissingColumns=True)
         schema = texts.selectExpr("`left`", "`right`", "CAST(NULL AS DOUBLE) AS score").schema
         pairs = _spread(texts).mapInArrow(partial(_find_pairs, self.threshold, selection, in_one_order), schema)
         # Signatures are hashes. Comparing the blocks themselves turns a collision into a discarded pair.

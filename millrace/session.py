@@ -45,10 +45,14 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """The size that Spark plans with, which for a stored table is that of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark would broadcast the rows in a join of its own accord, judging by their size."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return planned_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def number_setting(spark: SparkSession, name: str, default: int) -> int:

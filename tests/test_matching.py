@@ -60,13 +60,13 @@ def test_self_join_gives_each_pair_once_and_stays_within_blocks(table, configure
     assert_rows(pairs.selectExpr("`left`.block", f"least({ends})", f"greatest({ends})", "score"), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
-def test_a_stored_index_serves_large_and_small_searches(table, configured, broadcast_bytes):
-    lefts, rights = near_misses(1, 85), near_misses(2, 85)
+def test_a_stored_index_serves_large_searches_whole_and_small_ones_by_their_hits(table):
+    rights = near_misses(2, 85)
     index = SignatureIndex.of(table("text string", zip(rights)), 85).stored()
-    with configured("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+    for lefts in (near_misses(1, 85), [next(text for text in rights if len(text) == 20)]):
         pairs = index.pairs(table("text string", zip(lefts))).select("left.text", "right.text", "score")
-    assert_rows(pairs.toDF("a", "b", "score"), scored(((a, b) for a in lefts for b in rights), 85))
+        assert_rows(pairs.toDF("a", "b", "score"), scored(((a, b) for a in lefts for b in rights), 85))
+        assert set(index.entries.inputFiles()).isdisjoint(pairs.inputFiles()) == (len(lefts) == 1)
 
 
 def test_a_crowd_of_near_copies_gives_a_link_or_two_each_and_not_every_pair(table):
