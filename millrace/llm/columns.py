@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from millrace.functions.names import named
 from millrace.operators.hot_keys import row_hash
@@ -53,7 +54,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def row_key(df: DataFrame, id_column: str) -> Column:
     """A key to join decisions back to rows by, also where ids repeat or are null. Only equal rows share one."""
-    return F.struct(named(id_column).alias("id"), row_hash(df).alias("digest"))
+    # A stored key has nullable fields. Without the same type here, a join would cast this one and shuffle again.
+    stored_type = StructType().add("id", df.select(named(id_column)).schema[0].dataType).add("digest", LongType())
+    return F.struct(named(id_column), row_hash(df)).cast(stored_type)
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

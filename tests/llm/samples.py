@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -56,3 +57,9 @@ def failing_once(df: DataFrame) -> DataFrame:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of_text(df: DataFrame) -> int:
+    """How many exchanges of the plan carry the column `text`, as it is or in the buffer of a `dropDuplicates`."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:text|valueSet)#", plan))

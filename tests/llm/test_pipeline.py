@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from millrace.llm.pieces import decode
-from millrace.llm.queries import training_tokenizer
+from millrace.llm.queries import read_table, training_tokenizer
 from millrace.storage.scratch import materialize
 from tests.compare import rows_of
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, prose, shuffles_of_text, with_clashing_columns
 
 SCHEMA = f"{DOCUMENTS}, n_chars long"
 
@@ -36,6 +38,12 @@ def test_each_stage_takes_effect(spark, table, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(encoded)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix])
+def test_a_stage_that_joins_decisions_back_shuffles_the_texts_once(spark, corpus, configured, stage):
+    with configured("spark.sql.autoBroadcastJoinThreshold", -1):
+        assert shuffles_of_text(stage(spark, read_table(spark, corpus, "documents"), corpus)) == 1
+
+
 def test_an_empty_corpus_goes_through_every_stage(spark, table, tmp_path):
     table(SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
