@@ -5,8 +5,9 @@ miss the target by chance. Here two documents at a time trade expected words, at
 has a whole number of copies. Every trade keeps the source's total, so only the very last fraction is rounded.
 
 The trades form a tree. Documents are hashed into leaves of bounded size, each leaf passes up at most one unsettled
-document, and so on up to one root per source. A source of any size is thereby spread over many tasks. All chances come
-from hashes, so neither a rerun, a retried task nor another partitioning changes the mix.
+document, and so on up to one root per source. A source of any size is thereby spread over many tasks. Equal rows, which
+no hash can part, are counted first and trade as one. All chances come from hashes, so neither a rerun, a retried task
+nor another partitioning changes the mix.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import named
-from millrace.llm.batches import group_starts, whole_groups
+from millrace.llm.batches import group_starts
 from millrace.llm.columns import row_key, text_of, unused_name, word_count
 from millrace.operators.joins import look_up_stored
 from millrace.operators.keys import add_surrogate_key
-from millrace.session import ship_with_tasks
+from millrace.session import ship_with_tasks, task_count
 from millrace.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -40,17 +42,19 @@ _LOTS = 1 << 52
 class Mix:
     """The mix has `volume` times the words of the corpus, and no document in it more than `max_copies` times.
 
-    A node of the rounding tree settles about `fan_in` documents.
+    A node of the rounding tree settles about `fan_in` documents. The repeats of one row are written in runs of at most
+    `run_length`, which changes no result.
     """
 
     volume: float = 1.0
     max_copies: int = 2
     seed: int = 0
     fan_in: int = 512
+    run_length: int = 4096
 
     def __post_init__(self) -> None:
-        if self.volume < 0 or self.max_copies < 1 or self.fan_in < 2:
-            raise ValueError("The volume must not be negative, max_copies must be 1 or more, and fan_in 2 or more")
+        if self.volume < 0 or min(self.max_copies, self.run_length) < 1 or self.fan_in < 2:
+            raise ValueError("The volume must be at least 0, max_copies and run_length at least 1, fan_in at least 2")
 
 
 def weights_by_name(weights: Mapping[str, float], default: float = 0.0) -> Weights:
@@ -83,8 +87,10 @@ def plan_mix(
     is taken whole or not at all. Repeated rows and rows without an id are documents in their own right. An empty table
     gives an empty plan. Other columns are ignored.
     """
-    plan = _plan(_essentials(docs, id_column, source_column, text_column), weights, mix)
-    return plan.select(F.col("key.id").alias(id_column), "size", "source_size", "target", "copies")
+    sized = _essentials(docs, id_column, source_column, text_column)
+    plan = _repeated(_plan(sized, weights, mix), "rows", "repeat", sized, mix)
+    own_copies = F.expr("(copies + repeat) div rows").cast("int").alias("copies")
+    return plan.select(F.col("key.id").alias(id_column), "size", "source_size", "target", own_copies)
 
 
 def mix_sources(
@@ -95,13 +101,17 @@ def mix_sources(
     source_column: str = "source",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each row, with exactly its own columns, as many times as `plan_mix` says."""
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
+    """Each row, with exactly its own columns, as many times as `plan_mix` says.
+
+    One case differs: rows that agree in id, source and text, but not in another column, trade one by one here. Their
+    source then reaches the same target with another choice of documents.
+    """
+    key, copies, repeat = (unused_name(docs, stem) for stem in ("key", "copies", "repeat"))
     whole_row = row_key(docs, id_column)
-    plan = _plan(_essentials(docs, id_column, source_column, text_column, whole_row), weights, mix)
-    taken = plan.where("copies > 0").groupBy(F.col("key").alias(key)).agg(F.sum("copies").cast("int").alias(copies))
+    sized = _essentials(docs, id_column, source_column, text_column, whole_row)
+    taken = _plan(sized, weights, mix).where("copies > 0").select("key", "copies").toDF(key, copies)
     once = docs.withColumn(key, whole_row).dropDuplicates([key]).join(taken, key)
-    return once.withColumn(copies, F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop(key, copies)
+    return _repeated(once, copies, repeat, sized, mix).drop(key, copies, repeat)
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -125,7 +135,7 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 def _essentials(
     docs: DataFrame, id_column: str, source_column: str, text_column: str, key: Column | None = None
 ) -> DataFrame:
-    """A stored table of each row's `key`, `source` and `size`, and the `draw` from which its chances derive."""
+    """A stored table of each `key`, `source` and `size`, the `draw` from which its chances derive, and its `rows`."""
     identity, text = named(id_column), text_of(text_column)
     narrow = docs.select(
         (F.struct(identity.alias("id")) if key is None else key).alias("key"),
@@ -133,17 +143,29 @@ def _essentials(
         word_count(text).alias("size"),
         F.xxhash64(identity, text).alias("draw"),
     )
-    return materialize(narrow, "sizes")
+    return materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("rows")), "sizes")
+
+
+def _repeated(df: DataFrame, times: str, number: str, sized: DataFrame, mix: Mix) -> DataFrame:
+    """Each row so many `times`, with a `number` from 0. Only rows that take several runs are shuffled for that."""
+    runs = df.withColumn(number, F.lit(0).cast("long"))
+    if not sized.where(F.col("rows") > mix.run_length // mix.max_copies).isEmpty():
+        is_long = F.col(times) > mix.run_length
+        starts = F.explode(F.sequence(F.col(number), F.col(times) - 1, F.lit(mix.run_length)))
+        dealt_out = runs.where(is_long).withColumn(number, starts).repartition(task_count(df.sparkSession))
+        runs = runs.where(~is_long).union(dealt_out)
+    last = F.least(F.col(number) + mix.run_length, F.col(times)) - 1
+    return runs.withColumn(number, F.explode(F.sequence(F.col(number), last)))
 
 
 def _plan(sized: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     totals = sized.groupBy(F.col("source.name").alias("source"))
-    totals = totals.agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    totals = totals.agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("documents"))
     sources = materialize(weights(totals), "sources")
     largest = sources.agg(F.max("documents")).first()[0] or 0
     targets = source_targets(sources, mix).withColumn("source", F.struct(F.col("source").alias("name")))
 
-    expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size") * F.col("rows")).otherwise(0.0)
     unsettled = look_up_stored(sized, targets.drop("weight"), ["source"], "documents").withColumn("copies", expected)
     is_whole, settled, span = F.col("copies") == F.floor("copies"), [], mix.fan_in
     while span < largest:
@@ -151,7 +173,7 @@ def _plan(sized: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
         settled.append(traded.where(is_whole))
         unsettled, span = traded.where(~is_whole), span * mix.fan_in
     settled.append(_trade(unsettled, span, mix))
-    return reduce(DataFrame.unionByName, settled).withColumn("copies", F.round("copies").cast("int"))
+    return reduce(DataFrame.unionByName, settled).withColumn("copies", F.round("copies").cast("long"))
 
 
 def _trade(documents: DataFrame, span: int, mix: Mix) -> DataFrame:
@@ -165,8 +187,10 @@ def _trade(documents: DataFrame, span: int, mix: Mix) -> DataFrame:
 
 
 def _pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave at most one document of each node with a fraction of a copy."""
-    for rows in whole_groups(batches, ["node"]):
+    """Leave at most one document of each node with a fraction of a copy. Only the pivot waits for the next batch."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*waiting, batch])
         copies, sizes, chances = (rows[name].to_pylist() for name in ("copies", "size", "chance"))
         pivot = None
         for at, opens_node in enumerate(group_starts(rows["node"].to_numpy()).tolist()):
@@ -175,7 +199,11 @@ def _pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             elif copies[at] % 1:
                 copies[pivot], copies[at] = _duel(copies[pivot], sizes[pivot], copies[at], sizes[at], chances[at])
                 pivot = pivot if copies[pivot] % 1 else at
-        yield rows.set_column(rows.schema.get_field_index("copies"), "copies", pa.array(copies, pa.float64()))
+        place = rows.schema.get_field_index("copies")
+        traded = rows.set_column(place, rows.field(place), pa.array(copies, pa.float64()))
+        waiting = [traded.take([pivot])]
+        yield traded.filter(np.arange(len(traded)) != pivot)
+    yield from waiting
 
 
 def _duel(first: float, first_size: int, second: float, second_size: int, chance: float) -> tuple[float, float]:

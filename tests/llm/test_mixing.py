@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import queries
 from millrace.llm.columns import WORD
@@ -42,7 +43,7 @@ def test_each_source_gets_its_target_to_within_half_a_document(spark, corpus, do
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 + 1e-6 for source in sizes)
 
 
-def test_a_deep_tree_keeps_the_total_is_fair_and_gives_the_same_mix_every_time(table):
+def test_a_deep_tree_keeps_the_total_is_fair_and_gives_the_same_mix_every_time(table, configured):
     chance = random.Random(6)
     docs = table(SOURCED, [(at, "hot", "w " * chance.choice([3, 10, 40])) for at in range(4000)])
     mix, weights = Mix(volume=1.3, fan_in=16), weights_by_name({"hot": 1})
@@ -51,7 +52,20 @@ def test_a_deep_tree_keeps_the_total_is_fair_and_gives_the_same_mix_every_time(t
     for length in (3, 10, 40):
         copies = [row[4] for row in plan if row[1] == length]
         assert set(copies) == {1, 2} and sum(copies) / len(copies) == pytest.approx(1.3, abs=0.04)
-    assert rows_of(plan_mix(failing_once(docs), weights, mix)) == plan
+    with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert rows_of(plan_mix(failing_once(docs), weights, mix)) == plan
+
+
+def test_a_crowd_of_equal_rows_gets_its_share_and_is_written_by_many_tasks(table):
+    docs = table(SOURCED, [*[(0, "web", "the same words")] * 900, *[(at, "web", "some words") for at in range(1, 100)]])
+    mix, weights = Mix(volume=1.3, run_length=50), weights_by_name({"web": 1})
+    plan = rows_of(plan_mix(docs, weights, mix))
+    assert len(plan) == 999 and abs(sum(size * copies for _, size, _, _, copies in plan) - plan[0][3]) <= 1.5
+    assert Counter(copies for doc_id, *_, copies in plan if doc_id == 0) == {1: 630, 2: 270}
+
+    mixed = mix_sources(docs, weights, mix).select("doc_id", F.spark_partition_id()).collect()
+    assert sorted(doc_id for doc_id, _ in mixed) == sorted(row[0] for row in plan for _ in range(row[4]))
+    assert max(Counter(task for doc_id, task in mixed if doc_id == 0).values()) < 1170 / 2
 
 
 def test_odd_rows_are_repeated_with_all_their_columns(table):
