@@ -7,6 +7,7 @@ minimiser's bucket as one string of words, and the bucket sorts the windows them
 Three things keep the shuffle small and even. Minimisers are counted first, and a super-k-mer whose minimiser no other
 document has stays at home. Of equal super-k-mers in a batch, only the earliest document's carries its words. And a
 crowded bucket is cut into shares, after which the first holders of each share compare 128-bit digests of their windows.
+They meet in a tree, so no group grows with the number of documents that hold a passage.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from millrace.functions.names import named
 from millrace.llm.batches import apply_to_rows, count_up, group_starts, slices, whole_groups
 from millrace.llm.columns import row_key, text_of, unused_name
-from millrace.operators.joins import look_up
+from millrace.operators.joins import look_up_stored
 from millrace.session import ship_with_tasks
 from millrace.storage.scratch import materialize
 
@@ -52,6 +53,10 @@ class Windows:
     minimiser_words: int = 10
     bucket_size: int = 1024
 
+    def __post_init__(self) -> None:
+        if min(self.words, self.minimiser_words) < 1 or self.bucket_size < 2:
+            raise ValueError("Windows and minimisers need a word, and a bucket must hold two super-k-mers")
+
 
 def remove_repeated_passages(
     docs: DataFrame, windows: Windows = Windows(), id_column: str = "doc_id", text_column: str = "text"
@@ -68,7 +73,8 @@ def remove_repeated_passages(
     keyed = docs.withColumn(key, identity)
     key_type = keyed.schema[key].dataType.simpleString()
 
-    shared = _shared_super_kmers(keyed.select(F.col(key).alias("key"), text.alias("text")), key_type, windows)
+    texts = keyed.select(F.col(key).alias("key"), text.alias("text"))
+    shared, largest_bucket = _shared_super_kmers(texts, key_type, windows)
     # Deriving the key anew makes this join read the same columns as the last one, so one shuffle serves both.
     senders = keyed.join(shared.toDF(key, found), key).select(identity, text, found).toDF("key", "text", "super_kmers")
     packed = senders.mapInArrow(
@@ -78,7 +84,8 @@ def remove_repeated_passages(
     sorted_out = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         partial(_sort_windows, width=windows.words), f"key {key_type}, start int, windows int, digest binary"
     )
-    repeats = _settle_shares(sorted_out).groupBy("key").agg(F.collect_set(F.array("start", "windows")))
+    repeats = _settle_shares(sorted_out, largest_bucket, windows.bucket_size)
+    repeats = repeats.groupBy("key").agg(F.collect_set(F.array("start", "windows")))
 
     affected = F.col(found).isNotNull()
     cut_out = partial(_cut_out, width=windows.words)
@@ -115,28 +122,38 @@ def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def _shared_super_kmers(texts: DataFrame, key_type: str, windows: Windows) -> DataFrame:
-    """Per document, the super-k-mers whose minimiser another document has too, each with the bucket to go to."""
+def _shared_super_kmers(texts: DataFrame, key_type: str, windows: Windows) -> tuple[DataFrame, int]:
+    """Per document, the super-k-mers whose minimiser another document has too, each with the bucket to go to.
+
+    Also how many super-k-mers the most frequent minimiser has.
+    """
     schema = f"key {key_type}, minimiser bigint, start int, windows int"
     outlines = texts.where("key.id IS NOT NULL").mapInArrow(partial(_outline, windows=windows), schema)
     outlines = materialize(outlines, "minimisers")
     is_shared = (F.min("key.id") < F.max("key.id")).alias("is_shared")
     sizes = outlines.groupBy("minimiser").agg(F.count("*").alias("size"), is_shared).where("is_shared")
-    shared = look_up(outlines, sizes.drop("is_shared"), ["minimiser"], frequency="size").where("size IS NOT NULL")
+    sizes = materialize(sizes.drop("is_shared"), "buckets")
+    shared = look_up_stored(outlines, sizes, ["minimiser"], frequency="size").where("size IS NOT NULL")
     shares = F.ceil(F.col("size") / windows.bucket_size)
     bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("key", "start"), shares))
     address = F.struct(bucket.alias("bucket"), (shares > 1).alias("divided"), "start", "windows")
-    return shared.groupBy("key").agg(F.collect_set(address))
+    return shared.groupBy("key").agg(F.collect_set(address)), sizes.agg(F.max("size")).first()[0] or 0
 
 
-def _settle_shares(sorted_out: DataFrame) -> DataFrame:
+def _settle_shares(sorted_out: DataFrame, largest_bucket: int, fan_in: int) -> DataFrame:
     """The repeats that buckets found, and those among the windows that came first in a share of a divided bucket.
 
-    Only one document per share is left to hold a window, so even a ubiquitous passage makes a small group here.
+    Only one document per share is left to hold a window. About `fan_in` of them meet in a node of the tree, and the
+    earliest goes on to the next level. The others lose their digest, which marks them as repeats.
     """
-    is_repeat = F.col("digest").isNull()
-    holders = Window.partitionBy("digest", F.when(is_repeat, F.xxhash64("key", "start")))
-    return sorted_out.withColumn("first", F.min("key.id").over(holders)).where(is_repeat | F.expr("first < key.id"))
+    is_repeat, levels = F.col("digest").isNull(), [1]
+    while levels[-1] * fan_in**2 < largest_bucket:
+        levels.append(levels[-1] * fan_in)
+    for nodes in reversed(levels):
+        node = F.when(is_repeat, F.xxhash64("key", "start")).otherwise(F.pmod(F.xxhash64("key.id"), F.lit(nodes)))
+        is_first = F.col("key.id") == F.min("key.id").over(Window.partitionBy("digest", node))
+        sorted_out = sorted_out.withColumn("digest", F.when(is_first, F.col("digest")))
+    return sorted_out.where(is_repeat)
 
 
 def _outline(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:

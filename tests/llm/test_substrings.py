@@ -45,6 +45,14 @@ def test_texts_full_of_chance_repeats(table, configured, windows):
     assert in_order(kept) == in_order(slow_removal(rows, windows.words))
 
 
+def test_the_holders_of_a_ubiquitous_passage_meet_in_a_tree(table, configured):
+    rows = [(at, f"opening{at} {prose(0, 12)} closing{at}") for at in range(250)]
+    with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        cleaned = remove_repeated_passages(table(TEXTS, rows), Windows(8, 3, bucket_size=4))
+        assert plan_of(cleaned).count("Window [") == 3
+        assert_rows(cleaned, slow_removal(rows, 8))
+
+
 def test_super_kmers_hold_every_window_once_and_many_at_a_time():
     _, starts, counts = super_kmers(prose(1, 5000).encode(), Windows())
     assert starts[0] == 0 and (starts[1:] == (starts + counts)[:-1]).all()
