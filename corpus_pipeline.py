@@ -2,6 +2,9 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input folder. Its result is
 stored before the next stage starts, so a lost executor costs at most the tasks of one stage.
+
+No stage relies on an earlier one. Each reads texts of any length whole and turns an empty table into an empty one. All
+but the last pass further columns through, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,28 +27,47 @@ from millrace.storage.scratch import materialize_step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules of their language and source."""
+    """The documents that pass the quality rules of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and ids play no part. A value exactly on a
+    threshold passes. Repeated rows all stay or all go.
+    """
     return filter_by_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id from each group of near duplicates."""
+    """The document with the smallest id from each group of near duplicates.
+
+    Null, empty and blank texts form one group. A null id counts as the largest, and between equal ids a hash of the row
+    decides. Of repeated rows at most one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with placeholders for their personal data, and with `n_chars` brought up to date."""
+    """The documents with placeholders for their personal data, and with `n_chars` brought up to date.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged. Overlapping spans become one placeholder.
+    """
     redacted = redact_personal_data(docs, fit_detector(made_up_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight calls for: not at all, once or twice."""
+    """Each document as often as its source's weight calls for: not at all, once or twice.
+
+    Null, empty and blank texts add no words and go. A null source is the last source. Repeated rows and rows without an
+    id are documents in their own right. Hashes choose between equal claims, so reruns agree.
+    """
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS), TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per copy: its packed token ids, their number, and digests of them and of the text that they decode to."""
+    """A row per copy: its packed token ids, their number, and digests of them and of the text that they decode to.
+
+    Every row stays, with its id, language and source, null or not. Null and empty texts have only the begin and end id.
+    Of equal merges the leftmost comes first.
+    """
     encoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), training_tokenizer())
     return encoded.select("doc_id", *token_summary(), "lang", "source", "token_ids")
 

@@ -48,7 +48,10 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's chance of being good. The labels of a third of the ids are held out from training."""
+    """Each document's chance of being good.
+
+    The labels of a third of the ids are held out from training. A row without an id has no label and a null `held_out`.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scores = score_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from millrace.llm.pieces import decode
@@ -38,6 +39,46 @@ def test_each_stage_takes_effect(spark, table, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(encoded)
 
 
+@pytest.fixture(scope="module")
+def odd_documents(table):
+    """Nulls in every column, texts without words, a very long one, a repeated row, and an id with two texts."""
+    texts = [(1, None), (2, ""), (3, " \n"), (4, prose(4, 40_000)), *[(5, prose(5, 80))] * 2, (6, prose(6, 80))]
+    texts += [(6, f"{prose(7, 80)} jo@example.org"), (None, prose(8, 80))]
+    docs = table(SCHEMA, [*[(at, text, None, None, len(text or "")) for at, text in texts], (None,) * 5])
+    results = ["kept", "n_words", "spans", "target", "rows", "repeat", "token_ids", "decoded", "component_id"]
+    return materialize(with_clashing_columns(docs).withColumns({name: F.lit(name) for name in results}), "odd")
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.keep_good_documents, [4, 5, 5, 6, 6, None]),
+        (corpus_pipeline.keep_one_of_each_group, [1, 4, 5, 6, 6, None]),
+        (corpus_pipeline.redact, [1, 2, 3, 4, 5, 5, 6, 6, None, None]),
+    ],
+)
+def test_a_stage_keeps_the_right_odd_documents_with_their_columns(spark, odd_documents, stage, ids):
+    result = materialize(stage(spark, odd_documents, ""), "stage")
+    assert result.dtypes == odd_documents.dtypes
+    kept, given = (df.drop("text", "n_chars").collect() for df in (result, odd_documents))
+    assert Counter(row.doc_id for row in kept) == Counter(ids) and all(row in given for row in kept)
+
+
+def test_odd_documents_are_mixed_unchanged_unless_they_have_no_words(spark, odd_documents):
+    mixed, given = corpus_pipeline.mix(spark, odd_documents, "").collect(), odd_documents.collect()
+    assert all(row in given for row in mixed)
+    for row in given:
+        least = given.count(row) if (row.text or "").split() else 0
+        assert least <= mixed.count(row) <= 2 * least
+
+
+def test_every_odd_document_is_encoded(spark, odd_documents):
+    decoded = decode(corpus_pipeline.tokenize(spark, odd_documents, ""), training_tokenizer()).collect()
+    expected = Counter((row.doc_id, row.text or "") for row in odd_documents.collect())
+    assert Counter((row.doc_id, row.decoded) for row in decoded) == expected
+    assert {row.n_tokens for row in decoded if not row.decoded} == {2}
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix])
 def test_a_stage_that_joins_decisions_back_shuffles_the_texts_once(spark, corpus, configured, stage):
     with configured("spark.sql.autoBroadcastJoinThreshold", -1):
