@@ -16,7 +16,7 @@ from millrace.plans.publishing import load_database
 from millrace.session import side_by_side
 from millrace.sources.files import read_csv, read_json
 from millrace.storage import paths
-from millrace.storage.batches import KeyedTable
+from millrace.storage.batches import BatchTable, KeyedTable
 from millrace.storage.database import Database, DatabaseUnreachable
 from millrace.storage.datasets import Dataset, MissingInput, write_csv, write_json
 from millrace.storage.schema import BIGINT, INT, TableSpec
@@ -235,3 +235,15 @@ def test_a_tally_is_true_even_if_spark_skipped_its_rows(table, numbers):
     tally = Tally(table("n int", zip(numbers)), total=F.sum("n"))
     tally.frame.where(F.lit(False)).collect()
     assert tally.read() == {"rows": len(numbers), "total": sum(numbers)}
+
+
+def test_combined_batches_give_each_file_its_own_period_and_divide_a_crowded_day(spark, tmp_path, configured):
+    stored = BatchTable(spark, str(tmp_path / "days"), "id bigint, day date", merge_every=2, sorted_by="day")
+    day = "date_add(DATE '2021-01-01', IF(id % 3 = 0, int(id % 365), 200)) AS day"
+    with configured("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        for batch_no in range(2):
+            stored.write(spark.range(batch_no, 6000, 2).selectExpr("id", day), batch_no)
+    rows = stored.read().selectExpr("day", "input_file_name() AS file")
+    files = sorted(spark.sql("SELECT min(day), max(day), count(*) FROM {rows} GROUP BY file", rows=rows).collect())
+    assert len(files) == 3 and all(earlier[1] <= later[0] for earlier, later in zip(files, files[1:]))
+    assert sum(size for *_, size in files) == 6000 and max(size for *_, size in files) < 3000
