@@ -132,27 +132,3 @@ RULES = (
     Rule("Proprietary", "proprietary", "RightsReserved? CopyingBanned"),
     Rule("All-Rights-Reserved", "proprietary", "RightsReserved", fallback=True),
 )
-
-# A sentence is examined only if it has one of these, in any case.
-KEYWORDS = (
-    "licen",
-    "copyright",
-    "©",
-    "permission",
-    "distribut",
-    "warrant",
-    "liable",
-    "advertising",
-    "endorse",
-    "misrepresent",
-    "domain",
-    "prohibited",
-    "reserv",
-    "réserv",
-    "vorbehalten",
-    "released",
-    "available",
-    "published",
-    "commons",
-    "gpl",
-)

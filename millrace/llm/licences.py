@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import any_of
 from millrace.llm.columns import let, text_of, with_fields
-from millrace.llm.licence_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
+from millrace.llm.keywords import required_words
+from millrace.llm.licence_rules import CATEGORIES, RULES, SENTENCES, Rule
 
 UNKNOWN = "Unknown"
 
@@ -36,7 +37,7 @@ def scan_licences(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    keywords: Sequence[str] = KEYWORDS,
+    keywords: Sequence[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
     """Add `licences`, sorted; `licence_category`, the most restrictive of theirs; and the evidence, `sentence_ids`.
@@ -44,6 +45,7 @@ def scan_licences(
     Without a licence the category is 'unknown' if a sentence states terms that no rule resolves, and else 'none', as
     for a null or empty text. Texts of any length are scanned whole. Where patterns or rules compete, the earlier wins.
     Each row is scanned on its own, so repeated rows and empty tables need no rule. Other columns pass through.
+    `keywords` are those of `sentence_ids`.
     """
 
     def verdict(ids: Column, matched: Column) -> Column:
@@ -59,14 +61,21 @@ def scan_licences(
     return with_fields(docs, let(found, lambda ids: let(_matched_rules(ids, rules), lambda hits: verdict(ids, hits))))
 
 
-def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES, keywords: Sequence[str] = KEYWORDS) -> Column:
-    """The identifiers of a text's licence sentences, in order."""
+def sentence_ids(
+    text: Column, sentences: Mapping[str, str] = SENTENCES, keywords: Sequence[str] | None = None
+) -> Column:
+    """The identifiers of a text's licence sentences, in order.
+
+    Only sentences with one of the `keywords` are examined. By default these are derived from the patterns, so that
+    no sentence that could match is skipped. With `[""]` every sentence is examined.
+    """
+    patterns = {**sentences, UNKNOWN: _STATES_TERMS}
+    keywords = required_words(patterns.values()) if keywords is None else keywords
 
     def has_keyword(part: Column) -> Column:
-        return let(F.lower(part), lambda lowered: any_of(lowered.contains(keyword) for keyword in keywords))
+        return let(_spelled(part), lambda spelled: any_of(spelled.contains(keyword) for keyword in keywords))
 
     def identify(sentence: Column) -> Column:
-        patterns = {**sentences, UNKNOWN: _STATES_TERMS}
         return F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in patterns.items()])
 
     one_per_tag = F.regexp_replace(text, f" (?:AND|OR) (?<={_TAG}.{{0,200}})", f"\n{_TAG} ")
@@ -76,8 +85,11 @@ def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES, keyword
 
 def normalise(sentence: Column) -> Column:
     """Lower case, one spelling of "license" and "copyright", and no punctuation but that of version numbers."""
-    spelled = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licenc", "licens"), "©", " copyright ")
-    return F.trim(F.regexp_replace(spelled, r"(?:[^\p{L}\p{N}.+]|(?<![0-9])[.+]|\.(?![0-9]))++", " "))
+    return F.trim(F.regexp_replace(_spelled(sentence), r"(?:[^\p{L}\p{N}.+]|(?<![0-9])[.+]|\.(?![0-9]))++", " "))
+
+
+def _spelled(text: Column) -> Column:
+    return F.replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit(" copyright "))
 
 
 def _matched_rules(ids: Column, rules: Sequence[Rule]) -> Column:

@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from millrace.llm import queries
+from millrace.llm.licence_rules import RULES, SENTENCES, Rule
 from millrace.llm.licences import scan_licences
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, TEXTS, assert_clashing_columns_kept, plan_of, prose, with_clashing_columns
@@ -55,6 +58,37 @@ def test_notices(table):
     assert next(row.sentence_ids for row in scanned if row.text == MIT) == ["MitGrant", "MitNotice", "AsIs"]
 
 
+@pytest.mark.parametrize(
+    ("text", "licence", "category"),
+    [
+        ("This dataset is provided under CC BY-NC 4.0.", "CC-BY-NC-4.0", "non_commercial"),
+        ("Use is subject to CC BY-ND 4.0.", "CC-BY-ND-4.0", "no_derivatives"),
+        ("This file is governed by the MPL 2.0.", "MPL-2.0", "copyleft"),
+    ],
+)
+def test_a_grant_need_not_say_licence(table, text, licence, category):
+    (row,) = scan_licences(table("text string", [(text,)])).collect()
+    assert (row.licences, row.licence_category) == ([licence], category)
+
+
+def test_keywords_skip_no_sentence_that_would_match(table):
+    verbs = ["licensed under", "LICENCED under", "released under", "distributed under", "available under"]
+    verbs += ["published under", "provided under", "covered by", "governed by", "modify\n * it under", "subject to"]
+    names = [name.removeprefix("Names:") for name in SENTENCES if name.startswith("Names:")]
+    grants = {f"Hello. It is {verb} the {name}. Bye.": [name] for verb in verbs for name in names}
+    grants |= {"MPL Version 2.0, January 2012": ["MPL-2.0"], "© Jo Example, CC BY 4.0": ["CC-BY-4.0"]}
+    docs = table("text string", zip([*grants, *NOTICES, 'It is provided "as is".']))
+    scanned, unfiltered = scan_licences(docs).collect(), scan_licences(docs, keywords=[""]).collect()
+    assert sorted(scanned) == sorted(unfiltered)
+    assert {row.text: row.licences for row in scanned if row.text in grants} == grants
+
+
+def test_sentences_of_the_caller_bring_their_own_keywords(table):
+    docs = table("text string", [("For in-house use only.",)])
+    scanned = scan_licences(docs, {"InHouse": "in house use only"}, [Rule("In-House", "proprietary", "InHouse")])
+    assert scanned.first().licences == ["In-House"]
+
+
 def test_licence_lines_of_the_sample_are_found_in_one_narrow_pass(spark, corpus, documents):
     lines = {
         "Released under the MIT License.": "MIT",
