@@ -79,25 +79,35 @@ def audit_examples(examples: DataFrame, id_column: str = "conv_id") -> DataFrame
     """What a trainer would read from each conversation's examples, as counts and SHA-256 digests.
 
     `n_turns` and `turns_sha256` (role, line feed, text and line feed per turn) come from parsing the whole example and
-    are null without one. `loss_chars` and `loss_sha256` cover the text under all the masks, in order. Examples
-    without an id belong to no conversation that could be reported.
+    are null without one. `loss_chars` and `loss_sha256` cover the text under all the masks, in order. An example
+    without an id is a conversation of its own, and so has a row of its own.
     """
-    read = examples.where(named(id_column).isNotNull()).select(
+    read = examples.select(
         named(id_column).alias("id"),
         F.when(F.col("is_whole"), parse_turns(F.col("text"))).alias("turns"),
         F.struct("n_turns", trained_text().alias("text")).alias("trained"),
         F.length("text").alias("characters"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    trained = F.array_join(F.sort_array(F.collect_list("trained"))["text"], "")
-    return read.groupBy(F.col("id").alias(id_column)).agg(
-        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+    n_turns, digest = F.array_size("turns").cast("long"), F.sha2(F.array_join(lines, ""), 256)
+    conversations = read.where("id IS NOT NULL").groupBy("id")
+    gathered = conversations.agg(
+        F.max(n_turns).alias("n_turns"),
+        F.max(digest).alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("trained"))["text"], "").alias("trained"),
         F.sum("characters").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
+    alone = read.where("id IS NULL").select("id", n_turns, digest, "trained.text", "characters", F.lit(1))
+    return gathered.union(alone).select(
+        F.col("id").alias(id_column),
+        "n_turns",
+        "turns_sha256",
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )
 
 
 def escape(text: Column) -> Column:

@@ -50,6 +50,7 @@ def test_no_text_or_role_can_forge_a_turn(table):
 def test_nulls_ties_and_repeated_rows(table):
     rows = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(1, 2, "assistant", "twice")] * 2 + [(3, 0, "assistant", None), (2, 0, "user", "unanswered")]
+    rows += [(None, 0, "assistant", None), (None, 0, "user", "alone")] + [(None, 1, "assistant", "Hi")] * 2
 
     def digest(text):
         return sha256(text.encode()).hexdigest()
@@ -61,6 +62,9 @@ def test_nulls_ties_and_repeated_rows(table):
             (1, 6, digest(whole), 14, digest("twicetwicelast"), 3),
             (2, 1, digest("user\nunanswered\n"), 0, digest(""), 1),
             (3, 1, digest("assistant\n\n"), 0, digest(""), 1),
+            (None, 1, digest("assistant\n\n"), 0, digest(""), 1),
+            (None, 1, digest("user\nalone\n"), 0, digest(""), 1),
+            *[(None, 1, digest("assistant\nHi\n"), 2, digest("Hi"), 1)] * 2,
         ],
     )
 
