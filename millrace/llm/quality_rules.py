@@ -61,8 +61,9 @@ class QualityRules:
         Signal("symbols", "n_symbols", "word_chars", 0.01),
         Signal("capitals", "n_capitals", "word_chars", 0.05),
         Signal("punctuation", "n_marks", "word_chars", 0.025),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-        Signal("repeated_words", "n_repeat_words", "n_words", 0.12),
+        # A short, sound text that says one line twice repeats up to a third of its lines and nearly half of its words.
+        Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.084),
+        Signal("repeated_words", "n_repeat_words", "n_words", 0.119),
     )
 
 

@@ -69,6 +69,22 @@ def test_a_text_is_judged_by_its_source_or_failing_that_by_its_language_or_the_c
     assert_rows(found, expected + [(None, True, False)] * 140)
 
 
+def test_repetition_below_the_base_cutoff_is_judged_by_the_source(table):
+    # The repetitive texts are made up for the test.
+    def with_refrain(seed, verses, refrains):
+        return "\n".join([prose(100 * seed + at, 60) for at in range(verses)] + ["kalo miren"] * refrains)
+
+    rows = [(None, prose(at, 80), "en", "books") for at in range(60)]
+    rows += [(None, with_refrain(at, 12, 8), "en", "songs") for at in range(60)]
+    rows += [(0, with_refrain(99, 12, 8), "en", "books"), (1, with_refrain(99, 12, 8), "en", "songs")]
+    rows += [(2, with_refrain(99, 1, 2), "en", "books")]
+    rows += [(3, " ".join([prose(1, 239), prose(2, 522), prose(1, 239)]), "en", "books")]
+    rows += [(4, "\n".join([prose(1, 13), prose(2, 29), prose(1, 13)]), "en", "books")]
+    found = judge_quality(table(DOCUMENTS, rows)).select("doc_id", "kept", F.array_join("failed_rules", ","))
+    rejected = [(0, False, "duplicate_lines"), (3, False, "repeated_words")]
+    assert_rows(found, rejected + [(doc_id, True, "") for doc_id in [1, 2, 4, *[None] * 120]])
+
+
 def test_junk_goes_and_clean_documents_stay(spark, sample_dir):
     folder = str(sample_dir / "sf0.01")
     judged = queries.quality_verdicts(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
