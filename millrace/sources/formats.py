@@ -7,6 +7,7 @@ layout is its own.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from gzip import GzipFile
 from io import BytesIO
 from itertools import batched
 from xml.etree.ElementTree import ParseError
@@ -31,6 +32,8 @@ ROW_BITS = 33
 LINE_BREAKS_SETTING = "spark.millrace.csv.lineBreaksInValues"
 
 _RECORDS_AT_ONCE = 10_000
+# Compressed text cannot be split for reading, so its files are kept small instead.
+_STAGED_RECORDS_PER_FILE = 200_000
 _XML_RECORDS = pa.schema(
     {"_file": pa.string(), "_place": pa.int64(), "names": pa.list_(pa.string()), "fields": pa.list_(pa.string())}
 )
@@ -86,7 +89,7 @@ def scan_xml(spark: SparkSession, path: str, schema: StructType | None, options:
     """Every child of a file's root is a record, and its children are the fields. Without a schema, values stay text.
 
     Of a field that a record repeats, the last counts. The option `rowTag` takes only the records of that name, and
-    streams through files of any size.
+    streams through files of any size. Files whose names end in `.gz` are unpacked as they are read.
     """
     if "rowTag" in options:
         return spark.read.load(path, "xml", schema, **{"inferSchema": False, "mode": "FAILFAST", **options})
@@ -131,15 +134,17 @@ def _scan_mixed_json(lines: DataFrame, schema: StructType | None, options: Mappi
     spark = lines.sparkSession
     folder = paths.join(new_folder(spark, "json"), "records")
     line = F.format_string('{"place": %s, "record": %s}', F.to_json(F.struct(*PLACE)), F.translate("value", "\n", " "))
-    every_record.select(line).write.text(folder)
+    every_record.select(line).write.option("maxRecordsPerFile", _STAGED_RECORDS_PER_FILE).text(folder, "lz4")
     wrapped = schema and StructType().add("place", every_record.select(*PLACE).schema).add("record", schema)
     return spark.read.load(folder, "json", wrapped, **options).select("record.*", "place.*")
 
 
 def _parse_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in (file for batch in batches for file in batch.to_pylist()):
+        stored = BytesIO(file["content"])
+        document = GzipFile(fileobj=stored) if file["path"].endswith(".gz") else stored
         try:
-            for some in batched(enumerate(xml_children(BytesIO(file["content"]))), _RECORDS_AT_ONCE):
+            for some in batched(enumerate(xml_children(document)), _RECORDS_AT_ONCE):
                 rows = [{"_file": file["path"], "_place": place, **record} for place, record in some]
                 yield pa.RecordBatch.from_pylist(rows, _XML_RECORDS)
         except ParseError as error:

@@ -1,5 +1,9 @@
 """The file readers give every record of every file, or raise an error."""
 
+import gzip
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -71,3 +75,18 @@ def test_a_setting_lets_several_tasks_read_one_csv_file(spark, inbox, configured
     with configured("spark.sql.files.maxPartitionBytes", 500), configured(LINE_BREAKS_SETTING, False):
         tasks = rows_of(read_csv(spark, folder).selectExpr("spark_partition_id()"))
     assert len(tasks) == 900 and len(set(tasks)) > 3
+
+
+def test_gzipped_xml_is_read_beside_plain_xml(spark, inbox):
+    folder = inbox({"a.xml": "<all><row><n>1</n></row></all>"})
+    Path(folder, "b.xml.gz").write_bytes(gzip.compress(b"<all><day><n>2</n></day></all>"))
+    assert in_file_order(read_xml(spark, folder)) == [("1",), ("2",)]
+
+
+def test_the_copy_of_json_files_of_different_layouts_is_smaller_than_they_are(spark, inbox):
+    records = [f'{{"line_no": {n}, "remark": "{"no change since yesterday " * 4}"}}' for n in range(4000)]
+    files = {"a.json": "\n".join(records[:2000]), "b.json": "[\n" + ",\n".join(records[2000:]) + "\n]"}
+    rows = read_json(spark, inbox(files))
+    assert_rows(rows.select("line_no"), list(zip(range(4000))))
+    copied = sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+    assert copied < sum(map(len, files.values())) / 2
