@@ -9,14 +9,15 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from millrace.functions.names import quoted_all
 from millrace.storage import paths
+from millrace.storage.small_files import write_csv_per_key
 from millrace.storage.summary import Tally, WriteSummary
 
 MANIFEST = "_dataset.json"
@@ -84,12 +85,10 @@ class Dataset:
         options = dict(_FORMAT_OPTIONS[file_format])
         if file_format == "csv":
             options |= {"sep": sep, "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
-        tally = Tally(df)
-        writer = tally.frame.write.format(file_format).options(**options).mode(self._save_mode())
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUMS)
-        writer.save(self.path)
-        rows = tally.read()["rows"]
+        if file_format == "csv" and len(partition_by) == 1 and self._tasks_can_place(df, *partition_by):
+            rows = self._save_per_key(df, options, *partition_by)
+        else:
+            rows = self._save(df, file_format, options, partition_by)
         manifest = {"format": file_format, "options": options, "schema": df.schema.jsonValue(), "rows": rows}
         paths.publish_text(self.spark, paths.join(self.path, MANIFEST), json.dumps(manifest))
         return WriteSummary.success(started, rows)
@@ -104,6 +103,27 @@ class Dataset:
             reader = reader.option("nullValue", uuid.uuid4().hex)
         return reader.option("mode", "FAILFAST").load(self.path).selectExpr(*quoted_all(schema.names))
 
+    def _save(self, df: DataFrame, file_format: str, options: Mapping, partition_by: Sequence[str]) -> int:
+        tally = Tally(df)
+        writer = tally.frame.write.format(file_format).options(**options).mode(self._save_mode())
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUMS)
+        writer.save(self.path)
+        return tally.read()["rows"]
+
+    def _tasks_can_place(self, df: DataFrame, key: str) -> bool:
+        """Whether the folder is on a mounted file system, and the key gives folder names that need no escaping."""
+        is_plain = key.isidentifier() and key in df.columns and isinstance(df.schema[key].dataType, IntegralType)
+        return is_plain and paths.qualified(self.spark, self.path).startswith("file:")
+
+    def _save_per_key(self, df: DataFrame, options: Mapping, key: str) -> int:
+        """Spark's writer makes or replaces the folder, and the tasks fill it."""
+        self._save(df.limit(0), "csv", {**options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}, [key])
+        system, location = paths.resolve(self.spark, self.path)
+        rows = write_csv_per_key(df, system.makeQualified(location).toUri().getPath(), key, options)
+        paths.write_text(self.spark, paths.join(self.path, "_SUCCESS"), "")
+        return rows
+
     def _manifest(self) -> dict:
         if not self.exists():
             raise MissingInput(f"Dataset '{self.name}' is missing from {self.parent}; run the stage that writes it")
