@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import named, quoted_all
+from millrace.session import fits_broadcast, is_large, shuffle_by, task_rows
 from millrace.storage.summary import Tally
 
+_SLOTS = 4096
+
 
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for a number that stands for the values of the keys. Without keys it is the same for every row."""
@@ -37,3 +40,24 @@ def most_frequent_keys(
     sizes = Tally(counts, total=F.sum("count"))
     largest = dict(sizes.frame.orderBy(F.desc("count")).limit(top).collect())
     return sizes.read()["total"], largest
+
+
+def reduce_in_shares(df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `reduce`, which groups by the keys or by more, in tasks of bounded size, for groups of a row or two.
+
+    Combining such rows before the shuffle saves nothing, and makes each task remember all that it has read. They are
+    shuffled first instead. A counting pass finds the few slots of keys that hold a hot one, and only the rows of those
+    are combined before they move.
+    """
+    spark, kinds = df.sparkSession, dict(df.dtypes)
+    hashed = [named(key) for key in keys if "map<" not in kinds[key]]
+    if not hashed or fits_broadcast(df):
+        return reduce(df)
+    slot = F.pmod(F.xxhash64(*hashed), F.lit(_SLOTS))
+    sizes = dict(df.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    if not is_large(spark, total):
+        return reduce(df)
+    usual = task_rows(spark) // 4 + 2 * total // _SLOTS
+    is_crowded = slot.isin([number for number, rows in sizes.items() if rows > usual])
+    return reduce(shuffle_by(df.where(~is_crowded), total, *hashed)).union(reduce(df.where(is_crowded)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -26,6 +27,9 @@ DEFAULT_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.millrace.rowsPerTask"
+_TASK_ROWS = 250_000
+
 
 def build_session(master: str | None = None, config: Mapping[str, object] | None = None) -> SparkSession:
     """A session with the library's defaults. Results do not depend on them, so any other session works too."""
@@ -39,10 +43,30 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed: the configured number, or one per core where none is configured."""
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """How many tasks a shuffle should feed: the configured number, or one per core where none is configured.
+
+    If that would give each task too many of the `rows`, there are more.
+    """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
+    needed = math.ceil(rows / task_rows(spark)) if rows else 1
+    return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism, needed)
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should group or sort."""
+    return number_setting(spark, TASK_ROWS_SETTING, _TASK_ROWS)
+
+
+def is_large(spark: SparkSession, rows: int) -> bool:
+    """Whether the rows are too many for one task per core."""
+    return rows > task_rows(spark) * spark.sparkContext.defaultParallelism
+
+
+def shuffle_by(df: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
+    """Repartition about so many rows by their keys. A large table gets more tasks instead of larger ones."""
+    spark = df.sparkSession
+    return df.repartition(task_count(spark, rows), *keys) if is_large(spark, rows) else df.repartition(*keys)
 
 
 def planned_bytes(df: DataFrame) -> int:

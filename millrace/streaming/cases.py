@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from millrace.functions.names import ROW_ID, named
 from millrace.operators.columns import coerce_date, require_columns_not_null
 from millrace.operators.dedupe import dedupe_by_key
 from millrace.operators.features import AVERAGE_ROWS, add_trends
+from millrace.operators.hot_keys import reduce_in_shares
 from millrace.operators.roles import CaseColumns
 from millrace.operators.series import Series
 from millrace.operators.validation import Faults
+from millrace.session import shuffle_by
 from millrace.storage.batches import KeyedTable
 from millrace.storage.scratch import materialize, materialize_with_period
 from millrace.storage.workspace import Workspace
@@ -75,14 +79,16 @@ class CaseTrends(StreamJob):
         return _placed(rows).select(*AREA, "report_date", ROW_ID, "confirmed")
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived = materialize(dedupe_by_key(batch.withColumn("month", F.trunc("report_date", "MM")), self._KEY), "days")
+        reports = materialize(batch.withColumn("month", F.trunc("report_date", "MM")), "reports")
+        arrived = materialize(reduce_in_shares(reports, self._MONTH, partial(dedupe_by_key, key=self._KEY)), "days")
         months, their_period = materialize_with_period(self._months_needed(arrived), "months", "month")
         # Setting a bit twice changes nothing, so the calendar may run ahead of the table when a batch is replayed.
         self.calendar.write(months.where("is_touched"), batch_no)
         stored = self.table.read(matching=months.select(*self._MONTH), where=their_period).select(*arrived.columns)
         both = stored.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+        (day_count,) = months.agg(F.zeroifnull(F.sum(F.bit_count("days")))).first()
         # An area now has at most two rows per day, so one shuffle can serve both the choice and the windows.
-        days = dedupe_by_key(both.repartition(*AREA), self._KEY)
+        days = dedupe_by_key(shuffle_by(both, day_count, *AREA), self._KEY)
         recent = Window.partitionBy(*AREA).orderBy(F.asc_nulls_last("report_date")).rowsBetween(1 - AVERAGE_ROWS, 0)
         trends = add_trends(days, Series(AREA, ["report_date"]), "confirmed", averaged=["confirmed"])
         return trends.withColumn("is_affected", F.max("is_new").over(recent)).where("is_affected")
