@@ -66,12 +66,13 @@ def engineer_features(
     columns: CaseColumns | None = None,
     within: Sequence[str] = (),
     all_short: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the chosen features, new cases and moving averages, skipping any whose input columns are absent.
 
     A series is the rows of one area, and of one value of the `within` columns, by date and then by arrival. Rows
     without a country belong to no series. `all_short` says that every series is known to fit a task, which
-    spares a pass to measure them.
+    spares a pass to measure them. The number of tasks then goes by `row_count`.
     """
     unknown = sorted(set(features) - {*ROW_FEATURES, *STEP_FEATURES})
     if unknown:
@@ -95,7 +96,7 @@ def engineer_features(
     keys = [*within, *columns.area]
     return add_trends(
         df,
-        Series(keys, order) if all_short else Series.measure(df, keys, order),
+        Series(keys, order, measured_rows=row_count) if all_short else Series.measure(df, keys, order),
         columns.confirmed,
         steps=[step for step in STEP_FEATURES if step in features or step == "new_cases"],
         averaged=[name for name in counts if name in df.columns],

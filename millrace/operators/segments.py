@@ -33,11 +33,13 @@ class Segments:
     place: a row's series and its position in that series, as one comparable struct.
     is_long: whether a row's series is cut.
     levels: the cuts as a search tree, with one array of places per level.
+    tasks: how many tasks share the table.
     """
 
     place: Column
     is_long: Column
     levels: Sequence[Column]
+    tasks: int
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Segments | None, int]:
@@ -54,15 +56,16 @@ class Segments:
         is_long = F.expr(f"{series_id} IN ({', '.join(f'{series}L' for series in long_series)})")
         position = [f"{name} IS NULL AS null_{at}, {name} AS value_{at}" for at, name in enumerate(map(quoted, order))]
         place = F.expr(f"struct({series_id} AS series, {', '.join(position)})")
-        return cls(place, is_long, _sample_cuts(df.where(is_long).select(place.alias("place")), segment_rows)), total
+        levels = _sample_cuts(df.where(is_long).select(place.alias("place")), segment_rows)
+        return cls(place, is_long, levels, task_count(spark, total)), total
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's `SEGMENT`, which rises along a long series and is negative throughout any other."""
-        tasks, place, node = task_count(df.sparkSession), named("_place"), named(SEGMENT)
+        place, node = named("_place"), named(SEGMENT)
         rows = df.withColumns({"_place": self.place, SEGMENT: F.lit(0)})
         for cuts in self.levels:
             rows = rows.withColumn(SEGMENT, 2 * node + F.when(F.get(cuts, node) <= place, 1).otherwise(0))
-        short = -1 - F.pmod(place["series"], F.lit(tasks)).cast("int")
+        short = -1 - F.pmod(place["series"], F.lit(self.tasks)).cast("int")
         return rows.withColumn(SEGMENT, F.when(self.is_long, node).otherwise(short)).drop("_place")
 
 

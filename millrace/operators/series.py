@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.names import named, quoted, quoted_all
 from millrace.operators.joins import null_safe_join
 from millrace.operators.segments import SEGMENT, Segments
-from millrace.session import task_count
+from millrace.session import is_large, shuffle_by
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -48,7 +48,9 @@ class Series:
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Shuffle the rows as the windows need them. Grouping by all their columns then takes no further shuffle."""
-        return _by_segment(self.segments.assign(df)) if self.is_cut else df.repartition(*self._group())
+        if self.is_cut:
+            return self._by_segment(self.segments.assign(df))
+        return shuffle_by(df, self.measured_rows or 0, *self._group())
 
     def look_back(
         self, df: DataFrame, inputs: Sequence[str], rows: int, build: Callable[[WindowSpec], Mapping[str, Column]]
@@ -56,10 +58,10 @@ class Series:
         """Add the window columns that `build` returns. They may read `inputs` up to `rows` rows back."""
         added = dict(build(self._window()))
         if not self.is_cut:
-            return df.withColumns(added)
+            return self._in_bounded_tasks(df).withColumns(added)
         segmented = self.segments.assign(df)
         padded = segmented.unionByName(self._lead_ins(segmented, inputs, rows), allowMissingColumns=True)
-        return _by_segment(padded).withColumns(added).where("_lead_in IS NULL").drop("_lead_in", SEGMENT)
+        return self._by_segment(padded).withColumns(added).where("_lead_in IS NULL").drop("_lead_in", SEGMENT)
 
     def fill_gaps(self, df: DataFrame, interpolate: Sequence[str] = (), forward: Sequence[str] = ()) -> DataFrame:
         """Fill nulls from the nearest values of the series, however far away they are.
@@ -95,7 +97,7 @@ class Series:
         if overall:
             totals[overall] = F.sum(weight).over(self._window().rowsBetween(*_ALL_ROWS))
         if not self.is_cut:
-            return df.withColumns(totals)
+            return self._in_bounded_tasks(df).withColumns(totals)
         segmented, across, own = self.segments.assign(df), self._across_segments(), F.sum(weight)
         offsets = (
             segmented.where(self.segments.is_long)
@@ -105,11 +107,19 @@ class Series:
                 (F.sum(own).over(across.rowsBetween(*_ALL_ROWS)) - own).alias("_elsewhere"),
             )
         )
-        summed = self._with_segment_summary(_by_segment(segmented).withColumns(totals), offsets)
+        summed = self._with_segment_summary(self._by_segment(segmented).withColumns(totals), offsets)
         outside = zip(totals, ["_before", "_elsewhere"])
         completed = summed.withColumns({name: named(name) + F.zeroifnull(rest) for name, rest in outside})
         return completed.drop("_before", "_elsewhere", SEGMENT)
 
+    def _in_bounded_tasks(self, df: DataFrame) -> DataFrame:
+        """A window's own shuffle has a fixed number of tasks, which is too few for a large table."""
+        return self.arrange(df) if is_large(df.sparkSession, self.measured_rows or 0) else df
+
+    def _by_segment(self, segmented: DataFrame) -> DataFrame:
+        """Deal the segments out in turn. They are of equal size and too few for hashing to balance them."""
+        return segmented.repartitionById(self.segments.tasks, SEGMENT)
+
     def _lead_ins(self, segmented: DataFrame, inputs: Sequence[str], rows: int) -> DataFrame:
         """For each segment, copies of the `rows` rows that come before it, marked as `_lead_in`."""
         carried = quoted_all(dict.fromkeys(name for name in [*self.order, *inputs] if name not in self.keys))
@@ -159,11 +169,6 @@ class Series:
         return Window.partitionBy(*map(named, self.keys), named(SEGMENT) >= 0).orderBy(SEGMENT, *then)
 
 
-def _by_segment(segmented: DataFrame) -> DataFrame:
-    """Deal the segments out in turn. They are of equal size and too few for hashing to balance them."""
-    return segmented.repartitionById(task_count(segmented.sparkSession), SEGMENT)
-
-
 def _nearest(sql: str, way: str, window: WindowSpec) -> Column:
     """The nearest non-null value 'before' or 'after' a row."""
     if way == "before":

@@ -114,7 +114,8 @@ class Steps:
     def _engineer(self, given: StepOutput) -> StepOutput:
         columns = CaseColumns.detect(given.rows)
         dated = coerce_date(given.rows, [columns.date])
-        rows = engineer_features(dated, self.settings.features, columns, all_short=given.all_short)
+        measured = {"all_short": given.all_short, "row_count": given.row_count}
+        rows = engineer_features(dated, self.settings.features, columns, **measured)
         derived = [name for name in rows.columns if name not in dated.columns]
         return StepOutput(rows, given.row_count, {"features": derived}, without_features=dated)
 

@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.cleaning import clean
+from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from millrace.plans.steps import Steps
 from millrace.session import TASK_ROWS_SETTING
 from millrace.streaming.cases import CaseTrends
 from tests.compare import assert_rows, rows_of
@@ -32,3 +35,23 @@ def test_a_large_batch_of_trends_is_merged_in_small_tasks(reports, workspace, co
         merged = job.merge(batch, 0)
     assert_rows(merged, expected)
     assert len(expected) == 2400 and largest_share(merged, F.spark_partition_id()) < 400
+
+
+@pytest.mark.parametrize("long_series_rows", [0, 800])
+def test_a_large_table_is_cleaned_in_small_tasks(reports, configured, long_series_rows):
+    reports = reports.withColumn("country", F.expr(f"IF(line_no < {long_series_rows}, 'long', country)"))
+    expected = rows_of(clean(reports, ["country"], "report_date").rows)
+    with configured(TASK_ROWS_SETTING, 100), configured(MIN_SEGMENT_ROWS_SETTING, 50):
+        cleaned = clean(reports, ["country"], "report_date")
+    assert_rows(cleaned.rows, expected)
+    assert cleaned.series.is_cut == bool(long_series_rows)
+    assert largest_share(cleaned.rows, F.input_file_name()) < 500
+
+
+def test_features_of_a_large_cleaned_table_are_derived_in_small_tasks(reports, configured):
+    order = ["cleaner", "feature_engineer"]
+    expected = rows_of(Steps().run(reports, order)[0])
+    with configured(TASK_ROWS_SETTING, 200):
+        rows, _ = Steps().run(reports, order)
+    assert_rows(rows, expected)
+    assert max(rows.rdd.glom().map(len).collect()) < 400
