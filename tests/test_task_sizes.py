@@ -1,9 +1,12 @@
 """A larger table gets more tasks instead of larger ones, and the same rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.cleaning import clean
+from millrace.operators.profiling import profile
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
 from millrace.plans.steps import Steps
 from millrace.session import TASK_ROWS_SETTING
@@ -55,3 +58,14 @@ def test_features_of_a_large_cleaned_table_are_derived_in_small_tasks(reports, c
         rows, _ = Steps().run(reports, order)
     assert_rows(rows, expected)
     assert max(rows.rdd.glom().map(len).collect()) < 400
+
+
+def test_a_large_table_is_profiled_in_small_tasks_and_a_hot_row_is_combined_first(spark, configured, capsys):
+    amount = "CASE id WHEN 1 THEN -0D WHEN 2 THEN double('NaN') ELSE IF(id < 1600, id, NULL) END AS amount"
+    rows = spark.range(2400, numPartitions=3).selectExpr("id AS line_no", amount)
+    with configured(TASK_ROWS_SETTING, 200), configured("spark.sql.autoBroadcastJoinThreshold", -1):
+        figures = profile(rows)
+    assert_rows(figures.select("total_rows", "missing_cells", "duplicate_rows"), [(2400, 801, 801)])
+    figures.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", capsys.readouterr().out)
+    assert shuffles == [("12", "REPARTITION_BY_NUM"), ("3", "ENSURE_REQUIREMENTS")]
