@@ -6,7 +6,7 @@ from string import ascii_lowercase
 import pytest
 
 from millrace.functions.signatures import aligned_chunks, minhash_bands
-from millrace.operators import similarity_join
+from millrace.operators import matching, similarity_join
 from millrace.operators.similarity_join import TASK_CHARACTERS_SETTING, SignatureIndex, similar_pairs
 from tests.compare import assert_rows
 
@@ -27,6 +27,20 @@ def shuffled(monkeypatch):
     return sent
 
 
+@pytest.fixture
+def catalog(table):
+    """Twenty recordings by one artist."""
+    rows = [(line, title, "Ana Bo", *[line / 20] * 7) for line, title in enumerate(TEXTS[:20])]
+    measures = ", ".join(f"{name} double" for name in matching.UNIT_MEASURES)
+    return table(f"line_no long, track_name string, artists string, {measures}", rows)
+
+
+@pytest.fixture
+def tracks(table):
+    """The catalog's recordings, each with a typo in its title and the artist's names swapped."""
+    return table("title string, artist_main string", [(f"{title}s", "Bo Ana") for title in TEXTS[:20]])
+
+
 @pytest.mark.parametrize("signer", [aligned_chunks, minhash_bands])
 def test_texts_that_are_signed_in_many_portions_still_travel_once(table, configured, shuffled, signer):
     lefts, rights = table("text string", [(f"{text}s",) for text in TEXTS]), table("text string", zip(TEXTS))
@@ -42,3 +56,16 @@ def test_small_blocks_are_never_copied_however_many_there_are(table, configured,
         pairs = similar_pairs(table("block int, text string", rows), None, 85, blocks=["block"])
     assert_rows(pairs.select("left.block", "left.text"), list(enumerate(TEXTS[:200])))
     assert shuffled[0].count() == 2 * len(rows)
+
+
+@pytest.mark.parametrize("growth", [1, 6, 24])
+def test_no_text_of_a_larger_join_is_copied_to_more_cells_than_there_are_tasks(growth):
+    lefts, rights, room = 100 * growth, 550 * growth, 256
+    rows, columns = similarity_join._ways(lefts, rights, 12, room)
+    assert max(rows, columns) <= 12 and lefts / rows <= room
+
+
+def test_a_track_travels_as_one_text(tracks, catalog, shuffled):
+    matches = matching.match_tracks(tracks, matching.prepare_catalog(catalog))
+    assert_rows(matches.select("audio_match_type", "catalog_line_no"), [("fuzzy", line) for line in range(20)])
+    assert shuffled[-1].select("left.*").columns == ["text"]
