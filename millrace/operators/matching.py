@@ -195,7 +195,9 @@ def duplicate_clusters(index: DataFrame, threshold: float = Settings.match_thres
     texts = _compared_texts(index.where("title_key != '' AND artist_key != ''"), _LINK_RULES, ["catalog_line_no"])
     firsts = texts.groupBy(*spelling).agg(F.expr("min(catalog_line_no) AS first_line_no"), F.expr("count(*) AS copies"))
     firsts = materialize(firsts, "spellings")
-    reordered = texts.join(firsts.where("copies > 1"), spelling).select("catalog_line_no", "first_line_no")
+    # Stored, these few rows are known to be few, so the texts are not shuffled again to meet them.
+    shared = materialize(firsts.where("copies > 1"), "shared")
+    reordered = texts.join(shared, spelling).select("catalog_line_no", "first_line_no")
     rivals = firsts.join(firsts.groupBy("rule", "scope").count().where("count > 1"), ["rule", "scope"], "left_semi")
     similar = similar_pairs(rivals.drop("copies"), None, threshold, blocks=["rule", "scope"], selection=linking)
     clusters = connected_components(reordered.union(similar.select("left.first_line_no", "right.first_line_no")))

@@ -71,7 +71,10 @@ def similar_pairs(
     `selection` lets tasks leave out the pairs that the caller has no use for.
     """
     index = SignatureIndex.of(left if right is None else right, threshold, blocks)
-    return index.pairs(left, selection, in_one_order=right is None)
+    if right is not None:
+        return index.pairs(left, selection)
+    index = index.stored(signed=False)
+    return index.pairs(index.entries.select("right.*"), selection, in_one_order=True)
 
 
 @dataclass(frozen=True)

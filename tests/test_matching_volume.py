@@ -69,3 +69,17 @@ def test_a_track_travels_as_one_text(tracks, catalog, shuffled):
     matches = matching.match_tracks(tracks, matching.prepare_catalog(catalog))
     assert_rows(matches.select("audio_match_type", "catalog_line_no"), [("fuzzy", line) for line in range(20)])
     assert shuffled[-1].select("left.*").columns == ["text"]
+
+
+def test_a_self_join_computes_its_rows_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    texts = table("text string", zip([*TEXTS[:9], f"{TEXTS[0]}s"]))
+    pairs = similar_pairs(texts.mapInArrow(counting, texts.schema), None, 85)
+    assert_rows(pairs.select("left.text"), [(TEXTS[0],)])
+    assert computed.value == 10
