@@ -171,13 +171,10 @@ def match_summary(enriched: DataFrame, by: Sequence[str] = (), weight: str | Non
 def fuzzy_candidates(tracks: DataFrame, index: DataFrame, threshold: float = Settings.match_threshold) -> DataFrame:
     """Every index entry similar to a track key that has no exact match, numbered per key from the best down."""
     inexact = with_track_keys(tracks).select(*KEYS).distinct().join(index, KEYS, "left_anti")
-    text = sort_words(named("match_key")).alias("text")
-    pairs = similar_pairs(
-        _with_match_key(inexact).select("match_key", text),
-        index.select("catalog_line_no", named("match_key").alias("catalog_key"), text),
-        threshold,
+    sought, offered = _texts(_with_match_key(inexact), "match_key"), _texts(index, "match_key", "catalog_line_no")
+    found = similar_pairs(sought, offered, threshold, form=sort_words).selectExpr(
+        "`left`.text AS match_key", "`right`.catalog_line_no", "`right`.text AS catalog_key", "score"
     )
-    found = pairs.select("left.match_key", "right.catalog_line_no", "right.catalog_key", "score")
     found = materialize(found, "candidates").withColumn("shortfall", -named("score"))
     best_first = Series.measure(found, ["match_key"], ["shortfall", "catalog_line_no"])
     numbered = best_first.running_total(found, F.lit(1), "candidate_no")

@@ -63,14 +63,16 @@ def similar_pairs(
     threshold: float,
     blocks: Sequence[str] = (),
     selection: Selection = all_similar,
+    form: Form = as_written,
 ) -> DataFrame:
     """The distinct pairs of rows that agree in the `blocks` columns and whose `text` is at least so similar.
 
     Returns the two rows as the structs `left` and `right`, and their `score`. Without a `right` table, `left` is
     joined with itself and each pair of different texts comes once. Rows with a null text have no partners.
-    `selection` lets tasks leave out the pairs that the caller has no use for.
+    `selection` lets tasks leave out the pairs that the caller has no use for. Texts are compared, and told apart, in
+    their `form`.
     """
-    index = SignatureIndex.of(left if right is None else right, threshold, blocks)
+    index = SignatureIndex.of(left if right is None else right, threshold, blocks, form=form)
     if right is not None:
         return index.pairs(left, selection)
     index = index.stored(signed=False)

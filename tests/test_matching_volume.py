@@ -83,3 +83,9 @@ def test_a_self_join_computes_its_rows_once(spark, table):
     pairs = similar_pairs(texts.mapInArrow(counting, texts.schema), None, 85)
     assert_rows(pairs.select("left.text"), [(TEXTS[0],)])
     assert computed.value == 10
+
+
+def test_candidates_travel_with_one_spelling_of_their_key(tracks, catalog, shuffled):
+    found = matching.fuzzy_candidates(tracks, matching.prepare_catalog(catalog)).select("match_key", "catalog_key")
+    assert_rows(found, [(f"{title}s ||| bo ana", f"{title} ||| ana bo") for title in TEXTS[:20]])
+    assert shuffled[0].select("left.*", "right.*").columns == ["text", "catalog_line_no", "text"]
