@@ -1,13 +1,18 @@
 """What the similarity join stores and shuffles stays a small multiple of its texts."""
 
 import random
+from pathlib import Path
 from string import ascii_lowercase
+from urllib.parse import urlparse
 
 import pytest
 
 from millrace.functions.signatures import aligned_chunks, minhash_bands
 from millrace.operators import matching, similarity_join
 from millrace.operators.similarity_join import TASK_CHARACTERS_SETTING, SignatureIndex, similar_pairs
+from millrace.settings import Settings
+from millrace.storage.scratch import scratch_scope, shared_folder
+from millrace.streaming.charts import MatchedTracks
 from tests.compare import assert_rows
 
 # Random letters, made up for the test, so that no two texts are similar.
@@ -27,6 +32,14 @@ def shuffled(monkeypatch):
     return sent
 
 
+@pytest.fixture
+def on_disk(spark):
+    """Lists the labels of the scratch tables that the test has stored and that are still there."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.glob("millrace-*/*"))
+    return lambda: sorted(path.name.partition("-")[0] for path in set(folder.glob("millrace-*/*")) - earlier)
+
+
 @pytest.fixture
 def catalog(table):
     """Twenty recordings by one artist."""
@@ -89,3 +102,17 @@ def test_candidates_travel_with_one_spelling_of_their_key(tracks, catalog, shuff
     found = matching.fuzzy_candidates(tracks, matching.prepare_catalog(catalog)).select("match_key", "catalog_key")
     assert_rows(found, [(f"{title}s ||| bo ana", f"{title} ||| ana bo") for title in TEXTS[:20]])
     assert shuffled[0].select("left.*", "right.*").columns == ["text", "catalog_line_no", "text"]
+
+
+def test_a_stream_signs_the_catalog_once_and_not_before_a_small_batch(table, catalog, workspace, on_disk):
+    others = table("line_no long, track_name string, artists string", [(at, TEXTS[at], "Cy") for at in range(20, 60)])
+    job = MatchedTracks(workspace, catalog.unionByName(others, allowMissingColumns=True), Settings(match_threshold=97))
+    schema = "line_no long, chart_date string, chart_rank int, title string, artist string"
+    titles = [f"{TEXTS[0]}sssss", *(f"{title}s" for title in TEXTS[1:7])]
+    rows, stored = [(at, "1/4/20", 1, title, "Ana Bo") for at, title in enumerate(titles)], []
+    for batch_no, batch in enumerate([rows[:5], rows[5:6], rows[6:]]):
+        with scratch_scope(job.spark):
+            job.table.write(job.merge(table(schema, batch), batch_no), batch_no)
+        stored.append(on_disk().count("entries"))
+    assert stored == [0, 2, 2]
+    assert_rows(job.read().select("title", "catalog_line_no"), [(title, at or None) for at, title in enumerate(titles)])
