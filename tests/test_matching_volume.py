@@ -116,3 +116,9 @@ def test_a_stream_signs_the_catalog_once_and_not_before_a_small_batch(table, cat
         stored.append(on_disk().count("entries"))
     assert stored == [0, 2, 2]
     assert_rows(job.read().select("title", "catalog_line_no"), [(title, at or None) for at, title in enumerate(titles)])
+
+
+def test_an_approximate_index_is_sized_by_its_own_signatures(table):
+    index = SignatureIndex.of(table("text string", zip(TEXTS)), 85, signer=minhash_bands).stored()
+    weights = index.entries.selectExpr("weight - length(`right`.text) - size(signatures)").distinct()
+    assert_rows(weights, [(similarity_join._ROW_WEIGHT,)])
