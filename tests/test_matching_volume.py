@@ -122,3 +122,9 @@ def test_an_approximate_index_is_sized_by_its_own_signatures(table):
     index = SignatureIndex.of(table("text string", zip(TEXTS)), 85, signer=minhash_bands).stored()
     weights = index.entries.selectExpr("weight - length(`right`.text) - size(signatures)").distinct()
     assert_rows(weights, [(similarity_join._ROW_WEIGHT,)])
+
+
+def test_enrichment_keeps_only_the_matches_on_disk(tracks, catalog, on_disk):
+    enriched = matching.enrich_audio(tracks, catalog)
+    assert on_disk() == ["matches"]
+    assert_rows(enriched.select("title", "valence"), [(f"{TEXTS[line]}s", line / 20) for line in range(20)])
