@@ -10,6 +10,7 @@ import pytest
 from millrace.functions.signatures import aligned_chunks, minhash_bands
 from millrace.operators import matching, similarity_join
 from millrace.operators.similarity_join import TASK_CHARACTERS_SETTING, SignatureIndex, similar_pairs
+from millrace.plans.music.prediction import top_ten_chances
 from millrace.settings import Settings
 from millrace.storage.scratch import scratch_scope, shared_folder
 from millrace.streaming.charts import MatchedTracks
@@ -128,3 +129,9 @@ def test_enrichment_keeps_only_the_matches_on_disk(tracks, catalog, on_disk):
     enriched = matching.enrich_audio(tracks, catalog)
     assert on_disk() == ["matches"]
     assert_rows(enriched.select("title", "valence"), [(f"{TEXTS[line]}s", line / 20) for line in range(20)])
+
+
+def test_prediction_keeps_only_its_examples_on_disk(tracks, catalog, on_disk):
+    charts = tracks.selectExpr("*", "DATE '2019-01-05' AS chart_date", "IF(title < 'n', 1, 50) AS chart_rank")
+    chances = top_ten_chances(charts, catalog)
+    assert on_disk() == ["examples"] and chances.where("probability BETWEEN 0 AND 1").count() == 20
