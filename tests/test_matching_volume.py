@@ -10,6 +10,7 @@ import pytest
 from millrace.functions.signatures import aligned_chunks, minhash_bands
 from millrace.operators import matching, similarity_join
 from millrace.operators.similarity_join import TASK_CHARACTERS_SETTING, SignatureIndex, similar_pairs
+from millrace.plans.music.analysis import matches_per_chart
 from millrace.plans.music.prediction import top_ten_chances
 from millrace.settings import Settings
 from millrace.storage.scratch import scratch_scope, shared_folder
@@ -135,3 +136,10 @@ def test_prediction_keeps_only_its_examples_on_disk(tracks, catalog, on_disk):
     charts = tracks.selectExpr("*", "DATE '2019-01-05' AS chart_date", "IF(title < 'n', 1, 50) AS chart_rank")
     chances = top_ten_chances(charts, catalog)
     assert on_disk() == ["examples"] and chances.where("probability BETWEEN 0 AND 1").count() == 20
+
+
+def test_a_summary_of_matches_stores_no_audio_measures(spark, tracks, catalog):
+    summary = matches_per_chart(tracks.selectExpr("*", "'top' AS chart_name"), catalog)
+    assert_rows(summary.select("chart_name", "entries", "fuzzy_rows"), [("top", 20, 20)])
+    stored = spark.read.parquet(*summary.inputFiles(), mergeSchema=True).columns
+    assert "audio_match_type" in stored and set(stored).isdisjoint(matching.AUDIO_COLUMNS)
