@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.charts import clean_chart
 from millrace.operators.cleaning import clean
 from millrace.operators.profiling import profile
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
@@ -26,6 +27,18 @@ def reports(spark):
     )
 
 
+@pytest.fixture
+def listings(spark):
+    """Five weeks for each of 240 tracks, all fetched twice."""
+    return spark.range(2400, numPartitions=3).selectExpr(
+        "id AS line_no",
+        "string(date_add(DATE '2020-01-04', 7 * int(id % 1200 / 240))) AS chart_date",
+        "int(id % 240) AS chart_rank",
+        "concat('song ', id % 240) AS title",
+        "concat('band ', id % 8) AS artist",
+    )
+
+
 def largest_share(df, owner) -> int:
     return df.groupBy(owner).count().agg(F.max("count")).first()[0]
 
@@ -69,3 +82,12 @@ def test_a_large_table_is_profiled_in_small_tasks_and_a_hot_row_is_combined_firs
     figures.explain()
     shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", capsys.readouterr().out)
     assert shuffles == [("12", "REPARTITION_BY_NUM"), ("3", "ENSURE_REQUIREMENTS")]
+
+
+def test_a_large_chart_is_cleaned_in_small_tasks_that_keep_each_track_together(listings, configured):
+    expected = rows_of(clean_chart(listings))
+    with configured(TASK_ROWS_SETTING, 200), configured("spark.sql.autoBroadcastJoinThreshold", -1):
+        cleaned = clean_chart(listings)
+    assert_rows(cleaned, expected)
+    tasks = cleaned.rdd.map(lambda row: row.title).glom().collect()
+    assert len(expected) == 1200 and max(map(len, tasks)) < 200 and sum(len(set(titles)) for titles in tasks) == 240
