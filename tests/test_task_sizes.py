@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.charts import clean_chart
 from millrace.operators.cleaning import clean
+from millrace.operators.joins import look_up
 from millrace.operators.profiling import profile
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
 from millrace.plans.steps import Steps
@@ -91,3 +92,13 @@ def test_a_large_chart_is_cleaned_in_small_tasks_that_keep_each_track_together(l
     assert_rows(cleaned, expected)
     tasks = cleaned.rdd.map(lambda row: row.title).glom().collect()
     assert len(expected) == 1200 and max(map(len, tasks)) < 200 and sum(len(set(titles)) for titles in tasks) == 240
+
+
+@pytest.mark.parametrize("hot_rows", [0, 800])
+def test_a_large_table_meets_its_lookup_in_small_tasks(listings, configured, hot_rows):
+    listings = listings.withColumn("title", F.expr(f"IF(line_no < {hot_rows}, 'song 0', title)"))
+    lookup = listings.selectExpr("title", "upper(title) AS found").distinct()
+    with configured(TASK_ROWS_SETTING, 200), configured("spark.sql.autoBroadcastJoinThreshold", -1):
+        tasks = look_up(listings, lookup, ["title"]).rdd.glom().collect()
+    assert sorted(row.line_no for rows in tasks for row in rows if row.found == row.title.upper()) == list(range(2400))
+    assert max(map(len, tasks)) < 600
