@@ -96,10 +96,11 @@ def validation_report(
     df = null_non_finite(df)
     faults = vars(Faults.of(df, columns, inference.date_columns(df) if date_columns is None else date_columns))
     sums = [F.zeroifnull(F.sum(fault)).alias(name) for name, fault in faults.items()]
-    repeats = F.lit(0).cast("long")
     if columns.names("country", "date"):
-        day = as_date(named(columns.date), df.schema[columns.date].dataType)
-        repeats = F.count("*") - F.count_distinct(F.struct(*map(named, columns.area), day))
+        parts = _per_stretch_of_days(df, columns, sums)
+        totals = parts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns])
+    else:
+        totals = df.agg(*sums, F.expr("0L AS repeated_keys"))
 
     rules = {
         "date_format": "bad_dates",
@@ -113,7 +114,20 @@ def validation_report(
     }
     rules["total"] = " + ".join(rules.values())
     lines = ", ".join(f"'{rule}', {issues}" for rule, issues in rules.items())
-    return df.agg(*sums, repeats.alias("repeated_keys")).selectExpr(f"stack({len(rules)}, {lines}) AS (rule, issues)")
+    return totals.selectExpr(f"stack({len(rules)}, {lines}) AS (rule, issues)")
+
+
+def _per_stretch_of_days(df: DataFrame, columns: CaseColumns, sums: Sequence[Column]) -> DataFrame:
+    """The sums and the `repeated_keys` of each area in each stretch of 64 days. Rows without a date share one day.
+
+    A day is one bit of its stretch, so a task remembers a number per stretch instead of an entry per report.
+    """
+    day = F.unix_date(as_date(named(columns.date), df.schema[columns.date].dataType))
+    keys = [*map(named, columns.area), F.shiftright("_day", 6)]
+    names = [f"_key_{at}" for at in range(len(keys))]
+    repeats = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, coalesce(_day, 0) & 63))) AS repeated_keys")
+    stretches = df.withColumn("_day", day).groupBy(*[key.alias(name) for key, name in zip(keys, names)])
+    return stretches.agg(*sums, repeats).drop(*names)
 
 
 def cap_part_to_whole(df: DataFrame, parts: Sequence[str], whole: str, flag_as: str | None = None) -> DataFrame:

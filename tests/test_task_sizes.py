@@ -10,6 +10,7 @@ from millrace.operators.cleaning import clean
 from millrace.operators.joins import look_up
 from millrace.operators.profiling import profile
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from millrace.operators.validation import validation_report
 from millrace.plans.steps import Steps
 from millrace.session import TASK_ROWS_SETTING
 from millrace.streaming.cases import CaseTrends
@@ -102,3 +103,15 @@ def test_a_large_table_meets_its_lookup_in_small_tasks(listings, configured, hot
         tasks = look_up(listings, lookup, ["title"]).rdd.glom().collect()
     assert sorted(row.line_no for rows in tasks for row in rows if row.found == row.title.upper()) == list(range(2400))
     assert max(map(len, tasks)) < 600
+
+
+def test_repeated_reports_are_counted_without_an_entry_per_report(reports, monkeypatch):
+    grouped = []
+
+    def agg(df, *figures, original=type(reports).agg):
+        grouped.append(df)
+        return original(df, *figures)
+
+    monkeypatch.setattr(type(reports), "agg", agg)
+    issues = dict(validation_report(reports.union(reports.where("line_no < 7"))).collect())
+    assert issues["uniqueness"] == 7 and grouped[-1].count() <= 2 * 240
