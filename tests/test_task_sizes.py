@@ -115,3 +115,12 @@ def test_repeated_reports_are_counted_without_an_entry_per_report(reports, monke
     monkeypatch.setattr(type(reports), "agg", agg)
     issues = dict(validation_report(reports.union(reports.where("line_no < 7"))).collect())
     assert issues["uniqueness"] == 7 and grouped[-1].count() <= 2 * 240
+
+
+def test_the_validator_tells_all_days_of_raw_reports_apart(spark):
+    day = "date_add(DATE '1969-09-01', int(id))"
+    dated = spark.range(300).selectExpr("'A' AS country", "string(NULL) AS province", f"string({day}) AS report_date")
+    odd = [("A", None, None), ("A", None, "soon"), (None, "A", None), ("A", None, "1/4/20"), ("A", None, "2020-01-04")]
+    raw = dated.union(dated).union(spark.createDataFrame(odd, "country string, province string, report_date string"))
+    _, (step,) = Steps().run(raw.withColumn("line_no", F.monotonically_increasing_id()), ["validator"])
+    assert step.details["issues"]["uniqueness"] == 302
