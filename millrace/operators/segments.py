@@ -18,7 +18,7 @@ SEGMENT = "_segment"
 MIN_SEGMENT_ROWS_SETTING = "spark.millrace.series.minSegmentRows"
 _MIN_SEGMENT_ROWS = 5000
 
-# The number of segments depends on the cluster and not on the data. It bounds all that is collected or broadcast.
+# A few segments per task, or more if they would be too large. Their number bounds all that is collected or broadcast.
 _SEGMENTS_PER_TASK = 4
 _MAX_SEGMENTS = 1 << 16
 _SAMPLES_PER_SEGMENT = 16
@@ -48,6 +48,9 @@ class Segments:
         segments = min(_SEGMENTS_PER_TASK * task_count(spark), _MAX_SEGMENTS)
         series_id = key_hash(keys)
         total, longest = most_frequent_keys(df, keys, segments)
+        looked_at, segments = segments, max(segments, min(task_count(spark, total), _MAX_SEGMENTS))
+        if len(longest) == looked_at < segments and min(longest.values()) > total // segments:
+            _, longest = most_frequent_keys(df, keys, segments)
         segment_rows = max(number_setting(spark, MIN_SEGMENT_ROWS_SETTING, _MIN_SEGMENT_ROWS), total // segments)
         long_series = [series for series, rows in longest.items() if rows > segment_rows or not keys]
         if not long_series:

@@ -10,6 +10,7 @@ from millrace.operators.cleaning import clean
 from millrace.operators.joins import look_up
 from millrace.operators.profiling import profile
 from millrace.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from millrace.operators.series import Series
 from millrace.operators.validation import validation_report
 from millrace.plans.steps import Steps
 from millrace.session import TASK_ROWS_SETTING
@@ -124,3 +125,12 @@ def test_the_validator_tells_all_days_of_raw_reports_apart(spark):
     raw = dated.union(dated).union(spark.createDataFrame(odd, "country string, province string, report_date string"))
     _, (step,) = Steps().run(raw.withColumn("line_no", F.monotonically_increasing_id()), ["validator"])
     assert step.details["issues"]["uniqueness"] == 302
+
+
+def test_every_series_too_long_for_a_task_is_cut_however_small_its_share(reports, configured):
+    reports = reports.withColumn("country", F.expr("string(line_no % 15)"))
+    with configured(TASK_ROWS_SETTING, 40), configured(MIN_SEGMENT_ROWS_SETTING, 5):
+        series = Series.measure(reports, ["country"], ["line_no"])
+    numbered = series.running_total(reports, F.lit(1), "place").select("line_no", "place")
+    assert_rows(numbered, [(line, line // 15 + 1) for line in range(2400)])
+    assert largest_share(series.arrange(reports), F.spark_partition_id()) < 2400 / 15
