@@ -73,7 +73,7 @@ def charted_tracks(raw: DataFrame) -> DataFrame:
 def clean_tracks(raw: DataFrame) -> DataFrame:
     """Track lookups without repeats and without those that have neither count, with title and artist trimmed."""
     require_columns(raw, _TRACK_COUNTS, "The track table")
-    typed = coerce_numeric(drop_exact_duplicates(raw), [*_TRACK_COUNTS, "duration_ms"])
+    typed = coerce_numeric(_without_repeats(raw), [*_TRACK_COUNTS, "duration_ms"])
     return trim_columns(require_any_not_null(typed, _TRACK_COUNTS), ["title", "artist"])
 
 

@@ -28,6 +28,7 @@ from millrace.queries.epidemic import table_deliveries, table_rows
 from millrace.session import side_by_side
 from millrace.settings import Settings
 from millrace.sources.feeds import read_feed, report_on_feeds
+from millrace.storage.scratch import materialize
 
 FACT_FEEDS = {"case_reports": CASES, "vaccination_reports": VACCINATIONS, "testing_reports": TESTING}
 PROFILED_FEEDS = (*FACT_FEEDS, "case_wide", "chart_rows", "track_lookups", "audio_catalog")
@@ -53,8 +54,8 @@ def compare_profiles(spark: SparkSession, data_dir: str, settings: Settings = Se
     """Per transformed feed: rows, columns, missing cells and repeats before and after."""
     transforms = {
         "case_reports": lambda raw: clean(raw, ["country", "province"], "report_date", settings).rows,
-        "chart_rows": transformed_charts,
-        "track_lookups": transformed_tracks,
+        "chart_rows": lambda raw: materialize(transformed_charts(raw), "charts"),
+        "track_lookups": lambda raw: materialize(transformed_tracks(raw), "tracks"),
     }
 
     def compare(feed: str, raw: DataFrame) -> DataFrame:

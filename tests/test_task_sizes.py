@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.charts import clean_chart
+from millrace.operators.charts import clean_chart, clean_tracks
 from millrace.operators.cleaning import clean
 from millrace.operators.joins import look_up
 from millrace.operators.profiling import profile
@@ -134,3 +134,10 @@ def test_every_series_too_long_for_a_task_is_cut_however_small_its_share(reports
     numbered = series.running_total(reports, F.lit(1), "place").select("line_no", "place")
     assert_rows(numbered, [(line, line // 15 + 1) for line in range(2400)])
     assert largest_share(series.arrange(reports), F.spark_partition_id()) < 2400 / 15
+
+
+def test_many_lookups_are_cleaned_in_small_tasks(listings, configured):
+    lookups = listings.selectExpr("line_no", "title", "artist", "line_no % 1200 AS play_count", "7L AS listeners")
+    with configured(TASK_ROWS_SETTING, 200), configured("spark.sql.autoBroadcastJoinThreshold", -1):
+        tasks = clean_tracks(lookups).rdd.map(lambda row: row.line_no).glom().collect()
+    assert sorted(line for lines in tasks for line in lines) == list(range(1200)) and max(map(len, tasks)) < 200
