@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from millrace.functions.names import ROW_ID, named, quoted_all
 from millrace.operators.columns import coerce_date, columns_of_type, data_columns, null_non_finite, require_columns
 from millrace.operators.dedupe import drop_exact_duplicates
 from millrace.operators.fill import fill_missing
+from millrace.operators.hot_keys import reduce_in_shares
 from millrace.operators.inference import TextColumn, convertible_columns, infer_types
 from millrace.operators.joins import look_up
 from millrace.operators.outliers import QUARTILES, clip, handle_outliers, tukey_fences
@@ -128,7 +130,8 @@ def _dedupe_and_fill(
         # Only a long series can hold a row with very many copies, and its copies may lie in different segments.
         is_long = series.segments.is_long
         short = dated.where(~is_long).withColumn(_COPIES, F.lit(1))
-        dated = short.unionByName(drop_exact_duplicates(dated.where(is_long), _COPIES))
+        count_copies = partial(drop_exact_duplicates, copies=_COPIES)
+        dated = short.unionByName(reduce_in_shares(dated.where(is_long), data_columns(dated), count_copies))
     distinct = infer_types(drop_exact_duplicates(series.arrange(dated), _COPIES), typed)
     if strategy not in ("interpolate", "drop"):
         distinct = materialize(distinct, "distinct")

@@ -141,3 +141,21 @@ def test_many_lookups_are_cleaned_in_small_tasks(listings, configured):
     with configured(TASK_ROWS_SETTING, 200), configured("spark.sql.autoBroadcastJoinThreshold", -1):
         tasks = clean_tracks(lookups).rdd.map(lambda row: row.line_no).glom().collect()
     assert sorted(line for lines in tasks for line in lines) == list(range(1200)) and max(map(len, tasks)) < 200
+
+
+def test_the_repeats_of_a_long_series_are_removed_in_small_tasks(reports, configured, monkeypatch):
+    copies = reports.selectExpr("line_no + 2400", "country", "province", "DATE '2020-01-27'", "1L")
+    series = reports.union(copies).withColumn("country", F.lit("long"))
+    expected, arranged = rows_of(Steps().run(series, ["cleaner"])[0]), []
+
+    def arrange(series, df, original=Series.arrange):
+        arranged.append(df)
+        return original(series, df)
+
+    monkeypatch.setattr(Series, "arrange", arrange)
+    with configured(TASK_ROWS_SETTING, 200), configured(MIN_SEGMENT_ROWS_SETTING, 50):
+        with configured("spark.sql.autoBroadcastJoinThreshold", -1):
+            rows, (step,) = Steps().run(series, ["cleaner"])
+    assert_rows(rows, expected)
+    assert (step.rows_out, step.details["repeats_removed"]) == (2067, 2733)
+    assert max(arranged[0].rdd.glom().map(len).collect()) < 400
